@@ -25,7 +25,7 @@ _WEIGHT_COLUMNS = (*WEIGHT_NAMES, "contrast_weight", "contrast_bias")
 
 def _as_model(row: Row) -> Model:
     columns = row.asDict()
-    weights = {name: np.float32(columns[name]) for name in _WEIGHT_COLUMNS if columns.get(name) is not None}
+    weights = {name: np.array(columns[name], np.float32) for name in _WEIGHT_COLUMNS if columns.get(name) is not None}
     return Model(row.run_id, weights, columns.get("image_size") or IMAGE_SIZE, row.model_version)
 
 

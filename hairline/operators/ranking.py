@@ -19,6 +19,7 @@ MAX_BUCKETS = 1 << _BUCKET_BITS
 ROWS_PER_BUCKET = 4096
 
 _OFFSET_ROW_BYTES = 64
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 def shuffle_key(purpose: str, seed: int, *columns: Column | str) -> Column:
@@ -40,8 +41,8 @@ def range_bucket(rows: DataFrame, order: Sequence[str], rows_per_bucket: int = R
     key = F.struct(*order)
     keys = rows.select(key.alias("key"))
     sampled = keys.sample(1 / rows_per_bucket, seed=0).orderBy(F.xxhash64("key")).limit(MAX_BUCKETS - 1)
-    count, text = sampled.agg(F.count("*"), F.to_json(F.collect_list("key"))).first()
-    boundaries = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType)))
+    count, text = sampled.agg(F.count("*"), F.to_json(F.collect_list("key"), _EXACT_TIMES)).first()
+    boundaries = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES))
 
     def advance(bucket: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(boundaries, bucket + stride) <= key, bucket + stride).otherwise(bucket)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from contextlib import AbstractContextManager
@@ -16,7 +17,7 @@ from hairline.operators.versioning import with_checksums
 from hairline.plans.attempts import Attempt, resumable
 from hairline.runtime import observed
 from hairline.sources.files import Location
-from hairline.sources.inputs import FILES, SCHEMAS
+from hairline.sources.inputs import FILES, SCHEMAS, read_table
 from hairline.sources.queues import TableQueue
 from hairline.sources.table import Table
 
@@ -26,6 +27,17 @@ log = logging.getLogger(__name__)
 HOLDING_ROOT = "temp/"
 MISTAKES_ROOT = "incorrect_pred/"
 
+# The parts of a workspace that can start from one of the service's tables.
+PARTS = {
+    "raw": "raw_images",
+    "holding": "staged_images",
+    "queue": "feedback_images",
+    "listing": "tracked_files",
+    "models": "model_versions",
+    "runs": "training_runs",
+}
+_ADOPTED = "adopted.json"
+
 VERSIONS = "version bigint, recorded_at timestamp, nfiles bigint, total_bytes bigint, fingerprint string"
 
 
@@ -47,6 +59,7 @@ class Workspace:
         self.spark = spark
         self.root = Location(spark, root)
         self.reports = self.root / "reports"
+        self.manifests = self.root / "manifests"
         self.raw = _file_set(self.root / "raw", raw)
         self.holding = _file_set(self.root / "holding", holding, HOLDING_ROOT)
         self.mistakes = _file_set(self.root / "mistakes")
@@ -58,10 +71,28 @@ class Workspace:
         self.tracker = Tracker(self.root / "runs", runs)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str, **starting_rows: DataFrame) -> Workspace:
-        """A new workspace in the shared folder: a working copy of the starting rows that costs no copying."""
+    def scratch(cls, spark: SparkSession, purpose: str, folder: str = "", *parts: str) -> Workspace:
+        """A new workspace in the shared folder. The named parts start from their tables in the given folder."""
+        starting_rows = {part: read_table(spark, folder, PARTS[part]) for part in parts}
         return cls(spark, Location.scratch(spark, purpose).path, **starting_rows)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Workspace:
+        """The workspace in this folder, on top of the tables that it has adopted, if any."""
+        adopted = json.loads((Location(spark, root) / _ADOPTED).read_text() or "{}")
+        return cls(spark, root, **{part: read_table(spark, folder, PARTS[part]) for part, folder in adopted.items()})
+
+    def adopt(self, folder: str) -> list[str]:
+        """Has open start from those of the service's tables that the folder holds. They must not change afterwards."""
+        if self.root.names():
+            raise ValueError(f"Only a new workspace can adopt tables, but {self.root} is in use.")
+        source = Location(self.spark, folder)
+        parts = [part for part, name in PARTS.items() if (source / f"{name}.parquet").exists()]
+        if not parts:
+            raise FileNotFoundError(f"{folder} holds none of the tables {', '.join(PARTS.values())}.")
+        (self.root / _ADOPTED).publish(json.dumps(dict.fromkeys(parts, source.address())))
+        return [PARTS[part] for part in parts]
+
     def attempt(self, job: str) -> AbstractContextManager[Attempt]:
         return resumable(self.root / "journal", job)
 

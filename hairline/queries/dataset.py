@@ -65,8 +65,7 @@ FROM staged_images WHERE regexp_full_match(path, 'landing/(Positive|Negative)/[^
 
 def dataset_version(spark: SparkSession, folder: str) -> DataFrame:
     """Records the raw set as a new version if it differs from the tracked one, and describes both."""
-    raw, tracked = (read_table(spark, folder, name) for name in ("raw_images", "tracked_files"))
-    check = ingest.record_version(Workspace.scratch(spark, "version", raw=raw, listing=tracked))
+    check = ingest.record_version(Workspace.scratch(spark, "version", folder, "raw", "listing"))
     rows = [
         {"snapshot": "tracked", "changed": False, **check.tracked},
         {"snapshot": "current", "changed": check.changed, **check.current},
@@ -78,19 +77,19 @@ def dataset_version(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the ingest job on the existing raw set, and separately from nothing but the download."""
 
-    def run(scenario: str, raw: DataFrame | None) -> dict:
-        workspace = Workspace.scratch(spark, "ingest", raw=raw, queue=read_table(spark, folder, "feedback_images"))
+    def run(scenario: str, *parts: str) -> dict:
+        workspace = Workspace.scratch(spark, "ingest", folder, *parts)
         download = read_table(spark, folder, "staged_images")
         done = ingest.ingest(workspace, download, workspace.queue, download_root=LANDING_ROOT)
         counts = {"promoted": done.promoted, "queue_left": done.queue_left, "versioned": done.version is not None}
         return {"scenario": scenario, **counts, **done.profile}
 
-    existing = partial(run, "existing", read_table(spark, folder, "raw_images"))
+    rows = side_by_side(spark, partial(run, "existing", "queue", "raw"), partial(run, "bootstrap", "queue"))
     schema = (
         "scenario string, promoted bigint, queue_left bigint, versioned boolean, positive_samples bigint, "
         "negative_samples bigint, total_bytes bigint, avg_width int, avg_height int"
     )
-    return local_rows(spark, side_by_side(spark, existing, partial(run, "bootstrap", None)), schema)
+    return local_rows(spark, rows, schema)
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +205,7 @@ def cap_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Caps both classes at each of the KEEP_COUNTS, from the same start, and says where every file ends up."""
 
     def run(keep_count: int) -> DataFrame:
-        workspace = Workspace.scratch(spark, "cap", raw=read_table(spark, folder, "raw_images"))
+        workspace = Workspace.scratch(spark, "cap", folder, "raw")
         return curation.cap_classes(workspace, keep_count).select(F.lit(keep_count).alias("keep_count"), "*")
 
     return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(run, count) for count in KEEP_COUNTS)))

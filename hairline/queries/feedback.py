@@ -38,11 +38,6 @@ FROM feedback_images
 """
 
 
-def _working_copy(spark: SparkSession, folder: str, purpose: str) -> Workspace:
-    raw, queue = (read_table(spark, folder, name) for name in ("raw_images", "feedback_images"))
-    return Workspace.scratch(spark, purpose, raw=raw, queue=queue)
-
-
 def feedback_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Fills a new queue from the logged feedback requests, and says what became of each."""
     workspace = Workspace.scratch(spark, "intake")
@@ -82,7 +77,7 @@ def promotion_outcomes(queue: DataFrame, promotion: feedback.Promotion) -> DataF
 
 def feedback_promote(spark: SparkSession, folder: str) -> DataFrame:
     """Promotes the oldest full batch into the raw set, and says what became of each queued row."""
-    promotion = feedback.promote(_working_copy(spark, folder, "promote"))
+    promotion = feedback.promote(Workspace.scratch(spark, "promote", folder, "raw", "queue"))
     return promotion_outcomes(read_table(spark, folder, "feedback_images"), promotion)
 
 
@@ -118,7 +113,7 @@ FROM queue LEFT JOIN polls ON if(good, place, NULL) BETWEEN passed + 1 AND reach
 
 def feedback_backlog_drain(spark: SparkSession, folder: str) -> DataFrame:
     """Takes every full batch off the queue, and says what became of each row."""
-    decisions = feedback.drain(_working_copy(spark, folder, "drain"))
+    decisions = feedback.drain(Workspace.scratch(spark, "drain", folder, "raw", "queue"))
     return decisions.select("id", "batch_no", "outcome", "path", "stored_md5")
 
 

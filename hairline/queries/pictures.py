@@ -34,7 +34,7 @@ def _middle_row(channel: int) -> Column:
 
 def preprocess_images(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the processed set: every valid class file as RGB, 120 by 120."""
-    processed = ProcessedSet(Workspace.scratch(spark, "preprocess", raw=read_table(spark, folder, "raw_images")))
+    processed = ProcessedSet(Workspace.scratch(spark, "preprocess", folder, "raw"))
     processed.rebuild()
     return _described(processed.pictures(), "path", "label")
 

@@ -10,10 +10,12 @@ from hairline.plans.workspace import Workspace
 from hairline.sources.files import Location
 from hairline.sources.inputs import read_table
 
-TEST_READINGS_SQL = """
+# Not isnan: DuckDB answers that from Parquet's least and greatest value, which leave NaN out.
+READINGS_SQL = "SELECT * FROM run_metrics WHERE reading::VARCHAR NOT LIKE '%nan'"
+
+TEST_READINGS_SQL = f"""
 SELECT run_id, metric, first(reading ORDER BY logged_at DESC, reading DESC) AS logged
-FROM run_metrics JOIN training_runs USING (run_id)
-WHERE starts_with(metric, 'test_') AND NOT isnan(reading) GROUP BY ALL
+FROM ({READINGS_SQL}) JOIN training_runs USING (run_id) WHERE starts_with(metric, 'test_') GROUP BY ALL
 """
 
 
@@ -49,8 +51,8 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
 EPOCH_TABLE_SQL = f"""
 SELECT run_id, step, epochs, lr, {", ".join(f"max(kept) FILTER (metric = '{m}') AS {m}" for m in runs.EPOCH_METRICS)}
 FROM (
-    SELECT run_id, step, metric, first(reading ORDER BY logged_at DESC, reading DESC) AS kept FROM run_metrics
-    WHERE NOT isnan(reading) AND regexp_full_match(metric, '(train|val)_(loss|accuracy|precision|recall|f1_score)')
+    SELECT run_id, step, metric, first(reading ORDER BY logged_at DESC, reading DESC) AS kept FROM ({READINGS_SQL})
+    WHERE regexp_full_match(metric, '(train|val)_(loss|accuracy|precision|recall|f1_score)')
     GROUP BY ALL
 ) LEFT JOIN training_runs USING (run_id)
 GROUP BY ALL

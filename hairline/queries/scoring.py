@@ -41,7 +41,7 @@ def flag_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Collects the set-aside negatives that the served model gets wrong, and discards those it gets right."""
-    workspace = Workspace.scratch(spark, "mine", holding=read_table(spark, folder, "staged_images"))
+    workspace = Workspace.scratch(spark, "mine", folder, "holding")
     return curation.mine_mistakes(workspace, _served(spark, folder))
 
 
@@ -50,7 +50,7 @@ def cap_and_mine(spark: SparkSession, folder: str) -> DataFrame:
     model = _served(spark, folder)
 
     def run(keep_count: int) -> DataFrame:
-        workspace = Workspace.scratch(spark, "cap-and-mine", raw=read_table(spark, folder, "raw_images"))
+        workspace = Workspace.scratch(spark, "cap-and-mine", folder, "raw")
         return curation.cap_and_mine(workspace, model, keep_count).select(F.lit(keep_count).alias("keep_count"), "*")
 
     return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(run, count) for count in KEEP_COUNTS)))
@@ -58,8 +58,7 @@ def cap_and_mine(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluates the served model on the test list, and attaches the result to its training run."""
-    raw, models, runs = (read_table(spark, folder, name) for name in ("raw_images", "model_versions", "training_runs"))
-    workspace = Workspace.scratch(spark, "evaluate", raw=raw, models=models, runs=runs)
+    workspace = Workspace.scratch(spark, "evaluate", folder, "raw", "models", "runs")
     schema = (
         "drop_last boolean, run_id string, n_rows bigint, n_used bigint, loss double, tp bigint, fp bigint, "
         "fn bigint, tn bigint, accuracy double, precision double, recall double, f1_score double"
@@ -75,8 +74,7 @@ def resize_filter_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Scores the labelled set with every registered model, and marks where each disagrees with the served one."""
-    raw, models = (read_table(spark, folder, name) for name in ("raw_images", "model_versions"))
-    return experiments.compare_versions(Workspace.scratch(spark, "versions", raw=raw, models=models))
+    return experiments.compare_versions(Workspace.scratch(spark, "versions", folder, "raw", "models"))
 
 
 def sampled_accuracy(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,11 @@ class Location:
         system, path = self._hadoop()
         return system.isDirectory(path)
 
+    def address(self) -> str:
+        """The path with scheme and host, which means the same from anywhere."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         system, path = self._hadoop()

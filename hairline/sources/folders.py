@@ -42,7 +42,7 @@ def read_folder(root: Location) -> DataFrame:
 def _listing(scan: DataFrame) -> DataFrame:
     """The addresses in the scan's file index, without taking them out of the JVM."""
     spark = scan.sparkSession
-    addresses = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(addresses, strings).toDF(), spark)
 

@@ -82,8 +82,9 @@ class Table:
     def has(self, tag: str) -> bool:
         return any(commit.tag == tag for commit in self.commits())
 
-    def read(self) -> DataFrame:
-        live = _live(self.commits())
+    def read(self, commits: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were after so many commits."""
+        live = _live(self.commits()[:commits])
         parts = [self._scan([commit for commit in live if commit.kind != _DELETE])]
         if self._base is not None and not (live and live[0].kind == _REPLACE):
             parts.append(self._conform(self._base).withColumn("commit", F.lit("")))

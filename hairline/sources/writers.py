@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from hairline.runtime import observed
+from hairline.runtime import local_rows, observed
 from hairline.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -64,5 +64,7 @@ def write_text_reports(lines: DataFrame, owner: str, target: Location) -> None:
 
 def read_text_reports(source: Location, owner: str) -> DataFrame:
     """The owner and line of each line that write_text_reports wrote."""
-    lines = source.spark.read.schema(f"line string, {owner} string").text(source.path)
+    schema = f"line string, {owner} string"
+    reader = source.spark.read.schema(schema)
+    lines = reader.text(source.path) if source.holds(f"{owner}=*") else local_rows(source.spark, [], schema)
     return lines.select(F.url_decode(F.regexp_replace(owner, r"\.txt\z", "")).alias(owner), "line")
