@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from hairline.runtime import broadcast_if_small
+from hairline.runtime import broadcast_if_small, with_costly_column
 
 _BUCKET_BITS = 13
 MAX_BUCKETS = 1 << _BUCKET_BITS
@@ -59,7 +59,7 @@ def with_row_numbers(
     The rows are read twice. With a known bound on the number of groups they are shuffled only once.
     """
     piece = ["bucket", *groups]
-    bucketed = rows.withColumn("bucket", bucket)
+    bucketed = with_costly_column(rows, "bucket", bucket)
     buckets = Window.partitionBy(*groups).orderBy("bucket")
     whole_group = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

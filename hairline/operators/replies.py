@@ -14,17 +14,22 @@ HTTP_OK = 200
 
 # One line of the prediction report: file name, class name and score.
 PREDICTION_LINE = "Image: %s, Prediction: %s, Raw Prediction Value: %s"
-_LINE_PARTS = ("(.*)", f"({'|'.join(labels.CLASS_NAMES)})", r"([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)")
+_LINE_PARTS = (".*", f"(?:{'|'.join(labels.CLASS_NAMES)})", r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?")
 _LINE_PATTERN = rf"(?s)\A{PREDICTION_LINE % _LINE_PARTS}\z"
 
+# Nearly every reply is spelt just like this, and a pattern reads it several times faster than a JSON parser.
+_USUAL_REPLY = r'\A\{"predictions": ?\[\[([01](?:\.\d++)?)\]\]\}\z'
+
 
 def _with_probabilities(replies: DataFrame, outputs: int) -> DataFrame:
     """Adds `probabilities`: the first prediction of a successful call, if it is so many numbers in [0, 1]."""
+    usual = with_costly_column(replies, "usual", F.regexp_extract("reply", _USUAL_REPLY, 1))
     predictions = json_object(F.col("reply"), "struct<predictions: variant>")["predictions"]
-    first = F.when(F.col("http_status") == HTTP_OK, F.try_variant_get(predictions, "$[0]", "variant"))
-    parsed = with_costly_column(with_costly_column(replies, "first", first), "numbers", json_numbers(F.col("first")))
+    other = json_numbers(F.try_variant_get(predictions, "$[0]", "variant"))
+    numbers = F.when(F.col("usual") == "", other).otherwise(F.array(F.col("usual").try_cast("double")))
     in_range = " AND ".join(f"get(numbers, {index}) BETWEEN 0 AND 1" for index in range(outputs))
-    return parsed.withColumn("probabilities", F.expr(f"if(size(numbers) = {outputs} AND {in_range}, numbers, NULL)"))
+    usable = F.expr(f"http_status = {HTTP_OK} AND size(numbers) = {outputs} AND {in_range}")
+    return with_costly_column(usual, "numbers", numbers).withColumn("probabilities", F.when(usable, F.col("numbers")))
 
 
 def reply_outcomes(replies: DataFrame) -> DataFrame:
@@ -83,11 +88,25 @@ def preview(scores: DataFrame, count: int = 4) -> DataFrame:
 
 def prediction_line(name: Column, score: Column) -> Column:
     """The report line for a file, null without a score. The number reads back exactly."""
-    line = F.format_string(PREDICTION_LINE, name, labels.class_name(labels.predicted_label(score)), score)
-    return F.when(score.isNotNull(), line)
+    start, before_class, before_score, _ = map(F.lit, PREDICTION_LINE.split("%s"))
+    return F.concat(start, name, before_class, labels.class_name(labels.predicted_label(score)), before_score, score)
+
+
+def is_prediction_line(line: Column | str = "line") -> Column:
+    return F.rlike(line, F.lit(_LINE_PATTERN))
 
 
 def parse_prediction_lines(lines: DataFrame) -> DataFrame:
-    """Adds file_name, class_name and score from the column `line`. The score is null if the line doesn't fit."""
-    name, class_name, score = (F.regexp_extract("line", _LINE_PATTERN, group) for group in (1, 2, 3))
-    return lines.withColumns({"file_name": name, "class_name": class_name, "score": score.try_cast("double")})
+    """The rows whose `line` fits the format, with file_name, class_name and score in its place.
+
+    A name may hold anything, so a line is taken apart from its end.
+    """
+    start, before_class, before_score, _ = PREDICTION_LINE.split("%s")
+    ending = F.substring_index("line", before_class, -1)
+    name_length = F.length("line") - F.length(ending) - len(start + before_class)
+    fields = {
+        "file_name": F.substring("line", len(start) + 1, name_length),
+        "class_name": F.substring_index(ending, before_score, 1),
+        "score": F.substring_index(ending, before_score, -1).try_cast("double"),
+    }
+    return lines.where(is_prediction_line()).withColumns(fields).drop("line")

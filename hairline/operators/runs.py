@@ -72,7 +72,7 @@ def f1_trend(runs: DataFrame, log: DataFrame, runs_per_bucket: int = ROWS_PER_BU
     results = readings.groupBy("run_id").agg(*_column_per_metric(TREND_METRICS)).where("test_f1_score IS NOT NULL")
     tested = materialise(runs.select(*order).join(results, "run_id"))
     run = F.struct(*order, "test_f1_score")
-    bucketed = tested.withColumn("bucket", range_bucket(tested, order, runs_per_bucket))
+    bucketed = with_costly_column(tested, "bucket", range_bucket(tested, order, runs_per_bucket))
 
     buckets = Window.orderBy("bucket")
     ends = bucketed.groupBy("bucket").agg(F.max(run).alias("last"), F.max("test_f1_score").alias("best"))

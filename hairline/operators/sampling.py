@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hairline.functions.labels import LABELS, by_label
-from hairline.operators.ranking import hash_bucket, shuffle_key
+from hairline.operators.ranking import first_per_group, hash_bucket, shuffle_key
+from hairline.runtime import local_rows
 
 SEED = 42
 
@@ -95,10 +98,13 @@ def split_name(draw: ClassDraw, val: float = 0.1, test: float = 0.1) -> Column:
 
 
 def class_samples(files: DataFrame, count: int = 9, seed: int = SEED) -> DataFrame:
-    """Up to `count` random files of each class, for a contact sheet."""
-    draw = ClassDraw(files, "samples", seed)
-    (drawn,) = draw.among_first([count, count])
-    slot = F.row_number().over(Window.partitionBy("label").orderBy(draw.key))
-    return files.where(drawn).select(
-        "label", slot.alias("slot"), draw.class_size().alias("class_files"), "path", "content"
-    )
+    """Up to `count` random files of each class, for a contact sheet.
+
+    The draw reads only paths. The few drawn are then asked for by name, so the scan can skip most contents.
+    """
+    drawn = first_per_group(files.select("label", "path"), ["label"], [shuffle_key("samples", seed, "path"), "path"], count)
+    sizes = files.groupBy("label").agg(F.count("*").alias("class_files"))
+    chosen = [row.asDict() for row in drawn.join(F.broadcast(sizes), "label").collect()]
+    named = reduce(operator.or_, (F.col("path") == row["path"] for row in chosen), F.lit(False))
+    slots = local_rows(files.sparkSession, chosen, "label int, slot int, class_files bigint, path string")
+    return files.where(named).select("path", "content").join(F.broadcast(slots), "path").select(*slots.columns, "content")

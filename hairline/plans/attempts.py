@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hairline.sources.files import Location
-from hairline.sources.writers import write_parquet
+from hairline.sources.writers import current_edition, store_parquet
 
 _DONE = "_DONE"
 
@@ -38,14 +38,9 @@ class Attempt:
 
     def decide_rows(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Any number of rows, computed at most once per attempt."""
-
-        def write() -> dict:
-            rows = compute()
-            write_parquet(rows, self.folder / name)
-            return rows.schema.jsonValue()
-
-        schema = StructType.fromJson(self.decide(name, write))
-        return self.folder.spark.read.schema(schema).parquet((self.folder / name).path)
+        output = self.folder / name
+        schema = self.decide(name, lambda: store_parquet(compute(), output).schema.jsonValue())
+        return output.spark.read.schema(StructType.fromJson(schema)).parquet(current_edition(output).path)
 
 
 @contextmanager

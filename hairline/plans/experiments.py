@@ -18,11 +18,11 @@ from hairline.operators import evaluation
 from hairline.operators.replies import with_likelier_class
 from hairline.operators.sampling import SEED, ClassDraw
 from hairline.params import Params
-from hairline.plans.training import listed_files, load_examples
+from hairline.plans.training import load_examples
 from hairline.plans.workspace import HOLDING_ROOT, Workspace
 from hairline.runtime import materialise, side_by_side, spread, with_costly_column
 from hairline.sources.table import Table
-from hairline.sources.writers import write_parquet
+from hairline.sources.writers import store_parquet
 
 _COMPARISON = (
     "model_version bigint, path string, label int, served boolean, score double, correct boolean, disagrees boolean"
@@ -51,7 +51,8 @@ def compare_versions(workspace: Workspace, max_weight_bytes: int = MAX_WEIGHT_BY
     A pass decodes and resizes each picture once for as many models as can be broadcast together. The
     served model is in every pass, so disagreement is seen within the row and needs no join.
     """
-    table = Table(workspace.root / "version_scores", _COMPARISON, ["model_version", "path"], partition_by=["model_version"])
+    location = workspace.root / "version_scores"
+    table = Table(location, _COMPARISON, ["model_version", "path"], partition_by=["model_version"])
     versions, files = workspace.registry.read(), class_files(workspace.raw.read())
     served, sizes = side_by_side(
         workspace.spark, lambda: registry.served_model(versions), lambda: registry.weight_sizes(versions)
@@ -83,7 +84,8 @@ def _compare(files: DataFrame, models: list[Model]) -> DataFrame:
 
 def filter_skew(manifest: DataFrame, files: DataFrame, model: Model) -> DataFrame:
     """Each valid val and test picture scored after the resizing of training and after that of serving."""
-    scored = _with_scores(listed_files(manifest, files, ["val", "test"]), [model], TRAINING_FILTER, SERVING_FILTER)
+    listed = manifest.where("split_name IN ('val', 'test')").join(files.select("path", "content"), "path")
+    scored = _with_scores(listed, [model], TRAINING_FILTER, SERVING_FILTER)
     trained, served = F.col("scores")[0], F.col("scores")[1]
     return scored.select(
         "path",
@@ -164,7 +166,7 @@ def hard_negative_trial(workspace: Workspace, manifests: DataFrame | str, params
         workspace.spark,
         lambda: _trial("with_mined", listed.unionByName(mined.drop("score"), allowMissingColumns=True), trainer),
         candidates.count,
-        lambda: write_parquet(mined.select("path", "score"), workspace.reports / "mined_negatives"),
+        lambda: store_parquet(mined.select("path", "score"), workspace.reports / "mined_negatives"),
     )
     common = {"manifest_rows": base["train_rows"], "candidates": candidate_count}
     return [result | common | {"mined": result["train_rows"] - base["train_rows"]} for result in (base, enriched)]

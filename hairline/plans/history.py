@@ -10,7 +10,7 @@ from hairline.runtime import materialise, side_by_side
 from hairline.sources.files import Location
 from hairline.sources.inputs import SCHEMAS
 from hairline.sources.table import Table
-from hairline.sources.writers import overwriting, report_problems
+from hairline.sources.writers import report_problems, store_json
 
 
 def load_readings(workspace: Workspace, log_entries: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def merge_metrics_files(training_runs: DataFrame, log_entries: DataFrame, target
     unreadable = runs.unreadable_metrics_files(training_runs)
     side_by_side(
         target.spark,
-        lambda: overwriting(runs.metrics_files(training_runs, merged)).json((target / "metrics").path),
+        lambda: store_json(runs.metrics_files(training_runs, merged), target / "metrics"),
         lambda: report_problems(unreadable, target / "unreadable", "metrics files are missing or broken"),
     )
     return merged

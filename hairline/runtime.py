@@ -8,6 +8,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -26,8 +27,13 @@ _folder_lock = threading.Lock()
 
 
 def build_session(name: str = "hairline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. They rely on none of these settings, so any other session does as well."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    """A session for the jobs. No result depends on these settings, so any other session does as well."""
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Without this, a stream that runs for months keeps the checkpoints of all its micro-batches.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
 
 
@@ -73,10 +79,20 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows, observation = observed(rows, size=total_bytes(rows.columns))
+    return materialise(rows), observation.get["size"]
+
+
 def measured_side(rows: DataFrame) -> DataFrame:
     """Computes and measures one side of a join, so that a small one spares the other side its shuffle."""
-    rows, observation = observed(rows, size=total_bytes(rows.columns))
-    return broadcast_if_small(materialise(rows), observation.get["size"])
+    return broadcast_if_small(*_measured(rows))
+
+
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a later join, drops the rows that match no key, but only if that takes no shuffle."""
+    keys, size = _measured(keys)
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size <= MAX_BROADCAST_BYTES else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -99,9 +115,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+@cache
+def parse_schema(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows, such as a job's summary, as a DataFrame that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = parse_schema(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 

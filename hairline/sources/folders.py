@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from hairline.sources.files import Location
 from hairline.sources.inputs import FILES
 
+log = logging.getLogger(__name__)
+
 
 def read_pictures(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """One row per file, from a DataFrame of files, a Parquet table of files or a folder tree."""
@@ -24,8 +27,10 @@ def read_pictures(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 def read_folder(root: Location) -> DataFrame:
     """Every file below the root, named by its path from there.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    Spark can't read files whose name starts with a dot or an underscore; pass those in a table.
     """
+    if root.holds("{_*.*,*/_*.*}"):
+        log.warning("Files below %s whose name starts with an underscore are not read.", root)
     scan = root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
     files = scan.select(
         _below(root, F.col("_metadata.file_path")).alias("path"),

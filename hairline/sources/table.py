@@ -16,11 +16,10 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hairline.runtime import broadcast_if_small, local_rows, materialise, observed, total_bytes
+from hairline.runtime import broadcast_if_small, local_rows, materialise, observed, parse_schema, total_bytes
 from hairline.sources.files import Location
 from hairline.sources.writers import write_parquet
 
@@ -85,17 +84,14 @@ class Table:
     def read(self, commits: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were after so many commits."""
         live = _live(self.commits()[:commits])
-        parts = [self._scan([commit for commit in live if commit.kind != _DELETE])]
+        written = [commit for commit in live if commit.kind != _DELETE]
+        parts = [self._scan(written)] if written or self._base is None else []
         if self._base is not None and not (live and live[0].kind == _REPLACE):
             parts.append(self._conform(self._base).withColumn("commit", F.lit("")))
-        rows = reduce(DataFrame.unionByName, parts)
-        changes = [commit for commit in live if commit.kind in (_UPSERT, _DELETE)]
-        if changes:
-            changed = self._changed_keys(changes).groupBy(*self.key).agg(F.max("commit").alias("changed_in"))
-            changed = changed.withColumnsRenamed({name: f"changed_{name}" for name in self.key})
-            outdated = [F.col(name) == F.col(f"changed_{name}") for name in self.key]
-            outdated.append(F.col("commit") < F.col("changed_in"))
-            rows = rows.join(broadcast_if_small(changed, sum(c.key_bytes for c in changes)), outdated, "left_anti")
+        rows = reduce(DataFrame.union, parts)
+        if changes := [commit for commit in live if commit.kind in (_UPSERT, _DELETE)]:
+            outdated = " AND ".join([*(f"{name} = changed_{name}" for name in self.key), "commit < changed_commit"])
+            rows = rows.join(self._changed_keys(changes), F.expr(outdated), "left_anti")
         return rows.drop("commit")
 
     def written(self, tag: str) -> DataFrame:
@@ -163,10 +159,8 @@ class Table:
         return commit.rows
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        def column(name: str, data_type: str) -> Column:
-            return F.expr(f"cast(`{name}` AS {data_type}) AS `{name}`")
-
-        return rows.select(*(column(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(self.schema)))
+        fields = parse_schema(self.schema)
+        return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self.schema}, commit string"
@@ -174,11 +168,14 @@ class Table:
         if not folders:
             return local_rows(self.spark, [], schema)
         rows = self.spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders)
-        return rows.select(*StructType.fromDDL(schema).names)
-
-    def _changed_keys(self, commits: Sequence[Commit]) -> DataFrame:
-        scans = (self._scan([commit for commit in commits if commit.kind == kind]) for kind in (_UPSERT, _DELETE))
-        return reduce(DataFrame.unionByName, scans).select(*self.key, "commit")
+        return rows.selectExpr(*parse_schema(schema).names)
+
+    def _changed_keys(self, changes: Sequence[Commit]) -> DataFrame:
+        """Their size was measured as they were written. Deletions have no partition folders, hence a scan per kind."""
+        kinds = sorted({commit.kind for commit in changes})
+        scans = (self._scan([commit for commit in changes if commit.kind == kind]) for kind in kinds)
+        keys = reduce(DataFrame.union, scans).selectExpr(*(f"{name} AS changed_{name}" for name in (*self.key, "commit")))
+        return broadcast_if_small(keys, sum(commit.key_bytes for commit in changes))
 
 
 def _live(commits: Sequence[Commit]) -> list[Commit]:

@@ -1,11 +1,17 @@
-"""Job outputs that are written whole: Parquet, JSON lines and text reports."""
+"""Job outputs that each run replaces as a whole: Parquet, JSON lines and text reports.
+
+A run writes a new numbered *edition* below the output's folder, and the highest complete edition is
+the output. So a job that is stopped halfway leaves the earlier output in force, and nothing that
+was in the folder is ever removed.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hairline.runtime import local_rows, observed
@@ -13,58 +19,78 @@ from hairline.sources.files import Location
 
 log = logging.getLogger(__name__)
 
+_COMPLETE = "_COMPLETE"
 _ROW_GROUP_BYTES = 32 << 20
 
 
-def overwriting(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that leaves nothing of an earlier output, whatever the session's overwrite mode."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+def _editions(output: Location) -> list[str]:
+    return sorted(filter(str.isdecimal, output.names()), key=int, reverse=True)
+
+
+@contextmanager
+def new_edition(output: Location) -> Iterator[Location]:
+    """An unused folder, which replaces the output if the block ends without an error."""
+    edition = output / f"{max(map(int, _editions(output)), default=0) + 1:06d}"
+    yield edition
+    (edition / _COMPLETE).write()
+
+
+def current_edition(output: Location) -> Location:
+    """The edition in force; the folder itself if it was filled by other means."""
+    return next((output / name for name in _editions(output) if (output / name / _COMPLETE).exists()), output)
 
 
 def write_parquet(
-    rows: DataFrame, target: Location, partition_by: Sequence[str] = (), row_bytes: int | None = None
+    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), row_bytes: int | None = None
 ) -> None:
-    """Writes Parquet. Give row_bytes for wide rows: readers unpack thousands of rows of a row group at once."""
-    writer = overwriting(rows, partition_by)
+    """Fills a new folder. Give row_bytes for wide rows: readers unpack thousands of rows of a row group at once."""
+    writer = rows.write.partitionBy(*partition_by)
     if row_bytes:
         writer.option("parquet.block.row.count.limit", max(1, _ROW_GROUP_BYTES // row_bytes))
         writer.option("parquet.page.size.row.check.min", 1)
         writer.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
-    writer.parquet(target.path)
+    writer.parquet(folder.path)
 
 
 def store_parquet(
-    rows: DataFrame, target: Location, partition_by: Sequence[str] = (), row_bytes: int | None = None
+    rows: DataFrame, output: Location, partition_by: Sequence[str] = (), row_bytes: int | None = None
 ) -> DataFrame:
-    """Writes Parquet and returns the rows as read back from it."""
-    write_parquet(rows, target, partition_by, row_bytes)
-    return target.spark.read.schema(rows.schema).parquet(target.path).select(*rows.columns)
+    """Replaces the output with Parquet files, and returns the rows as read back from them."""
+    with new_edition(output) as edition:
+        write_parquet(rows, edition, partition_by, row_bytes)
+    return output.spark.read.schema(rows.schema).parquet(edition.path).select(*rows.columns)
+
+
+def store_json(rows: DataFrame, output: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replaces the output with one JSON object per line, and returns the rows as read back from them."""
+    with new_edition(output) as edition:
+        rows.write.partitionBy(*partition_by).json(edition.path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return output.spark.read.schema(rows.schema).json(edition.path).select(*rows.columns)
 
 
-def store_json(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Writes one JSON object per line and returns the rows as read back from them."""
-    overwriting(rows, partition_by).json(target.path)
-    return target.spark.read.schema(rows.schema).json(target.path).select(*rows.columns)
+def write_lines(lines: DataFrame, output: Location, partition_by: Sequence[str] = ()) -> None:
+    """Replaces the output with UTF-8 text. Lines are gathered into few part files, but never into too large ones."""
+    with new_edition(output) as edition:
+        lines.hint("rebalance", *partition_by).write.partitionBy(*partition_by).text(edition.path)
 
 
-def report_problems(problems: DataFrame, target: Location, what: str) -> int:
+def report_problems(problems: DataFrame, output: Location, what: str) -> None:
     """Writes the rows that a job had to leave out as JSON lines, and warns if there are any."""
     problems, found = observed(problems, count=F.count("*"))
-    overwriting(problems).json(target.path)
+    with new_edition(output) as edition:
+        problems.write.json(edition.path)
     if found.get["count"]:
-        log.warning("%d %s, see %s", found.get["count"], what, target)
-    return found.get["count"]
+        log.warning("%d %s, see %s", found.get["count"], what, edition)
 
 
-def write_text_reports(lines: DataFrame, owner: str, target: Location) -> None:
-    """Writes the column `line` as one UTF-8 report per owner. Large reports come in several part files."""
-    named = lines.select(F.concat(F.url_encode(owner), F.lit(".txt")).alias(owner), "line")
-    overwriting(named.hint("rebalance", owner), [owner]).text(target.path)
+def write_text_reports(lines: DataFrame, owner: str, output: Location) -> None:
+    """Replaces the output with the column `line` as one report per owner."""
+    write_lines(lines.select(F.concat(F.url_encode(owner), F.lit(".txt")).alias(owner), "line"), output, [owner])
 
 
-def read_text_reports(source: Location, owner: str) -> DataFrame:
+def read_text_reports(output: Location, owner: str) -> DataFrame:
     """The owner and line of each line that write_text_reports wrote."""
-    schema = f"line string, {owner} string"
+    source, schema = current_edition(output), f"line string, {owner} string"
     reader = source.spark.read.schema(schema)
     lines = reader.text(source.path) if source.holds(f"{owner}=*") else local_rows(source.spark, [], schema)
     return lines.select(F.url_decode(F.regexp_replace(owner, r"\.txt\z", "")).alias(owner), "line")

@@ -13,11 +13,12 @@ from tests.support.tables import write_tables
 def spark():
     """The time zone is deliberately far from UTC, and off the full hour: no result may depend on it."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[3]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-        f"-Dderby.stream.error.file={os.devnull}",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }

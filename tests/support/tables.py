@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hairline.sources.inputs import SCHEMAS
+from hairline.sources.writers import current_edition
 
 START = datetime(2026, 3, 8, 5, tzinfo=UTC)
 
@@ -115,9 +116,9 @@ def assert_same_rows(actual, expected):
                 assert got[column] == value, (got, wanted)
 
 
-def text_lines(location):
-    """The lines of all part files below a folder."""
-    parts = sorted(Path(str(location)).rglob("part-*"))
+def text_lines(output, folder=""):
+    """The lines of all part files in an output, or in one of its folders."""
+    parts = sorted(Path(current_edition(output).path, folder).rglob("part-*"))
     return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
 
 

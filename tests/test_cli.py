@@ -5,6 +5,7 @@ import json
 import pytest
 
 from hairline.cli import JOBS, main
+from hairline.sources.files import Location
 from tests.support import plain
 from tests.support.odd_rows import surfaces
 from tests.support.tables import text_lines
@@ -29,7 +30,7 @@ def test_every_job_explains_itself(job, capsys):
     assert f"hairline {job}" in capsys.readouterr().out.replace("--workspace WORKSPACE ", "")
 
 
-def test_from_a_download_to_predictions(run, tmp_path):
+def test_from_a_download_to_predictions(spark, run, tmp_path):
     for path, content in surfaces(36).items():
         file = tmp_path / "download" / path.capitalize()
         file.parent.mkdir(parents=True, exist_ok=True)
@@ -42,7 +43,7 @@ def test_from_a_download_to_predictions(run, tmp_path):
     assert run("evaluate")[0]["accuracy"] == 1
     assert run("mine") == {"outcome": {"correct": 4}}
     assert run("score", tmp_path / "download" / "Positive") == {"prediction": {"Positive": 12}}
-    assert len(text_lines(tmp_path / "workspace" / "reports" / "predictions.txt")) == 12
+    assert len(text_lines(Location(spark, tmp_path / "workspace" / "reports" / "predictions.txt"))) == 12
 
 
 def test_on_top_of_the_services_tables(run, tiny_tables):

@@ -10,7 +10,7 @@ from hairline.sources.files import Location
 from hairline.sources.folders import read_pictures
 from hairline.sources.manifests import read_manifests, write_manifests
 from hairline.sources.table import Table
-from hairline.sources.writers import read_text_reports, write_text_reports
+from hairline.sources.writers import read_text_reports, write_lines, write_text_reports
 from tests.support.tables import file_times, frame, keyed, text_lines
 
 SCHEMA = "id bigint, value string, kind int"
@@ -92,16 +92,21 @@ def test_many_changes_are_folded_into_one(location, rows, monkeypatch):
     assert held(table) == {"d": 1} and len({name.split("/")[-2] for name in table.read().inputFiles()}) == 1
 
 
-def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path):
+def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path, caplog):
     contents = {"Positive/a b+c%20.jpg": b"1", 'Positive/x, "y".PNG': b"22", "Negative/old/z": b"3", "Negative/empty": b""}
     root = tmp_path / "my pictures"
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
     found = keyed(read_pictures(spark, str(root)), "path")
+    assert "underscore" not in caplog.text
     assert {path: row["content"] for path, row in found.items()} == contents
     assert all(row["size_bytes"] == len(row["content"]) for row in found.values())
 
+    (root / "Positive" / "_DSC0001.JPG").write_bytes(b"4")
+    read_pictures(spark, str(root))
+    assert "underscore" in caplog.text
+
 
 def test_a_table_of_files_is_read_as_it_is(spark, tiny_tables):
     table = f"{tiny_tables}/staged_images.parquet"
@@ -112,7 +117,7 @@ def test_manifests_read_back_unchanged(spark, location):
     paths = ["plain.jpg", 'a, "b".jpg', " blanks ", "ü壁.png", "back\\slash\\", "#hash", "two\nlines", "null", '"']
     write_manifests(frame(spark, "split_manifest", [(path, 1, "val", 0) for path in paths]), location)
     assert sorted(row[:3] for row in read_manifests(spark, location.path).collect()) == sorted((p, 1, "val") for p in paths)
-    assert text_lines(location / "train.csv") == ["path,label"]
+    assert text_lines(location, "train.csv") == ["path,label"]
 
 
 def test_single_csv_files_keep_their_line_order(spark, location):
@@ -129,6 +134,16 @@ def test_text_reports_keep_any_owner_and_replace_earlier_ones(spark, location):
     assert keyed(read_text_reports(location, "owner"), "owner") == keyed(lines, "owner")
 
 
+def test_a_failed_write_leaves_the_earlier_output_in_force(spark, location):
+    (location / "somebody-elses.txt").write("kept")
+    write_lines(spark.sql("SELECT 'first'"), location)
+    with pytest.raises(Exception, match="made up"):
+        write_lines(spark.sql("SELECT string(raise_error('made up'))"), location)
+    assert text_lines(location) == ["first"]
+    write_lines(spark.sql("SELECT 'second'"), location)
+    assert text_lines(location) == ["second"] and (location / "somebody-elses.txt").read_text() == "kept"
+
+
 def test_small_files(spark, location):
     assert location.names() == [] and (location / "note").read_text() is None
     (location / "note").publish("ü")
