@@ -19,7 +19,7 @@ from hairline.functions.labels import CLASS_FOLDERS
 from hairline.models.registry import served_model
 from hairline.operators import panels
 from hairline.operators.feedback import BATCH_LIMIT
-from hairline.params import DEFAULT_PARAMS_FILE, load_params
+from hairline.params import Params, load_params
 from hairline.plans import curation, feedback, ingest, monitoring, rebuild, serving, training
 from hairline.plans.preprocess import ProcessedSet, split
 from hairline.plans.workspace import Workspace
@@ -56,6 +56,8 @@ STREAMS = {
 }
 
 OPTIONS = {
+    "data": {"help": "a folder with the service's tables, or with the folders positive and negative"},
+    "part": {"choices": ("raw", "holding", "queue")},
     "pictures": {"help": "a folder of pictures, or a Parquet table of files"},
     "stream": {"choices": STREAMS},
     "tables": {"help": "the folder that holds the service's tables as NAME.parquet"},
@@ -67,7 +69,7 @@ OPTIONS = {
     "--keep": {"type": int, "default": curation.KEEP_COUNT, "help": "files to keep per class (default: %(default)s)"},
     "--limit": {"type": int, "default": BATCH_LIMIT, "help": "feedback rows per batch (default: %(default)s)"},
     "--manifests": {"help": "a folder with train.csv, val.csv and test.csv (default: the workspace's own)"},
-    "--params": {"type": load_params, "default": str(DEFAULT_PARAMS_FILE), "help": "a TOML, JSON or YAML file"},
+    "--params": {"type": load_params, "default": Params(), "help": "a TOML, JSON or YAML file"},
     "--run-id": {},
     "--start": {"type": _utc_time, "help": "an ISO time, in UTC unless it says otherwise"},
     "--step": {"type": int, "default": 60, "metavar": "SECONDS"},
@@ -83,8 +85,8 @@ def _counts(rows: DataFrame, column: str) -> dict:
 
 
 def _adopt(workspace: Workspace, args: Arguments) -> Any:
-    """start a new workspace from the service's tables, without copying them"""
-    return {"adopted": workspace.adopt(args.tables)}
+    """start a new workspace from the service's tables or from class folders, without copying them"""
+    return {"adopted": workspace.adopt(args.data)}
 
 
 def _ingest(workspace: Workspace, args: Arguments) -> Any:
@@ -197,8 +199,13 @@ def _loop(workspace: Workspace, args: Arguments) -> Any:
     return _counts(request_streams.answer_table(workspace).read(), "model_version")
 
 
+def _compact(workspace: Workspace, args: Arguments) -> Any:
+    """fold the changes to the raw set, the holding set or the queue into one, so that it reads without a join"""
+    return {"rows": getattr(workspace, args.part).compact()}
+
+
 JOBS = {
-    "adopt": (_adopt, "tables"),
+    "adopt": (_adopt, "data"),
     "ingest": (_ingest, "--download", "--database", "--limit"),
     "version": (_version,),
     "cap": (_cap, "--keep", "--classes"),
@@ -217,6 +224,7 @@ JOBS = {
     "dashboard": (_dashboard, "tables", "--start", "--end", "--step"),
     "stream": (_stream, "stream", "tables", "--every"),
     "loop": (_loop, "tables", "--params", "--limit", "--every"),
+    "compact": (_compact, "part"),
 }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
+import zlib
 from functools import lru_cache
 from importlib import resources
 
@@ -18,6 +19,8 @@ from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from hairline.runtime import jvm_class
+
 PICTURE = "struct<width: int, height: int, rgb: binary>"
 
 # The bytes with which files of each format begin.
@@ -28,26 +31,27 @@ _install_lock = threading.Lock()
 
 @lru_cache(maxsize=1)
 def _install_reader(context: SparkContext) -> JavaObject:
-    """Compiles the reader, hands it to the executors and returns it as a Spark function."""
-    packages = context._jvm.org
-    compiler = packages.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("PictureReader.java").read_text(encoding="utf-8"))
+    """Once per context: compiles the reader, hands it to the executors and returns it as a Spark function."""
+    source = resources.files(__package__).joinpath("PictureReader.java").read_bytes()
+    compiler = jvm_class("org.codehaus.janino.SimpleCompiler")()
+    compiler.cook(source.decode())
     jar = io.BytesIO()
     with zipfile.ZipFile(jar, "w") as archive:
-        for class_name, bytecode in compiler.getBytecodes().items():
-            archive.writestr(class_name.replace(".", "/") + ".class", bytes(bytecode))
-    sql = packages.apache.spark.sql
-    sql.SparkSession.getDefaultSession().get().addArtifact(jar.getvalue(), "hairline-picture-reader.jar")
+        for class_name, bytecode in sorted(compiler.getBytecodes().items()):
+            archive.writestr(zipfile.ZipInfo(class_name.replace(".", "/") + ".class"), bytes(bytecode))
+    # The default session lives as long as the context, so executors that start later can still fetch the jar.
+    session = jvm_class("org.apache.spark.sql.SparkSession").getDefaultSession().get()
+    session.addArtifact(jar.getvalue(), f"hairline-picture-reader-{zlib.crc32(jar.getvalue()):08x}.jar")
     reader = compiler.getClassLoader().loadClass("hairline.PictureReader").newInstance()
-    return sql.functions.udf(reader, sql.types.DataType.fromDDL(PICTURE)).withName("read_picture")
+    result_type = jvm_class("org.apache.spark.sql.types.DataType").fromDDL(PICTURE)
+    return jvm_class("org.apache.spark.sql.functions").udf(reader, result_type).withName("read_picture")
 
 
 def _read(content: Column | str, with_pixels: bool) -> Column:
-    context = SparkSession.active().sparkContext
     with _install_lock:
-        reader = _install_reader(context)
+        reader = _install_reader(SparkSession.active().sparkContext)
     arguments = [F.col(content) if isinstance(content, str) else content, F.lit(with_pixels)]
-    return Column(reader.apply(context._jvm.PythonUtils.toSeq([argument._jc for argument in arguments])))
+    return Column(reader.apply(jvm_class("PythonUtils").toSeq([argument._jc for argument in arguments])))
 
 
 def decode_picture(content: Column | str = "content") -> Column:

@@ -50,6 +50,7 @@ class Run:
     def __init__(self, tracker: Tracker, run_id: str):
         self.id = run_id
         self.folder = tracker.location / "artifacts" / run_id
+        self.metrics_file = self.folder / "metrics.json"
         self._tracker = tracker
 
     def log_metrics(self, step: int, readings: Mapping[str, float]) -> None:
@@ -58,11 +59,11 @@ class Run:
         self._tracker.log.append(local_rows(self.folder.spark, entries, self._tracker.log.schema).coalesce(1))
 
     def write_metrics_file(self, readings: Mapping[str, float]) -> None:
-        (self.folder / "metrics.json").write(json.dumps(readings, indent=4))
+        self.metrics_file.write(json.dumps(readings, indent=4))
 
     def merge_metrics_file(self, readings: Mapping[str, float]) -> None:
         """New readings win and other members stay. A missing or broken file counts as empty."""
-        text = (self.folder / "metrics.json").read_text()
+        text = self.metrics_file.read_text()
         if text is None:
             entry = self._tracker.runs.read().where(F.col("run_id") == self.id).first()
             text = entry and entry.metrics_json

@@ -212,6 +212,7 @@ def hourly_failures(samples: DataFrame) -> DataFrame:
     }
     minutes = _growth_per_minute(samples.where(F.col("metric").isin(*sources.values())))
     hours = minutes.groupBy("instance", F.timestamp_micros(floor_to(F.col("slot"), HOUR)).alias("hour_start"))
-    grown = hours.agg(*(F.expr(f"sum(if(metric = '{metric}', growth, 0)) AS {name}") for name, metric in sources.items()))
+    sums = (F.expr(f"sum(if(metric = '{metric}', growth, 0)) AS {name}") for name, metric in sources.items())
+    grown = hours.agg(*sums)
     failures = F.col("requests") - F.col("successes")
     return grown.withColumns({"failures": failures, "failure_share": F.try_divide(failures, F.col("requests"))})

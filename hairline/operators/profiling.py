@@ -86,7 +86,7 @@ def unloadable_rows(checked: DataFrame) -> DataFrame:
 
 
 def class_distribution(files: DataFrame) -> DataFrame:
-    """Files per class, with the class's place in a bar chart: largest first."""
+    """Files per class, with the class's place in a bar chart: largest first. Only the two counts are ranked."""
     counts = labels.class_files(files).groupBy("label").agg(F.count("*").alias("n_files"))
     position = F.row_number().over(Window.orderBy(F.desc("n_files"), "label"))
     name = labels.class_name(F.col("label"))

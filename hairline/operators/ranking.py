@@ -60,6 +60,7 @@ def with_row_numbers(
     """
     piece = ["bucket", *groups]
     bucketed = with_costly_column(rows, "bucket", bucket)
+    # This window sees one row per bucket, so at most MAX_BUCKETS for a group.
     buckets = Window.partitionBy(*groups).orderBy("bucket")
     whole_group = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

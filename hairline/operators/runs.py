@@ -74,6 +74,7 @@ def f1_trend(runs: DataFrame, log: DataFrame, runs_per_bucket: int = ROWS_PER_BU
     run = F.struct(*order, "test_f1_score")
     bucketed = with_costly_column(tested, "bucket", range_bucket(tested, order, runs_per_bucket))
 
+    # One row per bucket, so at most MAX_BUCKETS rows are sorted together and broadcast.
     buckets = Window.orderBy("bucket")
     ends = bucketed.groupBy("bucket").agg(F.max(run).alias("last"), F.max("test_f1_score").alias("best"))
     carried = ends.select(

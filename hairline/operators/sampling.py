@@ -102,9 +102,11 @@ def class_samples(files: DataFrame, count: int = 9, seed: int = SEED) -> DataFra
 
     The draw reads only paths. The few drawn are then asked for by name, so the scan can skip most contents.
     """
-    drawn = first_per_group(files.select("label", "path"), ["label"], [shuffle_key("samples", seed, "path"), "path"], count)
+    order = [shuffle_key("samples", seed, "path"), "path"]
+    drawn = first_per_group(files.select("label", "path"), ["label"], order, count)
     sizes = files.groupBy("label").agg(F.count("*").alias("class_files"))
     chosen = [row.asDict() for row in drawn.join(F.broadcast(sizes), "label").collect()]
     named = reduce(operator.or_, (F.col("path") == row["path"] for row in chosen), F.lit(False))
     slots = local_rows(files.sparkSession, chosen, "label int, slot int, class_files bigint, path string")
-    return files.where(named).select("path", "content").join(F.broadcast(slots), "path").select(*slots.columns, "content")
+    contents = files.where(named).select("path", "content")
+    return contents.join(F.broadcast(slots), "path").select(*slots.columns, "content")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hairline.functions.times import MINUTE, ceil_to
+from hairline.functions.times import MINUTE, SECOND, ceil_to
 from hairline.operators.exposition import label_set
 
 SERIES = ("metric", "job", "instance", "label_set")
@@ -116,7 +116,8 @@ def instant_rates(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
         {"from_at": F.coalesce("second_last_at", "before_at"), "start": F.coalesce("second_last", "before")}
     )
     current = grid.expand(pairs, window).where(_is_newest() & (F.col("from_at") > F.col("t") - window))
-    return current.selectExpr(*SERIES, "t", "if(last < start, last, last - start) / ((last_at - from_at) / 1e6) AS rate")
+    rate = F.expr("if(last < start, last, last - start)") / (F.expr("last_at - from_at") / SECOND)
+    return current.select(*SERIES, "t", rate.alias("rate"))
 
 
 def increases(slots: DataFrame, grid: Grid, window: int) -> DataFrame:

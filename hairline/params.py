@@ -6,6 +6,7 @@ import json
 import logging
 import tomllib
 from dataclasses import dataclass, fields
+from importlib import resources
 from pathlib import Path
 
 from hairline.functions.pixels import IMAGE_SIZE
@@ -14,8 +15,6 @@ from hairline.operators.sampling import SEED
 
 log = logging.getLogger(__name__)
 
-DEFAULT_PARAMS_FILE = Path(__file__).with_name("params.toml")
-
 
 @dataclass(frozen=True)
 class Params:
@@ -34,14 +33,15 @@ class Params:
     drop_last: bool = False
 
     def __post_init__(self):
-        counts = (self.epochs, self.passes_per_epoch, self.train_batch_size, self.test_batch_size, self.batches_per_sync)
+        batch_sizes = (self.train_batch_size, self.test_batch_size)
+        counts = (self.epochs, self.passes_per_epoch, self.batches_per_sync, *batch_sizes)
         if min(counts) < 1 or self.image_size < 8:
             raise ValueError("Counts must be at least 1, and the image size at least 8.")
 
 
-def load_params(path: str | Path = DEFAULT_PARAMS_FILE) -> Params:
-    """Reads a TOML, JSON or (if PyYAML is installed) YAML file of sections. Sections only group the names."""
-    path = Path(path)
+def load_params(path: str | Path | None = None) -> Params:
+    """Reads a TOML, JSON or (if PyYAML is installed) YAML file, by default params.toml. Sections only group."""
+    path = resources.files(__package__) / "params.toml" if path is None else Path(path)
     values = {}
     for section in _parse(path.read_text(encoding="utf-8"), path.suffix).values():
         for name, value in section.items():

@@ -17,6 +17,7 @@ from hairline.operators.versioning import with_checksums
 from hairline.plans.attempts import Attempt, resumable
 from hairline.runtime import observed
 from hairline.sources.files import Location
+from hairline.sources.folders import read_pictures
 from hairline.sources.inputs import FILES, SCHEMAS, read_table
 from hairline.sources.queues import TableQueue
 from hairline.sources.table import Table
@@ -42,15 +43,19 @@ VERSIONS = "version bigint, recorded_at timestamp, nfiles bigint, total_bytes bi
 
 
 class Workspace:
-    """One folder on shared storage. The keyword arguments are existing rows to start from; they are never changed."""
+    """One folder on shared storage.
+
+    The keyword arguments are existing rows to start from, which are never changed. raw and holding
+    may also name a table of files or a folder tree.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         *,
-        raw: DataFrame | None = None,
-        holding: DataFrame | None = None,
+        raw: DataFrame | str | None = None,
+        holding: DataFrame | str | None = None,
         queue: DataFrame | None = None,
         listing: DataFrame | None = None,
         models: DataFrame | None = None,
@@ -80,26 +85,33 @@ class Workspace:
     def open(cls, spark: SparkSession, root: str) -> Workspace:
         """The workspace in this folder, on top of the tables that it has adopted, if any."""
         adopted = json.loads((Location(spark, root) / _ADOPTED).read_text() or "{}")
-        return cls(spark, root, **{part: read_table(spark, folder, PARTS[part]) for part, folder in adopted.items()})
+        tables = {part: read_table(spark, adopted["folder"], PARTS[part]) for part in adopted.get("parts", ())}
+        return cls(spark, root, **(tables or {"raw": adopted.get("folder")}))
 
     def adopt(self, folder: str) -> list[str]:
-        """Has open start from those of the service's tables that the folder holds. They must not change afterwards."""
+        """Has open start from the service's tables in the folder or, failing those, from its class folders.
+
+        Nothing is copied, so they must not change afterwards. Returns their names.
+        """
         if self.root.names():
-            raise ValueError(f"Only a new workspace can adopt tables, but {self.root} is in use.")
+            raise ValueError(f"Only a new workspace can adopt data, but {self.root} is in use.")
         source = Location(self.spark, folder)
         parts = [part for part, name in PARTS.items() if (source / f"{name}.parquet").exists()]
-        if not parts:
-            raise FileNotFoundError(f"{folder} holds none of the tables {', '.join(PARTS.values())}.")
-        (self.root / _ADOPTED).publish(json.dumps(dict.fromkeys(parts, source.address())))
-        return [PARTS[part] for part in parts]
+        found = [PARTS[part] for part in parts] or [name for name in CLASS_FOLDERS if (source / name).exists()]
+        if not found:
+            raise FileNotFoundError(f"{folder} holds none of {', '.join([*PARTS.values(), *CLASS_FOLDERS])}.")
+        (self.root / _ADOPTED).publish(json.dumps({"folder": source.address(), "parts": parts}))
+        return found
 
     def attempt(self, job: str) -> AbstractContextManager[Attempt]:
         return resumable(self.root / "journal", job)
 
 
-def _file_set(location: Location, files: DataFrame | None = None, root: str = "") -> Table:
+def _file_set(location: Location, files: DataFrame | str | None = None, root: str = "") -> Table:
     """Files by class. Checksums are stored, so versioning and incremental work don't read the contents again."""
-    base = None if files is None else with_checksums(files).withColumn("label", folder_label(root))
+    base = None
+    if files is not None:
+        base = with_checksums(read_pictures(location.spark, files)).withColumn("label", folder_label(root))
     return Table(location, f"{FILES}, content_md5 string, label int", ["path"], base=base, partition_by=["label"])
 
 

@@ -12,6 +12,7 @@ from functools import cache
 from typing import Any
 
 import pyarrow as pa
+from py4j.java_gateway import JavaClass
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def build_session(name: str = "hairline", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
 
 
+def jvm_class(name: str) -> JavaClass:
+    """For the few things that PySpark doesn't offer: the file system, the picture decoders and JDBC transactions."""
+    return getattr(SparkContext._jvm, name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
     context = spark.sparkContext

@@ -7,7 +7,7 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from hairline.runtime import shared_folder
+from hairline.runtime import jvm_class, shared_folder
 
 
 class Location:
@@ -29,7 +29,7 @@ class Location:
         return self.path
 
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = jvm_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -53,7 +53,12 @@ class Location:
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         system, path = self._hadoop()
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+        if not system.exists(path):
+            return []
+        # Joined inside the JVM: a call per entry would take seconds for the commits of a long-running stream.
+        paths = jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = jvm_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def holds(self, pattern: str) -> bool:
         system, path = (self / pattern)._hadoop()

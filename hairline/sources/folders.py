@@ -8,6 +8,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hairline.runtime import jvm_class
 from hairline.sources.files import Location
 from hairline.sources.inputs import FILES
 
@@ -47,8 +48,8 @@ def read_folder(root: Location) -> DataFrame:
 def _listing(scan: DataFrame) -> DataFrame:
     """The addresses in the scan's file index, without taking them out of the JVM."""
     spark = scan.sparkSession
-    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    addresses = jvm_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = jvm_class("org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(addresses, strings).toDF(), spark)
 
 

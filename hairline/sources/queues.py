@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hairline.runtime import jvm_class
 from hairline.sources.files import Location
 from hairline.sources.inputs import SCHEMAS
 from hairline.sources.table import Table
@@ -80,10 +81,9 @@ class DatabaseQueue:
 
     def delete(self, keys: DataFrame, tag: str = "") -> int:
         """Removes the ids of one batch. A transaction lives on one connection, so no task can do this."""
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
+        properties = jvm_class("java.util.Properties")()
         properties.putAll(self._properties)
-        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+        with closing(jvm_class("java.sql.DriverManager").getConnection(self._url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 removed = self._delete_ids(connection, [row.id for row in keys.select("id").collect()])

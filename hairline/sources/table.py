@@ -107,7 +107,8 @@ class Table:
         deleted = self._scan([commit for commit in self.commits() if commit.kind == _DELETE])
         known = self.read().select(column).union(deleted.select(column))
         # Ids mostly grow with time, so their range lets the scan skip nearly all earlier row groups.
-        return rows.join(known.where(F.col(column).between(span.get["least"], span.get["greatest"])), column, "left_anti")
+        nearby = known.where(F.col(column).between(span.get["least"], span.get["greatest"]))
+        return rows.join(nearby, column, "left_anti")
 
     def replace(self, rows: DataFrame, tag: str = "") -> int:
         return self._commit(_REPLACE, rows, tag)
@@ -174,7 +175,8 @@ class Table:
         """Their size was measured as they were written. Deletions have no partition folders, hence a scan per kind."""
         kinds = sorted({commit.kind for commit in changes})
         scans = (self._scan([commit for commit in changes if commit.kind == kind]) for kind in kinds)
-        keys = reduce(DataFrame.union, scans).selectExpr(*(f"{name} AS changed_{name}" for name in (*self.key, "commit")))
+        renamed = (f"{name} AS changed_{name}" for name in (*self.key, "commit"))
+        keys = reduce(DataFrame.union, scans).selectExpr(*renamed)
         return broadcast_if_small(keys, sum(commit.key_bytes for commit in changes))
 
 

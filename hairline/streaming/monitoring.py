@@ -69,7 +69,8 @@ class LivePanel:
         window, slot = self._panel.window, ceil_to(F.unix_micros("ts"), MINUTE)
         slots = materialise(arrived.select(*self._targets, slot.alias("slot")).distinct())
         touched = Grid().expand(slots, window).select(*self._targets, "t").distinct()
-        needed = touched.select(*self._targets, F.expr(f"explode(sequence(t - {window - MINUTE}, t, {MINUTE})) AS slot"))
+        slots_of_window = F.expr(f"sequence(t - {window - MINUTE}, t, {MINUTE})")
+        needed = touched.select(*self._targets, F.explode(slots_of_window).alias("slot"))
         needed = measured_side(needed.distinct())
         samples = self._read_slots(needed).withColumn("slot", slot).join(needed, needed.columns, "left_semi")
         touched = measured_side(touched.select(*self._targets, F.timestamp_micros("t").alias("eval_at")))

@@ -49,12 +49,12 @@ def flat_jpeg(width, height, levels, extra=b""):
     blocks = -(-width // 8) * -(-height // 8)
     bits = "".join(map(first_block, levels)) + "00000" * count * (blocks - 1)
     bits += "1" * (-len(bits) % 8)
-    components = range(1, count + 1)
+    frame, components = struct.pack(">BHHB", 8, height, width, count), range(1, count + 1)
     return (
         b"\xff\xd8"
         + extra
         + jpeg_segment(0xDB, b"\0" + b"\x08" * 64)
-        + jpeg_segment(0xC0, struct.pack(">BHHB", 8, height, width, count) + b"".join(bytes([c, 17, 0]) for c in components))
+        + jpeg_segment(0xC0, frame + b"".join(bytes([c, 17, 0]) for c in components))
         + jpeg_segment(0xC4, bytes([0, 0, 0, 0, 12, *[0] * 12, *range(12)]))
         + jpeg_segment(0xC4, bytes([16, 1, *[0] * 15, 0]))
         + jpeg_segment(0xDA, bytes([count]) + b"".join(bytes([c, 0]) for c in components) + bytes([0, 63, 0]))

@@ -100,14 +100,15 @@ def _requests(generator):
     bodies += [f"{sound},{sound}", sound.replace('"', "'"), sound.replace("image", "Image"), '{"image": "QUJD"}']
     routes = ("/predict/", "/feedback/", "/Predict/", "/feedback")
     rows = [
-        (number, at(900 * number), generator.choice(["a:1", "b/ü", "", None]), route, body, generator.choice([200, 500, None]))
+        (number, at(900 * number), generator.choice(instances), route, body, generator.choice([200, 500, None]))
         for number, (route, body) in enumerate((route, body) for route in routes for body in bodies)
     ]
     return rows + rows[::7] + rows[:1] * 60
 
 
 def _replies(generator, paths):
-    firsts = ["0", "1", "0.5", "0.29", "0.07", "1e-300", "5E-1", "1.0000001", "-0.1", "null", '"0.7"', "true", "[0.7]", ""]
+    firsts = ["0", "1", "0.5", "0.29", "0.07", "1e-300", "5E-1", "1.0000001", "-0.1"]
+    firsts += ["null", '"0.7"', "true", "[0.7]", ""]
     firsts += ["0.5, 0.5", "0.00125, 0", "0.12345, 0.1", "0, 1", "0.3, null", "0.3, 2", "0.1, 0.2, 0.3"]
     replies = [f'{{"predictions": [[{first}]]}}' for first in firsts]
     replies += [None, "", "{}", '{"predictions": [0.7]}', '{"predictions": [[0.7', '{"predictions": [[0.7]]} x']
@@ -164,12 +165,13 @@ def _scrapes():
         *("m one", "m 1 2 3", "m 1 2.5", "m 0x10", "m 1d", "m Infinity", "m 1\r", "m 1 " + "9" * 30),
     ]
     page = "\n".join(lines)
-    pages = [(1, at(5), page), (1, at(5), page), (2, at(0), "up 9"), (3, at(9), None), (4, at(9), ""), (5, at(9), "up NaN")]
+    pages = [(1, at(5), page)] * 2 + [(2, at(0), "up 9"), (3, at(9), None), (4, at(9), ""), (5, at(9), "up NaN")]
     return [(number, ts, "backend", "a:1", body) for number, ts, body in pages] + [(6, at(1), "other", "a:1", "up 3\n")]
 
 
 def _samples(generator):
-    counters = ["inference_requests_total", "successful_predictions_total", "feedbacks_total", "failed_predictions_total"]
+    counters = ["inference_requests_total", "successful_predictions_total"]
+    counters += ["feedbacks_total", "failed_predictions_total"]
     series = [(metric, {}) for metric in (*counters, "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes")]
     series += [("node_cpu_seconds_total", {"cpu": cpu, "mode": mode}) for cpu in "01" for mode in ("idle", "Idle")]
     series += [("promhttp_metric_handler_requests_total", {"code": code}) for code in ("200", "500")]
@@ -180,8 +182,10 @@ def _samples(generator):
         for metric, labels in series:
             seconds, reading = generator.choice([0, 60, 3400]), 0.0
             for _ in range(60):
-                seconds += generator.choice([0, 0.000001, 5, 5, 5, 5.5, 20, 60, 60 - seconds % 60, 300, 4000][: 10 + (seconds < 500)])
-                reading = generator.choice([reading + 1.25, reading + 40, reading + 7, reading, reading, 0.0, 2.0, -1.0])
+                pauses = [0, 0.000001, 5, 5, 5, 5.5, 20, 60, 60 - seconds % 60, 300]
+                seconds += generator.choice([*pauses, 4000] if seconds < 500 else pauses)
+                grown = [reading + growth for growth in (1.25, 40, 7, 0, 0)]
+                reading = generator.choice([*grown, 0.0, 2.0, -1.0])
                 shuffled = generator.sample(sorted(labels.items()), len(labels)) or generator.choice([[], None])
                 shown = generator.choice([reading] * 20 + [None, math.nan, math.inf, -math.inf])
                 rows.append((instance, job, metric, shuffled, at(seconds), shown))
@@ -195,9 +199,9 @@ def odd_tables():
     raw["positive/20260308_050001_000123.jpg"] = raw["negative/20260308_050001_000123.jpg"] = b""
     tracked = dict(list(raw.items())[4:]) | {"negative/deleted.png": b"gone", "negative/10.png": b"changed"}
     paths = [*raw, *(f"negative/missing-{number}.jpg" for number in range(70))]
+    splits = ["train", "train", "val", "test", "test"]
     manifest = [
-        (path, int("positive" in path), generator.choice(["train", "train", "val", "test", "test"]), generator.randrange(9) ** 9)
-        for path in paths
+        (path, int("positive" in path), generator.choice(splits), generator.randrange(9) ** 9) for path in paths
     ]
     runs, log = _runs(generator)
     stages = ((2, "Production"), (7, "Production"), (9, "None"), (4, "Archived"))

@@ -58,6 +58,12 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def write_files(folder, contents):
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+
+
 def deliver(folder, name, rows):
     """Adds one file to a table that a stream watches."""
     table = Path(folder) / f"{name}.parquet"

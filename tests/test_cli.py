@@ -8,7 +8,7 @@ from hairline.cli import JOBS, main
 from hairline.sources.files import Location
 from tests.support import plain
 from tests.support.odd_rows import surfaces
-from tests.support.tables import text_lines
+from tests.support.tables import text_lines, write_files
 
 
 @pytest.fixture
@@ -31,10 +31,7 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_from_a_download_to_predictions(spark, run, tmp_path):
-    for path, content in surfaces(36).items():
-        file = tmp_path / "download" / path.capitalize()
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_bytes(content)
+    write_files(tmp_path / "download", {path.capitalize(): content for path, content in surfaces(36).items()})
     (tmp_path / "params.toml").write_text("[preprocess]\nimage_size = 32\n")
 
     assert run("ingest", "--download", tmp_path / "download")["profile"]["class_ratio"] == 0.5
@@ -46,6 +43,23 @@ def test_from_a_download_to_predictions(spark, run, tmp_path):
     assert len(text_lines(Location(spark, tmp_path / "workspace" / "reports" / "predictions.txt"))) == 12
 
 
+def test_stage_by_stage_on_class_folders(run, tmp_path, caplog):
+    write_files(tmp_path / "pictures", surfaces(30) | {"negative/empty.jpg": b""})
+    (tmp_path / "params.toml").write_text("[preprocess]\nimage_size = 32\n")
+    (tmp_path / "other.toml").write_text("[preprocess]\nimage_size = 32\n[split]\nseed = 1\n")
+    params = ("--params", tmp_path / "params.toml")
+
+    assert run("adopt", tmp_path / "pictures") == {"adopted": ["negative", "positive"]}
+    assert run("preprocess", *params) == {"fault": {"empty": 1, "none": 30}}
+    built = run("build", *params)
+    assert run("split", "--params", tmp_path / "other.toml")["manifests"]
+    assert run("train", *params)["model_version"] == 2
+
+    caplog.clear()
+    assert run("build", *params) == built | {"model_version": 3}
+    assert "preprocess is up to date" in caplog.text and "split is up to date" not in caplog.text
+
+
 def test_on_top_of_the_services_tables(run, tiny_tables):
     assert "raw_images" in run("adopt", tiny_tables)["adopted"]
     with pytest.raises(ValueError, match="in use"):
@@ -53,7 +67,8 @@ def test_on_top_of_the_services_tables(run, tiny_tables):
     assert run("poll")["served_version"] == plain.served(tiny_tables)["model_version"]
     assert run("intake", tiny_tables)["queued"] > 0
     assert run("drain", "--limit", 10)["outcome"]["promoted"] > 0
-    assert run("version")["changed"]
+    assert run("version")["nfiles"] == run("compact", "raw")["rows"]
+    assert not run("version")["changed"]
     assert run("answer", tiny_tables)["outcome"]["scored"] > 0
     assert run("scrape", tiny_tables)["samples"] > 0
     assert len(run("dashboard", tiny_tables, "--start", "2000-01-01", "--step", 30)["panel"]) == 9

@@ -64,7 +64,8 @@ def test_dataset_version(spark, folder):
     raw, tracked = plain.contents(folder), stored_rows(folder, "tracked_files")
     rows = keyed(dataset.dataset_version(spark, folder), "snapshot")
     described = {name: (row["nfiles"], row["total_bytes"], row["changed"]) for name, row in rows.items()}
-    changed = {(p, hashlib.md5(c).hexdigest()) for p, c in raw.items()} != {(r["path"], r["content_md5"]) for r in tracked}
+    checksums = {path: hashlib.md5(content).hexdigest() for path, content in raw.items()}
+    changed = checksums != {row["path"]: row["content_md5"] for row in tracked}
     assert described == {
         "tracked": (len(tracked), sum(row["size_bytes"] for row in tracked), False),
         "current": (len(raw), sum(map(len, raw.values())), changed),
@@ -79,15 +80,18 @@ def test_a_version_is_recorded_once_per_change(spark, new_workspace):
     workspace.raw.delete(files_frame(spark, {"positive/a": b""}))
     assert ingest.record_version(workspace).changed
 
-    assert sorted(workspace.versions.read().select("version", "nfiles", "total_bytes").collect()) == [(1, 2, 3), (2, 1, 2)]
+    versions = workspace.versions.read().select("version", "nfiles", "total_bytes")
+    assert sorted(versions.collect()) == [(1, 2, 3), (2, 1, 2)]
     assert keyed(ingest.version_listing(workspace, 1), "path").keys() == {"positive/a", "negative/b"}
 
 
 def test_ingest_run(spark, folder, tmp_path):
     queue = keyed(stored_rows(folder, "feedback_images"), "id")
-    promoted = sorted((row["id"], row["path"]) for row in run_sql(PROMOTION_OUTCOMES_SQL, folder).to_pylist() if row["path"])
+    outcomes = run_sql(PROMOTION_OUTCOMES_SQL, folder).to_pylist()
+    promoted = sorted((row["id"], row["path"]) for row in outcomes if row["path"])
     download = plain.contents(folder, "staged_images", "landing/(Positive|Negative)/[^/]+")
-    starts = {"existing": plain.class_contents(folder), "bootstrap": {p[8].lower() + p[9:]: c for p, c in download.items()}}
+    landed = {f"{path.split('/')[1].lower()}/{path.split('/')[2]}": content for path, content in download.items()}
+    starts = {"existing": plain.class_contents(folder), "bootstrap": landed}
     expected = []
     for scenario, files in starts.items():
         files = files | {path: queue[number]["image_data"] for number, path in promoted}
@@ -101,7 +105,8 @@ def test_ingest_run(spark, folder, tmp_path):
                 "positive_samples": sum(map(plain.label, files)),
                 "negative_samples": len(files) - sum(map(plain.label, files)),
                 "total_bytes": sum(map(len, files.values())),
-                **{f"avg_{side}": sum(s[side] for s in sizes) // len(sizes) if sizes else None for side in ("width", "height")},
+                "avg_width": sum(size["width"] for size in sizes) // len(sizes) if sizes else None,
+                "avg_height": sum(size["height"] for size in sizes) // len(sizes) if sizes else None,
             }
         )
     assert_same_rows(dataset.ingest_run(spark, folder), expected)
@@ -150,7 +155,8 @@ def assert_quantiles(result, key, groups):
 def test_size_quantiles(spark, folder):
     groups = defaultdict(list)
     for row in run_sql(dataset.SIZED_CLASS_FILES_SQL, folder).to_pylist():
-        for measure, value in {"size_bytes": len(row["content"]), "width": row["width"], "height": row["height"]}.items():
+        measures = {"size_bytes": len(row["content"]), "width": row["width"], "height": row["height"]}
+        for measure, value in measures.items():
             if value is not None:
                 groups[row["label"], measure].append(value)
     assert_quantiles(dataset.approx_size_quantiles(spark, folder), ("label", "measure"), groups)
@@ -211,7 +217,8 @@ def test_stopped_mining_loses_no_wrong_file(spark, tables, new_workspace):
 
 def test_an_update_redoes_only_changed_files_and_equals_a_full_run(spark, new_workspace):
     before = surfaces(4) | {"positive/mended": b"", "negative/still-bad": b"x"}
-    after = before | {"positive/0.png": b"spoilt", "negative/1.png": surface(9, False), "positive/mended": surface(8, True)}
+    after = before | {"positive/0.png": b"spoilt", "negative/1.png": surface(9, False)}
+    after["positive/mended"] = surface(8, True)
     after["negative/new"] = after.pop("negative/2.png")
     ProcessedSet(new_workspace(raw=files_frame(spark, before)), 16).rebuild()
     processed = ProcessedSet(new_workspace(raw=files_frame(spark, after)), 16)

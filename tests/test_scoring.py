@@ -16,6 +16,8 @@ from tests.support import plain
 from tests.support.odd_rows import network_version, request_body, surface, surfaces
 from tests.support.tables import START, files_frame, frame, keyed, stopped_at, stored_rows, text_lines
 
+VERDICTS_ON_NEGATIVES = {None: "error", "Positive": "wrong", "Negative": "correct"}
+
 
 @pytest.fixture(params=["tables", "odd", "empty"])
 def folder(request):
@@ -51,7 +53,8 @@ def test_score_sample_folder(spark, folder):
 
 @pytest.mark.parametrize("query", [scoring.score_requests, streams.stream_score_requests], ids=["batch", "stream"])
 def test_requests_are_answered(spark, folder, query):
-    bodies = {row["request_id"]: row["body"] for row in stored_rows(folder, "api_requests") if row["route"] == "/predict/"}
+    requests = stored_rows(folder, "api_requests")
+    bodies = {row["request_id"]: row["body"] for row in requests if row["route"] == "/predict/"}
     rows = keyed(query(spark, folder), "request_id")
     assert rows.keys() == bodies.keys()
     for number, row in rows.items():
@@ -80,8 +83,8 @@ def test_mine_hard_negatives(spark, folder):
     assert rows.keys() == files.keys()
     for path, row in rows.items():
         assert_score(row["score"], served_score(folder, files[path]))
-        fates = {None: ("error", path), "Positive": ("wrong", f"incorrect_pred{path[4:]}"), "Negative": ("correct", None)}
-        assert (row["outcome"], row["new_path"]) == fates[class_of(row["score"])]
+        assert row["outcome"] == VERDICTS_ON_NEGATIVES[class_of(row["score"])]
+        assert row["new_path"] == {"error": path, "wrong": f"incorrect_pred{path[4:]}", "correct": None}[row["outcome"]]
 
 
 def test_cap_and_mine(spark, folder):
@@ -93,7 +96,7 @@ def test_cap_and_mine(spark, folder):
     for (count, path), row in rows.items():
         assert row["surplus"] == max(0, len(files) - count)
         assert_score(row["score"], None if row["outcome"] == "kept" else served_score(folder, files[path]))
-        assert row["outcome"] in ("kept", {None: "error", "Positive": "wrong", "Negative": "correct"}[class_of(row["score"])])
+        assert row["outcome"] in ("kept", VERDICTS_ON_NEGATIVES[class_of(row["score"])])
 
 
 def test_evaluate_model(spark, folder):
@@ -166,7 +169,8 @@ def test_a_registry_too_large_for_one_broadcast_is_compared_in_passes_and_resume
     with stopped_at(Table, "append"):
         experiments.compare_versions(workspace, room_for_two)
     in_passes = keyed(experiments.compare_versions(workspace, room_for_two), "model_version", "path")
-    assert in_passes == keyed(experiments.compare_versions(new_workspace("once", **starting_rows)), "model_version", "path")
+    at_once = experiments.compare_versions(new_workspace("once", **starting_rows))
+    assert in_passes == keyed(at_once, "model_version", "path")
     assert len(in_passes) == 20
 
 
@@ -190,7 +194,8 @@ def test_a_folder_of_files_gets_a_report_that_replaces_the_last_one(spark, odd,
 
 
 def test_answers_are_json_lines_by_outcome(spark, odd, location):
-    requests = [(1, START, None, "/predict/", request_body(surface(1, True)), 500), (2, START, None, "/predict/", "{", 200)]
+    bodies = {1: request_body(surface(1, True)), 2: "{"}
+    requests = [(number, START, None, "/predict/", body, 500) for number, body in bodies.items()]
     model = served_model(read_table(spark, odd, "model_versions"))
     serving.answer_requests(frame(spark, "api_requests", requests), model, location)
     (answer,), (refused,) = (text_lines(location, f"outcome={outcome}") for outcome in ("scored", "bad_body"))
@@ -219,7 +224,7 @@ def test_report_lines_that_do_not_fit_are_set_aside(spark, location):
     assert [json.loads(line)["line"] for line in text_lines(location / "misfits")] == lines[2:]
 
 
-@pytest.mark.parametrize(("earlier", "kept"), [('{"val_loss": 0.5, "test_loss": 9}', {"val_loss"}), ('{"val_lo', set())])
+@pytest.mark.parametrize(("earlier", "kept"), [('{"val_loss": 0.5, "test_loss": 9}', {"val_loss"}), ('{"val', set())])
 def test_evaluation_is_attached_to_the_training_run(spark, odd, new_workspace, earlier, kept):
     files = surfaces(5) | {"negative/bad.png": b""}
     manifest = [(path, plain.label(path), "test", line) for line, path in enumerate([*files, "positive/gone.png"])]

@@ -11,7 +11,7 @@ from hairline.sources.folders import read_pictures
 from hairline.sources.manifests import read_manifests, write_manifests
 from hairline.sources.table import Table
 from hairline.sources.writers import read_text_reports, write_lines, write_text_reports
-from tests.support.tables import file_times, frame, keyed, text_lines
+from tests.support.tables import file_times, frame, keyed, text_lines, write_files
 
 SCHEMA = "id bigint, value string, kind int"
 
@@ -19,7 +19,8 @@ SCHEMA = "id bigint, value string, kind int"
 @pytest.fixture
 def rows(spark):
     def build(**values):
-        return local_rows(spark, [{"id": n, "value": value, "kind": n % 2 or None} for value, n in values.items()], SCHEMA)
+        entries = [{"id": number, "value": value, "kind": number % 2 or None} for value, number in values.items()]
+        return local_rows(spark, entries, SCHEMA)
 
     return build
 
@@ -93,11 +94,9 @@ def test_many_changes_are_folded_into_one(location, rows, monkeypatch):
 
 
 def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path, caplog):
-    contents = {"Positive/a b+c%20.jpg": b"1", 'Positive/x, "y".PNG': b"22", "Negative/old/z": b"3", "Negative/empty": b""}
+    contents = {"Positive/a b+c%20.jpg": b"1", 'Positive/x, "y".PNG': b"22", "Negative/old/z": b"3", "empty": b""}
     root = tmp_path / "my pictures"
-    for name, content in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
+    write_files(root, contents)
     found = keyed(read_pictures(spark, str(root)), "path")
     assert "underscore" not in caplog.text
     assert {path: row["content"] for path, row in found.items()} == contents
@@ -116,7 +115,8 @@ def test_a_table_of_files_is_read_as_it_is(spark, tiny_tables):
 def test_manifests_read_back_unchanged(spark, location):
     paths = ["plain.jpg", 'a, "b".jpg', " blanks ", "ü壁.png", "back\\slash\\", "#hash", "two\nlines", "null", '"']
     write_manifests(frame(spark, "split_manifest", [(path, 1, "val", 0) for path in paths]), location)
-    assert sorted(row[:3] for row in read_manifests(spark, location.path).collect()) == sorted((p, 1, "val") for p in paths)
+    read_back = read_manifests(spark, location.path).drop("line_no")
+    assert sorted(read_back.collect()) == sorted((path, 1, "val") for path in paths)
     assert text_lines(location, "train.csv") == ["path,label"]
 
 
