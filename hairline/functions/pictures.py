@@ -1,46 +1,24 @@
 """Column functions on decoded pictures. A null picture gives null."""
 
-from collections.abc import Callable, Iterator
+from __future__ import annotations
+
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
+from hairline.functions.arrow import per_value
 from hairline.functions.decoding import PICTURE
-from hairline.functions.pixels import (
-    IMAGE_SIZE,
-    TRAINING_FILTER,
-    Resizer,
-    iter_planes,
-    normalise,
-    to_gray,
-    to_rgb_bytes,
-)
+from hairline.functions.pixels import IMAGE_SIZE, TRAINING_FILTER, Resizer, iter_planes, to_rgb_bytes
 
 CHANNELS = ("red", "green", "blue")
 
-# A result can be thousands of times larger than its picture, so results leave in small batches.
-_RESULTS_PER_BATCH = 64
-
 
 def per_picture(name: str, picture: Column, data_type: str, setup: Callable[[], Callable[[np.ndarray], Any]]) -> Column:
-    """Applies a function to the planes of each picture, over Arrow. setup builds it once per task."""
-    result_type = DataType.fromDDL(data_type)
-    arrow_type = to_arrow_type(result_type)
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = setup()
-        for batch in batches:
-            for start in range(0, len(batch), _RESULTS_PER_BATCH):
-                piece = iter_planes(batch.slice(start, _RESULTS_PER_BATCH))
-                yield pa.array([None if planes is None else function(planes) for planes in piece], arrow_type)
-
-    apply.__name__ = name
-    return F.arrow_udf(apply, result_type)(picture)
+    """per_value for a function of a picture's planes."""
+    return per_value(name, picture, data_type, setup, iter_planes)
 
 
 def resized(picture: Column, size: int = IMAGE_SIZE, resample: str = TRAINING_FILTER) -> Column:
@@ -53,38 +31,6 @@ def resized(picture: Column, size: int = IMAGE_SIZE, resample: str = TRAINING_FI
     return per_picture("resized", picture, PICTURE, lambda: convert)
 
 
-def colour_tensor(picture: Column, size: int = IMAGE_SIZE, resample: str = TRAINING_FILTER) -> Column:
-    """The normalised model input, flat in the order channel, row, column, with each channel's root mean square."""
-    resize = Resizer(size, resample)
-
-    def convert(planes: np.ndarray) -> dict:
-        channels = normalise(resize(planes)).reshape(3, -1)
-        return {"tensor": channels.ravel(), "rms": np.sqrt(np.square(channels).mean(axis=1), dtype=np.float64)}
-
-    return per_picture("colour_tensor", picture, "struct<tensor: array<float>, rms: array<double>>", lambda: convert)
-
-
-def nested_tensor(picture: Column, size: int = IMAGE_SIZE, resample: str = TRAINING_FILTER) -> Column:
-    """The normalised model input as a batch of one, in nested arrays: batch, channel, row, column."""
-    resize = Resizer(size, resample)
-
-    def convert(planes: np.ndarray) -> list:
-        return [[list(channel) for channel in normalise(resize(planes))]]
-
-    return per_picture("nested_tensor", picture, "array<array<array<array<float>>>>", lambda: convert)
-
-
-def gray_tensor(picture: Column, size: int = IMAGE_SIZE, resample: str = TRAINING_FILTER) -> Column:
-    """The picture turned grey, then resized and scaled to 0..1, flat row by row, with its mean."""
-    resize = Resizer(size, resample)
-
-    def convert(planes: np.ndarray) -> dict:
-        values = resize(to_gray(planes)).ravel() / np.float32(255)
-        return {"tensor": values, "mean": values.mean(dtype=np.float64)}
-
-    return per_picture("gray_tensor", picture, "struct<tensor: array<float>, mean: double>", lambda: convert)
-
-
 def pixel_summary(picture: Column) -> Column:
     """The mean level of each channel, and the middle row: left to right, red, green and blue per pixel."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hairline.functions.pixels import IMAGE_SIZE
@@ -21,6 +21,7 @@ PRODUCTION = "Production"
 # The service's columns hold a convolutional network; a contrast model fills the last two instead.
 SCHEMA = f"{SCHEMAS['model_versions']}, image_size int, contrast_weight array<float>, contrast_bias array<float>"
 _WEIGHT_COLUMNS = (*WEIGHT_NAMES, "contrast_weight", "contrast_bias")
+_FULL_WIDTH_BYTES = 30 << 20
 
 
 def _as_model(row: Row) -> Model:
@@ -29,28 +30,33 @@ def _as_model(row: Row) -> Model:
     return Model(row.run_id, weights, columns.get("image_size") or IMAGE_SIZE, row.model_version)
 
 
-def _load_highest(versions: DataFrame, wanted: Column, description: str) -> Model:
-    row = versions.where(wanted).orderBy(F.desc("model_version")).first()
-    if row is None:
+def model_versions(versions: DataFrame, wanted: list[int]) -> list[Model]:
+    return [_as_model(row) for row in versions.where(F.col("model_version").isin(wanted)).collect()]
+
+
+def _highest(versions: DataFrame) -> Row | None:
+    """The registry grows with every rebuild, so versions are searched without their weights."""
+    return versions.select("model_version", "run_id", "stage").orderBy(F.desc("model_version")).first()
+
+
+def _load_highest(versions: DataFrame, description: str) -> Model:
+    if (entry := _highest(versions)) is None:
         raise LookupError(f"The registry has no model {description}.")
-    return _as_model(row)
+    return model_versions(versions, [entry.model_version])[0]
 
 
 def served_model(versions: DataFrame) -> Model:
     """The highest version in stage Production."""
-    return _load_highest(versions, F.col("stage") == PRODUCTION, f"in stage {PRODUCTION}")
+    return _load_highest(versions.where(F.col("stage") == PRODUCTION), f"in stage {PRODUCTION}")
 
 
 def served_version(versions: DataFrame) -> int | None:
-    return versions.where(F.col("stage") == PRODUCTION).agg(F.max("model_version")).first()[0]
+    entry = _highest(versions.where(F.col("stage") == PRODUCTION))
+    return entry and entry.model_version
 
 
 def model_of_run(versions: DataFrame, run_id: str) -> Model:
-    return _load_highest(versions, F.col("run_id") == run_id, f"from run {run_id}")
-
-
-def model_versions(versions: DataFrame, wanted: list[int]) -> list[Model]:
-    return [_as_model(row) for row in versions.where(F.col("model_version").isin(wanted)).collect()]
+    return _load_highest(versions.where(F.col("run_id") == run_id), f"from run {run_id}")
 
 
 def weight_sizes(versions: DataFrame) -> dict[int, int]:
@@ -63,11 +69,11 @@ class Registry(Table):
     def __init__(self, location: Location, base: DataFrame | None = None):
         if base is not None:
             base = base.unionByName(local_rows(location.spark, [], SCHEMA), allowMissingColumns=True)
-        super().__init__(location, SCHEMA, ["model_version"], base=base)
+        super().__init__(location, SCHEMA, ["model_version"], base=base, row_bytes=_FULL_WIDTH_BYTES)
 
     def register(self, model: Model, stage: str = PRODUCTION) -> Model:
         """Adds the model as the next version, unless the latest version already is this run in this stage."""
-        latest = self.read().select("model_version", "run_id", "stage").orderBy(F.desc("model_version")).first()
+        latest = _highest(self.read())
         if latest and (latest.run_id, latest.stage) == (model.run_id, stage):
             return replace(model, version=latest.model_version)
         version = latest.model_version + 1 if latest else 1

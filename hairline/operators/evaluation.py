@@ -28,16 +28,16 @@ _TALLIES = {
 }
 
 
-def _judged(scored: DataFrame) -> DataFrame:
+def _with_row_results(scored: DataFrame) -> DataFrame:
     """Adds prediction and row_loss: the log loss, limited so that one certain mistake can't make it infinite."""
     likelihood = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
     row_loss = F.least(0 - F.log(likelihood), F.lit(MAX_ROW_LOSS))
     return scored.withColumns({"prediction": predicted_label(F.col("score")), "row_loss": row_loss})
 
 
-def _tally(judged: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _tally(results: DataFrame, groups: Sequence[str]) -> DataFrame:
     sums = (F.expr(f"sum({term}) AS {name}") for name, term in _TALLIES.items())
-    return judged.groupBy(*groups).agg(F.count("*").alias("n_rows"), *sums)
+    return results.groupBy(*groups).agg(F.count("*").alias("n_rows"), *sums)
 
 
 def _ratio(part: str, whole: str) -> Column:
@@ -59,7 +59,7 @@ def _with_metrics(tallies: DataFrame) -> DataFrame:
 
 def metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: n_rows, n_used, positives, the CELLS and the METRICS. A ratio over nothing is 0."""
-    return _with_metrics(_tally(_judged(scored), groups))
+    return _with_metrics(_tally(_with_row_results(scored), groups))
 
 
 def loader_metrics(scored: DataFrame, groups: Sequence[str], batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -68,9 +68,9 @@ def loader_metrics(scored: DataFrame, groups: Sequence[str], batch_size: int = B
     A loader that drops the incomplete last batch still divides the loss by all rows. The dropped rows
     are among the last batch_size in manifest order, so they are subtracted and nothing is ranked.
     """
-    judged = _judged(scored)
-    totals = _tally(judged, groups)
-    tail = first_per_group(judged, groups, [F.desc(column) for column in MANIFEST_ORDER], batch_size)
+    results = _with_row_results(scored)
+    totals = _tally(results, groups)
+    tail = first_per_group(results, groups, [F.desc(column) for column in MANIFEST_ORDER], batch_size)
     dropped = f"drop_last AND slot <= n_rows % {batch_size:d}"
     remaining = (F.expr(f"max({name}) - sum(if({dropped}, {term}, 0)) AS {name}") for name, term in _TALLIES.items())
     tallies = (
@@ -85,7 +85,7 @@ def loader_metrics(scored: DataFrame, groups: Sequence[str], batch_size: int = B
 def per_batch_metrics(scored: DataFrame, groups: Sequence[str], batch_size: int = BATCH_SIZE) -> DataFrame:
     """Mean loss and accuracy of each full batch, in manifest order."""
     narrow = materialise(scored.select(*groups, *MANIFEST_ORDER, "label", "score"))
-    batched = _judged(ordered_batches(narrow, groups, batch_size).where("batch_no IS NOT NULL"))
+    batched = _with_row_results(ordered_batches(narrow, groups, batch_size).where("batch_no IS NOT NULL"))
     return batched.groupBy(*groups, "batch_no").agg(
         F.avg("row_loss").alias("loss"), F.expr("avg(double(prediction = label)) AS accuracy")
     )
@@ -101,7 +101,7 @@ def confusion_matrices(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         )
         for cell, (label, predicted) in CELLS.items()
     )
-    return _tally(_judged(scored), groups).select(*groups, F.inline(F.array(*cells)))
+    return _tally(_with_row_results(scored), groups).select(*groups, F.inline(F.array(*cells)))
 
 
 def mistakes(scored: DataFrame) -> DataFrame:

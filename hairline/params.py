@@ -28,7 +28,7 @@ class Params:
     lr: float = 0.001
     train_batch_size: int = BATCH_SIZE
     widths: tuple[int, int, int, int] = (64, 64, 128, 256)
-    batches_per_sync: int = 256
+    batches_per_sync: int = 128
     test_batch_size: int = BATCH_SIZE
     drop_last: bool = False
 

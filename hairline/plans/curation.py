@@ -61,7 +61,7 @@ def mine_mistakes(workspace: Workspace, model: Model, classes: Sequence[str] = (
     the wrong files, so the holding set is read once and never joined.
     """
 
-    def judge() -> DataFrame:
+    def sort_out() -> DataFrame:
         scored = with_score(_of_classes(workspace.holding.read(), classes, HOLDING_ROOT), model)
         error, wrong = F.isnull("score"), predicted_label(F.col("score")) != F.col("label")
         collected_path = class_path(F.col("label"), file_name(), MISTAKES_ROOT)
@@ -76,7 +76,7 @@ def mine_mistakes(workspace: Workspace, model: Model, classes: Sequence[str] = (
         )
 
     with workspace.attempt("mine") as attempt:
-        verdicts = attempt.decide_rows("verdicts", judge)
+        verdicts = attempt.decide_rows("verdicts", sort_out)
         collected = with_checksums(verdicts.where("outcome = 'wrong'").withColumn("path", F.col("new_path")))
         errors = verdicts.where("outcome = 'error'").select("path")
         side_by_side(
@@ -94,5 +94,5 @@ def cap_and_mine(workspace: Workspace, model: Model, keep_count: int = KEEP_COUN
     if not workspace.holding.exists():
         return capped.selectExpr("path", "surplus", "double(NULL) AS score", "'kept' AS outcome")
     verdicts = mine_mistakes(workspace, model).selectExpr("path AS new_path", "score", "outcome")
-    judged = capped.join(verdicts, "new_path", "left").fillna({"outcome": "kept"})
-    return judged.select("path", "surplus", "score", "outcome")
+    sorted_out = capped.join(verdicts, "new_path", "left").fillna({"outcome": "kept"})
+    return sorted_out.select("path", "surplus", "score", "outcome")

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hairline.functions import pictures
 from hairline.functions.decoding import decode_picture
 from hairline.functions.encoding import to_base64
 from hairline.functions.labels import file_name, has_listed_extension
-from hairline.functions.pixels import IMAGE_SIZE, SERVING_FILTER
+from hairline.functions.pixels import IMAGE_SIZE
+from hairline.functions.tensors import VALUE_TYPE, colour_tensor, gray_tensor, json_payload
 from hairline.operators.profiling import unloadable_rows
 from hairline.runtime import spread, with_costly_column
 from hairline.sources.files import Location
@@ -23,7 +23,6 @@ from hairline.sources.writers import report_problems, store_parquet
 PAYLOAD_MEMBERS = ("inputs", "instances")
 
 _USUAL_PICTURE_BYTES = 256 << 10
-_FLOAT_BYTES = 4
 _JSON_NUMBER_BYTES = 12
 
 
@@ -39,12 +38,11 @@ def export_pixels(uploads: DataFrame, target: Location) -> DataFrame:
 def export_training_tensors(
     manifests: DataFrame | str, files: DataFrame, target: Location, size: int = IMAGE_SIZE
 ) -> DataFrame:
-    """path, split_name, label, tensor and rms of the listed pictures, by split. Unloadable rows are reported."""
+    """path, split_name, label and tensor of the listed pictures, by split. Unloadable rows are reported."""
     manifest = read_manifests(target.spark, manifests)
     listed = _decoded(manifest.join(files.select("path", "content"), "path"))
-    tensors = listed.withColumn("input", pictures.colour_tensor(F.col("picture"), size))
-    tensors = tensors.select("path", "split_name", "label", "input.*")
-    stored = store_parquet(tensors, target / "tensors", ["split_name"], _FLOAT_BYTES * 3 * size**2)
+    tensors = listed.select("path", "split_name", "label", colour_tensor(F.col("picture"), size).alias("tensor"))
+    stored = store_parquet(tensors, target / "tensors", ["split_name"], VALUE_TYPE.itemsize * 3 * size**2)
 
     loaded = stored.select("path", F.lit(True).alias("valid"))
     verdicts = files.select("path").join(loaded, "path", "left").fillna(False)
@@ -54,16 +52,17 @@ def export_training_tensors(
 
 
 def export_gray_tensors(files: DataFrame, target: Location, size: int = IMAGE_SIZE) -> DataFrame:
-    """file_name, tensor and mean of the valid pictures."""
-    tensors = _decoded(files).withColumn("input", pictures.gray_tensor(F.col("picture"), size))
-    return store_parquet(tensors.select(file_name().alias("file_name"), "input.*"), target, (), _FLOAT_BYTES * size**2)
+    """file_name and tensor of the valid pictures."""
+    tensor = gray_tensor(F.col("picture"), size)
+    tensors = _decoded(files).select(file_name().alias("file_name"), tensor.alias("tensor"))
+    return store_parquet(tensors, target, (), VALUE_TYPE.itemsize * size**2)
 
 
 def export_payloads(files: DataFrame, target: Location, member: str = "inputs", size: int = IMAGE_SIZE) -> DataFrame:
     """file_name and payload: the JSON that a model server takes, nested as batch, channel, row, column."""
     if member not in PAYLOAD_MEMBERS:
         raise ValueError(f"A model server takes its tensor as {' or '.join(PAYLOAD_MEMBERS)}, not {member!r}.")
-    payload = F.to_json(F.struct(pictures.nested_tensor(F.col("picture"), size, SERVING_FILTER).alias(member)))
+    payload = json_payload(F.col("picture"), member, size)
     payloads = _decoded(files).select(file_name().alias("file_name"), payload.alias("payload"))
     return store_parquet(payloads, target, (), _JSON_NUMBER_BYTES * 3 * size**2)
 

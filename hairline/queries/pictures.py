@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hairline.functions.labels import in_folder
 from hairline.functions.pictures import per_channel, pixel_summary
 from hairline.functions.pixels import IMAGE_SIZE
+from hairline.functions.tensors import parsed_payload, tensor_summary
 from hairline.plans import exports
 from hairline.plans.preprocess import ProcessedSet
 from hairline.plans.workspace import Workspace
@@ -28,10 +29,6 @@ def _described(pictures: DataFrame, *keys: str) -> DataFrame:
     return summarised.select(*keys, "picture.width", "picture.height", *means, "summary.middle_row")
 
 
-def _middle_row(channel: int) -> Column:
-    return F.slice("tensor", (channel * IMAGE_SIZE + IMAGE_SIZE // 2) * IMAGE_SIZE + 1, IMAGE_SIZE)
-
-
 def preprocess_images(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the processed set: every valid class file as RGB, 120 by 120."""
     processed = ProcessedSet(Workspace.scratch(spark, "preprocess", folder, "raw"))
@@ -50,39 +47,26 @@ def decode_rgb(spark: SparkSession, folder: str) -> DataFrame:
 def training_tensors(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the pictures named in the manifests as normalised tensors, stored by split."""
     manifest, files = (read_table(spark, folder, name) for name in ("split_manifest", "raw_images"))
-    return exports.export_training_tensors(manifest, files, Location.scratch(spark, "tensors")).select(
-        "path",
-        "split_name",
-        "label",
-        F.size("tensor").alias("n_values"),
-        *per_channel("rms", "rms"),
-        F.concat(*map(_middle_row, range(3))).alias("middle_row"),
+    tensors = exports.export_training_tensors(manifest, files, Location.scratch(spark, "tensors"))
+    return tensors.withColumn("summary", tensor_summary(F.col("tensor"), 3)).select(
+        "path", "split_name", "label", "summary.n_values", *per_channel("summary.rms", "rms"), "summary.middle_row"
     )
 
 
 def gray_tensors(spark: SparkSession, folder: str) -> DataFrame:
     """Turns the unlabelled pictures into grey tensors with values from 0 to 1."""
     tensors = exports.export_gray_tensors(_unlabelled_files(spark, folder), Location.scratch(spark, "gray-tensors"))
-    size, mean = F.size("tensor").alias("n_values"), F.col("mean").alias("mean_gray")
-    return tensors.select("file_name", size, mean, _middle_row(0).alias("middle_row"))
+    summarised = tensors.withColumn("summary", tensor_summary(F.col("tensor"), 1))
+    return summarised.selectExpr("file_name", "summary.n_values", "summary.means[0] AS mean_gray", "summary.middle_row")
 
 
 def scoring_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Turns the unlabelled pictures into a model server's JSON payloads, and describes them as parsed again."""
     payloads = exports.export_payloads(_unlabelled_files(spark, folder), Location.scratch(spark, "payloads"))
-    inputs = F.from_json("payload", "inputs array<array<array<array<float>>>>")["inputs"]
-    squares = "aggregate(flatten(channel), 0D, (total, value) -> total + value * value)"
-    rms = F.expr(f"transform(inputs[0], channel -> sqrt({squares} / size(channel) / size(channel[0])))")
-    return (
-        with_costly_column(payloads, "inputs", inputs)
-        .withColumn("rms", rms)
-        .select(
-            "file_name",
-            F.expr("array(size(inputs), size(inputs[0]), size(inputs[0][0]), size(inputs[0][0][0])) AS shape"),
-            *per_channel("rms", "rms"),
-            F.col("inputs")[0][0][IMAGE_SIZE // 2].alias("middle_row"),
-        )
-    )
+    parsed = with_costly_column(payloads, "parsed", parsed_payload(F.col("payload")))
+    summarised = parsed.withColumn("summary", tensor_summary(F.col("parsed.tensor"), 3))
+    red_row = F.slice("summary.middle_row", 1, IMAGE_SIZE).alias("middle_row")
+    return summarised.select("file_name", "parsed.shape", *per_channel("summary.rms", "rms"), red_row)
 
 
 def request_export(spark: SparkSession, folder: str) -> DataFrame:

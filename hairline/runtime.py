@@ -82,7 +82,7 @@ def total_bytes(columns: Iterable[str]) -> Column:
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Asks for a broadcast only if the measured size allows one; otherwise the join shuffles."""
-    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -95,10 +95,18 @@ def measured_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*_measured(rows))
 
 
-def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a later join, drops the rows that match no key, but only if that takes no shuffle."""
-    keys, size = _measured(keys)
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size <= MAX_BROADCAST_BYTES else rows
+def compute_and_join(
+    rows: DataFrame, compute: Callable[[DataFrame], DataFrame], side: DataFrame, key: str
+) -> DataFrame:
+    """The inner join of compute(rows) and a side, for bulky rows that must not be shuffled.
+
+    A side that is measured to be small is broadcast first, so only matching rows are computed. For a
+    large one, all rows are computed where they lie and only the results are shuffled.
+    """
+    side, size = _measured(side)
+    if size <= MAX_BROADCAST_BYTES:
+        return compute(rows.join(F.broadcast(side), key))
+    return compute(rows).join(side.hint("merge"), key)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -78,9 +78,6 @@ class Table:
     def exists(self) -> bool:
         return self._base is not None or bool(self.commits())
 
-    def has(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self.commits())
-
     def read(self, commits: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were after so many commits."""
         live = _live(self.commits()[:commits])

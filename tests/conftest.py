@@ -13,7 +13,7 @@ from tests.support.tables import write_tables
 def spark():
     """The time zone is deliberately far from UTC, and off the full hour: no result may depend on it."""
     settings = {
-        "spark.master": "local[3]",
+        "spark.master": "local[3,2]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,7 +41,7 @@ def tiny_tables():
 
 @pytest.fixture(scope="session")
 def large_tables():
-    """Enough pictures to judge a model's accuracy."""
+    """Enough pictures to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

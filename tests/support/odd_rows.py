@@ -99,6 +99,7 @@ def _requests(generator):
     bodies += [None, "", "null", "{}", sound[:-1], f" \n{sound}\n", f"{sound} junk", f"{sound}{sound}", f"[{sound}]"]
     bodies += [f"{sound},{sound}", sound.replace('"', "'"), sound.replace("image", "Image"), '{"image": "QUJD"}']
     routes = ("/predict/", "/feedback/", "/Predict/", "/feedback")
+    instances = ("a:1", "b/ü", "", None)
     rows = [
         (number, at(900 * number), generator.choice(instances), route, body, generator.choice([200, 500, None]))
         for number, (route, body) in enumerate((route, body) for route in routes for body in bodies)

@@ -93,7 +93,7 @@ def test_whole_tensors_are_written_from_csv_manifests_and_bad_rows_reported(spar
 
     (row,) = exports.export_training_tensors((location / "lists").path, files, location, size=24).collect()
 
-    assert row.tensor == pytest.approx(plain.tensor(NOISE, "bicubic", 24).ravel(), abs=0.02)
+    assert np.frombuffer(row.tensor, "<f4") == pytest.approx(plain.tensor(NOISE, "bicubic", 24).ravel(), abs=0.02)
     problems = {line["path"]: line["problem"] for line in map(json.loads, text_lines(location / "problems"))}
     assert problems == {"bad.png": "invalid", "gone.png": "missing"}
 

@@ -1,4 +1,4 @@
-"""Training is judged by held-out accuracy; its bookkeeping by stopping it and running it again."""
+"""Training is tested by held-out accuracy; its bookkeeping by stopping it and running it again."""
 
 import json
 import math
