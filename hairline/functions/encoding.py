@@ -18,7 +18,7 @@ def json_object(text: Column, data_type: str) -> Column:
     """
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
     checked = F.transform(F.array(pair), lambda both: F.when((F.size(both) == 2) & both[1].isNull(), both[0]))
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.try_element_at(checked, F.lit(1)))
+    return F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.try_element_at(checked, F.lit(1)))
 
 
 def _if_typed(value: Column, json_type: str, data_type: str) -> Column:

@@ -86,11 +86,11 @@ def unloadable_rows(checked: DataFrame) -> DataFrame:
 
 
 def class_distribution(files: DataFrame) -> DataFrame:
-    """Files per class, with the class's place in a bar chart: largest first. Only the two counts are ranked."""
-    counts = labels.class_files(files).groupBy("label").agg(F.count("*").alias("n_files"))
-    position = F.row_number().over(Window.orderBy(F.desc("n_files"), "label"))
-    name = labels.class_name(F.col("label"))
-    return counts.select("label", name.alias("class_name"), "n_files", position.alias("bar_position"))
+    """Files per class, with the class's place in a bar chart: largest first, and on a tie the lower label."""
+    counts = labels.class_files(files).agg(*(F.count_if(F.col("label") == n).alias(f"n{n}") for n in labels.LABELS))
+    bars = counts.selectExpr("stack(2, 0, n0, if(n0 >= n1, 1, 2), 1, n1, if(n0 >= n1, 2, 1)) AS (label, n_files, bar)")
+    name = labels.class_name(F.col("label")).alias("class_name")
+    return bars.where("n_files > 0").select("label", name, "n_files", F.col("bar").alias("bar_position"))
 
 
 def _size_statistics() -> list[Column]:

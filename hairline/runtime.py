@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -38,6 +39,19 @@ def build_session(name: str = "hairline", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Applies a tuning setting for the length of a block, unless the session has its own value."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def jvm_class(name: str) -> JavaClass:
     """For the few things that PySpark doesn't offer: the file system, the picture decoders and JDBC transactions."""
     return getattr(SparkContext._jvm, name)

@@ -5,7 +5,7 @@ change behind. So every change is written to a folder of its own and counts once
 reading is a union of those folders and one anti join against the keys that changed later. No file
 is ever altered or removed, which also keeps DataFrames read earlier valid.
 
-A table has one writer at a time.
+Jobs that change different keys may write at the same time, as intake and promotion do to the queue.
 """
 
 from __future__ import annotations
@@ -23,12 +23,15 @@ from hairline.runtime import broadcast_if_small, local_rows, materialise, observ
 from hairline.sources.files import Location
 from hairline.sources.writers import write_parquet
 
-_REPLACE, _APPEND, _UPSERT, _DELETE = "replace", "append", "upsert", "delete"
+_REPLACE, _COMPACT, _APPEND, _UPSERT, _DELETE = "replace", "compact", "append", "upsert", "delete"
 _COMMITS_BEFORE_COMPACTION = 30
 
 
 class Commit(NamedTuple):
-    """One change. All of this is kept in the name of its marker, so one listing describes a table."""
+    """One change. All of this is kept in the name of its marker, so one listing describes a table.
+
+    The name starts with the number of commits that its writer saw, so it sorts after all of those.
+    """
 
     name: str
     kind: str
@@ -45,6 +48,29 @@ class Commit(NamedTuple):
     def marker(self) -> str:
         return f"{self.name}_{self.kind}_{self.rows}_{self.key_bytes}_{quote(self.tag, safe='')}"
 
+    @property
+    def commits_seen(self) -> int:
+        return int(self.name.partition("-")[0])
+
+    @property
+    def holds_all_rows(self) -> bool:
+        return self.kind in (_REPLACE, _COMPACT)
+
+
+def _in_force(commits: Sequence[Commit]) -> list[Commit]:
+    """The last commit that holds all rows, if any, and the changes since. A compaction that missed one is void."""
+    in_force = []
+    for commits_before, commit in enumerate(commits):
+        if commit.kind == _REPLACE or (commit.kind == _COMPACT and commit.commits_seen == commits_before):
+            in_force = [commit]
+        elif commit.rows and commit.kind != _COMPACT:
+            in_force.append(commit)
+    return in_force
+
+
+def _of_kind(commits: Sequence[Commit], *kinds: str) -> list[Commit]:
+    return [commit for commit in commits if commit.kind in kinds]
+
 
 class Table:
     """Rows with a unique, non-null key.
@@ -78,18 +104,12 @@ class Table:
     def exists(self) -> bool:
         return self._base is not None or bool(self.commits())
 
-    def read(self, commits: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were after so many commits."""
-        live = _live(self.commits()[:commits])
-        written = [commit for commit in live if commit.kind != _DELETE]
-        parts = [self._scan(written)] if written or self._base is None else []
-        if self._base is not None and not (live and live[0].kind == _REPLACE):
-            parts.append(self._conform(self._base).withColumn("commit", F.lit("")))
-        rows = reduce(DataFrame.union, parts)
-        if changes := [commit for commit in live if commit.kind in (_UPSERT, _DELETE)]:
-            outdated = " AND ".join([*(f"{name} = changed_{name}" for name in self.key), "commit < changed_commit"])
-            rows = rows.join(self._changed_keys(changes), F.expr(outdated), "left_anti")
-        return rows.drop("commit")
+    def snapshot(self) -> list[str]:
+        """Names the table's present state, so that it can be read again later."""
+        return [commit.marker for commit in _in_force(self.commits())]
+
+    def read(self, snapshot: Sequence[str] | None = None) -> DataFrame:
+        return self._rows(_in_force(self.commits()) if snapshot is None else [*map(Commit.from_marker, snapshot)])
 
     def written(self, tag: str) -> DataFrame:
         """The rows that the change with this tag wrote."""
@@ -100,19 +120,18 @@ class Table:
         if not self.exists():
             return rows
         rows, span = observed(rows, least=F.min(column), greatest=F.max(column))
-        rows = materialise(rows)
-        deleted = self._scan([commit for commit in self.commits() if commit.kind == _DELETE])
-        known = self.read().select(column).union(deleted.select(column))
+        rows, commits = materialise(rows), self.commits()
+        held, deleted = self._rows(_in_force(commits)), self._scan(_of_kind(commits, _DELETE))
         # Ids mostly grow with time, so their range lets the scan skip nearly all earlier row groups.
-        nearby = known.where(F.col(column).between(span.get["least"], span.get["greatest"]))
-        return rows.join(nearby, column, "left_anti")
+        nearby = F.col(column).between(span.get["least"], span.get["greatest"])
+        return rows.join(held.select(column).union(deleted.select(column)).where(nearby), column, "left_anti")
 
     def replace(self, rows: DataFrame, tag: str = "") -> int:
-        return self._commit(_REPLACE, rows, tag)
+        return self._change(_REPLACE, rows, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> int:
         """Adds rows whose keys the caller knows to be new."""
-        return self._commit(_APPEND, rows, tag)
+        return self._change(_APPEND, rows, tag)
 
     def append_new(self, rows: DataFrame, tag: str = "") -> int:
         """Adds those rows whose id, the table's only key column, is unknown."""
@@ -120,7 +139,7 @@ class Table:
         return self.append(self.unknown(rows, column), tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> int:
-        return self._commit(_UPSERT, rows, tag)
+        return self._change(_UPSERT if self.exists() else _APPEND, rows, tag)
 
     def upsert_newer(self, rows: DataFrame, order: Sequence[str]) -> int:
         """Upserts those rows that come after the stored row of their key in the given order."""
@@ -131,32 +150,43 @@ class Table:
         return self.upsert(rows)
 
     def delete(self, keys: DataFrame, tag: str = "") -> int:
-        return self._commit(_DELETE, keys, tag)
+        return self._change(_DELETE, keys, tag)
 
     def compact(self) -> int:
         """Folds all changes into one, so that reading needs no join."""
-        return self.replace(self.read())
+        commits = self.commits()
+        return self._write(_COMPACT, self._rows(_in_force(commits)), "", len(commits)).rows
 
-    def _commit(self, kind: str, rows: DataFrame, tag: str) -> int:
+    def _change(self, kind: str, rows: DataFrame, tag: str) -> int:
         commits = self.commits()
-        for commit in commits:
-            if tag and commit.tag == tag:
-                return commit.rows
-        if kind != _DELETE and not commits and self._base is None:
-            kind = _REPLACE
-        name = f"{len(commits) + 1:09d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.select(*self.key) if kind == _DELETE else self._conform(rows)
+        commit = next((commit for commit in commits if tag and commit.tag == tag), None)
+        if commit is None:
+            commit = self._write(kind, rows, tag, len(commits))
+            if self._worth_compacting(_in_force([*commits, commit])):
+                self.compact()
+        return commit.rows
+
+    def _write(self, kind: str, rows: DataFrame, tag: str, commits_seen: int) -> Commit:
+        name = f"{commits_seen:09d}-{uuid.uuid4().hex[:8]}"
+        rows = rows.select(*self.key) if kind == _DELETE else self._typed(rows)
+        partition_by = () if kind == _DELETE else self._partition_by
         key_bytes = total_bytes(self.key) if kind in (_UPSERT, _DELETE) else F.lit(0)
         rows, size = observed(rows, count=F.count("*"), key_bytes=key_bytes)
-        partition_by = () if kind == _DELETE else self._partition_by
         write_parquet(rows, self.location / f"commit={name}", partition_by, self._row_bytes)
         commit = Commit(name, kind, size.get["count"], size.get["key_bytes"], tag)
         (self.location / "_commits" / commit.marker).write()
-        if _worth_compacting(_live([*commits, commit])):
-            self.compact()
-        return commit.rows
+        return commit
+
+    def _rests_on_base(self, in_force: Sequence[Commit]) -> bool:
+        return self._base is not None and not (in_force and in_force[0].holds_all_rows)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _worth_compacting(self, in_force: Sequence[Commit]) -> bool:
+        """Many changes that outweigh what they started from. A row is thus rewritten about once on average."""
+        if len(in_force) <= _COMMITS_BEFORE_COMPACTION or self._rests_on_base(in_force):
+            return False
+        return sum(commit.rows for commit in in_force[1:]) >= in_force[0].rows
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         fields = parse_schema(self.schema)
         return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
 
@@ -168,25 +198,20 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders)
         return rows.selectExpr(*parse_schema(schema).names)
 
+    def _rows(self, in_force: Sequence[Commit]) -> DataFrame:
+        written = [commit for commit in in_force if commit.kind != _DELETE]
+        parts = [self._typed(self._base).withColumn("commit", F.lit(""))] if self._rests_on_base(in_force) else []
+        if written or not parts:
+            parts.append(self._scan(written))
+        rows = reduce(DataFrame.union, parts)
+        if changes := _of_kind(in_force, _UPSERT, _DELETE):
+            outdated = " AND ".join([*(f"{name} = changed_{name}" for name in self.key), "commit < changed_commit"])
+            rows = rows.join(self._changed_keys(changes), F.expr(outdated), "left_anti")
+        return rows.drop("commit")
+
     def _changed_keys(self, changes: Sequence[Commit]) -> DataFrame:
         """Their size was measured as they were written. Deletions have no partition folders, hence a scan per kind."""
-        kinds = sorted({commit.kind for commit in changes})
-        scans = (self._scan([commit for commit in changes if commit.kind == kind]) for kind in kinds)
+        scans = (self._scan(_of_kind(changes, kind)) for kind in sorted({commit.kind for commit in changes}))
         renamed = (f"{name} AS changed_{name}" for name in (*self.key, "commit"))
         keys = reduce(DataFrame.union, scans).selectExpr(*renamed)
         return broadcast_if_small(keys, sum(commit.key_bytes for commit in changes))
-
-
-def _live(commits: Sequence[Commit]) -> list[Commit]:
-    """The last replacement, if there is one, and the changes since."""
-    start = max((index for index, commit in enumerate(commits) if commit.kind == _REPLACE), default=0)
-    return [commit for commit in commits[start:] if commit.rows or commit.kind == _REPLACE]
-
-
-def _worth_compacting(live: Sequence[Commit]) -> bool:
-    """Many changes that outweigh what they started from. A row is thus rewritten about once on average."""
-    return (
-        len(live) > _COMMITS_BEFORE_COMPACTION
-        and live[0].kind == _REPLACE
-        and sum(commit.rows for commit in live[1:]) >= live[0].rows
-    )

@@ -93,6 +93,25 @@ def test_many_changes_are_folded_into_one(location, rows, monkeypatch):
     assert held(table) == {"d": 1} and len({name.split("/")[-2] for name in table.read().inputFiles()}) == 1
 
 
+def test_a_slow_writer_loses_nothing_to_a_compaction_that_overtakes_it(location, rows, monkeypatch):
+    table = Table(location, SCHEMA, ["id"])
+    table.append(rows(a=1, b=2))
+    write, snapshots = table_module.write_parquet, []
+
+    def write_slowly(*arguments):
+        monkeypatch.setattr(table_module, "write_parquet", write)
+        table.append(rows(c=3))
+        table.compact()
+        snapshots.append(table.snapshot())
+        write(*arguments)
+
+    monkeypatch.setattr(table_module, "write_parquet", write_slowly)
+    table.delete(rows(a=1))
+
+    assert held(table) == {"b": 2, "c": 3} and table.read(*snapshots).count() == 3
+    assert table.compact() == 2 and len(table.snapshot()) == 1
+
+
 def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path, caplog):
     contents = {"Positive/a b+c%20.jpg": b"1", 'Positive/x, "y".PNG': b"22", "Negative/old/z": b"3", "empty": b""}
     root = tmp_path / "my pictures"
