@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hairline.functions.decoding import decode_picture
 from hairline.models import averaging, registry
@@ -15,7 +16,7 @@ from hairline.models.convnet import Network
 from hairline.models.linear import ContrastTrainer
 from hairline.models.scoring import with_score
 from hairline.models.tracking import Run
-from hairline.operators.batching import shuffled_batches
+from hairline.operators.ranking import shuffle_key
 from hairline.params import Params, load_params
 from hairline.plans import rebuild, training
 from hairline.queries import training as queries
@@ -156,25 +157,31 @@ def test_training_without_a_valid_picture_fails_plainly(spark, new_workspace):
         training.train(new_workspace(raw=files_frame(spark, files)), manifest_for(spark, files))
 
 
-def test_a_distributed_epoch_equals_its_steps_done_by_hand(spark, monkeypatch):
+def test_full_batches_leave_no_example_out():
+    assert ["".join(batch) for batch in averaging.full_batches("abcdefg", 3)] == ["abc", "def", "efg"]
+    assert [list(averaging.full_batches(letters, 2)) for letters in ("", "a", "ab")] == [[], [("a",)], [("a", "b")]]
+
+
+@pytest.mark.parametrize("legs", [1, 2])
+def test_a_distributed_epoch_equals_its_steps_done_by_hand(spark, monkeypatch, legs):
     monkeypatch.setattr(averaging, "_MIN_BATCHES_PER_TASK", 3)
-    files = surfaces(31)
-    trainer = ConvTrainer(replace(SMALL, model="conv", widths=(2, 2, 2, 4), train_batch_size=4, batches_per_sync=2))
+    files, tasks = surfaces(31), 2
+    trainer = ConvTrainer(replace(SMALL, widths=(2, 2, 2, 4), train_batch_size=4, batches_per_sync=4 // legs))
     train = manifest_for(spark, files).join(files_frame(spark, files), "path")
     expected = trainer.initial_state()
     state = trainer.run_epoch(train.withColumn("input", trainer.model_input(decode_picture())), 31, expected, 0)
 
-    order = [row.path for row in shuffled_batches(train.select("path"), [0], 4).orderBy("row_no").collect()]
-    for leg in ([[0, 4], [1, 5]], [[2, 6], [3]]):
+    order = sorted(train.select(shuffle_key("epoch", 42, F.lit(0), "path"), "path").collect())
+    for leg in range(legs):
         reports = []
-        for numbers in leg:
-            local = expected
-            for number in numbers:
-                paths = order[4 * number : 4 * number + 4]
+        for task in range(tasks):
+            share = [(draw, path) for draw, path in order if draw % (tasks * legs) == leg * tasks + task]
+            local, batches = expected, list(averaging.full_batches(share, 4))
+            for draws, paths in (zip(*batch) for batch in batches):
                 tensors = [np.float32(plain.tensor(decode(files[path]), "bicubic", 32)) for path in paths]
-                labels, generator = np.array([*map(plain.label, paths)]), np.random.default_rng([42, 0, number])
+                labels, generator = np.array([*map(plain.label, paths)]), np.random.default_rng(abs(draws[0]))
                 local = averaging.adam_step(local, *Network(local).gradients(tensors, labels, generator), 0.001)
-            reports += [local] * len(numbers)
+            reports += [local] * len(batches)
         expected = {name: np.mean([report[name] for report in reports], axis=0) for name in expected}
     for name, values in expected.items():
         assert state[name] == pytest.approx(values, abs=5e-5), name
