@@ -22,6 +22,10 @@ LUMA = (0.299, 0.587, 0.114)
 
 # A little over a half, so that float32 error can't pull an exact half down.
 _HALF = np.float32(0.5001)
+# No kernel gives weight to pixels further away than this.
+_REACH = 2
+_BAND_PIXELS = 24
+_LENGTHS_REMEMBERED = 256
 
 
 def _triangle(distance: np.ndarray) -> np.ndarray:
@@ -40,39 +44,47 @@ FILTERS = {"bilinear": _triangle, "bicubic": _cubic}
 
 def _whole_levels(values: np.ndarray) -> np.ndarray:
     values += _HALF
-    np.floor(values, out=values)
-    if values.min() < 0 or values.max() > 255:
-        np.clip(values, 0, 255, out=values)
-    return values
+    return np.clip(np.floor(values, out=values), 0, 255, out=values)
 
 
 class Resizer:
-    """Resizes planes to a square regardless of aspect, as two matrix products: width first, then height."""
+    """Resizes planes to a square regardless of aspect, by matrix products: width first, then height."""
 
     def __init__(self, size: int, resample: str):
         self._size = size
         self._kernel = FILTERS[resample]
-        self._matrices: dict[int, np.ndarray] = {}
+        self._known_bands: dict[int, list] = {}
 
     def __call__(self, planes: np.ndarray) -> np.ndarray:
         channels, height, width = planes.shape
         if width != self._size:
-            rows = planes.reshape(-1, width) @ self._matrix(width).T
-            planes = _whole_levels(rows).reshape(channels, height, self._size)
+            rows, narrow = planes.reshape(-1, width), np.empty((channels * height, self._size), np.float32)
+            for new, old, weights in self._bands(width):
+                np.matmul(rows[:, old], weights.T, out=narrow[:, new])
+            planes = _whole_levels(narrow).reshape(channels, height, self._size)
         if height != self._size:
-            planes = _whole_levels(self._matrix(height) @ planes)
+            square = np.empty((channels, self._size, self._size), np.float32)
+            for new, old, weights in self._bands(height):
+                np.matmul(weights, planes[:, old], out=square[:, new])
+            planes = _whole_levels(square)
         return planes
 
-    def _matrix(self, length: int) -> np.ndarray:
-        """Weights of the old pixels in each new one. The kernel widens when shrinking, against aliasing."""
-        if length not in self._matrices:
-            if sum(self._matrices) > 100_000:
-                self._matrices.clear()
-            scale = length / self._size
-            centres = (np.arange(self._size)[:, None] + 0.5) * scale
-            weights = self._kernel(np.abs(np.arange(length) + 0.5 - centres) / max(scale, 1))
-            self._matrices[length] = (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
-        return self._matrices[length]
+    def _bands(self, length: int) -> list[tuple[slice, slice, np.ndarray]]:
+        """Runs of new pixels, the few old ones that they draw on, and the weights between the two."""
+        if length not in self._known_bands:
+            if len(self._known_bands) >= _LENGTHS_REMEMBERED:
+                self._known_bands.clear()
+            starts = range(0, self._size, _BAND_PIXELS)
+            self._known_bands[length] = [self._band(length, slice(start, start + _BAND_PIXELS)) for start in starts]
+        return self._known_bands[length]
+
+    def _band(self, length: int, new: slice) -> tuple[slice, slice, np.ndarray]:
+        """The kernel widens when shrinking, against aliasing."""
+        scale = length / self._size
+        centres, stretch = (np.arange(self._size)[new] + 0.5) * scale, max(scale, 1)
+        old = slice(max(0, int(centres[0] - _REACH * stretch)), int(centres[-1] + _REACH * stretch) + 1)
+        weights = self._kernel(np.abs(np.arange(length)[old] + 0.5 - centres[:, None]) / stretch)
+        return new, old, (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def iter_planes(pictures: pa.StructArray) -> Iterator[np.ndarray | None]:

@@ -1,8 +1,8 @@
 """The contrast profile: a short description of the dark marks on a surface, for linear models.
 
-A crack is darker than its surroundings, covers a few percent of the picture and runs through most
-rows or most columns. The profile measures these things wherever the crack lies and however bright
-the surface is, which a linear model could not learn from raw pixels.
+A crack is darker than its surroundings, covers a few percent of the picture, runs through most rows
+or most columns and, unlike a joint, isn't straight. The profile measures these things wherever the
+crack lies and however bright the surface is, which a linear model could not learn from raw pixels.
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ import numpy as np
 AREA_SHARES = (0.0, 0.005, 0.01, 0.02, 0.03, 0.04, 0.06, 0.09, 0.15, 0.25, 0.75, 0.98)
 # Shares of the rows (or columns), darkest first, at which the darkest spot of a line is read.
 LINE_SHARES = (0.5, 0.85)
-PROFILE_LENGTH = len(AREA_SHARES) + 2 * len(LINE_SHARES)
+# Distances, in cells, over which bends of the darkest track are looked for.
+BEND_REACHES = (3, 6)
+PROFILE_LENGTH = len(AREA_SHARES) + 2 * len(LINE_SHARES) + len(BEND_REACHES)
 
 _CELLS = 40
-_DARKNESS_SCALE = 0.25
+_TYPICAL_DARKNESS = 0.25
+# A smaller offset comes from the cell grid, and a larger one is a jump to another mark.
+_LEAST_BEND, _GREATEST_BEND = 2, 8
 
 
 def _at_shares(values: np.ndarray, shares: tuple[float, ...]) -> np.ndarray:
@@ -24,14 +28,26 @@ def _at_shares(values: np.ndarray, shares: tuple[float, ...]) -> np.ndarray:
     return darkest_first[[int(share * values.size) for share in shares]]
 
 
-def contrast_profile(gray: np.ndarray) -> np.ndarray:
-    """Profile of a square grey plane. Values lie between -1 and 1, so they need no further scaling."""
+def _darkness(gray: np.ndarray) -> np.ndarray:
+    """How much darker than the median each cell of a coarse grid is."""
     side = max(1, gray.shape[-1] // _CELLS)
     count = gray.shape[-1] // side
     ones = np.ones(side, np.float32)
     strips = ones @ gray[0, : count * side, : count * side].reshape(count, side, -1)
     cells = (strips.reshape(-1, side) @ ones).reshape(count, count) + side * side
-    darkness = 1 - cells / _at_shares(cells, (0.5,))
-    across, down = (_at_shares(darkness.max(axis=axis), LINE_SHARES) for axis in (0, 1))
-    profile = [_at_shares(darkness, AREA_SHARES), np.maximum(across, down), np.minimum(across, down)]
-    return np.tanh(np.concatenate(profile, dtype=np.float64) / _DARKNESS_SCALE)
+    return 1 - cells / _at_shares(cells, (0.5,))
+
+
+def _bent_share(track: np.ndarray, reach: int) -> float:
+    offsets = np.abs(track[2 * reach :] - 2 * track[reach:-reach] + track[: -2 * reach])
+    return np.count_nonzero((offsets >= _LEAST_BEND) & (offsets <= _GREATEST_BEND)) / len(track)
+
+
+def contrast_profile(gray: np.ndarray) -> np.ndarray:
+    """Profile of a square grey plane. Values lie between -1 and 1, so they need no further scaling."""
+    darkness = _darkness(gray)
+    lines = [_at_shares(darkness.max(axis=axis), LINE_SHARES) for axis in (0, 1)]
+    across = int(lines[1][0] >= lines[0][0])
+    track = darkness.argmax(axis=across)
+    levels = np.concatenate([_at_shares(darkness, AREA_SHARES), lines[across], lines[1 - across]], dtype=np.float64)
+    return np.append(np.tanh(levels / _TYPICAL_DARKNESS), [_bent_share(track, reach) for reach in BEND_REACHES])
