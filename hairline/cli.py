@@ -23,9 +23,11 @@ from hairline.params import Params, load_params
 from hairline.plans import curation, feedback, ingest, monitoring, rebuild, serving, training
 from hairline.plans.preprocess import ProcessedSet, split
 from hairline.plans.workspace import Workspace
+from hairline.queries.catalogue import all_queries
 from hairline.runtime import build_session
 from hairline.sources.inputs import read_table, stream_table
 from hairline.sources.queues import DatabaseQueue, Queue
+from hairline.sources.writers import current_edition, store_parquet
 from hairline.streaming import dataset as dataset_streams
 from hairline.streaming import feedback as feedback_streams
 from hairline.streaming import monitoring as monitoring_streams
@@ -59,6 +61,7 @@ OPTIONS = {
     "data": {"help": "a folder with the service's tables, or with the folders positive and negative"},
     "part": {"choices": ("raw", "holding", "queue")},
     "pictures": {"help": "a folder of pictures, or a Parquet table of files"},
+    "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS},
     "tables": {"help": "the folder that holds the service's tables as NAME.parquet"},
     "--classes": {"nargs": "+", "choices": CLASS_FOLDERS},
@@ -204,6 +207,13 @@ def _compact(workspace: Workspace, args: Arguments) -> Any:
     return {"rows": getattr(workspace, args.part).compact()}
 
 
+def _query(workspace: Workspace, args: Arguments) -> Any:
+    """run a ready-made query on the service's tables, into reports/QUERY as Parquet"""
+    output = workspace.reports / args.query
+    rows = store_parquet(all_queries()[args.query](workspace.spark, args.tables), output)
+    return {"rows": rows.count(), "folder": current_edition(output)}
+
+
 JOBS = {
     "adopt": (_adopt, "data"),
     "ingest": (_ingest, "--download", "--database", "--limit"),
@@ -225,6 +235,7 @@ JOBS = {
     "stream": (_stream, "stream", "tables", "--every"),
     "loop": (_loop, "tables", "--params", "--limit", "--every"),
     "compact": (_compact, "part"),
+    "query": (_query, "query", "tables"),
 }
 
 

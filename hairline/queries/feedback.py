@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hairline.operators.feedback import gate, poll_forecast
 from hairline.plans import feedback
@@ -70,15 +69,10 @@ FROM (SELECT *, queued >= 100 AND place <= 100 AS due FROM ({ORDERED_QUEUE_SQL})
 """
 
 
-def promotion_outcomes(queue: DataFrame, promotion: feedback.Promotion) -> DataFrame:
-    """The decision on every row that was queued before the promotion. One batch is small enough to broadcast."""
-    return queue.select("id").join(F.broadcast(promotion.decisions), "id", "left").fillna({"outcome": "waiting"})
-
-
 def feedback_promote(spark: SparkSession, folder: str) -> DataFrame:
     """Promotes the oldest full batch into the raw set, and says what became of each queued row."""
     promotion = feedback.promote(Workspace.scratch(spark, "promote", folder, "raw", "queue"))
-    return promotion_outcomes(read_table(spark, folder, "feedback_images"), promotion)
+    return promotion.outcomes(read_table(spark, folder, "feedback_images"))
 
 
 PROMOTION_OUTCOMES_SQL = f"""

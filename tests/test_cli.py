@@ -73,3 +73,4 @@ def test_on_top_of_the_services_tables(run, tiny_tables):
     assert run("scrape", tiny_tables)["samples"] > 0
     assert len(run("dashboard", tiny_tables, "--start", "2000-01-01", "--step", 30)["panel"]) == 9
     assert run("stream", "hourly", tiny_tables) == {"caught_up": "hourly"}
+    assert run("query", "class_distribution", tiny_tables)["rows"] == 2
