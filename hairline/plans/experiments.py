@@ -20,7 +20,7 @@ from hairline.operators.sampling import SEED, ClassDraw
 from hairline.params import Params
 from hairline.plans.training import load_examples
 from hairline.plans.workspace import HOLDING_ROOT, Workspace
-from hairline.runtime import materialise, side_by_side, spread, with_costly_column
+from hairline.runtime import materialise, rare_rows, side_by_side, spread, with_costly_column
 from hairline.sources.table import Table
 from hairline.sources.writers import store_parquet
 
@@ -98,11 +98,11 @@ def filter_skew(manifest: DataFrame, files: DataFrame, model: Model) -> DataFram
 
 
 def estimate_accuracy(files: DataFrame, model: Model, per_class: int = 1000, seed: int = SEED) -> DataFrame:
-    """Accuracy per class on a random sample. Only the drawn files are decoded."""
+    """Accuracy per class on a random sample. Only the drawn pictures are fetched and decoded."""
     labelled = class_files(files)
     draw = ClassDraw(labelled, "accuracy", seed)
     (drawn,) = draw.among_first([per_class, per_class])
-    classes = with_score(labelled.where(drawn), model).groupBy("label", draw.class_size().alias("class_files"))
+    classes = with_score(rare_rows(labelled, drawn), model).groupBy("label", draw.class_size().alias("class_files"))
     counts = classes.agg(
         F.count("*").alias("drawn"),
         F.count("score").alias("scored"),

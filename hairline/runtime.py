@@ -15,6 +15,7 @@ from typing import Any
 import pyarrow as pa
 from py4j.java_gateway import JavaClass
 from pyspark import SparkContext, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _SCAN_BYTES_PER_TASK = 128 << 20
 _FIELD_OVERHEAD_BYTES = 16
+_MAX_NAMED_FILES = 10_000
 _folder_lock = threading.Lock()
 
 
@@ -135,6 +137,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * _SCAN_BYTES_PER_TASK else rows
 
 
+def rare_rows(rows: DataFrame, condition: Column) -> DataFrame:
+    """rows.where(condition), for a condition on narrow columns that only a few bulky rows meet.
+
+    A first pass over those columns finds the files that hold a match, and the scan skips all others.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return rows.where(condition)
+    holders = [row[0] for row in rows.where(condition).select(file).distinct().take(_MAX_NAMED_FILES)]
+    return rows.where(condition & file.isin(holders) if len(holders) < _MAX_NAMED_FILES else condition)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like withColumn, but the value is computed once per row.
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,18 @@ class Location:
         """A new, unused place in the shared folder."""
         return cls(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Location]:
+        """A scratch folder that is made for the block and removed again after it."""
+        folder = cls.scratch(spark, purpose)
+        system, path = folder._hadoop()
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 

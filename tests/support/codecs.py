@@ -8,6 +8,8 @@ import numpy as np
 
 PNG_START = b"\x89PNG\r\n\x1a\n"
 _PNG_COLOUR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
+# The passes of an interlaced PNG: first row, row step, first column, column step.
+_ADAM7 = ((0, 8, 0, 8), (0, 8, 4, 8), (4, 8, 0, 4), (0, 4, 2, 4), (2, 4, 0, 2), (0, 2, 1, 2), (1, 2, 0, 1))
 
 _ZIGZAG = sorted(np.ndindex(8, 8), key=lambda cell: (sum(cell), cell[0] if sum(cell) % 2 else cell[1]))
 _COSINES = np.cos(np.outer(np.arange(8) + 0.5, np.arange(8)) * np.pi / 8) / np.where(np.arange(8), 2, np.sqrt(8))
@@ -17,15 +19,17 @@ def png_chunk(kind, data):
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
 
-def png(pixels, palette=None, depth=8, extra=b""):
+def png(pixels, palette=None, depth=8, extra=b"", interlaced=False):
     """Encodes samples [row][column] or [row][column][channel]."""
     pixels = np.atleast_3d(pixels)
     height, width, channels = pixels.shape
     colour_type = 3 if palette is not None else _PNG_COLOUR_TYPES[channels]
-    rows = (np.packbits(row) if depth == 1 else row.astype(f">u{depth // 8}") for row in pixels)
+    passes = [pixels[top::down, left::across] for top, down, left, across in _ADAM7] if interlaced else [pixels]
+    lines = (line for part in passes for line in part if line.size)
+    rows = (np.packbits(line) if depth == 1 else line.astype(f">u{depth // 8}") for line in lines)
     return (
         PNG_START
-        + png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, 0))
+        + png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, interlaced))
         + (b"" if palette is None else png_chunk(b"PLTE", np.uint8(palette).tobytes()))
         + extra
         + png_chunk(b"IDAT", zlib.compress(b"".join(b"\0" + row.tobytes() for row in rows)))
@@ -37,27 +41,28 @@ def jpeg_segment(marker, data):
     return bytes([0xFF, marker]) + struct.pack(">H", len(data) + 2) + data
 
 
-def flat_jpeg(width, height, levels, extra=b""):
-    """A baseline JPEG in which each component has one level throughout."""
+def flat_jpeg(width, height, levels, extra=b"", progressive=False):
+    """A JPEG in which each component has one level throughout. A progressive one needs only its first scan."""
     count = len(levels)
+    frame_marker, last_coefficient, block_end = (0xC2, 0, "") if progressive else (0xC0, 63, "0")
 
     def first_block(level):
         value = level - 128
         size = abs(value).bit_length()
-        return f"{size:04b}" + (f"{value if value > 0 else value + 2**size - 1:0{size}b}" if size else "") + "0"
+        return f"{size:04b}" + (f"{value if value > 0 else value + 2**size - 1:0{size}b}" if size else "") + block_end
 
     blocks = -(-width // 8) * -(-height // 8)
-    bits = "".join(map(first_block, levels)) + "00000" * count * (blocks - 1)
+    bits = "".join(map(first_block, levels)) + f"0000{block_end}" * count * (blocks - 1)
     bits += "1" * (-len(bits) % 8)
     frame, components = struct.pack(">BHHB", 8, height, width, count), range(1, count + 1)
     return (
         b"\xff\xd8"
         + extra
         + jpeg_segment(0xDB, b"\0" + b"\x08" * 64)
-        + jpeg_segment(0xC0, frame + b"".join(bytes([c, 17, 0]) for c in components))
+        + jpeg_segment(frame_marker, frame + b"".join(bytes([c, 17, 0]) for c in components))
         + jpeg_segment(0xC4, bytes([0, 0, 0, 0, 12, *[0] * 12, *range(12)]))
         + jpeg_segment(0xC4, bytes([16, 1, *[0] * 15, 0]))
-        + jpeg_segment(0xDA, bytes([count]) + b"".join(bytes([c, 0]) for c in components) + bytes([0, 63, 0]))
+        + jpeg_segment(0xDA, bytes([count, *(part for c in components for part in (c, 0)), 0, last_coefficient, 0]))
         + int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\0")
         + b"\xff\xd9"
     )

@@ -1,11 +1,13 @@
 """The JVM's decoders, held against decoders written from the specifications. Damaged files are made up."""
 
 import struct
+import zlib
 
 import numpy as np
 import pytest
 
 from hairline.functions.decoding import decode_picture, image_format, picture_header
+from hairline.runtime import jvm_class
 from tests.support import plain
 from tests.support.codecs import PNG_START, decode, flat_jpeg, jpeg_segment, png, png_chunk
 from tests.support.tables import files_frame, keyed
@@ -66,9 +68,32 @@ def test_every_colour_mode_becomes_rgb(spark):
         assert np.array_equal(pixels_of(row), cases[name][1]), name
 
 
+def test_interlaced_png_and_progressive_jpeg(spark):
+    pixels = np.random.default_rng(0).integers(0, 256, (11, 13, 3))
+    progressive = flat_jpeg(24, 24, [77], progressive=True)
+    rows = read_all(spark, {"png": png(pixels, interlaced=True), "jpeg": progressive, "cut": progressive[:-2]})
+    assert np.array_equal(pixels_of(rows["png"]), pixels)
+    assert np.array_equal(pixels_of(rows["jpeg"]), np.full((24, 24, 3), 77)) and rows["cut"]["picture"] is None
+
+
+def test_a_wrong_checksum_of_the_packed_pixels_invalidates_a_png(spark):
+    def with_pixel_data(pixels, spoil):
+        whole, packed = png(pixels), zlib.compress(b"".join(b"\0" + row.tobytes() for row in pixels))
+        return whole[:33] + png_chunk(b"IDAT", spoil(packed)) + whole[-12:]
+
+    contents = {}
+    for width in range(480, 520):
+        pixels = np.random.default_rng(width).integers(0, 256, (1, width), np.uint8)
+        contents[f"sound {width}"] = with_pixel_data(pixels, lambda packed: packed)
+        contents[f"wrong {width}"] = with_pixel_data(pixels, lambda packed: packed[:-1] + bytes([packed[-1] ^ 1]))
+        contents[f"absent {width}"] = with_pixel_data(pixels, lambda packed: packed[:-4])
+    valid = {name for name, row in read_all(spark, contents).items() if row["picture"]}
+    assert valid == {name for name in contents if name.startswith("sound")}
+
+
 def test_colour_profile_is_not_applied(spark):
-    colour = spark._jvm.java.awt.color
-    linear_rgb = bytes(colour.ICC_Profile.getInstance(colour.ColorSpace.CS_LINEAR_RGB).getData())
+    linear = jvm_class("java.awt.color.ColorSpace").CS_LINEAR_RGB
+    linear_rgb = bytes(jvm_class("java.awt.color.ICC_Profile").getInstance(linear).getData())
     profile = jpeg_segment(0xE2, b"ICC_PROFILE\0\1\1" + linear_rgb)
     levels = [60, 110, 150]
     rows = read_all(spark, {"plain": flat_jpeg(8, 8, levels), "profiled": flat_jpeg(8, 8, levels, profile)})

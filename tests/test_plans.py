@@ -89,6 +89,14 @@ def test_a_draw_is_a_plain_filter(spark, tiny_tables, nodes):
     assert not nodes(files.where(*ClassDraw(files, "test").among_first([7, 7])), r"\w*Exchange")
 
 
+def test_rare_rows_are_fetched_from_only_the_files_that_hold_them(spark, tmp_path):
+    spark.range(40).repartitionByRange(4, "id").write.parquet(str(tmp_path / "a table"))
+    rare = runtime.rare_rows(spark.read.parquet(str(tmp_path / "a table")), F.col("id") % 100 == 3)
+    for other in sorted((tmp_path / "a table").glob("part-*"))[1:]:
+        other.write_bytes(b"made-up damage, which a scan of this file would trip over")
+    assert rare.collect() == runtime.rare_rows(spark.range(40), F.col("id") % 100 == 3).collect() == [(3,)]
+
+
 def test_few_changes_to_a_table_spare_it_a_shuffle_and_many_are_not_broadcast(spark, new_workspace, nodes, monkeypatch):
     raw = new_workspace(raw=files_frame(spark, {"positive/a": b"1", "positive/b": b"2"})).raw
     raw.delete(files_frame(spark, {"positive/a": b""}))
