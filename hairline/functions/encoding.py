@@ -6,19 +6,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_NUMBER_TYPE = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def json_object(text: Column, data_type: str) -> Column:
-    """The text as a struct or map if it is exactly one complete JSON object, else null.
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON object.
 
-    from_json ignores whatever follows an object, so the text is read as the first of two array
-    elements: the second only turns up, alone, if the text ended where the object did. Members typed
-    as variant keep their JSON type for json_string, json_integer and json_number.
+    from_json passes over errors in the members that it is asked for, so here it is asked for none. It
+    also ignores whatever follows an object, so the text is read as the first of two array elements:
+    the second only turns up, alone, if the text ended where the object did.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
-    checked = F.transform(F.array(pair), lambda both: F.when((F.size(both) == 2) & both[1].isNull(), both[0]))
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.try_element_at(checked, F.lit(1)))
+
+    def outline(array: Column) -> Column:
+        return F.from_json(array, "array<struct<>>", _STANDARD_JSON)
+
+    closed = F.btrim(text, F.lit(" \t\r\n")).endswith("}").eqNullSafe(True)
+    return closed & outline(F.concat(F.lit("["), text, F.lit(",null]"))).eqNullSafe(outline(F.lit("[{},null]")))
+
+
+def json_members(text: Column, *names: str) -> Column:
+    """The named members of a JSON object as variants, which keep their JSON type; null for any other text."""
+    schema = ", ".join(f"{name} variant" for name in names)
+    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+
+
+def json_number_entries(text: Column) -> Column:
+    """The name and number of all members of a JSON object, in order and with repeats; null for any other text.
+
+    Every string gets a prefix first, so that a quoted number isn't taken for a number.
+    """
+    members = F.from_json(F.regexp_replace(text, _STRING_TOKEN, '"#$1"'), "map<string, string>", _STANDARD_JSON)
+
+    def entry(member: Column) -> Column:
+        name, number = F.substr(member["key"], F.lit(2)), member["value"].try_cast("double")
+        return F.struct(name.alias("name"), number.alias("number"))
+
+    return F.when(is_json_object(text), F.transform(F.map_entries(members), entry))
 
 
 def _if_typed(value: Column, json_type: str, data_type: str) -> Column:
@@ -34,13 +57,9 @@ def json_integer(value: Column) -> Column:
     return _if_typed(value, "BIGINT", "int")
 
 
-def json_number(value: Column) -> Column:
-    return _if_typed(value, _NUMBER_TYPE, "double")
-
-
 def json_numbers(value: Column) -> Column:
     """An array that holds only numbers and nulls, else null."""
-    return _if_typed(value, f"ARRAY<{_NUMBER_TYPE}>", "array<double>")
+    return _if_typed(value, r"ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>", "array<double>")
 
 
 def from_base64(text: Column) -> Column:

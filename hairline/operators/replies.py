@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hairline.functions import labels
-from hairline.functions.encoding import json_numbers, json_object
+from hairline.functions.encoding import json_members, json_numbers
 from hairline.operators.ranking import first_per_group
 from hairline.runtime import with_costly_column
 
@@ -24,7 +24,7 @@ _USUAL_REPLY = r'\A\{"predictions": ?\[\[([01](?:\.\d++)?)\]\]\}\z'
 def _with_probabilities(replies: DataFrame, outputs: int) -> DataFrame:
     """Adds `probabilities`: the first prediction of a successful call, if it is so many numbers in [0, 1]."""
     usual = with_costly_column(replies, "usual", F.regexp_extract("reply", _USUAL_REPLY, 1))
-    predictions = json_object(F.col("reply"), "struct<predictions: variant>")["predictions"]
+    predictions = json_members(F.col("reply"), "predictions")["predictions"]
     other = json_numbers(F.try_variant_get(predictions, "$[0]", "variant"))
     numbers = F.when(F.col("usual") == "", other).otherwise(F.array(F.col("usual").try_cast("double")))
     in_range = " AND ".join(f"get(numbers, {index}) BETWEEN 0 AND 1" for index in range(outputs))

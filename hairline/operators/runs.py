@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hairline.functions.encoding import json_number, json_object
+from hairline.functions.encoding import is_json_object, json_number_entries
 from hairline.operators.evaluation import METRICS
 from hairline.operators.ranking import ROWS_PER_BUCKET, range_bucket
 from hairline.runtime import materialise, with_costly_column
@@ -35,19 +35,16 @@ def epoch_table(readings: DataFrame, runs: DataFrame) -> DataFrame:
     return wide.join(runs, "run_id", "left").select("run_id", "step", "epochs", "lr", *EPOCH_METRICS)
 
 
-def _with_members(runs: DataFrame) -> DataFrame:
-    return with_costly_column(runs, "members", json_object(F.col("metrics_json"), "map<string, variant>"))
-
-
 def unreadable_metrics_files(runs: DataFrame) -> DataFrame:
     problem = F.when(F.isnull("metrics_json"), "missing").otherwise("broken")
-    return _with_members(runs).where("members IS NULL").select("run_id", problem.alias("problem"))
+    return runs.where(~is_json_object(F.col("metrics_json"))).select("run_id", problem.alias("problem"))
 
 
 def merged_metrics(runs: DataFrame, log: DataFrame) -> DataFrame:
     """The members of each run's metrics file, with its newest logged test metrics laid over them."""
-    members = _with_members(runs).select("run_id", F.posexplode("members").alias("place", "metric", "value"))
-    filed = members.groupBy("run_id", "metric").agg(F.max_by(json_number(F.col("value")), "place").alias("filed"))
+    members = runs.select("run_id", F.posexplode(json_number_entries(F.col("metrics_json"))).alias("place", "member"))
+    named = members.groupBy("run_id", F.col("member.name").alias("metric"))
+    filed = named.agg(F.max_by("member.number", "place").alias("filed"))
     logged = latest_readings(log.where(F.col("metric").startswith("test_")), ["run_id", "metric"])
     merged = filed.join(logged.join(runs, "run_id", "left_semi"), ["run_id", "metric"], "full")
     return merged.selectExpr(

@@ -98,6 +98,7 @@ def _requests(generator):
     sound = '{"image": "QUJD", "correct_label": 0}'
     bodies += [None, "", "null", "{}", sound[:-1], f" \n{sound}\n", f"{sound} junk", f"{sound}{sound}", f"[{sound}]"]
     bodies += [f"{sound},{sound}", sound.replace('"', "'"), sound.replace("image", "Image"), '{"image": "QUJD"}']
+    bodies += ['{"image": {"k": 1, "k": 2}, "correct_label": 0}', f'{{"image": 1, "x": "\\q", {sound[1:]}']
     routes = ("/predict/", "/feedback/", "/Predict/", "/feedback")
     instances = ("a:1", "b/ü", "", None)
     rows = [
@@ -133,6 +134,7 @@ def _replies(generator, paths):
 def _runs(generator):
     files = [None, "", "[1]", "{}", '{"test_loss": 0.5', '{"a": 1} x', '{"a": 1, "a": 2, "A": 3, "b": 4, "b": null}']
     files += ['{"test_loss": "0.5", "test_recall": [1], "val_loss": 1e-3, "x.y": true, "": {"z": 1}}\n']
+    files += ['{"a": {"k": 1, "k": 2}, "b \\" c": 2}', '{"a": "bad \\escape", "b": 2}']
     runs = [(f"run-{n}", at(n // 3), generator.choice([1, None]), 0.001, files[n % len(files)]) for n in range(20)]
     names = ["test_loss", "test_f1_score", "test_accuracy", "testXloss", "Test_loss", "train_loss", "val_f1_score"]
     readings = [0.1, 0.4, 0.9, 0.0, math.nan]
