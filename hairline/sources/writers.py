@@ -20,6 +20,8 @@ from hairline.sources.files import Location
 log = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
+_LONG_NAMES = "_long_names/table"
+_MAX_NAME_LENGTH = 72
 # Before compression.
 _ROW_GROUP_BYTES = 32 << 20
 _FILE_BYTES = 4 << 30
@@ -81,10 +83,10 @@ def store_json(rows: DataFrame, output: Location, partition_by: Sequence[str] =
     return output.spark.read.schema(rows.schema).json(edition.path).select(*rows.columns)
 
 
-def write_lines(lines: DataFrame, output: Location, partition_by: Sequence[str] = ()) -> None:
+def write_lines(lines: DataFrame, output: Location) -> None:
     """Replaces the output with UTF-8 text. Lines are gathered into few part files, but never into too large ones."""
     with new_edition(output) as edition:
-        lines.hint("rebalance", *partition_by).write.partitionBy(*partition_by).text(edition.path)
+        lines.hint("rebalance").write.text(edition.path)
 
 
 def report_problems(problems: DataFrame, output: Location, what: str) -> None:
@@ -97,13 +99,28 @@ def report_problems(problems: DataFrame, output: Location, what: str) -> None:
 
 
 def write_text_reports(lines: DataFrame, owner: str, output: Location) -> None:
-    """Replaces the output with the column `line` as one report per owner."""
-    write_lines(lines.select(F.concat(F.url_encode(owner), F.lit(".txt")).alias(owner), "line"), output, [owner])
+    """Replaces the output with the column `line` as one report per owner, in a folder named after the owner.
+
+    A name that is too long for a folder is replaced by its hash, and listed in a side table.
+    """
+    too_long = F.length(F.url_encode(owner)) > _MAX_NAME_LENGTH
+    name = F.when(too_long, F.concat(F.lit("~"), F.md5(owner))).otherwise(F.url_encode(owner))
+    named = lines.withColumn("report", F.concat(name, F.lit(".txt")))
+    counted, found = observed(named, hashed=F.count_if(too_long))
+    with new_edition(output) as edition:
+        counted.select(F.col("report").alias(owner), "line").write.partitionBy(owner).text(edition.path)
+        if found.get["hashed"]:
+            write_parquet(named.where(too_long).select("report", owner).distinct(), edition / _LONG_NAMES)
 
 
 def read_text_reports(output: Location, owner: str) -> DataFrame:
     """The owner and line of each line that write_text_reports wrote."""
-    source, schema = current_edition(output), f"line string, {owner} string"
-    reader = source.spark.read.schema(schema)
-    lines = reader.text(source.path) if source.holds(f"{owner}=*") else local_rows(source.spark, [], schema)
-    return lines.select(F.url_decode(F.regexp_replace(owner, r"\.txt\z", "")).alias(owner), "line")
+    spark, edition = output.spark, current_edition(output)
+    if not edition.holds(f"{owner}=*"):
+        return local_rows(spark, [], f"{owner} string, line string")
+    lines = spark.read.schema(f"line string, {owner} string").text(edition.path).withColumnRenamed(owner, "report")
+    name = F.url_decode(F.regexp_replace("report", r"\.txt\z", ""))
+    if (edition / _LONG_NAMES).exists():
+        lines = lines.join(spark.read.parquet((edition / _LONG_NAMES).path), "report", "left")
+        name = F.coalesce(owner, name)
+    return lines.select(name.alias(owner), "line")

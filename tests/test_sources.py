@@ -148,7 +148,7 @@ def test_single_csv_files_keep_their_line_order(spark, location):
 
 def test_text_reports_keep_any_owner_and_replace_earlier_ones(spark, location):
     write_text_reports(spark.sql("SELECT 'earlier' AS owner, 'gone' AS line"), "owner", location)
-    lines = [{"owner": owner, "line": f"of {owner}"} for owner in ("007", "a/b=c ü%2F+", "", None)]
+    lines = [{"owner": owner, "line": f"of {owner}"} for owner in ("007", "a/b=c ü%2F+", "", None, "壁" * 99)]
     write_text_reports(local_rows(spark, lines, "owner string, line string"), "owner", location)
     assert keyed(read_text_reports(location, "owner"), "owner") == keyed(lines, "owner")
 
