@@ -4,11 +4,13 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from hairline.runtime import tune_for_bulky_rows
+
 # A result can be thousands of times larger than its input, so results leave in small batches.
 _RESULTS_PER_BATCH = 64
 
@@ -21,6 +23,7 @@ def per_value(
     unpack: Callable[[pa.Array], Iterable] = lambda values: values.to_pylist(),
 ) -> Column:
     """Applies a function to each unpacked value, over Arrow; null gives null. setup builds it once per task."""
+    tune_for_bulky_rows(SparkSession.active())
     result_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(result_type)
 

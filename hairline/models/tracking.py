@@ -82,9 +82,10 @@ class Run:
             f"{positive},{result['fn']},{result['tp']}\n"
         )
 
-    def save_epoch(self, epoch: int, state: Weights, results: list[dict]) -> None:
+    def save_epoch(self, epoch: int, state: Weights, history: list[dict]) -> None:
+        """Everything needed to go on after this epoch: the trainer's state, and the results so far."""
         archive = io.BytesIO()
-        np.savez(archive, results=json.dumps(results), **state)
+        np.savez(archive, history=json.dumps(history), **state)
         self._epoch_file(epoch).publish(archive.getvalue())
 
     def has_epoch(self, epoch: int) -> bool:
@@ -92,8 +93,8 @@ class Run:
 
     def load_epoch(self, epoch: int) -> tuple[Weights, list[dict]]:
         with np.load(io.BytesIO(self._epoch_file(epoch).read_bytes())) as archive:
-            state = {name: archive[name] for name in archive.files if name != "results"}
-            return state, json.loads(archive["results"].item())
+            state = {name: archive[name] for name in archive.files if name != "history"}
+            return state, json.loads(archive["history"].item())
 
     def _epoch_file(self, epoch: int) -> Location:
         return self.folder / f"epoch_{epoch:04d}.npz"

@@ -166,8 +166,8 @@ def colour_band(value: Column, bands: Sequence[tuple[float, str]]) -> Column:
 def newest_samples(samples: DataFrame) -> DataFrame:
     """sampled_at and reading of the newest finite sample per metric and LINE. Works on a stream too."""
     newest = F.max(F.struct(F.timestamp_micros("at").alias("sampled_at"), "reading")).alias("newest")
-    series = timeseries.finite_samples(samples).groupBy(*SERIES).agg(newest)
-    return series.select("job", "instance", "metric", label_text().alias("label_text"), "newest.*")
+    lines = timeseries.finite_samples(samples).groupBy(*_line(), "metric").agg(newest)
+    return lines.select("job", "instance", "metric", "label_text", "newest.*")
 
 
 def last_values(samples: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -23,8 +22,16 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 << 20
+BULKY_ROW_SETTINGS = {
+    # A task holds several copies of an Arrow batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Without this, a partitioned write first sorts, and spills, a task's whole output.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 _SCAN_BYTES_PER_TASK = 128 << 20
+_LEAST_BYTES_PER_TASK = 256 << 10
+_FEWEST_TASKS = 16
 _FIELD_OVERHEAD_BYTES = 16
 _MAX_NAMED_FILES = 10_000
 _folder_lock = threading.Lock()
@@ -41,17 +48,11 @@ def build_session(name: str = "hairline", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Applies a tuning setting for the length of a block, unless the session has its own value."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+def tune_for_bulky_rows(spark: SparkSession) -> None:
+    """Applies the BULKY_ROW_SETTINGS that the session has no value of its own for. They change no result."""
+    for name, value in BULKY_ROW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def jvm_class(name: str) -> JavaClass:
@@ -126,7 +127,7 @@ def compute_and_join(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deals a small input out to all cores ahead of costly work per row.
+    """Deals a small input out to more tasks ahead of costly work per row.
 
     Spark sizes tasks by bytes, but a megabyte of pictures is seconds of work. An input whose scan
     already fills the cluster is left where it is.
@@ -134,7 +135,9 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return rows.repartition(cores) if size < cores * _SCAN_BYTES_PER_TASK else rows
+    if size >= cores * _SCAN_BYTES_PER_TASK:
+        return rows
+    return rows.repartition(min(cores, max(_FEWEST_TASKS, size // _LEAST_BYTES_PER_TASK)))
 
 
 def rare_rows(rows: DataFrame, condition: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hairline.runtime import local_rows, observed, session_setting
+from hairline.runtime import local_rows, observed, tune_for_bulky_rows
 from hairline.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ _COMPLETE = "_COMPLETE"
 _LONG_NAMES = "_long_names/table"
 _MAX_NAME_LENGTH = 72
 # Before compression.
-_ROW_GROUP_BYTES = 32 << 20
+_ROW_GROUP_BYTES = 8 << 20
 _FILE_BYTES = 4 << 30
 
 
@@ -47,24 +47,15 @@ def current_edition(output: Location) -> Location:
 def write_parquet(
     rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), row_bytes: int | None = None
 ) -> None:
-    """Fills a new folder. Give row_bytes for wide rows, such as pixels.
-
-    Those get short row groups, because a reader unpacks thousands of rows of a group at once. And they
-    go straight to their partitions' files, where Spark would otherwise sort and spill a task's whole output.
-    """
+    """Fills a new folder. Give row_bytes for bulky rows: a reader unpacks thousands of rows of a row group at once."""
     writer = rows.write.partitionBy(*partition_by)
-    if not row_bytes:
-        writer.parquet(folder.path)
-        return
-    options = {
-        "parquet.block.row.count.limit": max(1, _ROW_GROUP_BYTES // row_bytes),
-        "parquet.page.size.row.check.min": 1,
-        "maxRecordsPerFile": max(1, _FILE_BYTES // row_bytes),
-        "compression": "zstd",
-        "parquet.compression.codec.zstd.level": 1,
-    }
-    with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "8"):
-        writer.options(**options).parquet(folder.path)
+    if row_bytes:
+        tune_for_bulky_rows(rows.sparkSession)
+        writer.option("parquet.block.row.count.limit", max(1, _ROW_GROUP_BYTES // row_bytes))
+        writer.option("parquet.page.size.row.check.min", 1)
+        writer.option("maxRecordsPerFile", max(1, _FILE_BYTES // row_bytes))
+        writer.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+    writer.parquet(folder.path)
 
 
 def store_parquet(
