@@ -15,13 +15,14 @@ from hairline.runtime import local_rows
 from hairline.sources.files import Location
 from hairline.sources.inputs import SCHEMAS
 from hairline.sources.table import Table
+from hairline.sources.writers import Bulky
 
 PRODUCTION = "Production"
 
 # The service's columns hold a convolutional network; a contrast model fills the last two instead.
 SCHEMA = f"{SCHEMAS['model_versions']}, image_size int, contrast_weight array<float>, contrast_bias array<float>"
 _WEIGHT_COLUMNS = (*WEIGHT_NAMES, "contrast_weight", "contrast_bias")
-_FULL_WIDTH_BYTES = 30 << 20
+_DENSE_LAYER = Bulky("fc1_weight.list.element", 30 << 20)
 
 
 def _as_model(row: Row) -> Model:
@@ -69,7 +70,7 @@ class Registry(Table):
     def __init__(self, location: Location, base: DataFrame | None = None):
         if base is not None:
             base = base.unionByName(local_rows(location.spark, [], SCHEMA), allowMissingColumns=True)
-        super().__init__(location, SCHEMA, ["model_version"], base=base, row_bytes=_FULL_WIDTH_BYTES)
+        super().__init__(location, SCHEMA, ["model_version"], base=base, bulky=_DENSE_LAYER)
 
     def register(self, model: Model, stage: str = PRODUCTION) -> Model:
         """Adds the model as the next version, unless the latest version already is this run in this stage."""

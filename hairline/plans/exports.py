@@ -18,7 +18,7 @@ from hairline.operators.profiling import unloadable_rows
 from hairline.runtime import spread, with_costly_column
 from hairline.sources.files import Location
 from hairline.sources.manifests import read_manifests
-from hairline.sources.writers import report_problems, store_parquet
+from hairline.sources.writers import Bulky, report_problems, store_parquet
 
 PAYLOAD_MEMBERS = ("inputs", "instances")
 
@@ -32,7 +32,8 @@ def _decoded(files: DataFrame, content: str = "content") -> DataFrame:
 
 def export_pixels(uploads: DataFrame, target: Location) -> DataFrame:
     """id and picture, at its own size, of the valid pictures in the feedback queue."""
-    return store_parquet(_decoded(uploads, "image_data").select("id", "picture"), target, (), _USUAL_PICTURE_BYTES)
+    pictures = _decoded(uploads, "image_data").select("id", "picture")
+    return store_parquet(pictures, target, bulky=Bulky("picture.rgb", _USUAL_PICTURE_BYTES))
 
 
 def export_training_tensors(
@@ -42,7 +43,8 @@ def export_training_tensors(
     manifest = read_manifests(target.spark, manifests)
     listed = _decoded(manifest.join(files.select("path", "content"), "path"))
     tensors = listed.select("path", "split_name", "label", colour_tensor(F.col("picture"), size).alias("tensor"))
-    stored = store_parquet(tensors, target / "tensors", ["split_name"], VALUE_TYPE.itemsize * 3 * size**2)
+    bulky = Bulky("tensor", VALUE_TYPE.itemsize * 3 * size**2)
+    stored = store_parquet(tensors, target / "tensors", ["split_name"], bulky)
 
     loaded = stored.select("path", F.lit(True).alias("valid"))
     verdicts = files.select("path").join(loaded, "path", "left").fillna(False)
@@ -55,7 +57,7 @@ def export_gray_tensors(files: DataFrame, target: Location, size: int = IMAGE_SI
     """file_name and tensor of the valid pictures."""
     tensor = gray_tensor(F.col("picture"), size)
     tensors = _decoded(files).select(file_name().alias("file_name"), tensor.alias("tensor"))
-    return store_parquet(tensors, target, (), VALUE_TYPE.itemsize * size**2)
+    return store_parquet(tensors, target, bulky=Bulky("tensor", VALUE_TYPE.itemsize * size**2))
 
 
 def export_payloads(files: DataFrame, target: Location, member: str = "inputs", size: int = IMAGE_SIZE) -> DataFrame:
@@ -64,7 +66,7 @@ def export_payloads(files: DataFrame, target: Location, member: str = "inputs",
         raise ValueError(f"A model server takes its tensor as {' or '.join(PAYLOAD_MEMBERS)}, not {member!r}.")
     payload = json_payload(F.col("picture"), member, size)
     payloads = _decoded(files).select(file_name().alias("file_name"), payload.alias("payload"))
-    return store_parquet(payloads, target, (), _JSON_NUMBER_BYTES * 3 * size**2)
+    return store_parquet(payloads, target, bulky=Bulky("payload", _JSON_NUMBER_BYTES * 3 * size**2))
 
 
 def export_requests(files: DataFrame, target: Location) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hairline.runtime import broadcast_if_small, local_rows, materialise, observed, parse_schema, total_bytes
 from hairline.sources.files import Location
-from hairline.sources.writers import write_parquet
+from hairline.sources.writers import Bulky, write_parquet
 
 _REPLACE, _COMPACT, _APPEND, _UPSERT, _DELETE = "replace", "compact", "append", "upsert", "delete"
 _COMMITS_BEFORE_COMPACTION = 30
@@ -88,7 +88,7 @@ class Table:
         *,
         base: DataFrame | None = None,
         partition_by: Sequence[str] = (),
-        row_bytes: int | None = None,
+        bulky: Bulky | None = None,
     ):
         self.spark = location.spark
         self.location = location
@@ -96,7 +96,7 @@ class Table:
         self.key = list(key)
         self._base = base
         self._partition_by = partition_by
-        self._row_bytes = row_bytes
+        self._bulky = bulky
 
     def commits(self) -> list[Commit]:
         return [Commit.from_marker(marker) for marker in (self.location / "_commits").names()]
@@ -172,7 +172,7 @@ class Table:
         partition_by = () if kind == _DELETE else self._partition_by
         key_bytes = total_bytes(self.key) if kind in (_UPSERT, _DELETE) else F.lit(0)
         rows, size = observed(rows, count=F.count("*"), key_bytes=key_bytes)
-        write_parquet(rows, self.location / f"commit={name}", partition_by, self._row_bytes)
+        write_parquet(rows, self.location / f"commit={name}", partition_by, self._bulky)
         commit = Commit(name, kind, size.get["count"], size.get["key_bytes"], tag)
         (self.location / "_commits" / commit.marker).write()
         return commit

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,26 +45,43 @@ def current_edition(output: Location) -> Location:
     return next((output / name for name in _editions(output) if (output / name / _COMPLETE).exists()), output)
 
 
+class Bulky(NamedTuple):
+    """A column, such as picture.rgb, whose values are far larger than Parquet's defaults expect."""
+
+    column: str
+    usual_bytes: int
+
+    def parquet_options(self) -> dict:
+        return {
+            # A reader unpacks thousands of rows of a row group at once.
+            "parquet.block.row.count.limit": max(1, _ROW_GROUP_BYTES // self.usual_bytes),
+            "parquet.page.size.row.check.min": 1,
+            # The writer would hold on to the least and the greatest value of every row group.
+            f"parquet.column.statistics.enabled#{self.column}": False,
+            f"parquet.enable.dictionary#{self.column}": False,
+            "maxRecordsPerFile": max(1, _FILE_BYTES // self.usual_bytes),
+            "compression": "zstd",
+            "parquet.compression.codec.zstd.level": 1,
+        }
+
+
 def write_parquet(
-    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), row_bytes: int | None = None
+    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), bulky: Bulky | None = None
 ) -> None:
-    """Fills a new folder. Give row_bytes for bulky rows: a reader unpacks thousands of rows of a row group at once."""
+    """Fills a new folder."""
     writer = rows.write.partitionBy(*partition_by)
-    if row_bytes:
+    if bulky:
         tune_for_bulky_rows(rows.sparkSession)
-        writer.option("parquet.block.row.count.limit", max(1, _ROW_GROUP_BYTES // row_bytes))
-        writer.option("parquet.page.size.row.check.min", 1)
-        writer.option("maxRecordsPerFile", max(1, _FILE_BYTES // row_bytes))
-        writer.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+        writer.options(**bulky.parquet_options())
     writer.parquet(folder.path)
 
 
 def store_parquet(
-    rows: DataFrame, output: Location, partition_by: Sequence[str] = (), row_bytes: int | None = None
+    rows: DataFrame, output: Location, partition_by: Sequence[str] = (), bulky: Bulky | None = None
 ) -> DataFrame:
     """Replaces the output with Parquet files, and returns the rows as read back from them."""
     with new_edition(output) as edition:
-        write_parquet(rows, edition, partition_by, row_bytes)
+        write_parquet(rows, edition, partition_by, bulky)
     return output.spark.read.schema(rows.schema).parquet(edition.path).select(*rows.columns)
 
 
