@@ -6,11 +6,20 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 from hairline.runtime import jvm_class, shared_folder
 
 
+def _addresses(entries: JavaArray | None) -> list[str]:
+    """Joined inside the JVM: a call per entry would take seconds for the commits of a long-running stream."""
+    if not entries:
+        return []
+    paths = jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    return jvm_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0").split("\0")
+
+
 class Location:
     """A file or folder. Like pathlib.Path, it is extended with the / operator."""
 
@@ -66,16 +75,13 @@ class Location:
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         system, path = self._hadoop()
-        if not system.exists(path):
-            return []
-        # Joined inside the JVM: a call per entry would take seconds for the commits of a long-running stream.
-        paths = jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-        listing = jvm_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
-        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
-
-    def holds(self, pattern: str) -> bool:
+        entries = system.listStatus(path) if system.exists(path) else None
+        return sorted(address.rpartition("/")[2] for address in _addresses(entries))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The addresses of what a glob pattern finds below this folder."""
         system, path = (self / pattern)._hadoop()
-        return bool(system.globStatus(path))
+        return _addresses(system.globStatus(path))
 
     def read_bytes(self) -> bytes:
         system, path = self._hadoop()

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 import re
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hairline.runtime import jvm_class
+from hairline.functions.arrow import per_value
+from hairline.runtime import jvm_class, local_rows, spread
 from hairline.sources.files import Location
 from hairline.sources.inputs import FILES
 
-log = logging.getLogger(__name__)
+# Cameras give names like _DSC0001.JPG, which Spark takes for its own bookkeeping and refuses to read.
+_UNDERSCORED = "{_*.*,*/_*.*,*/*/_*.*}"
 
 
 def read_pictures(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -20,39 +23,44 @@ def read_pictures(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     location = Location(spark, source)
-    if location.path.endswith(".parquet") or location.holds("*.parquet"):
+    if location.path.endswith(".parquet") or location.matches("*.parquet"):
         return spark.read.schema(FILES).parquet(location.path)
     return read_folder(location)
 
 
 def read_folder(root: Location) -> DataFrame:
-    """Every file below the root, named by its path from there.
+    """Every file below the root, named by its path from there, except those whose name starts with a dot.
 
-    Spark can't read files whose name starts with a dot or an underscore; pass those in a table.
+    Spark's scan gives no rows for empty and for underscored files. They are added, without modified_at.
     """
-    if root.holds("{_*.*,*/_*.*}"):
-        log.warning("Files below %s whose name starts with an underscore are not read.", root)
+    above = rf"\A[^/]*(?://[^/]*)?{re.escape(root.absolute_path().rstrip('/'))}/"
+
+    def path(address: str) -> Column:
+        return F.regexp_replace(address, above, "").alias("path")
+
     scan = root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    files = scan.select(
-        _below(root, F.col("_metadata.file_path")).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-    # The scan lists empty files but gives no rows for them; they still have to be counted and reported.
-    empty = _listing(scan).select(_below(root, F.col("value")).alias("path")).join(files, "path", "left_anti")
-    empty = empty.withColumns({"size_bytes": F.lit(0), "content": F.lit(b"")})
-    return files.unionByName(empty, allowMissingColumns=True)
+    files = scan.withColumn("path", path("path")).toDF("path", "modified_at", "size_bytes", "content")
+    added = _listing(scan).select(path("address"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
+    if underscored := root.matches(_UNDERSCORED):
+        added = added.union(_fetched(root.spark, underscored).select(path("address"), "content"))
+    return files.unionByName(added.withColumn("size_bytes", F.octet_length("content")), allowMissingColumns=True)
 
 
 def _listing(scan: DataFrame) -> DataFrame:
-    """The addresses in the scan's file index, without taking them out of the JVM."""
+    """The addresses in the scan's file index, which has the empty files too, without taking them out of the JVM."""
     spark = scan.sparkSession
-    addresses = jvm_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    strings = jvm_class("org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(addresses, strings).toDF(), spark)
+    uris = jvm_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm_class("org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS address")
+
+
+def _fetched(spark: SparkSession, addresses: list[str]) -> DataFrame:
+    """address and content of files that tasks read through Arrow's file systems."""
 
+    def fetch(address: str) -> bytes:
+        system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe="/:@"))
+        with system.open_input_file(path) as file:
+            return file.read()
 
-def _below(root: Location, address: Column) -> Column:
-    plain = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(plain, rf"\A[^/]*(?://[^/]*)?{re.escape(root.absolute_path().rstrip('/'))}/", "")
+    files = spread(local_rows(spark, ({"address": address} for address in addresses), "address string"))
+    return files.withColumn("content", per_value("fetch", F.col("address"), "binary", lambda: fetch))

@@ -125,7 +125,7 @@ def write_text_reports(lines: DataFrame, owner: str, output: Location) -> None:
 def read_text_reports(output: Location, owner: str) -> DataFrame:
     """The owner and line of each line that write_text_reports wrote."""
     spark, edition = output.spark, current_edition(output)
-    if not edition.holds(f"{owner}=*"):
+    if not edition.matches(f"{owner}=*"):
         return local_rows(spark, [], f"{owner} string, line string")
     lines = spark.read.schema(f"line string, {owner} string").text(edition.path).withColumnRenamed(owner, "report")
     name = F.url_decode(F.regexp_replace("report", r"\.txt\z", ""))

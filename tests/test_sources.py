@@ -112,19 +112,14 @@ def test_a_slow_writer_loses_nothing_to_a_compaction_that_overtakes_it(location,
     assert table.compact() == 2 and len(table.snapshot()) == 1
 
 
-def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path, caplog):
-    contents = {"Positive/a b+c%20.jpg": b"1", 'Positive/x, "y".PNG': b"22", "Negative/old/z": b"3", "empty": b""}
-    root = tmp_path / "my pictures"
-    write_files(root, contents)
-    found = keyed(read_pictures(spark, str(root)), "path")
-    assert "underscore" not in caplog.text
-    assert {path: row["content"] for path, row in found.items()} == contents
+@pytest.mark.parametrize("more", [{}, {"Positive/_DSC 0001+%#?.JPG": b"4", "_top.jpg": b""}], ids=["plain", "camera"])
+def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path, more):
+    contents = {"Positive/a b+c%20.jpg": b"1", 'Positive/x, "y".PNG': b"22", "Negative/old/z": b"3", "no +%20": b""}
+    write_files(tmp_path / "my pictures", contents | more | {".DS_Store": b"5", "_SUCCESS": b""})
+    found = keyed(read_pictures(spark, str(tmp_path / "my pictures")), "path")
+    assert {path: row["content"] for path, row in found.items()} == contents | more
     assert all(row["size_bytes"] == len(row["content"]) for row in found.values())
 
-    (root / "Positive" / "_DSC0001.JPG").write_bytes(b"4")
-    read_pictures(spark, str(root))
-    assert "underscore" in caplog.text
-
 
 def test_a_table_of_files_is_read_as_it_is(spark, tiny_tables):
     table = f"{tiny_tables}/staged_images.parquet"
