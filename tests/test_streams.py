@@ -82,6 +82,12 @@ def test_profile(replay, new_workspace, odd):
     assert_states(dataset.profile_table(workspace).read(), stream_queries.CLASS_PROFILE_SQL, odd)
 
 
+def test_a_stream_registers_no_short_lived_copy_of_the_picture_reader(spark, odd):
+    """An executor that starts after the stream has ended could not fetch such a copy."""
+    stream_queries.stream_dataset_profile(spark, odd)
+    assert spark._jsc.sc().listJars().mkString(" ").count("picture-reader") == 1
+
+
 def test_a_late_scrape_never_replaces_a_newer_value(replay, new_workspace, odd):
     workspace = new_workspace()
     newest_first = sorted(odd_tables()["metric_scrapes"] * 5, key=lambda row: row[1], reverse=True)
