@@ -1,66 +1,26 @@
 """Reading JPEG and PNG bytes that lie in a table, inside the JVM.
 
 Spark's image source uses the JVM's decoders but only reads loose files. PictureReader.java offers
-the same decoders as a column function. It is compiled on first use by the compiler that Spark
-itself ships with, so there is nothing to build or install.
+the same decoders as a column function.
 """
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
-import zlib
-from importlib import resources
-
-from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hairline.runtime import jvm_class
+from hairline.functions.jvm import JavaFunction
 
 PICTURE = "struct<width: int, height: int, rgb: binary>"
 
 # The bytes with which files of each format begin.
 SIGNATURES = {"jpeg": b"\xff\xd8\xff", "png": b"\x89PNG\r\n\x1a\n"}
 
-_ISOLATION_SETTING = "spark.sql.artifact.isolation.enabled"
-_install_lock = threading.Lock()
-
-
-class _InstalledReader:
-    """The reader, compiled and handed to the executors of one context."""
-
-    def __init__(self, spark: SparkSession):
-        if spark.conf.get(_ISOLATION_SETTING) == "true":
-            raise RuntimeError(f"Reading pictures needs {_ISOLATION_SETTING} to be false, as it is by default.")
-        compiler = jvm_class("org.codehaus.janino.SimpleCompiler")()
-        compiler.cook(resources.files(__package__).joinpath("PictureReader.java").read_text(encoding="utf-8"))
-        jar = io.BytesIO()
-        with zipfile.ZipFile(jar, "w") as archive:
-            for class_name, bytecode in sorted(compiler.getBytecodes().items()):
-                archive.writestr(zipfile.ZipInfo(class_name.replace(".", "/") + ".class"), bytes(bytecode))
-        # An executor that starts late fetches every jar ever added, and each stream adds a copy of its
-        # session's jars that vanishes with the stream. So the jar is kept by a session that has no streams.
-        self._jar_owner = spark._jsparkSession.newSession()
-        self._jar_owner.addArtifact(jar.getvalue(), f"hairline-picture-reader-{zlib.crc32(jar.getvalue()):08x}.jar")
-        reader = compiler.getClassLoader().loadClass("hairline.PictureReader").newInstance()
-        result_type = jvm_class("org.apache.spark.sql.types.DataType").fromDDL(PICTURE)
-        self._function = jvm_class("org.apache.spark.sql.functions").udf(reader, result_type).withName("read_picture")
-
-    def __call__(self, *arguments: Column) -> Column:
-        return Column(self._function.apply(jvm_class("PythonUtils").toSeq([argument._jc for argument in arguments])))
-
-
-_readers: dict[SparkContext, _InstalledReader] = {}
+_PICTURE_READER = JavaFunction("PictureReader", PICTURE)
 
 
 def _read(content: Column | str, with_pixels: bool) -> Column:
-    spark = SparkSession.active()
-    with _install_lock:
-        if spark.sparkContext not in _readers:
-            _readers[spark.sparkContext] = _InstalledReader(spark)
-    return _readers[spark.sparkContext](F.col(content) if isinstance(content, str) else content, F.lit(with_pixels))
+    return _PICTURE_READER(F.col(content) if isinstance(content, str) else content, F.lit(with_pixels))
 
 
 def decode_picture(content: Column | str = "content") -> Column:
