@@ -32,6 +32,15 @@ class Location:
         """A new, unused place in the shared folder."""
         return cls(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
+    @classmethod
+    def until_exit(cls, spark: SparkSession, purpose: str) -> Location:
+        """A scratch folder that is made now and removed again when the application ends."""
+        folder = cls.scratch(spark, purpose)
+        system, path = folder._hadoop()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return folder
+
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Location]:
