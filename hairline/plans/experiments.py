@@ -20,7 +20,7 @@ from hairline.operators.sampling import SEED, ClassDraw
 from hairline.params import Params
 from hairline.plans.training import load_examples
 from hairline.plans.workspace import HOLDING_ROOT, Workspace
-from hairline.runtime import materialise, rare_rows, side_by_side, spread, with_costly_column
+from hairline.runtime import compute_and_join, materialise, rare_rows, side_by_side, spread, with_costly_column
 from hairline.sources.table import Table
 from hairline.sources.writers import store_parquet
 
@@ -84,8 +84,12 @@ def _compare(files: DataFrame, models: list[Model]) -> DataFrame:
 
 def filter_skew(manifest: DataFrame, files: DataFrame, model: Model) -> DataFrame:
     """Each valid val and test picture scored after the resizing of training and after that of serving."""
-    listed = manifest.where("split_name IN ('val', 'test')").join(files.select("path", "content"), "path")
-    scored = _with_scores(listed, [model], TRAINING_FILTER, SERVING_FILTER)
+
+    def to_scores(listed: DataFrame) -> DataFrame:
+        return _with_scores(listed, [model], TRAINING_FILTER, SERVING_FILTER).drop("content")
+
+    held_out = manifest.where("split_name IN ('val', 'test')").select("path", "label")
+    scored = compute_and_join(files.select("path", "content"), to_scores, held_out, "path")
     trained, served = F.col("scores")[0], F.col("scores")[1]
     return scored.select(
         "path",

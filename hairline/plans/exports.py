@@ -15,7 +15,7 @@ from hairline.functions.labels import file_name, has_listed_extension
 from hairline.functions.pixels import IMAGE_SIZE
 from hairline.functions.tensors import VALUE_TYPE, colour_tensor, gray_tensor, json_payload
 from hairline.operators.profiling import unloadable_rows
-from hairline.runtime import spread, with_costly_column
+from hairline.runtime import compute_and_join, spread, with_costly_column
 from hairline.sources.files import Location
 from hairline.sources.manifests import read_manifests
 from hairline.sources.writers import Bulky, report_problems, store_parquet
@@ -41,7 +41,7 @@ def export_training_tensors(
 ) -> DataFrame:
     """path, split_name, label and tensor of the listed pictures, by split. Unloadable rows are reported."""
     manifest = read_manifests(target.spark, manifests)
-    listed = _decoded(manifest.join(files.select("path", "content"), "path"))
+    listed = _decoded(compute_and_join(files.select("path", "content"), lambda pruned: pruned, manifest, "path"))
     tensors = listed.select("path", "split_name", "label", colour_tensor(F.col("picture"), size).alias("tensor"))
     bulky = Bulky("tensor", VALUE_TYPE.itemsize * 3 * size**2)
     stored = store_parquet(tensors, target / "tensors", ["split_name"], bulky)

@@ -34,6 +34,8 @@ _LEAST_BYTES_PER_TASK = 256 << 10
 _FEWEST_TASKS = 16
 _FIELD_OVERHEAD_BYTES = 16
 _MAX_NAMED_FILES = 10_000
+# A Bloom filter has at most this many words of 64 bits, which keeps its broadcast at 32 MB.
+_MAX_BLOOM_WORDS = 1 << 21
 _folder_lock = threading.Lock()
 
 
@@ -112,18 +114,33 @@ def measured_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*_measured(rows))
 
 
+def _probably_among(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """The rows whose key a Bloom filter of the side's keys lets through. The filter is a table of words."""
+    word = F.pmod(F.xxhash64(key), _MAX_BLOOM_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {key}))" for seed in range(3)))
+    bloom = side.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    passes = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def compute_and_join(
     rows: DataFrame, compute: Callable[[DataFrame], DataFrame], side: DataFrame, key: str
 ) -> DataFrame:
     """The inner join of compute(rows) and a side, for bulky rows that must not be shuffled.
 
-    A side that is measured to be small is broadcast first, so only matching rows are computed. For a
-    large one, all rows are computed where they lie and only the results are shuffled.
+    A side that is measured to be small is broadcast first, so only matching rows are computed. A large one
+    prunes the rows by a Bloom filter; the others are computed where they lie and only the results are shuffled.
     """
     side, size = _measured(side)
     if size <= MAX_BROADCAST_BYTES:
         return compute(rows.join(F.broadcast(side), key))
-    return compute(rows).join(side.hint("merge"), key)
+    return compute(_probably_among(rows, side, key)).join(side.hint("merge"), key)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and checkpoints that the rows come from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -133,8 +150,7 @@ def spread(rows: DataFrame) -> DataFrame:
     already fills the cluster is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    size = input_bytes(rows)
     if size >= cores * _SCAN_BYTES_PER_TASK:
         return rows
     return rows.repartition(min(cores, max(_FEWEST_TASKS, size // _LEAST_BYTES_PER_TASK)))
@@ -166,6 +182,12 @@ def parse_schema(schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def typed(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the schema's columns, cast to its types."""
+    fields = parse_schema(schema)
+    return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows, such as a job's summary, as a DataFrame that needs no Python worker."""
     struct = parse_schema(schema)

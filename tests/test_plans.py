@@ -8,7 +8,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hairline import runtime
+from hairline.models.registry import served_model
 from hairline.operators.sampling import ClassDraw
+from hairline.plans import experiments, training
 from hairline.queries import dataset, feedback, monitoring, replies, runs, scoring
 from hairline.sources.inputs import read_table
 from hairline.sources.table import Table
@@ -46,6 +48,26 @@ def test_pictures_are_read_once_and_never_shuffled(spark, tiny_tables, nodes, qu
     assert not any("content#" in exchange for exchange in nodes(result, "Exchange"))
 
 
+@pytest.mark.parametrize("job", [training.score_listed, experiments.filter_skew], ids=lambda job: job.__name__)
+def test_a_manifest_too_large_to_broadcast_moves_no_picture(spark, tiny_tables, nodes, monkeypatch, job):
+    names = ("split_manifest", "raw_images", "model_versions")
+    manifest, files, versions = (read_table(spark, tiny_tables, name) for name in names)
+    expected = job(manifest, files, served_model(versions)).select("path").collect()
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    result = job(manifest, files, served_model(versions))
+    assert nodes(result, "SortMergeJoin") and not any("content#" in node for node in nodes(result, r"\w*Exchange"))
+    assert sorted(result.select("path").collect()) == sorted(expected)
+
+
+def test_a_large_side_prunes_the_rows_before_they_are_computed_or_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(runtime, "_MAX_BLOOM_WORDS", 256)
+    computed = []
+    rows, side = spark.range(10_000), spark.range(0, 10_000, 10)
+    assert runtime.compute_and_join(rows, lambda some: computed.append(some) or some, side, "id").count() == 1000
+    assert 1000 <= computed[0].count() < 1200
+
+
 def test_a_filter_on_the_score_does_not_score_twice(spark, tiny_tables, nodes):
     assert len(nodes(scoring.flag_corrections(spark, tiny_tables), "ArrowEvalPython")) == 1
 
