@@ -9,31 +9,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hairline.functions.jvm import JavaFunction
+from hairline.functions.jvm import JavaSource, call_udf
 
 PICTURE = "struct<width: int, height: int, rgb: binary>"
 
 # The bytes with which files of each format begin.
 SIGNATURES = {"jpeg": b"\xff\xd8\xff", "png": b"\x89PNG\r\n\x1a\n"}
 
-_PICTURE_READER = JavaFunction("PictureReader", PICTURE)
+_PICTURE_READER = JavaSource("PictureReader")
 
 
-def _read(content: Column | str, with_pixels: bool) -> Column:
-    return _PICTURE_READER(F.col(content) if isinstance(content, str) else content, F.lit(with_pixels))
+def _read(content: Column | str, depth: str) -> Column:
+    content = F.col(content) if isinstance(content, str) else content
+    return call_udf("read_picture", _PICTURE_READER.instance(), PICTURE, content, F.lit(depth))
 
 
 def decode_picture(content: Column | str = "content") -> Column:
     """Width, height and 8-bit RGB pixels of a complete, undamaged JPEG or PNG; null for anything else.
 
     Grey is repeated, a palette is looked up, alpha is dropped, and no gamma or colour profile is applied.
+    A sound picture whose pixels take more than 512 MB is an error that gives the file's MD5, never a null.
     """
-    return _read(content, with_pixels=True)
+    return _read(content, "pixels")
+
+
+def is_valid_picture(content: Column | str = "content") -> Column:
+    """Whether it is a complete, undamaged JPEG or PNG, of any size. All pixels are read, but next to none are held."""
+    return _read(content, "check").isNotNull()
 
 
 def picture_header(content: Column | str = "content") -> Column:
     """Width and height from an intact header, whatever follows it; null without one. No pixel is decoded."""
-    return _read(content, with_pixels=False)
+    return _read(content, "header")
 
 
 def image_format(content: Column | str = "content") -> Column:

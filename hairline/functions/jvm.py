@@ -1,4 +1,4 @@
-"""Column functions written in Java, for work that must not leave the JVM.
+"""Functions written in Java, for work that must not leave the JVM.
 
 Their sources lie beside this module. They are compiled on first use by the compiler that Spark
 itself ships with, so there is nothing to build or install.
@@ -9,13 +9,13 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from importlib import resources
 
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hairline.runtime import jvm_class
 from hairline.sources.files import Location
@@ -30,13 +30,21 @@ def _array(element_class: str, elements: Sequence) -> JavaArray:
     return array
 
 
-def _as_udf(function: JavaObject, result_type: str) -> JavaObject:
-    """Names the overload by its signature. Left to itself, Py4J picks udf(Object, DataType) in some JVMs."""
+def call_udf(name: str, function: JavaObject, result_type: str, first: Column, second: Column) -> Column:
+    """Applies a UDF2. The overload is named by its signature: Py4J would pick udf(Object, DataType) in some JVMs."""
     data_type = jvm_class("org.apache.spark.sql.types.DataType")
     parameters = [jvm_class("org.apache.spark.sql.api.java.UDF2")._java_lang_class, data_type._java_lang_class]
     functions = jvm_class("org.apache.spark.sql.functions")._java_lang_class
     overload = functions.getMethod("udf", _array("java.lang.Class", parameters))
-    return overload.invoke(None, _array("java.lang.Object", [function, data_type.fromDDL(result_type)]))
+    udf = overload.invoke(None, _array("java.lang.Object", [function, data_type.fromDDL(result_type)]))
+    return Column(udf.withName(name).apply(jvm_class("PythonUtils").toSeq([first._jc, second._jc])))
+
+
+def flat_map(rows: DataFrame, function: JavaObject, schema: str) -> DataFrame:
+    """Applies a FlatMapFunction from a row to rows."""
+    struct = jvm_class("org.apache.spark.sql.types.StructType").fromDDL(schema)
+    mapped = rows._jdf.flatMap(function, jvm_class("org.apache.spark.sql.Encoders").row(struct))
+    return DataFrame(mapped, rows.sparkSession)
 
 
 def _jar(compiler: JavaObject) -> bytes:
@@ -47,36 +55,32 @@ def _jar(compiler: JavaObject) -> bytes:
     return jar.getvalue()
 
 
-class JavaFunction:
-    """A class that implements UDF2, as a function of two columns. configure gets each new instance."""
+class JavaSource:
+    """The class hairline.NAME from NAME.java. It is compiled and handed to the executors once per context."""
 
-    def __init__(self, name: str, result_type: str, configure: Callable[[JavaObject], None] = lambda function: None):
+    def __init__(self, name: str):
         self._name = name
-        self._result_type = result_type
-        self._configure = configure
         self._installed: dict[SparkContext, tuple[JavaObject, bytes]] = {}
         self._lock = threading.Lock()
 
-    def __call__(self, first: Column, second: Column) -> Column:
+    def instance(self) -> JavaObject:
         spark = SparkSession.active()
         with self._lock:
             if spark.sparkContext not in self._installed:
                 self._installed[spark.sparkContext] = self._install(spark)
-            udf, jar = self._installed[spark.sparkContext]
+            compiled, jar = self._installed[spark.sparkContext]
             # An isolated session that has jars of its own doesn't see those of the context.
             if spark.conf.get(_ISOLATION_SETTING) == "true":
                 spark._jsparkSession.addArtifact(jar, f"hairline-session-{self._name}.jar")
-        return Column(udf.apply(jvm_class("PythonUtils").toSeq([first._jc, second._jc])))
+        return compiled.newInstance()
 
     def _install(self, spark: SparkSession) -> tuple[JavaObject, bytes]:
         """The jar is handed out last, so a failure leaves the context as it was."""
         compiler = jvm_class("org.codehaus.janino.SimpleCompiler")()
         compiler.cook(resources.files(__package__).joinpath(f"{self._name}.java").read_text(encoding="utf-8"))
-        function = compiler.getClassLoader().loadClass(f"hairline.{self._name}").newInstance()
-        self._configure(function)
-        udf = _as_udf(function, self._result_type).withName(self._name)
+        compiled = compiler.getClassLoader().loadClass(f"hairline.{self._name}")
         # An executor that starts late fetches every jar ever added, so the jar must outlive any session.
-        jar, file = _jar(compiler), Location.scratch(spark, "functions") / f"hairline-{self._name}.jar"
+        jar, file = _jar(compiler), Location.until_exit(spark, "functions") / f"hairline-{self._name}.jar"
         file.write(jar)
         spark._jsc.addJar(file.address())
-        return udf, jar
+        return compiled, jar

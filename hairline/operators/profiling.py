@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hairline.functions import labels
-from hairline.functions.decoding import decode_picture, image_format, picture_header
+from hairline.functions.decoding import image_format, is_valid_picture, picture_header
 from hairline.runtime import spread, with_costly_column
 
 HISTOGRAM_BINS = 20
@@ -69,13 +69,13 @@ def content_fault() -> Column:
 
 def screen(files: DataFrame) -> DataFrame:
     """path, label and the reason why a class file can't reach training, which is null if it can."""
-    reason = F.when(decode_picture().isNull(), content_fault()).when(~labels.has_listed_extension(), "extension")
+    reason = F.when(~is_valid_picture(), content_fault()).when(~labels.has_listed_extension(), "extension")
     return with_costly_column(spread(labels.class_files(files)), "reason", reason).select("path", "label", "reason")
 
 
 def manifest_problems(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """The manifest rows whose file is missing or invalid. Files are checked where they lie; only verdicts move."""
-    verdicts = spread(files).select("path", decode_picture().isNotNull().alias("valid"))
+    verdicts = spread(files).select("path", is_valid_picture().alias("valid"))
     return unloadable_rows(manifest.join(verdicts, "path", "left"))
 
 
