@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -11,9 +12,12 @@ from pyspark.sql import SparkSession
 
 from hairline.runtime import jvm_class, shared_folder
 
+# Py4J holds several copies of whatever it passes.
+_BYTES_PER_CALL = 4 << 20
+
 
 def _addresses(entries: JavaArray | None) -> list[str]:
-    """Joined inside the JVM: a call per entry would take seconds for the commits of a long-running stream."""
+    """Joined inside the JVM: a call per entry would be slow."""
     if not entries:
         return []
     paths = jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
@@ -76,17 +80,28 @@ class Location:
         system, path = self._hadoop()
         return system.makeQualified(path).toString()
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        system, path = self._hadoop()
-        return system.makeQualified(path).toUri().getPath()
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         system, path = self._hadoop()
         entries = system.listStatus(path) if system.exists(path) else None
         return sorted(address.rpartition("/")[2] for address in _addresses(entries))
 
+    def some_names(self, count: int) -> Iterator[str]:
+        """Up to so many names in this folder, however many it holds."""
+        system, path = self._hadoop()
+        entries = system.listStatusIterator(path)
+        return (entries.next().getPath().getName() for _ in range(count) if entries.hasNext())
+
+    def numbered(self, number: int) -> Location:
+        return self / f"{number:08d}"
+
+    def count_numbered(self) -> int:
+        """How many entries there are in a folder that numbers them from 0. They are bisected, not listed."""
+        bound = 0
+        while self.numbered(bound).exists():
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, (bound + 1) // 2, key=lambda number: not self.numbered(number).exists())
+
     def matches(self, pattern: str) -> list[str]:
         """The addresses of what a glob pattern finds below this folder."""
         system, path = (self / pattern)._hadoop()
@@ -95,7 +110,7 @@ class Location:
     def read_bytes(self) -> bytes:
         system, path = self._hadoop()
         with closing(system.open(path)) as stream:
-            return bytes(stream.readAllBytes())
+            return b"".join(iter(lambda: stream.readNBytes(_BYTES_PER_CALL), b""))
 
     def read_text(self) -> str | None:
         """The file's text; None if it is absent."""
@@ -104,8 +119,10 @@ class Location:
     def write(self, content: bytes | str = b"") -> None:
         """Creates or overwrites the file."""
         system, path = self._hadoop()
+        content = content.encode() if isinstance(content, str) else content
         with closing(system.create(path, True)) as stream:
-            stream.write(content.encode() if isinstance(content, str) else content)
+            for start in range(0, len(content), _BYTES_PER_CALL):
+                stream.write(content[start : start + _BYTES_PER_CALL])
 
     def publish(self, content: bytes | str) -> None:
         """Creates a new file in such a way that nobody ever sees a part of it."""

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote
+from functools import reduce
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hairline.functions.arrow import per_value
-from hairline.runtime import jvm_class, local_rows, spread
+from hairline.functions.jvm import JavaSource, call_udf, flat_map
+from hairline.runtime import local_rows, materialise, observed
 from hairline.sources.files import Location
 from hairline.sources.inputs import FILES
 
-# Cameras give names like _DSC0001.JPG, which Spark takes for its own bookkeeping and refuses to read.
-_UNDERSCORED = "{_*.*,*/_*.*,*/*/_*.*}"
+_LOOSE_FILES = JavaSource("LooseFiles")
+_ENTRIES = "address string, is_folder boolean, millis bigint, size_bytes bigint"
+_NAMES_LOOKED_AT = 8
+_BYTES_PER_TASK = 128 << 20
+# Opening a file costs about as much as reading this many bytes.
+_OPEN_BYTES = 64 << 10
 
 
 def read_pictures(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -23,44 +25,34 @@ def read_pictures(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     location = Location(spark, source)
-    if location.path.endswith(".parquet") or location.matches("*.parquet"):
+    names = location.some_names(_NAMES_LOOKED_AT) if location.is_folder() else ()
+    if any(name.endswith(".parquet") for name in (location.path, *names)):
         return spark.read.schema(FILES).parquet(location.path)
     return read_folder(location)
 
 
 def read_folder(root: Location) -> DataFrame:
-    """Every file below the root, named by its path from there, except those whose name starts with a dot.
+    """Every file below the root, whatever its name or size, named by its path from there.
 
-    Spark's scan gives no rows for empty and for underscored files. They are added, without modified_at.
+    Tasks list the tree level by level. A file is only opened if its content is asked for.
     """
-    above = rf"\A[^/]*(?://[^/]*)?{re.escape(root.absolute_path().rstrip('/'))}/"
-
-    def path(address: str) -> Column:
-        return F.regexp_replace(address, above, "").alias("path")
-
-    scan = root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    files = scan.withColumn("path", path("path")).toDF("path", "modified_at", "size_bytes", "content")
-    added = _listing(scan).select(path("address"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
-    if underscored := root.matches(_UNDERSCORED):
-        added = added.union(_fetched(root.spark, underscored).select(path("address"), "content"))
-    return files.unionByName(added.withColumn("size_bytes", F.octet_length("content")), allowMissingColumns=True)
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """The addresses in the scan's file index, which has the empty files too, without taking them out of the JVM."""
-    spark = scan.sparkSession
-    uris = jvm_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, jvm_class("org.apache.spark.sql.Encoders").STRING())
-    return DataFrame(listed.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS address")
-
-
-def _fetched(spark: SparkSession, addresses: list[str]) -> DataFrame:
-    """address and content of files that tasks read through Arrow's file systems."""
-
-    def fetch(address: str) -> bytes:
-        system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe="/:@"))
-        with system.open_input_file(path) as file:
-            return file.read()
-
-    files = spread(local_rows(spark, ({"address": address} for address in addresses), "address string"))
-    return files.withColumn("content", per_value("fetch", F.col("address"), "binary", lambda: fetch))
+    if not root.is_folder():
+        raise FileNotFoundError(f"{root} is no folder.")
+    spark, cores = root.spark, root.spark.sparkContext.defaultParallelism
+    access = _LOOSE_FILES.instance()
+    access.configure(spark._jsc.hadoopConfiguration())
+    folders, folder_count = local_rows(spark, [{"address": root.address()}], "address string"), 1
+    levels, work, cost = [], 0, F.col("size_bytes") + _OPEN_BYTES
+    while folder_count:
+        entries = flat_map(folders.repartition(min(folder_count, cores)), access, _ENTRIES)
+        entries, found = observed(entries, folders=F.count_if("is_folder"), work=F.sum(cost))
+        levels.append(materialise(entries))
+        folders, folder_count = levels[-1].where("is_folder"), found.get["folders"]
+        work += found.get["work"] or 0
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").repartition(max(cores, work // _BYTES_PER_TASK))
+    return files.select(
+        F.substr("address", F.lit(len(root.address().rstrip("/")) + 2)).alias("path"),
+        F.timestamp_millis("millis").alias("modified_at"),
+        "size_bytes",
+        call_udf("read_file", access, "binary", F.col("address"), F.col("size_bytes")).alias("content"),
+    )
