@@ -46,10 +46,11 @@ class Attempt:
 @contextmanager
 def resumable(journal: Location, job: str) -> Iterator[Attempt]:
     """The job's unfinished attempt, or else a new one. An attempt that noted nothing leaves no trace."""
-    earlier = (journal / job).names()
-    unfinished = bool(earlier) and not (journal / job / earlier[-1] / _DONE).exists()
-    number = int(earlier[-1]) + (not unfinished) if earlier else 1
-    attempt = Attempt(journal / job / f"{number:08d}", f"{job}-{number}")
+    attempts = journal / job
+    number = attempts.count_numbered()
+    if number and not (attempts.numbered(number - 1) / _DONE).exists():
+        number -= 1
+    attempt = Attempt(attempts.numbered(number), f"{job}-{number}")
     yield attempt
     if attempt.folder.exists():
         (attempt.folder / _DONE).write()

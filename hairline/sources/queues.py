@@ -8,9 +8,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from hairline.functions.encoding import from_base64
 from hairline.runtime import jvm_class
 from hairline.sources.files import Location
+from hairline.sources.id_log import IdLog
 from hairline.sources.inputs import SCHEMAS
 from hairline.sources.table import Table
 
@@ -30,15 +33,41 @@ class Queue(Protocol):
         """Removes the ids, all or none. Doing it again is harmless."""
 
 
+def _with_upload_bytes(rows: DataFrame) -> DataFrame:
+    """Decodes uploads that are stored as base64 text. Other text is kept, and later found to be no picture."""
+    if not isinstance(rows.schema["image_data"].dataType, StringType):
+        return rows
+    text = F.col("image_data")
+    return rows.withColumn("image_data", F.coalesce(from_base64(text), text.cast("binary")))
+
+
+def oldest_rows(queue: DataFrame, limit: int) -> DataFrame:
+    return queue.drop("image_data").orderBy(F.asc_nulls_last("created_at"), "id").limit(limit)
+
+
 class TableQueue(Table):
     def __init__(self, location: Location, base: DataFrame | None = None):
+        base = None if base is None else _with_upload_bytes(base)
         super().__init__(location, SCHEMAS["feedback_images"], ["id"], base=base)
+        self._departed = IdLog(location / "departed", "id bigint", "id")
 
     def size(self) -> int:
         return self.read().count()
 
     def oldest(self, limit: int) -> DataFrame:
-        return self.read().drop("image_data").orderBy(F.asc_nulls_last("created_at"), "id").limit(limit)
+        return oldest_rows(self.read(), limit)
+
+    def append_new(self, rows: DataFrame) -> int:
+        """Queues the rows whose id neither is nor ever was in the queue."""
+        if self.exists():
+            queued = self.read().select("id")
+            rows = self._departed.unknown(rows).join(queued, "id", "left_anti")
+        return self.append(_with_upload_bytes(rows))
+
+    def delete(self, keys: DataFrame, tag: str = "") -> int:
+        """Ids are noted before they leave, so append_new finds each in one place or the other at any time."""
+        self._departed.append_new(keys.select("id"))
+        return super().delete(keys, tag)
 
 
 class DatabaseQueue:
@@ -72,7 +101,8 @@ class DatabaseQueue:
         )
 
     def read(self) -> DataFrame:
-        return self._select(f'SELECT "id", "image_data", "label", "{self._time_column}" FROM {self._table}')
+        rows = self._select(f'SELECT "id", "image_data", "label", "{self._time_column}" FROM {self._table}')
+        return _with_upload_bytes(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Inserts the rows, creating the table if it is absent."""

@@ -11,29 +11,33 @@ Jobs that change different keys may write at the same time, as intake and promot
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hairline.runtime import broadcast_if_small, local_rows, materialise, observed, parse_schema, total_bytes
+from hairline.runtime import broadcast_if_small, input_bytes, local_rows, observed, parse_schema, total_bytes, typed
 from hairline.sources.files import Location
 from hairline.sources.writers import Bulky, write_parquet
 
-_REPLACE, _COMPACT, _APPEND, _UPSERT, _DELETE = "replace", "compact", "append", "upsert", "delete"
+_REPLACE, _APPEND, _UPSERT, _DELETE = "replace", "append", "upsert", "delete"
+_MARKERS_PER_PAGE = 64
 _COMMITS_BEFORE_COMPACTION = 30
+# Reading one more folder costs about as much as reading this many bytes.
+_FOLDER_BYTES = 4 << 20
+# Another job may still be adding its marker among the newest ones.
+_UNSETTLED_COMMITS = 4
 
 
 class Commit(NamedTuple):
-    """One change. All of this is kept in the name of its marker, so one listing describes a table.
+    """One change. All of this is kept in the name of its marker. Changes made at the same time may share a number."""
 
-    The name starts with the number of commits that its writer saw, so it sorts after all of those.
-    """
-
-    name: str
+    number: int
+    folder: str
     kind: str
     rows: int
     key_bytes: int
@@ -41,42 +45,19 @@ class Commit(NamedTuple):
 
     @classmethod
     def from_marker(cls, marker: str) -> Commit:
-        name, kind, rows, key_bytes, tag = marker.split("_", 4)
-        return cls(name, kind, int(rows), int(key_bytes), unquote(tag))
+        number, folder, kind, rows, key_bytes, tag = marker.split("_", 5)
+        return cls(int(number), folder, kind, int(rows), int(key_bytes), unquote(tag))
 
     @property
     def marker(self) -> str:
-        return f"{self.name}_{self.kind}_{self.rows}_{self.key_bytes}_{quote(self.tag, safe='')}"
-
-    @property
-    def commits_seen(self) -> int:
-        return int(self.name.partition("-")[0])
-
-    @property
-    def holds_all_rows(self) -> bool:
-        return self.kind in (_REPLACE, _COMPACT)
-
-
-def _in_force(commits: Sequence[Commit]) -> list[Commit]:
-    """The last commit that holds all rows, if any, and the changes since. A compaction that missed one is void."""
-    in_force = []
-    for commits_before, commit in enumerate(commits):
-        if commit.kind == _REPLACE or (commit.kind == _COMPACT and commit.commits_seen == commits_before):
-            in_force = [commit]
-        elif commit.rows and commit.kind != _COMPACT:
-            in_force.append(commit)
-    return in_force
-
-
-def _of_kind(commits: Sequence[Commit], *kinds: str) -> list[Commit]:
-    return [commit for commit in commits if commit.kind in kinds]
+        return "_".join(map(str, self._replace(tag=quote(self.tag, safe=""))))
 
 
 class Table:
     """Rows with a unique, non-null key.
 
-    A table may start from a base: rows that lie elsewhere and are neither copied nor changed.
-    A change that carries a tag happens once; repeating it under the same tag does nothing.
+    A table may start from a base: rows that lie elsewhere and are never changed.
+    A change that carries a tag happens once; repeating a recent one under the same tag does nothing.
     Each change returns the number of rows in it.
     """
 
@@ -97,34 +78,30 @@ class Table:
         self._base = base
         self._partition_by = partition_by
         self._bulky = bulky
+        self._pages = location / "_commits"
+
+    def commits(self) -> Iterator[Commit]:
+        """Newest first. Markers are listed page by page, so a reader pays only for as far back as it looks."""
+        for page in reversed(range(self._pages.count_numbered())):
+            commits = map(Commit.from_marker, self._pages.numbered(page).names())
+            yield from sorted(commits, key=lambda commit: (commit.number, commit.kind == _REPLACE), reverse=True)
 
-    def commits(self) -> list[Commit]:
-        return [Commit.from_marker(marker) for marker in (self.location / "_commits").names()]
+    def last_number(self) -> int:
+        return next((commit.number for commit in self.commits()), 0)
 
     def exists(self) -> bool:
-        return self._base is not None or bool(self.commits())
+        return self._base is not None or self.last_number() > 0
 
     def snapshot(self) -> list[str]:
         """Names the table's present state, so that it can be read again later."""
-        return [commit.marker for commit in _in_force(self.commits())]
+        return [commit.marker for commit in self._in_force()]
 
     def read(self, snapshot: Sequence[str] | None = None) -> DataFrame:
-        return self._rows(_in_force(self.commits()) if snapshot is None else [*map(Commit.from_marker, snapshot)])
+        return self._rows(self._in_force() if snapshot is None else [*map(Commit.from_marker, snapshot)])
 
     def written(self, tag: str) -> DataFrame:
         """The rows that the change with this tag wrote."""
-        return self._scan([commit for commit in self.commits() if commit.tag == tag]).drop("commit")
-
-    def unknown(self, rows: DataFrame, column: str) -> DataFrame:
-        """Those rows whose value in a key column the table doesn't hold and has never deleted."""
-        if not self.exists():
-            return rows
-        rows, span = observed(rows, least=F.min(column), greatest=F.max(column))
-        rows, commits = materialise(rows), self.commits()
-        held, deleted = self._rows(_in_force(commits)), self._scan(_of_kind(commits, _DELETE))
-        # Ids mostly grow with time, so their range lets the scan skip nearly all earlier row groups.
-        nearby = F.col(column).between(span.get["least"], span.get["greatest"])
-        return rows.join(held.select(column).union(deleted.select(column)).where(nearby), column, "left_anti")
+        return self._scan([*islice((commit for commit in self.commits() if commit.tag == tag), 1)]).drop("commit")
 
     def replace(self, rows: DataFrame, tag: str = "") -> int:
         return self._change(_REPLACE, rows, tag)
@@ -133,11 +110,6 @@ class Table:
         """Adds rows whose keys the caller knows to be new."""
         return self._change(_APPEND, rows, tag)
 
-    def append_new(self, rows: DataFrame, tag: str = "") -> int:
-        """Adds those rows whose id, the table's only key column, is unknown."""
-        (column,) = self.key
-        return self.append(self.unknown(rows, column), tag)
-
     def upsert(self, rows: DataFrame, tag: str = "") -> int:
         return self._change(_UPSERT if self.exists() else _APPEND, rows, tag)
 
@@ -152,66 +124,79 @@ class Table:
     def delete(self, keys: DataFrame, tag: str = "") -> int:
         return self._change(_DELETE, keys, tag)
 
-    def compact(self) -> int:
-        """Folds all changes into one, so that reading needs no join."""
-        commits = self.commits()
-        return self._write(_COMPACT, self._rows(_in_force(commits)), "", len(commits)).rows
+    def compact(self, except_last: int = 0) -> int:
+        """Writes out the state as of a recent commit, under that commit's number. Later changes apply on top."""
+        number = self.last_number() - except_last
+        covered = [commit for commit in self._in_force() if commit.number <= number]
+        return self._mark(self._write(_REPLACE, self._rows(covered), ""), number).rows
+
+    def _in_force(self) -> list[Commit]:
+        """The last commit that holds all rows, if any, and the changes since."""
+        newest_first = []
+        for commit in self.commits():
+            newest_first.append(commit)
+            if commit.kind == _REPLACE:
+                break
+        return newest_first[::-1]
 
     def _change(self, kind: str, rows: DataFrame, tag: str) -> int:
-        commits = self.commits()
-        commit = next((commit for commit in commits if tag and commit.tag == tag), None)
-        if commit is None:
-            commit = self._write(kind, rows, tag, len(commits))
-            if self._worth_compacting(_in_force([*commits, commit])):
-                self.compact()
+        in_force = self._in_force()
+        recent = islice(self.commits(), len(in_force) + _MARKERS_PER_PAGE if tag else 0)
+        if (commit := next((commit for commit in recent if commit.tag == tag), None)) is None:
+            commit = self._mark(self._write(kind, rows, tag), self.last_number() + 1)
+            if kind != _REPLACE and self._worth_compacting([*in_force, commit]):
+                self.compact(_UNSETTLED_COMMITS)
         return commit.rows
 
-    def _write(self, kind: str, rows: DataFrame, tag: str, commits_seen: int) -> Commit:
-        name = f"{commits_seen:09d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.select(*self.key) if kind == _DELETE else self._typed(rows)
+    def _write(self, kind: str, rows: DataFrame, tag: str) -> Commit:
+        folder = uuid.uuid4().hex[:16]
+        rows = rows.select(*self.key) if kind == _DELETE else typed(rows, self.schema)
         partition_by = () if kind == _DELETE else self._partition_by
         key_bytes = total_bytes(self.key) if kind in (_UPSERT, _DELETE) else F.lit(0)
         rows, size = observed(rows, count=F.count("*"), key_bytes=key_bytes)
-        write_parquet(rows, self.location / f"commit={name}", partition_by, self._bulky)
-        commit = Commit(name, kind, size.get["count"], size.get["key_bytes"], tag)
-        (self.location / "_commits" / commit.marker).write()
+        write_parquet(rows, self.location / f"commit={folder}", partition_by, self._bulky)
+        return Commit(0, folder, kind, size.get["count"], size.get["key_bytes"], tag)
+
+    def _mark(self, written: Commit, number: int) -> Commit:
+        commit = written._replace(number=number)
+        (self._pages.numbered(number // _MARKERS_PER_PAGE) / commit.marker).write()
         return commit
 
     def _rests_on_base(self, in_force: Sequence[Commit]) -> bool:
-        return self._base is not None and not (in_force and in_force[0].holds_all_rows)
+        return self._base is not None and not (in_force and in_force[0].kind == _REPLACE)
 
     def _worth_compacting(self, in_force: Sequence[Commit]) -> bool:
-        """Many changes that outweigh what they started from. A row is thus rewritten about once on average."""
-        if len(in_force) <= _COMMITS_BEFORE_COMPACTION or self._rests_on_base(in_force):
+        """Whether there are many changes, and they cost more to read than what they started from."""
+        if len(in_force) <= _COMMITS_BEFORE_COMPACTION:
             return False
-        return sum(commit.rows for commit in in_force[1:]) >= in_force[0].rows
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        fields = parse_schema(self.schema)
-        return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+        start = self._base if self._rests_on_base(in_force) else self._scan(in_force[:1])
+        return sum(_FOLDER_BYTES + commit.key_bytes for commit in in_force) >= input_bytes(start)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self.schema}, commit string"
-        folders = [(self.location / f"commit={commit.name}").path for commit in commits if commit.rows]
-        if not folders:
-            return local_rows(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.location.path).parquet(*folders)
-        return rows.selectExpr(*parse_schema(schema).names)
+        """The rows of these commits, with their commit's number as `commit`."""
+        numbers = {commit.folder: commit.number for commit in commits if commit.rows}
+        if not numbers:
+            return local_rows(self.spark, [], f"{self.schema}, commit int")
+        reader = self.spark.read.schema(f"{self.schema}, commit string").option("basePath", self.location.path)
+        rows = reader.parquet(*((self.location / f"commit={folder}").path for folder in numbers))
+        entries = ", ".join(f"'{folder}', {number}" for folder, number in numbers.items())
+        return rows.selectExpr(*parse_schema(self.schema).names, f"map({entries})[commit] AS commit")
 
     def _rows(self, in_force: Sequence[Commit]) -> DataFrame:
         written = [commit for commit in in_force if commit.kind != _DELETE]
-        parts = [self._typed(self._base).withColumn("commit", F.lit(""))] if self._rests_on_base(in_force) else []
+        parts = [typed(self._base, self.schema).withColumn("commit", F.lit(0))] if self._rests_on_base(in_force) else []
         if written or not parts:
             parts.append(self._scan(written))
         rows = reduce(DataFrame.union, parts)
-        if changes := _of_kind(in_force, _UPSERT, _DELETE):
+        if changes := [commit for commit in in_force if commit.kind in (_UPSERT, _DELETE) and commit.rows]:
             outdated = " AND ".join([*(f"{name} = changed_{name}" for name in self.key), "commit < changed_commit"])
             rows = rows.join(self._changed_keys(changes), F.expr(outdated), "left_anti")
         return rows.drop("commit")
 
     def _changed_keys(self, changes: Sequence[Commit]) -> DataFrame:
         """Their size was measured as they were written. Deletions have no partition folders, hence a scan per kind."""
-        scans = (self._scan(_of_kind(changes, kind)) for kind in sorted({commit.kind for commit in changes}))
+        kinds = sorted({commit.kind for commit in changes})
+        scans = (self._scan([commit for commit in changes if commit.kind == kind]) for kind in kinds)
         renamed = (f"{name} AS changed_{name}" for name in (*self.key, "commit"))
         keys = reduce(DataFrame.union, scans).selectExpr(*renamed)
         return broadcast_if_small(keys, sum(commit.key_bytes for commit in changes))

@@ -19,6 +19,8 @@ from hairline.sources.inputs import SCHEMAS
 from hairline.sources.table import Table
 from hairline.streaming.batches import for_each_batch
 
+_MAX_NAMED_HOURS = 48
+
 
 def latest_table(workspace: Workspace) -> Table:
     schema = "job string, instance string, metric string, label_text string, sampled_at timestamp, reading double"
@@ -77,11 +79,14 @@ class LivePanel:
         return self._panel.points(samples).join(touched, touched.columns, "left_semi")
 
     def _read_slots(self, slots: DataFrame) -> DataFrame:
-        """The kept samples around these slots. Only their hours are listed, and their times reach the scan."""
+        """The kept samples around these slots. A few hours are named to the scan; a backfill reads its whole span."""
         spark = self._workspace.spark
         hours = F.explode(F.array(floor_to(F.col("slot") - 1, HOUR), floor_to(F.col("slot"), HOUR)))
         spans = slots.select("slot", hours.alias("hour")).groupBy("hour").agg(F.min("slot") - MINUTE, F.max("slot"))
-        spans = [span for span in spans.collect() if (self._history / f"hour={span.hour}").exists()]
+        if len(named := spans.take(_MAX_NAMED_HOURS + 1)) > _MAX_NAMED_HOURS:
+            history = spark.read.schema(f"{SCHEMAS['metric_samples']}, hour bigint").parquet(self._history.path)
+            return history.where(F.col("hour").between(*spans.agg(F.min("hour"), F.max("hour")).first())).drop("hour")
+        spans = [span for span in named if (self._history / f"hour={span.hour}").exists()]
         if not spans:
             return local_rows(spark, [], SCHEMAS["metric_samples"])
         folders = [(self._history / f"hour={span.hour}").path for span in spans]

@@ -1,5 +1,7 @@
 """Tables that jobs change, picture folders, manifests and reports."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from hairline.runtime import local_rows
 from hairline.sources import table as table_module
 from hairline.sources.files import Location
 from hairline.sources.folders import read_pictures
+from hairline.sources.id_log import IdLog
 from hairline.sources.manifests import read_manifests, write_manifests
-from hairline.sources.table import Table
+from hairline.sources.queues import TableQueue
+from hairline.sources.table import Commit, Table
 from hairline.sources.writers import read_text_reports, write_lines, write_text_reports
 from tests.support.tables import file_times, frame, keyed, text_lines, write_files
 
@@ -69,13 +73,41 @@ def test_a_failed_change_leaves_the_table_as_it_was(location, rows):
     assert held(table) == {"d": 1} and before.items() <= file_times(location).items()
 
 
-def test_append_new_skips_present_and_deleted_ids(location, rows):
-    table = Table(location, SCHEMA, ["id"], base=rows(a=1, b=2))
-    table.delete(rows(a=1))
-    table.compact()
-    assert table.append_new(rows(c=1, d=2, e=3)) == 1
-    assert table.append_new(rows()) == 0
-    assert held(table) == {"b": 2, "e": 3}
+def test_append_new_skips_present_and_deleted_ids(spark, location):
+    def uploads(content, *ids):
+        return frame(spark, "feedback_images", [(number, content, 1, None) for number in ids])
+
+    queue = TableQueue(location, uploads(b"first", 1, 2))
+    queue.delete(uploads(b"", 1))
+    queue.compact()
+    assert queue.append_new(uploads(b"again", 1, 2, 3)) == 1
+    assert queue.append_new(uploads(b"")) == 0
+    assert dict(queue.read().select("id", "image_data").collect()) == {2: b"first", 3: b"again"}
+
+
+def test_a_change_lists_and_scans_little_after_a_long_history(location, rows):
+    table = Table(location, SCHEMA, ["id"], base=rows(a=1))
+    table.upsert(rows(b=2), "the first")
+    for number in range(2, 500):
+        table._mark(Commit(0, "none", "append", 0, 0, f"idle batch {number}"), number)
+    table.upsert(rows(c=1))
+
+    with mock.patch.object(Location, "names", autospec=True, side_effect=Location.names) as listings:
+        table.upsert(rows(d=3), "the last")
+        assert held(table) == {"b": 2, "c": 1, "d": 3}
+    assert len({call.args[0].path for call in listings.call_args_list}) <= 2
+    assert len(table.snapshot()) == 6 and table.last_number() == 501
+    assert keyed(table.written("the first"), "value").keys() == {"b"}
+
+
+def test_a_very_late_id_reads_only_its_own_range_of_the_log(spark, location):
+    log = IdLog(location, "id bigint", "id", ids_per_range=10)
+    assert log.read().count() == 0 and log.append_new(spark.range(1500)) == 1500
+    batch = local_rows(spark, ({"id": number} for number in (-40, 3, 1499, 1500)), "id bigint")
+    with mock.patch.object(Location, "names") as listings:
+        assert len(log.around(batch).inputFiles()) == 2
+        assert log.append_new(batch) == 2 and not listings.called
+    assert log.append_new(spark.range(1502)) == 1 and log.read().distinct().count() == log.read().count() == 1503
 
 
 def test_an_older_row_never_replaces_a_newer_one(location, rows):
@@ -87,6 +119,7 @@ def test_an_older_row_never_replaces_a_newer_one(location, rows):
 
 def test_many_changes_are_folded_into_one(location, rows, monkeypatch):
     monkeypatch.setattr(table_module, "_COMMITS_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr(table_module, "_UNSETTLED_COMMITS", 0)
     table = Table(location, SCHEMA, ["id"])
     for value in "abcd":
         table.upsert(rows(**{value: 1}))
@@ -112,13 +145,20 @@ def test_a_slow_writer_loses_nothing_to_a_compaction_that_overtakes_it(location,
     assert table.compact() == 2 and len(table.snapshot()) == 1
 
 
-@pytest.mark.parametrize("more", [{}, {"Positive/_DSC 0001+%#?.JPG": b"4", "_top.jpg": b""}], ids=["plain", "camera"])
-def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path, more):
+def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path):
     contents = {"Positive/a b+c%20.jpg": b"1", 'Positive/x, "y".PNG': b"22", "Negative/old/z": b"3", "no +%20": b""}
-    write_files(tmp_path / "my pictures", contents | more | {".DS_Store": b"5", "_SUCCESS": b""})
+    hidden = [".b.jpg", "_c", "e._COPYING_", "Positive/_DSC 0001+%#?.JPG", "_a/.b/c/d/_e", ".f.crc", "12:30.jpg"]
+    contents |= {name: name.encode() for name in hidden}
+    write_files(tmp_path / "my pictures", contents)
     found = keyed(read_pictures(spark, str(tmp_path / "my pictures")), "path")
-    assert {path: row["content"] for path, row in found.items()} == contents | more
-    assert all(row["size_bytes"] == len(row["content"]) for row in found.values())
+    assert {path: row["content"] for path, row in found.items()} == contents
+    assert all(row["size_bytes"] == len(row["content"]) and row["modified_at"] for row in found.values())
+
+
+def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert read_pictures(spark, str(tmp_path)).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_pictures(spark, str(tmp_path / "missing"))
 
 
 def test_a_table_of_files_is_read_as_it_is(spark, tiny_tables):
@@ -141,6 +181,20 @@ def test_single_csv_files_keep_their_line_order(spark, location):
     assert [(row.path, row.label) for row in ordered.collect()] == [("z/test", 1), ("a/test", 0)]
 
 
+@pytest.mark.parametrize("bytes_per_task", [150, 1 << 27])
+def test_uneven_parts_are_numbered_by_name_under_any_partitioning(spark, location, bytes_per_task):
+    parts = {"part-0": range(1), "part-1": range(1, 90), "part-2": range(0), "part-3": range(90, 100)}
+    for split in ("train", "val", "test"):
+        for name, numbers in parts.items():
+            (location / f"{split}.csv/{name}").write("path,label\n" + "".join(f'"a,{n}",1\n' for n in numbers))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", bytes_per_task)
+    try:
+        lines = read_manifests(spark, location.path).where("split_name = 'val'").select("line_no", "path").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(lines) == [(n + 1, f"a,{n}") for n in range(100)]
+
+
 def test_text_reports_keep_any_owner_and_replace_earlier_ones(spark, location):
     write_text_reports(spark.sql("SELECT 'earlier' AS owner, 'gone' AS line"), "owner", location)
     lines = [{"owner": owner, "line": f"of {owner}"} for owner in ("007", "a/b=c ü%2F+", "", None, "壁" * 99)]
