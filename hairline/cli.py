@@ -25,6 +25,7 @@ from hairline.plans.preprocess import ProcessedSet, split
 from hairline.plans.workspace import Workspace
 from hairline.queries.catalogue import all_queries
 from hairline.runtime import build_session
+from hairline.sources.files import Location
 from hairline.sources.inputs import read_table, stream_table
 from hairline.sources.queues import DatabaseQueue, Queue
 from hairline.sources.writers import current_edition, store_parquet
@@ -64,6 +65,7 @@ OPTIONS = {
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS},
     "tables": {"help": "the folder that holds the service's tables as NAME.parquet"},
+    "target": {"help": "the folder that gets a new numbered edition"},
     "--classes": {"nargs": "+", "choices": CLASS_FOLDERS},
     "--database": {"metavar": "JDBC_URL", "help": "take feedback from the service's database, not from the workspace"},
     "--download": {"help": "a folder with the folders Positive and Negative, or a Parquet table of such files"},
@@ -74,6 +76,7 @@ OPTIONS = {
     "--manifests": {"help": "a folder with train.csv, val.csv and test.csv (default: the workspace's own)"},
     "--params": {"type": load_params, "default": Params(), "help": "a TOML, JSON or YAML file"},
     "--run-id": {},
+    "--sets": {"nargs": "+", "choices": curation.COLLECTIONS, "default": list(curation.COLLECTIONS)},
     "--start": {"type": _utc_time, "help": "an ISO time, in UTC unless it says otherwise"},
     "--step": {"type": int, "default": 60, "metavar": "SECONDS"},
 }
@@ -114,6 +117,13 @@ def _mine(workspace: Workspace, args: Arguments) -> Any:
     return _counts(curation.mine_mistakes(workspace, model, args.classes or ["negative"]), "outcome")
 
 
+def _export(workspace: Workspace, args: Arguments) -> Any:
+    """publish the current sets of pictures as plain Parquet by class, for other tools"""
+    target = Location(workspace.spark, args.target)
+    exported = curation.export_sets(workspace, target, args.sets)
+    return _counts(exported, "collection") | {"folder": current_edition(target)}
+
+
 def _preprocess(workspace: Workspace, args: Arguments) -> Any:
     """bring the processed set up to date"""
     processed = ProcessedSet(workspace, args.params.image_size)
@@ -220,6 +230,7 @@ JOBS = {
     "version": (_version,),
     "cap": (_cap, "--keep", "--classes"),
     "mine": (_mine, "--classes"),
+    "export": (_export, "target", "--sets"),
     "preprocess": (_preprocess, "--params"),
     "split": (_split, "--params"),
     "train": (_train, "--params", "--manifests", "--run-id"),

@@ -1,8 +1,9 @@
-"""Balancing the raw set, and searching what was set aside for pictures that the model gets wrong."""
+"""Balancing the raw set, searching what was set aside for the model's mistakes, and publishing the result."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,14 @@ from hairline.operators.sampling import SEED, ClassDraw
 from hairline.operators.versioning import with_checksums
 from hairline.plans.workspace import HOLDING_ROOT, MISTAKES_ROOT, Workspace
 from hairline.runtime import side_by_side
-from hairline.sources.writers import report_problems
+from hairline.sources.files import Location
+from hairline.sources.writers import Bulky, report_problems, store_parquet
 
 KEEP_COUNT = 5000
+# The workspace's sets of pictures, each with the folder above its class folders.
+COLLECTIONS = {"raw": "", "holding": HOLDING_ROOT, "mistakes": MISTAKES_ROOT}
+
+_USUAL_FILE_BYTES = 8 << 10
 
 
 def _of_classes(files: DataFrame, classes: Sequence[str], root: str = "") -> DataFrame:
@@ -32,18 +38,13 @@ def cap_classes(
     """
     if keep_count < 0:
         raise ValueError("keep_count must not be negative.")
-    raw = workspace.raw.read()
-    files = _of_classes(raw, classes)
+    files = _of_classes(workspace.raw.read(), classes)
     draw = ClassDraw(files, "cap", seed)
     (kept,) = draw.among_first([keep_count, keep_count])
     held_path = F.concat(F.lit(HOLDING_ROOT), "path")
-    if surplus := sum(max(0, size - keep_count) for size in draw.sizes):
+    if max(draw.sizes) > keep_count:
         workspace.holding.upsert(files.where(~kept).withColumn("path", held_path))
-        if 2 * surplus < sum(draw.sizes):
-            workspace.raw.delete(files.where(~kept))
-        else:
-            capped = F.col("label").isin([CLASS_FOLDERS.index(name) for name in classes])
-            workspace.raw.replace(raw.where(F.isnull("label") | ~capped | kept))
+        workspace.raw.delete(files.where(~kept))
     return files.select(
         "path",
         "label",
@@ -96,3 +97,20 @@ def cap_and_mine(workspace: Workspace, model: Model, keep_count: int = KEEP_COUN
     verdicts = mine_mistakes(workspace, model).selectExpr("path AS new_path", "score", "outcome")
     sorted_out = capped.join(verdicts, "new_path", "left").fillna({"outcome": "kept"})
     return sorted_out.select("path", "surplus", "score", "outcome")
+
+
+def export_sets(workspace: Workspace, target: Location, collections: Sequence[str] = tuple(COLLECTIONS)) -> DataFrame:
+    """Publishes the current class files of some COLLECTIONS as plain Parquet, in a folder per collection and label.
+
+    Each export is a new edition of the target that holds nothing of earlier ones. Returns it as read back:
+    collection, label, file_name and content.
+    """
+    if not collections or set(collections) - COLLECTIONS.keys():
+        raise ValueError(f"Choose the sets to export from {', '.join(COLLECTIONS)}.")
+
+    def current(name: str) -> DataFrame:
+        files = class_files(getattr(workspace, name).read(), COLLECTIONS[name])
+        return files.select(F.lit(name).alias("collection"), "label", file_name().alias("file_name"), "content")
+
+    files = reduce(DataFrame.union, map(current, dict.fromkeys(collections)))
+    return store_parquet(files, target, ["collection", "label"], Bulky("content", _USUAL_FILE_BYTES))

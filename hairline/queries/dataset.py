@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hairline.functions.labels import class_files
 from hairline.operators import batching, profiling, sampling, versioning
-from hairline.plans import curation, ingest, preprocess
+from hairline.plans import curation, feedback, ingest, preprocess
 from hairline.plans.workspace import Workspace
 from hairline.runtime import local_rows, side_by_side
 from hairline.sources.files import Location
@@ -211,6 +211,24 @@ def cap_classes(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(run, count) for count in KEEP_COUNTS)))
 
 
+def export_curated_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotes the backlog, then caps the classes at each of the KEEP_COUNTS in turn and describes each export."""
+    workspace = Workspace.scratch(spark, "curate", folder, "raw", "queue")
+    feedback.drain(workspace)
+
+    def cap_and_export(keep_count: int) -> DataFrame:
+        curation.cap_classes(workspace, keep_count)
+        files = curation.export_sets(workspace, workspace.root / "export", ["raw", "holding"])
+        classes = files.groupBy("label").agg(F.expr("count_if(collection = 'raw') AS class_kept"))
+        return files.join(F.broadcast(classes), "label").selectExpr(
+            *(f"{keep_count:d} AS keep_count", "label", "file_name", "collection", "class_kept"),
+            "bigint(octet_length(content)) AS size_bytes",
+            "md5(content) AS content_md5",
+        )
+
+    return reduce(DataFrame.union, map(cap_and_export, KEEP_COUNTS))
+
+
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Splits the usable files 80/10/10 within each class, and returns the manifests as read back."""
     usable = profiling.screen(read_table(spark, folder, "raw_images")).where("reason IS NULL")

@@ -4,15 +4,17 @@ import hashlib
 import math
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from hairline.models.registry import served_model
 from hairline.operators.versioning import describe_listing, with_checksums
-from hairline.plans import curation, ingest
+from hairline.plans import curation, feedback, ingest
 from hairline.plans.preprocess import ProcessedSet
 from hairline.queries import dataset, replies
-from hairline.queries.feedback import PROMOTION_OUTCOMES_SQL
+from hairline.queries.feedback import DRAIN_OUTCOMES_SQL, PROMOTION_OUTCOMES_SQL
 from hairline.sources.inputs import read_table
+from hairline.sources.writers import current_edition
 from tests.support import plain
 from tests.support.odd_rows import surface, surfaces
 from tests.support.tables import (
@@ -183,11 +185,50 @@ def test_cap_classes(spark, folder):
                 assert row["new_path"] == ("" if row["kept"] else "temp/") + row["path"]
 
 
-@pytest.mark.parametrize(("keep_count", "last_step"), [(2, "replace"), (9, "delete")])
-def test_a_stopped_cap_loses_no_file(spark, new_workspace, keep_count, last_step):
+def test_a_cap_keeps_what_is_promoted_meanwhile_and_rewrites_no_picture(spark, new_workspace, monkeypatch):
+    files = {f"negative/{number}": bytes([number]) for number in range(12)} | {"positive/a": b"a"}
+    queue = frame(spark, "feedback_images", [(1, b"flagged", 1, at(0))])
+    workspace = new_workspace(raw=files_frame(spark, files), queue=queue)
+    hold = workspace.holding.upsert
+    monkeypatch.setattr(workspace.holding, "upsert", lambda surplus: (hold(surplus), feedback.promote(workspace, 1)))
+    curation.cap_classes(workspace, keep_count=2)
+
+    kept = contents_of(workspace.raw)
+    assert len(kept) == 4 and {b"a", b"flagged"} < set(kept.values())
+    assert [(commit.kind, commit.rows) for commit in workspace.raw.commits()] == [("delete", 10), ("upsert", 1)]
+
+
+def test_export_curated_sets(spark, folder):
+    files = {path: hashlib.md5(content).hexdigest() for path, content in plain.class_contents(folder).items()}
+    files |= {row["path"]: row["stored_md5"] for row in run_sql(DRAIN_OUTCOMES_SQL, folder).to_pylist() if row["path"]}
+    rows = keyed(dataset.export_curated_sets(spark, folder), "keep_count", "label", "file_name")
+    assert len(rows) == 2 * len(files)
+    for count in (5000, 200):
+        for label in (0, 1):
+            names = {path.split("/")[1]: md5 for path, md5 in files.items() if plain.label(path) == label}
+            members = [rows[count, label, name] for name in names]
+            assert [row["content_md5"] for row in members] == list(names.values())
+            assert sum(row["collection"] == "raw" for row in members) == min(count, len(members))
+            assert all(row["class_kept"] == min(count, len(members)) for row in members)
+
+
+def test_an_export_is_plain_parquet_and_holds_nothing_of_an_earlier_one(spark, new_workspace, location):
+    workspace = new_workspace(raw=files_frame(spark, {"positive/a": b"a", "other/b": b"b"}))
+    mined = with_checksums(files_frame(spark, {"incorrect_pred/negative/c": b"c"}))
+    workspace.mistakes.append(mined.selectExpr("*", "0 AS label"))
+    before = file_times(workspace.root)
+    assert curation.export_sets(workspace, location).count() == 2
+    curation.export_sets(workspace, location, ["mistakes"])
+    exported = pq.read_table(current_edition(location).path).to_pylist()
+    assert exported == [{"collection": "mistakes", "label": 0, "file_name": "c", "content": b"c"}]
+    assert file_times(workspace.root) == before
+
+
+@pytest.mark.parametrize("keep_count", [2, 9])
+def test_a_stopped_cap_loses_no_file(spark, new_workspace, keep_count):
     files = {f"negative/{number}": bytes([number]) for number in range(12)} | {"positive/a": b"a", "other/b": b"b"}
     workspace = new_workspace(raw=files_frame(spark, files))
-    with stopped_at(workspace.raw, last_step):
+    with stopped_at(workspace.raw, "delete"):
         curation.cap_classes(workspace, keep_count)
     curation.cap_classes(workspace, keep_count)
 
@@ -237,7 +278,7 @@ def test_an_update_redoes_only_changed_files_and_equals_a_full_run(spark, new_wo
         "negative/new": "added",
     }
     assert processed.update().isEmpty()
-    assert [commit.rows for commit in processed.table.commits() if commit.rows] == [6, 4, 1]
+    assert [commit.rows for commit in processed.table.commits() if commit.rows] == [1, 4, 6]
     afresh = ProcessedSet(new_workspace("afresh", raw=files_frame(spark, after)), 16)
     afresh.rebuild()
     assert keyed(processed.table.read(), "path") == keyed(afresh.table.read(), "path")
