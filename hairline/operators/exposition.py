@@ -15,8 +15,10 @@ _KEY = r"[a-zA-Z_][a-zA-Z0-9_]*+"
 _VALUE = r'(?:[^"\\]++|\\[\\"n])*+'
 _PAIRS = rf'(?:{_KEY}="{_VALUE}"(?:,|(?=\}})))*+'
 _NUMBER = r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?|NaN|[-+]Inf"
-_SAMPLE = rf"\A({_NAME})(?:\{{({_PAIRS})\}})?[ \t]++({_NUMBER})(?:[ \t]++(-?\d{{1,15}}))?\z"
+_SAMPLE = rf"\A({_NAME})(?:\{{({_PAIRS})\}})?[ \t]++({_NUMBER})(?:[ \t]++(-?\d++))?\z"
 _PAIR = rf'({_KEY})="({_VALUE})"'
+# A timestamp counts microseconds in 64 bits.
+_MAX_MILLIS = (1 << 63) // 1000
 
 
 def label_set(labels: Column | str = "labels") -> Column:
@@ -51,7 +53,8 @@ def parse_pages(scrapes: DataFrame) -> DataFrame:
     matched = with_costly_column(lines, "fields", F.split(F.regexp_replace("line", _SAMPLE, "$1\n$2\n$3\n$4"), "\n"))
     name, pairs, number, millis = (F.get("fields", index) for index in range(4))
     keyed = with_costly_column(matched, "keys", F.regexp_extract_all(pairs, F.lit(_PAIR), 1))
-    sound = F.isnotnull("keys") & (F.size(F.array_distinct("keys")) == F.size("keys"))
+    own_time = millis.try_cast("bigint").between(-_MAX_MILLIS, _MAX_MILLIS).eqNullSafe(True)
+    sound = F.isnotnull("keys") & (F.size(F.array_distinct("keys")) == F.size("keys")) & (own_time | (millis == ""))
     values = F.transform(F.regexp_extract_all(pairs, F.lit(_PAIR), 2), _unescape)
     return keyed.select(
         "scrape_id",
@@ -60,7 +63,7 @@ def parse_pages(scrapes: DataFrame) -> DataFrame:
         "instance",
         F.when(sound, name).alias("metric"),
         F.when(sound, F.map_from_arrays("keys", values)).alias("labels"),
-        F.when(millis != "", F.timestamp_millis(millis.try_cast("bigint"))).otherwise(F.col("ts")).alias("ts"),
+        F.when(own_time, F.timestamp_millis(millis.try_cast("bigint"))).otherwise(F.col("ts")).alias("ts"),
         F.when(sound, number.try_cast("double")).alias("reading"),
         F.when(~sound, F.col("line")).alias("line"),
         (~sound).alias("malformed"),

@@ -61,7 +61,7 @@ lines AS (SELECT *, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines)
 matches AS (
     SELECT *, regexp_extract(trim(line, ' ' || chr(9)),
             '^([a-zA-Z_:][\w:]*)(?:\{(.*)\})?[ \t]+([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|NaN|[-+]Inf)'
-                || '(?:[ \t]+(-?\d{1,15}))?$', ['name', 'pairs', 'number', 'millis']) AS part
+                || '(?:[ \t]+(-?\d+))?$', ['name', 'pairs', 'number', 'millis']) AS part
     FROM lines
 ), pairs AS (
     SELECT *, regexp_extract_all(part.pairs, '([a-zA-Z_]\w*)="((?:[^"\\]|\\.)*)"', 1) AS keys,
@@ -78,6 +78,7 @@ SELECT scrape_id, line_no, job, instance, part.name AS metric,
     coalesce(make_timestamptz(try_cast(part.millis AS BIGINT) * 1000), ts) AS ts, part.number::DOUBLE AS reading
 FROM pairs
 WHERE part.name != '' AND len(keys) = len(list_distinct(keys))
+    AND (part.millis = '' OR try_cast(part.millis || '000' AS BIGINT) IS NOT NULL)
     AND regexp_full_match(part.pairs, '([a-zA-Z_]\w*="([^"\\]|\\[\\"n])*"(,|$))*')
 """
 
