@@ -1,6 +1,8 @@
-"""Turning a numpy function of one bulky value into a column function."""
+"""Turning a numpy function of bulky values into a column function."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import compress
 from typing import Any
 
 import pyarrow as pa
@@ -15,14 +17,14 @@ from hairline.runtime import tune_for_bulky_rows
 _RESULTS_PER_BATCH = 64
 
 
-def per_value(
+def per_slice(
     name: str,
     column: Column,
     data_type: str,
-    setup: Callable[[], Callable[[Any], Any]],
+    setup: Callable[[], Callable[[Iterable], Iterable]],
     unpack: Callable[[pa.Array], Iterable] = lambda values: values.to_pylist(),
 ) -> Column:
-    """Applies a function to each unpacked value, over Arrow; null gives null. setup builds it once per task."""
+    """Applies a function from some unpacked values to their results; null gives null. setup builds it once per task."""
     tune_for_bulky_rows(SparkSession.active())
     result_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(result_type)
@@ -31,8 +33,21 @@ def per_value(
         function = setup()
         for batch in batches:
             for start in range(0, len(batch), _RESULTS_PER_BATCH):
-                values = unpack(batch.slice(start, _RESULTS_PER_BATCH))
-                yield pa.array([None if value is None else function(value) for value in values], arrow_type)
+                values = batch.slice(start, _RESULTS_PER_BATCH)
+                present = values.is_valid().to_pylist()
+                results = iter(function(compress(unpack(values), present)) if any(present) else ())
+                yield pa.array([next(results) if is_present else None for is_present in present], arrow_type)
 
     apply.__name__ = name
     return F.arrow_udf(apply, result_type)(column)
+
+
+def per_value(
+    name: str,
+    column: Column,
+    data_type: str,
+    setup: Callable[[], Callable[[Any], Any]],
+    unpack: Callable[[pa.Array], Iterable] = lambda values: values.to_pylist(),
+) -> Column:
+    """per_slice for a function of one value."""
+    return per_slice(name, column, data_type, lambda: partial(map, setup()), unpack)

@@ -6,12 +6,11 @@ loader takes with numpy.frombuffer. Parquet writes that several times faster tha
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from hairline.functions.arrow import per_value
 from hairline.functions.pictures import per_picture
@@ -19,6 +18,8 @@ from hairline.functions.pixels import IMAGE_SIZE, SERVING_FILTER, TRAINING_FILTE
 
 VALUE_TYPE = np.dtype("<f4")
 
+_NESTED = "array<array<array<array<float>>>>"
+
 
 def _packed(values: np.ndarray) -> bytes:
     return np.asarray(values, VALUE_TYPE).tobytes()
@@ -48,28 +49,28 @@ def json_payload(picture: Column, member: str, size: int = IMAGE_SIZE, resample:
     """The colour_tensor as a JSON object with one member, nested as batch, channel, row, column."""
     resize = Resizer(size, resample)
 
-    def setup() -> Callable[[np.ndarray], str]:
-        # A channel has only 256 possible values, so each is spelt once and then looked up.
-        spellings = normalise(np.arange(256, dtype=np.float32)).astype(str).astype(object)
+    def nest(planes: np.ndarray) -> list:
+        return [[list(channel) for channel in normalise(resize(planes))]]
+
+    return F.to_json(F.struct(per_picture("nested_tensor", picture, _NESTED, lambda: nest).alias(member)))
+
 
-        def convert(planes: np.ndarray) -> str:
-            channels = (spelt[0, levels].tolist() for spelt, levels in zip(spellings, resize(planes).astype(int)))
-            numbers = "]],[[".join("],[".join(map(",".join, rows)) for rows in channels)
-            return f"{{{json.dumps(member)}:[[[[{numbers}]]]]}}"
+def parsed_payload(payload: Column, member: str) -> Column:
+    """The nested numbers of a json_payload."""
+    return F.from_json(payload, f"{member} {_NESTED}")[member]
 
-        return convert
 
-    return per_picture("json_payload", picture, "string", setup)
+def nested_shape(nested: Column) -> Column:
+    return F.array(F.size(nested), F.size(nested[0]), F.size(nested[0][0]), F.size(nested[0][0][0]))
 
 
-def parsed_payload(payload: Column) -> Column:
-    """The shape and tensor of a json_payload."""
+def nested_rms(nested: Column) -> Column:
+    """The root mean square of each channel of the first picture."""
 
-    def parse(text: str) -> dict:
-        (values,) = (np.array(nested, VALUE_TYPE) for nested in json.loads(text).values())
-        return {"shape": values.shape, "tensor": _packed(values)}
+    def rms(values: Column) -> Column:
+        return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value) / F.size(values))
 
-    return per_value("parsed_payload", payload, "struct<shape: array<int>, tensor: binary>", lambda: parse)
+    return F.transform(nested[0], lambda channel: rms(F.flatten(channel)))
 
 
 def tensor_summary(tensor: Column, channels: int) -> Column:

@@ -115,12 +115,13 @@ class Network:
             tensor = block.forward(tensor, tape)
         return tensor.ravel()
 
-    def score(self, tensor: np.ndarray) -> float:
-        """Probability of a crack, with the stored batch statistics and without dropout."""
+    def scores(self, tensors: Iterable[np.ndarray]) -> np.ndarray:
+        """Probabilities of a crack, with the stored batch statistics and no dropout. The dense layer is read once."""
         w = self._weights
-        hidden = np.maximum(self._dense @ self._features(tensor) + w["fc1_bias"], 0)
+        features = np.stack([self._features(tensor) for tensor in tensors])
+        hidden = np.maximum(features @ self._dense.T + w["fc1_bias"], 0)
         scaled = (hidden - w["bn_mean"]) / np.sqrt(w["bn_var"] + BN_EPSILON) * w["bn_weight"] + w["bn_bias"]
-        return float(sigmoid(np.float64(scaled @ w["fc2_weight"] + w["fc2_bias"][0])))
+        return sigmoid((scaled @ w["fc2_weight"] + w["fc2_bias"]).astype(np.float64))
 
     def gradients(
         self, tensors: Iterable[np.ndarray], labels: np.ndarray, random: np.random.Generator

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -25,14 +26,16 @@ _WEIGHT_COLUMNS = (*WEIGHT_NAMES, "contrast_weight", "contrast_bias")
 _DENSE_LAYER = Bulky("fc1_weight.list.element", 30 << 20)
 
 
-def _as_model(row: Row) -> Model:
-    columns = row.asDict()
-    weights = {name: np.array(columns[name], np.float32) for name in _WEIGHT_COLUMNS if columns.get(name) is not None}
-    return Model(row.run_id, weights, columns.get("image_size") or IMAGE_SIZE, row.model_version)
+def _as_model(entry: pa.StructScalar) -> Model:
+    stored = {name: value for name, value in entry.items() if value.is_valid}
+    weights = {name: np.array(stored.pop(name).values, np.float32) for name in _WEIGHT_COLUMNS if name in stored}
+    plain = {name: value.as_py() for name, value in stored.items()}
+    return Model(plain["run_id"], weights, plain.get("image_size", IMAGE_SIZE), plain["model_version"])
 
 
 def model_versions(versions: DataFrame, wanted: list[int]) -> list[Model]:
-    return [_as_model(row) for row in versions.where(F.col("model_version").isin(wanted)).collect()]
+    """Weights come over Arrow, at four bytes each."""
+    return list(map(_as_model, versions.where(F.col("model_version").isin(wanted)).toArrow().to_struct_array()))
 
 
 def _highest(versions: DataFrame) -> Row | None:

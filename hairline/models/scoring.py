@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from hairline.functions.arrow import per_slice
 from hairline.functions.decoding import decode_picture
-from hairline.functions.pictures import per_picture
-from hairline.functions.pixels import IMAGE_SIZE, SERVING_FILTER, Resizer, normalise, to_gray
+from hairline.functions.pixels import IMAGE_SIZE, SERVING_FILTER, Resizer, iter_planes, normalise, to_gray
 from hairline.models.contrast import contrast_profile
 from hairline.models.convnet import Network, Weights, sigmoid
 from hairline.runtime import spread, with_costly_column
@@ -33,13 +33,13 @@ class Model:
         return sum(values.nbytes for values in self.weights.values())
 
 
-def _scorer(weights: Weights) -> Callable[[np.ndarray], float]:
-    """From resized planes to the probability of a crack."""
+def _scorer(weights: Weights) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
+    """From the resized planes of some pictures to their probabilities of a crack."""
     if "contrast_weight" in weights:
         slope, (bias,) = weights["contrast_weight"], weights["contrast_bias"]
-        return lambda planes: float(sigmoid(contrast_profile(to_gray(planes)) @ slope + bias))
+        return lambda batch: sigmoid(np.stack([contrast_profile(to_gray(planes)) for planes in batch]) @ slope + bias)
     network = Network(weights)
-    return lambda planes: network.score(normalise(planes))
+    return lambda batch: network.scores(map(normalise, batch))
 
 
 def scores(picture: Column, models: Sequence[Model], filters: Sequence[str] = (SERVING_FILTER,)) -> Column:
@@ -50,16 +50,18 @@ def scores(picture: Column, models: Sequence[Model], filters: Sequence[str] = (S
     sizes = [model.image_size for model in models]
     resizers = {(resample, size): Resizer(size, resample) for resample in filters for size in sizes}
 
-    def setup() -> Callable[[np.ndarray], list[float]]:
+    def setup() -> Callable[[Iterable[np.ndarray]], list[list[float]]]:
         scorers = [_scorer(weights) for weights in shipped.value]
 
-        def score_all(planes: np.ndarray) -> list[float]:
-            inputs = {key: resize(planes) for key, resize in resizers.items()}
-            return [scorer(inputs[resample, size]) for resample in filters for scorer, size in zip(scorers, sizes)]
+        def score_all(pictures: Iterable[np.ndarray]) -> list[list[float]]:
+            resized = ([resize(planes) for resize in resizers.values()] for planes in pictures)
+            inputs = dict(zip(resizers, zip(*resized)))
+            results = [scorer(inputs[resample, size]) for resample in filters for scorer, size in zip(scorers, sizes)]
+            return np.stack(results, axis=1).tolist()
 
         return score_all
 
-    return per_picture("scores", picture, "array<double>", setup)
+    return per_slice("scores", picture, "array<double>", setup, iter_planes)
 
 
 def score(picture: Column, model: Model, resample: str = SERVING_FILTER) -> Column:

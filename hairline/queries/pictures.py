@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hairline.functions.labels import in_folder
 from hairline.functions.pictures import per_channel, pixel_summary
 from hairline.functions.pixels import IMAGE_SIZE
-from hairline.functions.tensors import parsed_payload, tensor_summary
+from hairline.functions.tensors import nested_rms, nested_shape, parsed_payload, tensor_summary
 from hairline.plans import exports
 from hairline.plans.preprocess import ProcessedSet
 from hairline.plans.workspace import Workspace
@@ -63,10 +63,13 @@ def gray_tensors(spark: SparkSession, folder: str) -> DataFrame:
 def scoring_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Turns the unlabelled pictures into a model server's JSON payloads, and describes them as parsed again."""
     payloads = exports.export_payloads(_unlabelled_files(spark, folder), Location.scratch(spark, "payloads"))
-    parsed = with_costly_column(payloads, "parsed", parsed_payload(F.col("payload")))
-    summarised = parsed.withColumn("summary", tensor_summary(F.col("parsed.tensor"), 3))
-    red_row = F.slice("summary.middle_row", 1, IMAGE_SIZE).alias("middle_row")
-    return summarised.select("file_name", "parsed.shape", *per_channel("summary.rms", "rms"), red_row)
+    parsed = with_costly_column(payloads, "nested", parsed_payload(F.col("payload"), "inputs"))
+    return with_costly_column(parsed, "rms", nested_rms(F.col("nested"))).select(
+        "file_name",
+        nested_shape(F.col("nested")).alias("shape"),
+        *per_channel("rms", "rms"),
+        F.col("nested")[0][0][IMAGE_SIZE // 2].alias("middle_row"),
+    )
 
 
 def request_export(spark: SparkSession, folder: str) -> DataFrame:
