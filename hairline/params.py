@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import tomllib
 from dataclasses import dataclass, fields
 from importlib import resources
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 class Params:
     image_size: int = IMAGE_SIZE
     seed: int = SEED
+    train: float | None = None
     val: float = 0.1
     test: float = 0.1
     model: str = "contrast"
@@ -28,15 +30,20 @@ class Params:
     lr: float = 0.001
     train_batch_size: int = BATCH_SIZE
     widths: tuple[int, int, int, int] = (64, 64, 128, 256)
+    shares: int = 4
     batches_per_sync: int = 128
+    val_batch_size: int = BATCH_SIZE
+    drop_last_in_epochs: bool = False
     test_batch_size: int = BATCH_SIZE
     drop_last: bool = False
 
     def __post_init__(self):
-        batch_sizes = (self.train_batch_size, self.test_batch_size)
-        counts = (self.epochs, self.passes_per_epoch, self.batches_per_sync, *batch_sizes)
+        batch_sizes = (self.train_batch_size, self.val_batch_size, self.test_batch_size)
+        counts = (self.epochs, self.passes_per_epoch, self.shares, self.batches_per_sync, *batch_sizes)
         if min(counts) < 1 or self.image_size < 8:
             raise ValueError("Counts must be at least 1, and the image size at least 8.")
+        if self.train is not None and not math.isclose(self.train + self.val + self.test, 1):
+            raise ValueError("The shares of train, val and test must add up to 1.")
 
 
 def load_params(path: str | Path | None = None) -> Params:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hairline.functions.decoding import decode_picture
+from hairline.functions.pixels import iter_planes, normalise
 from hairline.models import averaging, registry
 from hairline.models.averaging import ConvTrainer
 from hairline.models.convnet import Network
@@ -22,7 +23,6 @@ from hairline.plans import rebuild, training
 from hairline.queries import training as queries
 from hairline.sources.inputs import read_table
 from tests.support import plain
-from tests.support.codecs import decode
 from tests.support.odd_rows import surface, surfaces
 from tests.support.tables import at, file_times, files_frame, frame, keyed, rows_of, stopped_at, stored_rows
 
@@ -49,8 +49,18 @@ def test_the_classifier_is_accurate_on_pictures_it_has_not_seen(spark, large_tab
     assert all(0 <= row["score"] <= 1 and row["prediction"] == (row["score"] > 0.5) for row in rows)
 
 
-def test_the_convolutional_network_learns_from_a_random_start(spark, large_tables):
-    rows = keyed(queries.train_conv_network(spark, large_tables), "epoch", "split_name")
+def test_the_network_trains_at_its_full_widths(spark, tiny_tables):
+    rows = keyed(queries.train_conv_network(spark, tiny_tables), "split_name")
+    assert rows.keys() == {"train", "val"}
+    for split, row in rows.items():
+        assert_result(row, plain.listed(tiny_tables, split))
+        assert math.isfinite(row["loss"])
+
+
+def test_the_convolutional_network_learns_from_a_random_start(spark, large_tables, new_workspace):
+    files, manifest = (read_table(spark, large_tables, name) for name in ("raw_images", "split_manifest"))
+    narrow = Params(model="conv", widths=(4, 4, 8, 16), epochs=3, shares=3)
+    rows = keyed(training.train(new_workspace(raw=files), manifest, narrow)[0].history, "epoch", "split_name")
     last = max(epoch for epoch, _ in rows)
     assert rows[last, "train"]["loss"] < rows[0, "train"]["loss"] and rows[last, "val"]["accuracy"] >= 0.85
 
@@ -151,6 +161,17 @@ def test_val_rows_do_not_influence_the_model_and_a_stopped_run_goes_on(spark, ne
         assert resumed.model.weights[name] == pytest.approx(values, abs=1e-3)
 
 
+def test_epoch_metrics_can_leave_out_the_incomplete_last_batches(spark, new_workspace):
+    files = surfaces(30)
+    params = replace(SMALL, train_batch_size=7, val_batch_size=4, drop_last_in_epochs=True)
+    trained, scored = training.train(new_workspace(raw=files_frame(spark, files)), manifest_for(spark, files), params)
+    train, val = trained.history
+    assert (train["n_rows"], train["n_used"], val["n_rows"], val["n_used"]) == (24, 21, 6, 4)
+    first_batch = scored.where("split_name = 'val'").orderBy("line_no").take(4)
+    losses = [-math.log(row.score if row.label else 1 - row.score) for row in first_batch]
+    assert val["loss"] == pytest.approx(sum(losses) / 6)
+
+
 def test_training_without_a_valid_picture_fails_plainly(spark, new_workspace):
     files = {"positive/a.png": b""}
     with pytest.raises(ValueError, match="no valid picture"):
@@ -162,14 +183,19 @@ def test_full_batches_leave_no_example_out():
     assert [list(averaging.full_batches(letters, 2)) for letters in ("", "a", "ab")] == [[], [("a",)], [("a", "b")]]
 
 
+@pytest.mark.parametrize("cores", [2, 4])
 @pytest.mark.parametrize("legs", [1, 2])
-def test_a_distributed_epoch_equals_its_steps_done_by_hand(spark, monkeypatch, legs):
-    monkeypatch.setattr(averaging, "_MIN_BATCHES_PER_TASK", 3)
+def test_a_distributed_epoch_equals_its_steps_done_by_hand_on_any_cluster(spark, monkeypatch, legs, cores):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
     files, tasks = surfaces(31), 2
-    trainer = ConvTrainer(replace(SMALL, widths=(2, 2, 2, 4), train_batch_size=4, batches_per_sync=4 // legs))
-    train = manifest_for(spark, files).join(files_frame(spark, files), "path")
+    params = replace(SMALL, widths=(2, 2, 2, 4), train_batch_size=4, shares=tasks, batches_per_sync=4 // legs)
+    trainer = ConvTrainer(params)
+    train = manifest_for(spark, files).join(files_frame(spark, files), "path").repartition(cores)
     expected = trainer.initial_state()
-    state = trainer.run_epoch(train.withColumn("input", trainer.model_input(decode_picture())), 31, expected, 0)
+    train = train.withColumn("input", trainer.model_input(decode_picture()))
+    state = trainer.run_epoch(train, 31, expected, 0)
+    inputs = train.toArrow()
+    tensor_of = dict(zip(inputs["path"].to_pylist(), map(normalise, iter_planes(inputs["input"].combine_chunks()))))
 
     order = sorted(train.select(shuffle_key("epoch", 42, F.lit(0), "path"), "path").collect())
     for leg in range(legs):
@@ -178,13 +204,13 @@ def test_a_distributed_epoch_equals_its_steps_done_by_hand(spark, monkeypatch, l
             share = [(draw, path) for draw, path in order if draw % (tasks * legs) == leg * tasks + task]
             local, batches = expected, list(averaging.full_batches(share, 4))
             for draws, paths in (zip(*batch) for batch in batches):
-                tensors = [np.float32(plain.tensor(decode(files[path]), "bicubic", 32)) for path in paths]
+                tensors = [tensor_of[path] for path in paths]
                 labels, generator = np.array([*map(plain.label, paths)]), np.random.default_rng(abs(draws[0]))
                 local = averaging.adam_step(local, *Network(local).gradients(tensors, labels, generator), 0.001)
             reports += [local] * len(batches)
-        expected = {name: np.mean([report[name] for report in reports], axis=0) for name in expected}
+        expected = {name: np.float32(np.mean([r[name] for r in reports], axis=0, dtype=float)) for name in expected}
     for name, values in expected.items():
-        assert state[name] == pytest.approx(values, abs=5e-5), name
+        assert state[name] == pytest.approx(values, abs=1e-6), name
 
 
 def test_a_build_skips_what_is_up_to_date_and_restarts_where_it_stopped(spark, new_workspace):
@@ -224,7 +250,9 @@ def test_a_failed_rebuild_keeps_the_old_model_and_is_finished_by_the_next_poll(s
 
 
 def test_parameter_files(tmp_path, caplog):
-    assert load_params() == Params()
+    assert load_params() == Params() and Params(train=0.7, val=0.2).train == 0.7
+    with pytest.raises(ValueError, match="add up to 1"):
+        Params(train=0.7)
     (tmp_path / "some.json").write_text('{"train": {"epochs": 3, "widths": [1, 2, 3, 4]}, "loader": {"workers": 4}}')
     assert load_params(tmp_path / "some.json") == Params(epochs=3, widths=(1, 2, 3, 4)) and "workers" in caplog.text
     (tmp_path / "torn.toml").write_text("[preprocess]\nimage_size = 64\n[loader]\nimage_size = 32\n")
