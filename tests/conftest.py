@@ -28,21 +28,27 @@ def spark():
     session.stop()
 
 
+def _scale(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tables():
     """The service's tables, with a few hundred pictures."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _scale("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _scale("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
     """Enough pictures to measure a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _scale("sf0.1")
 
 
 @pytest.fixture(scope="session")
