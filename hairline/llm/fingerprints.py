@@ -24,7 +24,8 @@ FIRST_SAMPLED_LEVEL = 2
 
 # Four tosses take 64-bit names down to 128, 14, 8 and then 6 labels.
 _TOSSES = 4
-_NAME_DIGITS = 8
+_ROOT_BYTES = 8
+_SAMPLED_NAME = np.dtype(">u4")
 _BYTES_AT_ONCE = 1 << 17
 # Odd multipliers for the length of a run and for a symbol's place in its phrase.
 _RUN_STEP = 0x9E3779B97F4A7C15
@@ -85,7 +86,7 @@ def parse(texts: pa.Array) -> Iterator[Level]:
         names, numbers, counts = names[unfinished.repeat(counts)], numbers[unfinished], counts[unfinished]
 
 
-def _fingerprints(texts: pa.Array, sample_size: int) -> list[str]:
+def _fingerprints(texts: pa.Array, sample_size: int) -> list[bytes]:
     numbers = np.arange(len(texts) + 1, dtype=np.uint64) << 32
     roots, entries = np.zeros(len(texts), np.uint64), []
     for height, level in enumerate(parse(texts), 1):
@@ -94,31 +95,26 @@ def _fingerprints(texts: pa.Array, sample_size: int) -> list[str]:
             entries.append(numbers[level.texts].repeat(level.counts) | level.names >> 32)
     entries = np.sort(np.concatenate([*entries, numbers[:-1] | roots >> 32]))
     entries = entries[np.append(True, entries[1:] != entries[:-1])]
-    samples = np.split(entries.astype(">u4"), entries.searchsorted(numbers[1:-1]))
-    return [f"{root:016x}:{sample[:sample_size].tobytes().hex()}" for root, sample in zip(roots.tolist(), samples)]
+    samples = np.split(entries.astype(_SAMPLED_NAME), entries.searchsorted(numbers[1:-1]))
+    return [root.to_bytes(_ROOT_BYTES) + names[:sample_size].tobytes() for root, names in zip(roots.tolist(), samples)]
 
 
 def fingerprint(text_column: str = "text", sample_size: int = SAMPLE_SIZE) -> Column:
-    """The name of the whole text, a colon, and the sample_size lowest names of its phrases, all in hex.
+    """Eight bytes that name the whole text, then four for each of the sample_size lowest names of its phrases.
 
     Equal texts have equal fingerprints; null counts as empty. Texts of any length are parsed whole, as UTF-8.
     """
     function = partial(_fingerprints, sample_size=sample_size)
-    return per_batch("fingerprint", function, "string", utf8_of(text_column), batch_bytes=_BYTES_AT_ONCE)
-
-
-def _sample(fingerprint: str) -> set[str]:
-    names = fingerprint.partition(":")[2]
-    return {names[start : start + _NAME_DIGITS] for start in range(0, len(names), _NAME_DIGITS)}
+    return per_batch("fingerprint", function, "binary", utf8_of(text_column), batch_bytes=_BYTES_AT_ONCE)
 
 
 def likeness(one: Column, other: Column, sample_size: int = SAMPLE_SIZE) -> Column:
     """From two fingerprints: which share of the phrases in either text is in both, from 0 to 1. Null gives null."""
 
-    def estimate(*fingerprints: str | None) -> float | None:
+    def estimate(*fingerprints: bytes | None) -> float | None:
         if None in fingerprints:
             return None
-        left, right = map(_sample, fingerprints)
+        left, right = (set(np.frombuffer(names, _SAMPLED_NAME, offset=_ROOT_BYTES).tolist()) for names in fingerprints)
         lowest = sorted(left | right)[:sample_size]
         return len(left.intersection(right, lowest)) / len(lowest)
 
