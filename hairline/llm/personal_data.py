@@ -150,7 +150,8 @@ def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
                 yield pa.record_batch([found.view(np.int64), counts], ["pattern", "occurrences"])
 
     counted = texts.select(F.col("text").cast("binary")).mapInArrow(count, "pattern bigint, occurrences bigint")
-    return counted.groupBy("pattern").agg(F.sum("occurrences").alias("occurrences")).join(patterns, "pattern")
+    totals = counted.groupBy("pattern").agg(F.sum("occurrences").alias("occurrences"))
+    return totals.join(patterns, "pattern", "left_semi")
 
 
 class Discoveries(NamedTuple):
