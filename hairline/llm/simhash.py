@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hairline.llm.golay import nearby_indices
 from hairline.llm.graphs import LINKS, smallest_reachable, spanning_links, with_blocks
 from hairline.llm.rows import wrapped
-from hairline.llm.scratch import Store, stored, working_tables
+from hairline.llm.scratch import Store, looked_up, stored, working_tables
 from hairline.llm.text import column_batches, content_key, per_text, text_of, utf8_of
 
 SHINGLE_WORDS = 4
@@ -119,7 +119,7 @@ def _links(nodes: DataFrame, max_distance: int, long_keys: bool, store: Store) -
 
     tables = _tables(long_keys)
     filed = with_blocks(_postings(nodes, tables, keys_each=1), _BLOCK_SIZE, store)
-    index = store(filed.groupBy("key", "block").agg(F.collect_list("node").alias("filed")))
+    index = looked_up(store(filed.groupBy("key", "block").agg(F.collect_list("node").alias("filed"))))
     met = _postings(nodes, tables, keys_each=None).join(index, "key").where(F.col("filed") != F.array("node"))
     return met.select("node", "filed").mapInArrow(lambda batches: spanning_links(map(verified, batches)), LINKS)
 
