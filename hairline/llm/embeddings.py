@@ -39,7 +39,7 @@ class PivotIndex:
     """A description has `described` pivots, of which the first `listed` name lists. Candidates share `shared`.
 
     The pivots are fitted on a sample of 8 times the root of the number of vectors, and never of more than
-    max_pivots vectors or 32 MB. With the defaults, about 98% of the pairs at a cosine of just 0.95 are found.
+    max_pivots vectors or 32 MB. With the defaults, about 99% of the pairs at a cosine of just 0.95 are found.
     """
 
     described: int = 16

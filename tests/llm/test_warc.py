@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hairline.llm.warc import read_warc, resolve_revisits, write_warc
@@ -36,6 +37,17 @@ def test_round_trip_of_odd_pages(spark, tmp_path):
     assert unpacked.count(b"WARC/1.1\r\n") == len(rows)
 
 
+def test_tasks_that_fail_halfway_double_no_record(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    pages = spark.range(40_000, numPartitions=2).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    assert write_warc(pages.mapInArrow(fail_at_first, PAGES), str(tmp_path)) == 40_000
+    assert read_warc(spark, str(tmp_path)).selectExpr("count(*)", "count(DISTINCT page_id)").first() == (40_000, 40_000)
+
+
 def test_a_url_cannot_add_headers_and_a_used_folder_is_refused(spark, tmp_path):
     pages = frame(spark, [(1, "http://a/b c\r\nWARC-Type: revisit", "x")], PAGES)
     write_warc(pages, str(tmp_path))
