@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hairline.llm.graphs import local_roots, smallest_reachable, with_blocks
+from hairline.llm.joins import salted_join
 from hairline.llm.scratch import Store, stored, working_tables
 from hairline.runtime import tune_for_bulky_rows
 
@@ -229,7 +230,7 @@ def near_duplicate_vectors(
         counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         found = stored(components.join(counts, "node", "left").select("digest", "component", "copies", "n_links"))
     component = F.coalesce("component", "label")
-    return keyed.join(found, "digest", "left").select(
+    return salted_join(keyed, found, "digest", "left").select(
         F.col("label").alias(id_column),
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hairline.llm.joins import salted_join
 from hairline.llm.scratch import Store
 from hairline.llm.text import column_batches
 
@@ -20,7 +21,7 @@ _LINKS_IN_MEMORY = 1 << 19
 def with_blocks(postings: DataFrame, block_size: int, store: Store) -> DataFrame:
     """Deals the nodes filed under each key to `blocks` even blocks of at most about block_size, and adds `block`."""
     sizes = postings.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    dealt = postings.join(store(sizes.where("blocks > 1")), "key", "left").fillna({"blocks": 1})
+    dealt = salted_join(postings, store(sizes.where("blocks > 1")), "key", "left").fillna({"blocks": 1})
     return dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
 
 
@@ -68,7 +69,7 @@ def _roots(links: DataFrame, store: Store) -> DataFrame:
     while True:
         folded = links.hint("rebalance", "root").mapInArrow(lambda rows: spanning_links(column_batches(rows)), LINKS)
         nodes = store(folded.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("smaller")))
-        linked = nodes.join(nodes.selectExpr("node AS root", "root AS grandparent"), "root", "left")
+        linked = salted_join(nodes, nodes.selectExpr("node AS root", "root AS grandparent"), "root", "left")
         if linked.where("grandparent IS NOT NULL OR size(smaller) > 1").isEmpty():
             return nodes.select("node", "root")
         links = linked.select(
@@ -81,4 +82,4 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame, store: Store) -> Data
     """Adds to unique nodes (node, label) the smallest label that each reaches by LINKS, as `component`."""
     members = store(nodes.join(_roots(links, store), "node", "left").withColumn("root", F.coalesce("root", "node")))
     components = store(members.groupBy("root").agg(F.min("label").alias("component")))
-    return members.join(components, "root").drop("root")
+    return salted_join(members, components, "root").drop("root")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hairline.llm.joins import salted_join
 from hairline.llm.rows import unwrapped, wrapped
 from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.text import text_of, word_count
@@ -50,7 +51,7 @@ def _thresholds(sizes: DataFrame, quotas: DataFrame, store: Store) -> DataFrame:
     bounds = quotas.where("owed > 0").select(*quota, F.lit(0).alias("low"), F.lit(1 << _DRAW_BITS).alias("high"))
     for shift in range(_DRAW_BITS - _BITS_PER_LEVEL, -1, -_BITS_PER_LEVEL):
         bounds = store(
-            sizes.join(bounds, "group")
+            salted_join(sizes, bounds, "group")
             .where("draw BETWEEN low AND high")
             .groupBy(*quota, F.shiftright("draw", shift).alias("bucket"))
             .agg(F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high"))
@@ -121,7 +122,7 @@ class Mixture:
 
     def allotments(self) -> DataFrame:
         """A row per document and budget: the id, source, size, source_size, budget, the source's target, and copies."""
-        return self._sizes.join(self._cuts, "group").select(
+        return salted_join(self._sizes, self._cuts, "group").select(
             F.col("id").alias(self._id_column),
             "group.source",
             *("size", "source_size", "budget", "target"),
@@ -133,5 +134,6 @@ class Mixture:
         budget = self._budgets[-1] if budget is None else budget
         if budget not in self._budgets:
             raise ValueError(f"The budgets are {self._budgets}.")
-        taken = self._docs.join(self._cuts.where(F.col("budget") == budget), "group").where(self._copies() > 0)
+        cuts = self._cuts.where(F.col("budget") == budget)
+        taken = salted_join(self._docs, cuts, "group").where(self._copies() > 0)
         return unwrapped(taken, {"epoch": F.explode(F.sequence(F.lit(0), self._copies() - 1))})

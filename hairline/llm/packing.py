@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hairline.llm.joins import shuffle_tasks
 from hairline.llm.rows import unwrapped, wrapped
 from hairline.llm.scratch import stored, working_tables
 
@@ -86,7 +87,7 @@ def _after(swept: DataFrame, shortest: int) -> DataFrame:
 def _placements(pieces: DataFrame, capacity: int) -> DataFrame:
     """id, sequence_id and offset for pieces (id, size)."""
     spark = pieces.sparkSession
-    slices = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES // (2 * capacity)))
+    slices = max(1, min(shuffle_tasks(spark), _MAX_RANGES // (2 * capacity)))
     place_in_order = ((capacity - F.col("size")) * 2 + F.col("kind")) * slices + F.pmod(F.xxhash64("id"), slices)
     events = pieces.select(F.lit(_PIECE).alias("kind"), "id", "size")
     placed, opened = [events.withColumn("sequence_id", F.col("id")).limit(0)], 0

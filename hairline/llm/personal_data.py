@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hairline.llm.joins import salted_join
 from hairline.llm.rows import unwrapped, wrapped
 from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.text import content_key, per_text, place_weights, text_of, window_hashes, word_hashes
@@ -181,8 +182,7 @@ class Bootstrap:
             seeds = mentions.where(F.col("kind") != DISCOVERED).select("value", F.lit(1.0).alias("trust"))
             patterns, revealed = self._scores(graph, store(seeds.distinct()), store)
             spans = (
-                mentions.where(F.col("kind") == DISCOVERED)
-                .join(revealed, "value", "left_semi")
+                salted_join(mentions.where(F.col("kind") == DISCOVERED), revealed, "value", "left_semi")
                 .groupBy("key")
                 .agg(F.collect_set(F.struct("kind", "start", "end")).alias("discovered"))
             )
@@ -192,7 +192,7 @@ class Bootstrap:
         """An edge per pattern and value, for the patterns with enough values to be trusted one day."""
         edges = store(mentions.select("value", F.inline("patterns")).groupBy("pattern", "wording", "value").count())
         varied = store(edges.groupBy("pattern").count().where(F.col("count") >= self.min_support).select("pattern"))
-        return store(edges.join(store(_occurrences(texts, varied)), "pattern"))
+        return store(salted_join(edges, store(_occurrences(texts, varied)), "pattern"))
 
     def _scores(self, graph: DataFrame, seeds: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """The trusted patterns and values. One occurrence is added to each pattern, so a rare one stays doubtful."""
@@ -201,7 +201,7 @@ class Bootstrap:
         values, trusted = seeds, 0
         for _ in range(max(self.rounds, 1)):
             patterns = store(
-                graph.join(values, "value")
+                salted_join(graph, values, "value")
                 .groupBy("pattern", "wording", "occurrences")
                 .agg(F.count("*").alias("support"), confidence.alias("confidence"))
                 .where((F.col("support") >= self.min_support) & (F.col("confidence") >= self.min_confidence))
@@ -209,7 +209,7 @@ class Bootstrap:
             trusted_before, trusted = trusted, patterns.count()
             if trusted == trusted_before:
                 break
-            pointed_at = graph.join(patterns, "pattern").select("value", "confidence")
+            pointed_at = salted_join(graph, patterns, "pattern").select("value", "confidence")
             values = store(seeds.union(pointed_at).groupBy("value").agg(F.max("trust").alias("trust")))
         return patterns, values
 
@@ -226,7 +226,7 @@ def with_personal_data(docs: DataFrame, discoveries: Discoveries | None = None,
     rows = wrapped(docs, key=content_key(text), seeds=per_text("seed_spans", seed_spans, SPANS, text))
     spans = F.coalesce(F.concat("seeds", "discovered"), "seeds")
     in_order = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
-    return unwrapped(rows.join(discoveries.spans, "key", "left"), {"spans": in_order})
+    return unwrapped(salted_join(rows, discoveries.spans, "key", "left"), {"spans": in_order})
 
 
 def _masked(text: str | None, spans: list[dict]) -> str | None:

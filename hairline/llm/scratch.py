@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder.
 
-They are Parquet rather than checkpoints because Spark then knows their true size: it broadcasts one only
-if it lies under the session's threshold, and otherwise shuffles it and splits the hot keys of the join.
+They are Parquet rather than checkpoints because their true size is then known: one is broadcast only
+if it lies under the session's threshold.
 """
 
 from __future__ import annotations
@@ -12,14 +12,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hairline.runtime import broadcast_if_small, input_bytes
 from hairline.sources.files import Location
 
 Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# A table takes about this many times its packed size as a broadcast.
-_UNPACKED = 32
 
 
 def _written(rows: DataFrame, location: Location) -> DataFrame:
@@ -45,11 +42,3 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     numbers = itertools.count()
     with Location.temporary(spark, "corpus") as folder:
         yield lambda rows: _written(rows, folder / str(next(numbers)))
-
-
-def looked_up(table: DataFrame) -> DataFrame:
-    """A stored table as the only side of a join that may be broadcast, and that only if its files are small.
-
-    Spark takes rows that were exploded from a small table for small too, and would broadcast those instead.
-    """
-    return broadcast_if_small(table, _UNPACKED * input_bytes(table))

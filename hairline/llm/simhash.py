@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from hairline.llm.golay import nearby_indices
 from hairline.llm.graphs import LINKS, smallest_reachable, spanning_links, with_blocks
+from hairline.llm.joins import salted_join, shuffle_tasks
 from hairline.llm.rows import wrapped
-from hairline.llm.scratch import Store, looked_up, stored, working_tables
+from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.text import column_batches, content_key, per_text, text_of, utf8_of
 
 SHINGLE_WORDS = 4
@@ -32,6 +33,7 @@ _SHINGLE_SEED = 42
 _SEGMENTS = (range(0, 22), range(22, 43), range(43, 64))
 _SHINGLES_AT_ONCE = 1 << 15
 _BLOCK_SIZE = 1024
+_LONG_KEYS_FROM = 20_000_000
 # An odd multiplier that keeps the keys of different tables apart.
 _TABLE_STEP = 0x9E3779B97F4A7C15
 
@@ -109,7 +111,7 @@ def _postings(nodes: DataFrame, tables: list[_Table], keys_each: int | None) ->
 
 
 def _links(nodes: DataFrame, max_distance: int, long_keys: bool, store: Store) -> DataFrame:
-    """A look-up meets whole blocks, so a crowded key makes few rows, and the join can split it."""
+    """A look-up meets whole blocks, so a crowded key makes few rows. Its look-ups are dealt to a task per block."""
 
     def verified(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found = batch["filed"].flatten().to_numpy()
@@ -119,21 +121,31 @@ def _links(nodes: DataFrame, max_distance: int, long_keys: bool, store: Store) -
 
     tables = _tables(long_keys)
     filed = with_blocks(_postings(nodes, tables, keys_each=1), _BLOCK_SIZE, store)
-    index = looked_up(store(filed.groupBy("key", "block").agg(F.collect_list("node").alias("filed"))))
-    met = _postings(nodes, tables, keys_each=None).join(index, "key").where(F.col("filed") != F.array("node"))
+    index = store(filed.groupBy("key", "blocks", "block").agg(F.collect_list("node").alias("filed")))
+    tasks = F.least(F.coalesce("blocks", F.lit(1)), F.lit(shuffle_tasks(nodes.sparkSession)))
+    copies = index.select("key", "filed", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"))
+    crowded = store(index.where("blocks > 1").select("key", "blocks").distinct())
+    seekers = salted_join(_postings(nodes, tables, keys_each=None), crowded, "key", "left")
+    seekers = seekers.select("key", "node", F.pmod(F.xxhash64("node"), tasks).alias("task"))
+    # Spark takes rows that were exploded from a small table for small too, and would broadcast them.
+    met = seekers.join(copies.hint("merge"), ["key", "task"]).where(F.col("filed") != F.array("node"))
     return met.select("node", "filed").mapInArrow(lambda batches: spanning_links(map(verified, batches)), LINKS)
 
 
-def fingerprint_components(rows: DataFrame, max_distance: int = MAX_DISTANCE, long_keys: bool = False) -> DataFrame:
+def fingerprint_components(
+    rows: DataFrame, max_distance: int = MAX_DISTANCE, long_keys: bool | None = None
+) -> DataFrame:
     """Each distinct fingerprint of rows (fingerprint, label) with the smallest label it reaches, as `component`.
 
     long_keys changes no result. It makes three times as many keys and about forty times fewer chance
-    meetings, which pays from some tens of millions of distinct fingerprints.
+    meetings. By default they are used from where that pays: twenty million distinct fingerprints.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Three Golay segments cover distances from 0 to {MAX_DISTANCE}.")
     with working_tables(rows.sparkSession) as store:
         nodes = store(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("label").alias("label")))
+        if long_keys is None:
+            long_keys = nodes.count() >= _LONG_KEYS_FROM
         components = smallest_reachable(nodes, _links(nodes, max_distance, long_keys, store), store)
         return stored(components.select(F.col("node").alias("fingerprint"), "component"))
 
@@ -145,7 +157,7 @@ def near_duplicate_groups(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    long_keys: bool = False,
+    long_keys: bool | None = None,
 ) -> DataFrame:
     """The id, fingerprint and component_id of every row: the smallest id it reaches by steps of max_distance bits.
 
@@ -153,7 +165,7 @@ def near_duplicate_groups(
     component has a null id only if all its rows have. Equal fingerprints are searched for once.
     """
     rows = stored(docs.select(id_column, simhash(text_column, shingle_words)).toDF("label", "fingerprint"))
-    grouped = rows.join(fingerprint_components(rows, max_distance, long_keys), "fingerprint")
+    grouped = salted_join(rows, fingerprint_components(rows, max_distance, long_keys), "fingerprint")
     return grouped.select(F.col("label").alias(id_column), "fingerprint", F.col("component").alias("component_id"))
 
 
@@ -164,7 +176,7 @@ def drop_near_duplicates(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    long_keys: bool = False,
+    long_keys: bool | None = None,
 ) -> DataFrame:
     """Exactly one unchanged row of each near_duplicate_groups component, even if its id or the whole row is repeated.
 

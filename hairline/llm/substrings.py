@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hairline.llm.joins import salted_join
 from hairline.llm.rows import unwrapped, wrapped
 from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.text import content_key, per_text, place_weights, utf8_of, window_hashes, word_hashes
@@ -70,7 +71,7 @@ def _minimisers(text: bytes, window: int, weights: np.ndarray) -> tuple | None:
 def _recurring_spans(spans: DataFrame, store: Store) -> DataFrame:
     """By text key, the spans (key, name, start, end, copies) whose name occurs more than once."""
     recurring = store(spans.groupBy("name").agg(F.sum("copies").alias("total")).where("total > 1").select("name"))
-    found = spans.join(recurring, "name", "left_semi")
+    found = salted_join(spans, recurring, "name", "left_semi")
     return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -84,7 +85,7 @@ def _regions(texts: DataFrame, window: int, store: Store) -> DataFrame:
     find = partial(_minimisers, window=window, weights=place_weights((window + 2) // 3))
     found = per_text("minimisers", find, "name array<bigint>, start array<int>, end array<int>", F.col("text"))
     minimisers = store(_unzipped(texts, "key", found)).withColumn("copies", F.lit(1))
-    suspects = texts.join(store(_recurring_spans(minimisers, store)), "key")
+    suspects = salted_join(texts, store(_recurring_spans(minimisers, store)), "key")
     regions = per_text("regions", cut, "array<struct<start: int, text: binary>>", F.col("text"), F.col("spans"))
     return store(
         suspects.select("key", F.inline(regions))
@@ -153,4 +154,4 @@ def remove_repeated_passages(
     left = per_text("remainder", remove, schema, utf8_of(f"row.{text_column}"), F.col("spans"))
     added = {"kept_text": F.col("left.text").cast("string")}
     added |= {name: F.col(f"left.{name}") for name in ("n_words", "n_removed", "removed_spans")}
-    return unwrapped(keyed.join(repeated, "key", "left").withColumn("left", left), added)
+    return unwrapped(salted_join(keyed, repeated, "key", "left").withColumn("left", left), added)

@@ -11,8 +11,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hairline.llm.joins import salted_join
 from hairline.llm.rows import unwrapped, wrapped
-from hairline.llm.scratch import Store, looked_up, stored, working_tables
+from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.text import text_of
 
 ALLOW, BLOCK = "allow", "block"
@@ -99,7 +100,7 @@ def rule_index(rules: DataFrame, urls: DataFrame, store: Store = stored) -> Data
     """token and rule: each rule under its token that the fewest of the URLs have. Of equally rare ones, the longest."""
     options = rules.select("rule", F.explode_outer("tokens").alias("token")).fillna({"token": _ANY_TOKEN})
     wanted = store(options.select("token").distinct())
-    counts = _with_tokens(urls).join(wanted, "token", "left_semi").groupBy("token").count()
+    counts = salted_join(_with_tokens(urls), wanted, "token", "left_semi").groupBy("token").count()
     rarity = F.struct(F.zeroifnull("count"), -F.length("token"), "token")
     counted = options.join(store(counts), "token", "left")
     return store(counted.groupBy("rule").agg(F.min_by("token", rarity).alias("token")))
@@ -116,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url") -> D
     host, path = _host_and_path("url")
     with working_tables(pages.sparkSession) as store:
         urls = store(rows.select("url").distinct())
-        candidates = _with_tokens(urls).join(looked_up(rule_index(rules, urls, store)), "token")
+        candidates = salted_join(_with_tokens(urls), rule_index(rules, urls, store), "token")
         subject = F.when(F.col("rule.is_site"), F.concat(host, path)).otherwise(_lower("url"))
         # Unlike rlike, regexp_instr keeps the expression that it compiled last.
         fitting = candidates.where(F.regexp_instr(subject, F.col("rule.regex")) > 0)
@@ -128,4 +129,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url") -> D
         "verdict": F.coalesce("best.action", F.lit(ALLOW)),
         "pattern": F.when(~F.col("best.is_site"), F.col("best.name")),
     }
-    return unwrapped(rows.join(decided, "url", "left"), added)
+    return unwrapped(salted_join(rows, decided, "url", "left"), added)

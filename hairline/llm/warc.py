@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hairline.llm.joins import salted_join
 from hairline.llm.rows import unwrapped, wrapped
 from hairline.llm.scratch import stored, working_tables
 from hairline.runtime import parse_schema, tune_for_bulky_rows
@@ -122,7 +123,7 @@ def write_warc(
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes)
     originals = large.groupBy("digest").agg(F.min("page_id").alias("original_id"), F.count("*").alias("copies"))
     with working_tables(spark) as store:
-        records = rows.join(store(originals.where("copies > 1").drop("copies")), "digest", "left")
+        records = salted_join(rows, store(originals.where("copies > 1").drop("copies")), "digest", "left")
         records = records.withColumn("original_id", F.nullif("original_id", "page_id"))
         (total,) = records.mapInArrow(write, "records bigint").agg(F.zeroifnull(F.sum("records"))).first()
     (output / "_SUCCESS").write()
@@ -249,4 +250,4 @@ def resolve_revisits(records: DataFrame, values: Mapping[str, Column]) -> DataFr
     originals = rows.where("NOT revisit").join(rows.where("revisit").select("key").distinct(), "key")
     originals = stored(originals.dropDuplicates(["key"]).select("key", F.col("own").alias("original")))
     resolved = F.when(F.col("revisit"), F.col("original")).otherwise(F.col("own"))
-    return unwrapped(rows.join(originals, "key", "left"), {name: resolved[name] for name in values})
+    return unwrapped(salted_join(rows, originals, "key", "left"), {name: resolved[name] for name in values})
