@@ -37,12 +37,14 @@ class Grid:
         """The end of the slot (end - width, end] that holds a sample."""
         return ceil_to(F.col("at"), self.slot_width)
 
+    def times(self, start: Column, end: Column) -> Column:
+        """The times of evaluation in [start, end), as an array."""
+        first = ceil_to(start, self.step)
+        return F.when(first < end, F.sequence(first, end - 1, F.lit(self.step))).otherwise(F.array())
+
     def expand(self, slots: DataFrame, window: int) -> DataFrame:
         """Each slot once for every time `t` whose window holds it."""
-        offsets = F.sequence(F.lit(0), F.lit(window - 1).cast("bigint"), F.lit(self.step))
-        expanded = slots.withColumn("offset", F.explode(offsets))
-        timed = expanded.withColumn("t", ceil_to(F.col("slot"), self.step) + F.col("offset"))
-        return timed.where(F.col("t") - window < F.col("slot")).drop("offset")
+        return slots.withColumn("t", F.explode(self.times(F.col("slot"), F.col("slot") + window)))
 
 
 def is_finite(reading: str = "reading") -> Column:
@@ -101,13 +103,18 @@ def _linked(slots: DataFrame) -> DataFrame:
     )
 
 
-def _is_newest() -> Column:
-    return F.expr("next_slot IS NULL OR next_slot > t")
+def _newest_until(window: int) -> Column:
+    return F.least("next_slot", F.col("slot") + window)
+
+
+def _while_newest(linked: DataFrame, grid: Grid, window: int) -> DataFrame:
+    """Each slot once for every time `t` at which it is the newest of its series in the window."""
+    return linked.withColumn("t", F.explode(grid.times(F.col("slot"), _newest_until(window))))
 
 
 def latest_values(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
     """Per series and t, last_at and last: the newest sample in the window."""
-    return grid.expand(_linked(slots), window).where(_is_newest()).select(*SERIES, "t", "last_at", "last")
+    return _while_newest(_linked(slots), grid, window).select(*SERIES, "t", "last_at", "last")
 
 
 def instant_rates(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
@@ -115,7 +122,7 @@ def instant_rates(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
     pairs = _linked(slots).withColumns(
         {"from_at": F.coalesce("second_last_at", "before_at"), "start": F.coalesce("second_last", "before")}
     )
-    current = grid.expand(pairs, window).where(_is_newest() & (F.col("from_at") > F.col("t") - window))
+    current = _while_newest(pairs, grid, window).where(F.col("from_at") > F.col("t") - window)
     rate = F.expr("if(last < start, last, last - start)") / (F.expr("last_at - from_at") / SECOND)
     return current.select(*SERIES, "t", rate.alias("rate"))
 
@@ -146,9 +153,15 @@ def increases(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
 
 
 def _merge_slots(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
-    """The summary of each window. Only its oldest slot, its newest and those with a reset have to be looked at."""
+    """The summary of each window, from only its oldest slot, its newest and those with a reset.
+
+    So a slot of a steady counter is expanded twice, however many windows hold it.
+    """
     so_far = F.sum("samples").over(Window.partitionBy(*SERIES).orderBy("slot"))
-    expanded = grid.expand(_linked(slots).withColumn("so_far", so_far), window)
+    slot, newest_until = F.col("slot"), _newest_until(window)
+    needed_from = F.expr(f"if(resets > 0 OR first < before, slot, before_at + {window:d})")
+    times = F.concat(grid.times(slot, newest_until), grid.times(F.greatest(newest_until, needed_from), slot + window))
+    expanded = _linked(slots).withColumn("so_far", so_far).withColumn("t", F.explode(times))
     marked = expanded.withColumn("oldest", F.expr(f"before_at IS NULL OR before_at <= t - {window:d}"))
     summary = (
         "max(so_far) - min(so_far - samples) AS samples",
@@ -158,8 +171,7 @@ def _merge_slots(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
         "max_by(last, slot) AS last",
         "sum(lost + if(NOT oldest AND first < before, before, 0)) AS lost",
     )
-    telling = marked.where(_is_newest() | F.expr("oldest OR resets > 0 OR first < before"))
-    return telling.groupBy(*SERIES, "t").agg(*map(F.expr, summary))
+    return marked.groupBy(*SERIES, "t").agg(*map(F.expr, summary))
 
 
 def with_full_growth(slots: DataFrame) -> DataFrame:
