@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hairline.llm.joins import shuffle_tasks
 from hairline.llm.rows import unwrapped, wrapped
 from hairline.llm.scratch import stored, working_tables
+from hairline.operators.joins import shuffle_tasks
 
 _GAP, _PIECE = 0, 1
 # Each size has several ranges, so that a common size is shared by many tasks. Their counts reach the planner.

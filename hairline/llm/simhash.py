@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from hairline.llm.golay import nearby_indices
 from hairline.llm.graphs import LINKS, smallest_reachable, spanning_links, with_blocks
-from hairline.llm.joins import salted_join, shuffle_tasks
 from hairline.llm.rows import wrapped
 from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.text import column_batches, content_key, per_text, text_of, utf8_of
+from hairline.operators.joins import salted_join, shuffle_tasks
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

@@ -1,63 +1,10 @@
-from contextlib import contextmanager
-
 import pytest
 from pyspark.sql import functions as F
 
 from hairline.llm import queries
-from hairline.llm.joins import salted_join
-from hairline.llm.scratch import stored
-from tests.llm.corpus import frame, tuples
-
-TASKS = 12
-
-
-@contextmanager
-def without_broadcasts(spark, tasks=3):
-    """As on a large corpus, and without Spark's own remedies for skew."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.enabled": "false",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": str(tasks),
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-def skewed_rows(spark, count=30_000):
-    """A third of the rows have key 0, and another third no key."""
-    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
-    return spark.range(count, numPartitions=TASKS).selectExpr(key, "id")
-
-
-@pytest.fixture(scope="module")
-def table(spark):
-    rows = [(0, "hot"), (0, "hot too"), (None, "never"), (-1, "unused"), *((key, "cold") for key in range(1, 900))]
-    return stored(frame(spark, rows, "key bigint, value string"))
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-@pytest.mark.parametrize("count", [0, 6000])
-def test_the_result_is_that_of_a_plain_join(spark, table, how, count):
-    rows = skewed_rows(spark, count)
-    expected = rows.join(table, "key", how)
-    assert tuples(salted_join(rows, table, "key", how)) == tuples(expected)
-    with without_broadcasts(spark, TASKS):
-        joined = salted_join(rows, table, "key", how)
-        assert joined.columns == expected.columns and tuples(joined) == tuples(expected)
-
-
-def test_hot_keys_and_null_keys_are_spread_over_tasks(spark, table):
-    with without_broadcasts(spark, 4 * TASKS):
-        joined = salted_join(skewed_rows(spark), table, "key", "left").where("key IS NULL OR value = 'hot'")
-        loads = tuples(joined.select("key", F.spark_partition_id().alias("task")))
-    assert loads.total() == 20_000 and max(loads.values()) < 3400
+from hairline.runtime import materialise
+from tests.llm.corpus import tuples
+from tests.support.settings import without_broadcasts
 
 
 @pytest.mark.parametrize(
@@ -77,8 +24,8 @@ def test_results_stay_the_same_when_every_repeated_key_is_salted(spark, tiny_tab
 
     def repeated_keys(rows, key):
         counts = rows.groupBy(F.col(key).alias("hot_key")).count().where("count > 1")
-        return stored(counts.select("hot_key", F.lit(3).alias("shares")))
+        return materialise(counts.select("hot_key", F.lit(3).alias("shares")))
 
-    monkeypatch.setattr("hairline.llm.joins._hot_keys", repeated_keys)
+    monkeypatch.setattr("hairline.operators.joins._hot_keys", repeated_keys)
     with without_broadcasts(spark):
         assert tuples(query(spark, tiny_tables)) == expected
