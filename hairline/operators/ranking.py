@@ -18,6 +18,8 @@ _BUCKET_BITS = 13
 MAX_BUCKETS = 1 << _BUCKET_BITS
 ROWS_PER_BUCKET = 4096
 
+# With one sampled key per bucket, the largest bucket would be about ten times the average.
+_SAMPLED_PER_BUCKET = 4
 _OFFSET_ROW_BYTES = 64
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -40,8 +42,10 @@ def range_bucket(rows: DataFrame, order: Sequence[str], rows_per_bucket: int = R
     """
     key = F.struct(*order)
     keys = rows.select(key.alias("key"))
-    sampled = keys.sample(1 / rows_per_bucket, seed=0).orderBy(F.xxhash64("key")).limit(MAX_BUCKETS - 1)
-    count, text = sampled.agg(F.count("*"), F.to_json(F.collect_list("key"), _EXACT_TIMES)).first()
+    sampled = keys.sample(min(1.0, _SAMPLED_PER_BUCKET / rows_per_bucket), seed=0)
+    sampled = sampled.orderBy(F.xxhash64("key")).limit(_SAMPLED_PER_BUCKET * (MAX_BUCKETS - 1))
+    chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % _SAMPLED_PER_BUCKET == 0)
+    count, text = sampled.agg(F.size(chosen), F.to_json(chosen, _EXACT_TIMES)).first()
     boundaries = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _EXACT_TIMES))
 
     def advance(bucket: Column, stride: Column) -> Column:
