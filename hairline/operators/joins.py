@@ -22,16 +22,20 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialise(sample.groupBy("hot_key").agg(shares.alias("shares")).where("shares > 1"))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, excerpt: DataFrame | None = None
+) -> DataFrame:
     """An inner, left or left_semi join with a written table, in which no task gets all rows of a hot key.
 
     A table under the session's broadcast threshold leaves the rows where they lie. Otherwise a sample of the keys,
     which changes no result, shows the hot ones. Their rows are dealt to several tasks, and each of these gets a
     copy of the table's rows for that key. Rows are dealt by input partition, so a retried task deals them alike.
+
+    Sampling reads the rows twice more. If they are costly to compute, pass a random excerpt to be sampled instead.
     """
     if input_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), key, how)
-    hot = F.broadcast(_hot_keys(rows, key))
+    hot = F.broadcast(_hot_keys(rows if excerpt is None else excerpt, key))
     rows, table = (side.join(hot, F.col(key).eqNullSafe(F.col("hot_key")), "left") for side in (rows, table))
     shares = F.coalesce("shares", F.lit(1))
     dealt = rows.withColumn("salt", F.spark_partition_id() % shares).drop(*hot.columns)

@@ -45,6 +45,22 @@ def test_hot_keys_and_null_keys_are_spread_over_tasks(spark, table):
     assert loads.total() == 20_000 and max(loads.values()) < 3400
 
 
+def test_an_excerpt_shows_the_hot_keys_and_the_rows_are_computed_once(spark, table):
+    rows, computed = skewed_rows(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    with without_broadcasts(spark, 4 * TASKS):
+        costly = rows.mapInArrow(counted, rows.schema)
+        joined = salted_join(costly, table, "key", "left_semi", excerpt=rows.sample(0.25, seed=1))
+        loads = bag(joined.where("key = 0").select(F.spark_partition_id()))
+    assert computed.value == 30_000
+    assert loads.total() == 10_000 and max(loads.values()) < 3400
+
+
 def test_a_drain_needs_no_broadcast_of_its_files(spark, tables):
     expected = bag(feedback_backlog_drain(spark, tables))
     with without_broadcasts(spark):
