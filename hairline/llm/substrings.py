@@ -31,6 +31,8 @@ WINDOW = 35
 
 _PLACE_MASK = (1 << 32) - 1
 _REGION_END = 0
+# The share of regions that is walked ahead to find the nodes too common for one task. It changes no result.
+_SCOUTED = 0.01
 _WORD_WITH_SPACE = re.compile(rb"\s*\S+\s*")
 
 
@@ -117,7 +119,9 @@ def _paths(regions: DataFrame, window: int, store: Store) -> DataFrame:
     visits = _unzipped(regions, "region", walks)
     passages = visits.groupBy("node").agg(F.min("passage").alias("one"), F.max("passage").alias("another"))
     junctions = store(passages.where(f"one != another OR one = {_REGION_END}").select("node"))
-    cuts = visits.join(junctions, "node", "left_semi").groupBy("region").agg(F.collect_list("place").alias("places"))
+    scouted = _unzipped(regions.sample(_SCOUTED, seed=0), "region", walks)
+    at_junctions = salted_join(visits, junctions, "node", "left_semi", excerpt=scouted)
+    cuts = at_junctions.groupBy("region").agg(F.collect_list("place").alias("places"))
     schema = "array<struct<name: binary, start: int, end: int>>"
     paths = per_text("paths", read, schema, F.col("text"), F.col("start"), F.col("places"))
     return store(regions.join(store(cuts), "region").select("key", "copies", F.inline(paths)))
