@@ -43,10 +43,16 @@ def _unzipped(rows: DataFrame, key: str, arrays: Column) -> DataFrame:
     return rows.select(key, F.inline(F.arrays_zip(*fields)))
 
 
-def _merged(spans: list[dict]) -> list[list[int]]:
-    """Sorted spans, with those that touch or overlap made one."""
+def _packed_span() -> Column:
+    """start and end in one number, which is much cheaper than a struct to gather and to hand to Python."""
+    return F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
+
+
+def _merged(spans: list[int]) -> list[list[int]]:
+    """The start and end of packed spans, in order, with those that touch or overlap made one."""
     merged = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
+    for span in sorted(spans):
+        start, end = span >> 32, span & _PLACE_MASK
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -71,16 +77,16 @@ def _minimisers(text: bytes, window: int, weights: np.ndarray) -> tuple | None:
 
 
 def _recurring_spans(spans: DataFrame, store: Store) -> DataFrame:
-    """By text key, the spans (key, name, start, end, copies) whose name occurs more than once."""
+    """By text key, the spans (key, name, start, end, copies) whose name occurs more than once, packed."""
     recurring = store(spans.groupBy("name").agg(F.sum("copies").alias("total")).where("total > 1").select("name"))
     found = salted_join(spans, recurring, "name", "left_semi")
-    return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return found.groupBy("key").agg(F.collect_set(_packed_span()).alias("spans"))
 
 
 def _regions(texts: DataFrame, window: int, store: Store) -> DataFrame:
     """The stretches that may hold a repeated window. Those of equal texts come once, with their number of copies."""
 
-    def cut(text: bytes, spans: list[dict]) -> list[tuple]:
+    def cut(text: bytes, spans: list[int]) -> list[tuple]:
         words = text.split()
         return [(start, b" ".join(words[start:end])) for start, end in _merged(spans)]
 
@@ -127,7 +133,7 @@ def _paths(regions: DataFrame, window: int, store: Store) -> DataFrame:
     return store(regions.join(store(cuts), "region").select("key", "copies", F.inline(paths)))
 
 
-def _remainder(text: bytes, spans: list[dict] | None, keep_layout: bool) -> tuple:
+def _remainder(text: bytes, spans: list[int] | None, keep_layout: bool) -> tuple:
     words = _WORD_WITH_SPACE.findall(text) if keep_layout and not text.isspace() else text.split()
     removed = _merged(spans or [])
     bounds = [0, *(bound for span in removed for bound in span), len(words)]
