@@ -29,19 +29,26 @@ def _among(values: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(values))
 
 
-_STARTS_NO_SPACE = ~_among(_SPACE_LEADS)
 _LETTER = _among(string.ascii_letters.encode())
 _STOPS = ",."
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_leads(tokenizer: Tokenizer) -> np.ndarray:
+    """Marks the bytes that are sure to begin a word: neither white space nor an added token can start with them."""
+    added = b"".join(token.content.encode()[:1] for token in tokenizer.get_added_tokens_decoder().values())
+    return ~_among(_SPACE_LEADS + added)
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray, word_leads: np.ndarray) -> np.ndarray:
     """Marks places at which byte-level BPE starts anew whatever came before.
 
-    These are a word's leading space, both sides of the line feed before a word, and a stop after a letter.
+    These are the start of a text, a word's leading space, both sides of the line feed before a word, and a stop after a
+    letter. Blanks at the end of a text, or before an added token, stay together.
     """
     starts = np.zeros(len(data) + 1, bool)
+    starts[offsets] = True
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    blanks = blanks[_STARTS_NO_SPACE[data[blanks + 1]]]
+    blanks = blanks[word_leads[data[blanks + 1]] & ~starts[blanks + 1]]
     starts[blanks] = starts[blanks[data[blanks] != ord(" ")] + 1] = True
     for stop in _STOPS:
         before = np.flatnonzero(data[1:] == ord(stop))
@@ -82,9 +89,7 @@ class Encoder(NamedTuple):
         if not self.by_word:
             return [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
         data, offsets = bytes_and_offsets(texts)
-        starts = _word_starts(data)
-        starts[offsets] = True
-        starts = np.flatnonzero(starts)
+        starts = np.flatnonzero(_word_starts(data, offsets, _word_leads(self.tokenizer)))
         words = texts_between(data, starts).dictionary_encode()
         ids, word_offsets = bytes_and_offsets(self._encoded_words(words.dictionary).take(words.indices))
         return np.split(ids.view(ID_TYPE), word_offsets[starts.searchsorted(offsets[1:-1])] // ID_TYPE.itemsize)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from hairline.llm.packing import assemble, best_fit
@@ -65,6 +65,9 @@ def checked_sequence_count(packed, capacity):
 
 
 @settings(max_examples=400, deadline=None)
+@example(texts=["\n\n", "."])
+@example(texts=["Hello.\n\n", "World", "two  ", "", "blanks"])
+@example(texts=["a\n\n<|endoftext|>", "b  <|endoftext|> c"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, texts):
     assert encoder.by_word
