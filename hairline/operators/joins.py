@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hairline.runtime import input_bytes, materialise
+from hairline.runtime import MAX_BROADCAST_BYTES, input_bytes, materialise, total_bytes
 
 _SAMPLED_PER_TASK = 200
 
@@ -14,6 +14,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    """Small files can unpack to any size, so a table whose files are small enough is also measured."""
+    if input_bytes(table) > table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return False
+    as_text = table.select([table[name].cast("string") for name in table.columns])
+    return as_text.agg(total_bytes(table.columns)).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """hot_key, and the number of tasks that it fills as `shares`. There are hardly more such keys than tasks."""
     fraction = min(1.0, _SAMPLED_PER_TASK * shuffle_tasks(rows.sparkSession) / max(rows.count(), 1))
@@ -27,17 +35,17 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or left_semi join with a written table, in which no task gets all rows of a hot key.
 
-    A table under the session's broadcast threshold leaves the rows where they lie. Otherwise a sample of the keys,
+    A table that is small both on disk and unpacked leaves the rows where they lie. Otherwise a sample of the keys,
     which changes no result, shows the hot ones. Their rows are dealt to several tasks, and each of these gets a
     copy of the table's rows for that key. Rows are dealt by input partition, so a retried task deals them alike.
 
     Sampling reads the rows twice more. If they are costly to compute, pass a random excerpt to be sampled instead.
     """
-    if input_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if _fits_a_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = F.broadcast(_hot_keys(rows if excerpt is None else excerpt, key))
     rows, table = (side.join(hot, F.col(key).eqNullSafe(F.col("hot_key")), "left") for side in (rows, table))
     shares = F.coalesce("shares", F.lit(1))
     dealt = rows.withColumn("salt", F.spark_partition_id() % shares).drop(*hot.columns)
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1))).drop(*hot.columns)
-    return dealt.join(copied, [key, "salt"], how).drop("salt")
+    return dealt.join(copied.hint("merge"), [key, "salt"], how).drop("salt")
