@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -57,6 +58,22 @@ def tune_for_bulky_rows(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Changes settings for the length of a block. A stream that is started inside it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def jvm_class(name: str) -> JavaClass:
     """For the few things that PySpark doesn't offer: the file system, the picture decoders and JDBC transactions."""
     return getattr(SparkContext._jvm, name)

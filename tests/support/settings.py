@@ -2,6 +2,8 @@
 
 from contextlib import contextmanager
 
+from hairline.runtime import session_settings
+
 
 @contextmanager
 def without_broadcasts(spark, tasks=3):
@@ -12,11 +14,5 @@ def without_broadcasts(spark, tasks=3):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": str(tasks),
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+    with session_settings(spark, settings):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
