@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hairline.llm import embeddings, mixing, packing, personal_data, simhash, substrings, toxicity, url_filter, warc
+from hairline.llm.divergence import SourceAudit
+from hairline.llm.neighbours import VectorIndex
 from hairline.llm.scratch import stored
 from hairline.llm.tokens import token_pieces
 from hairline.runtime import local_rows
@@ -18,6 +20,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PRUNING_FACTOR = 2.0
 SITE_RULES = (
     {"action": "block", "host": "net", "path": "/"},
     {"action": "allow", "host": "example.net", "path": "/en/"},
@@ -185,3 +188,50 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM texts LEFT JOIN covered USING (row_no)
 GROUP BY row_no, doc_id
 """
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of a language: how far it is from each other one, and the 200 terms that set it apart most."""
+    audit = SourceAudit(read_table(spark, folder, "documents"))
+
+    def part(rows: DataFrame, name: str, item: str) -> DataFrame:
+        return rows.selectExpr("lang", "source", f"'{name}' AS part", f"{item} AS item", "divergence AS value", "rank")
+
+    return part(audit.source_pairs(), "pair", "other_source").union(part(audit.telling_terms(), "term", "term"))
+
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3
+), matrix AS (
+    SELECT lang, source, term, in_lang::HUGEINT AS in_lang, coalesce(n, 0)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)
+), shares AS MATERIALIZED (
+    SELECT *, (1 + 1000000000 * (n + 1) // sum(n + 1) OVER own)::BIGINT AS p,
+           (1 + 1000000000 * (in_lang + 1) // sum(in_lang + 1) OVER own)::BIGINT AS q
+    FROM matrix WINDOW own AS (PARTITION BY lang, source)
+    UNION ALL BY NAME
+    SELECT DISTINCT lang, source, '' AS term, 1 AS p, 1 AS q FROM docs
+), priced AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p)::BIGINT AS value
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source != b.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM priced QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one, with their Euclidean distances."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = VectorIndex(vectors).nearest(vectors.where("vec_id % 100 = 0"), k=10, factor=PRUNING_FACTOR)
+    return found.selectExpr("query_id", "rank", "neighbour_id AS vec_id", "distance AS score")

@@ -8,6 +8,7 @@ STATEMENTS = {
     queries.archive_round_trip: queries.ARCHIVED_PAGES_SQL,
     queries.url_verdicts: queries.URL_VERDICTS_SQL,
     queries.passage_removal: queries.KEPT_WORDS_SQL,
+    queries.source_divergence: queries.SOURCE_DIVERGENCE_SQL,
 }
 
 
