@@ -75,6 +75,10 @@ class Location:
         system, path = self._hadoop()
         return system.isDirectory(path)
 
+    def make_folder(self) -> None:
+        system, path = self._hadoop()
+        system.mkdirs(path)
+
     def address(self) -> str:
         """The path with scheme and host, which means the same from anywhere."""
         system, path = self._hadoop()

@@ -65,6 +65,9 @@ class Bulky(NamedTuple):
         }
 
 
+PICTURE_FILES = Bulky("content", 8 << 10)
+
+
 def write_parquet(
     rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), bulky: Bulky | None = None
 ) -> None:
