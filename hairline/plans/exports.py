@@ -15,9 +15,10 @@ from hairline.functions.labels import file_name, has_listed_extension
 from hairline.functions.pixels import IMAGE_SIZE
 from hairline.functions.tensors import VALUE_TYPE, colour_tensor, gray_tensor, json_payload
 from hairline.operators.profiling import unloadable_rows
-from hairline.runtime import compute_and_join, spread, with_costly_column
+from hairline.runtime import spread, with_costly_column
 from hairline.sources.files import Location
 from hairline.sources.manifests import read_manifests
+from hairline.sources.picture_store import PictureStore
 from hairline.sources.writers import Bulky, report_problems, store_parquet
 
 PAYLOAD_MEMBERS = ("inputs", "instances")
@@ -27,27 +28,32 @@ _JSON_NUMBER_BYTES = 12
 
 
 def _decoded(files: DataFrame, content: str = "content") -> DataFrame:
-    return with_costly_column(spread(files), "picture", decode_picture(content)).where("picture IS NOT NULL")
+    return with_costly_column(files, "picture", decode_picture(content)).where("picture IS NOT NULL")
 
 
 def export_pixels(uploads: DataFrame, target: Location) -> DataFrame:
     """id and picture, at its own size, of the valid pictures in the feedback queue."""
-    pictures = _decoded(uploads, "image_data").select("id", "picture")
+    pictures = _decoded(spread(uploads), "image_data").select("id", "picture")
     return store_parquet(pictures, target, bulky=Bulky("picture.rgb", _USUAL_PICTURE_BYTES))
 
 
 def export_training_tensors(
-    manifests: DataFrame | str, files: DataFrame, target: Location, size: int = IMAGE_SIZE
+    manifests: DataFrame | str, files: PictureStore | DataFrame, target: Location, size: int = IMAGE_SIZE
 ) -> DataFrame:
-    """path, split_name, label and tensor of the listed pictures, by split. Unloadable rows are reported."""
+    """path, split_name, label and tensor of the listed pictures, by split. Unloadable rows are reported.
+
+    Other files are first put into a store of their own. Keep a PictureStore to serve several manifests from one set.
+    """
+    if not isinstance(files, PictureStore):
+        files = PictureStore(Location.until_exit(target.spark, "pictures")).fill(files)
     manifest = read_manifests(target.spark, manifests)
-    listed = _decoded(compute_and_join(files.select("path", "content"), lambda pruned: pruned, manifest, "path"))
+    listed = _decoded(files.listed(manifest))
     tensors = listed.select("path", "split_name", "label", colour_tensor(F.col("picture"), size).alias("tensor"))
     bulky = Bulky("tensor", VALUE_TYPE.itemsize * 3 * size**2)
     stored = store_parquet(tensors, target / "tensors", ["split_name"], bulky)
 
     loaded = stored.select("path", F.lit(True).alias("valid"))
-    verdicts = files.select("path").join(loaded, "path", "left").fillna(False)
+    verdicts = files.read().select("path").join(loaded, "path", "left").fillna(False)
     problems = unloadable_rows(manifest.join(verdicts, "path", "left"))
     report_problems(problems, target / "problems", "manifest rows have a missing or invalid file")
     return stored
@@ -56,7 +62,7 @@ def export_training_tensors(
 def export_gray_tensors(files: DataFrame, target: Location, size: int = IMAGE_SIZE) -> DataFrame:
     """file_name and tensor of the valid pictures."""
     tensor = gray_tensor(F.col("picture"), size)
-    tensors = _decoded(files).select(file_name().alias("file_name"), tensor.alias("tensor"))
+    tensors = _decoded(spread(files)).select(file_name().alias("file_name"), tensor.alias("tensor"))
     return store_parquet(tensors, target, bulky=Bulky("tensor", VALUE_TYPE.itemsize * size**2))
 
 
@@ -65,7 +71,7 @@ def export_payloads(files: DataFrame, target: Location, member: str = "inputs",
     if member not in PAYLOAD_MEMBERS:
         raise ValueError(f"A model server takes its tensor as {' or '.join(PAYLOAD_MEMBERS)}, not {member!r}.")
     payload = json_payload(F.col("picture"), member, size)
-    payloads = _decoded(files).select(file_name().alias("file_name"), payload.alias("payload"))
+    payloads = _decoded(spread(files)).select(file_name().alias("file_name"), payload.alias("payload"))
     return store_parquet(payloads, target, bulky=Bulky("payload", _JSON_NUMBER_BYTES * 3 * size**2))
 
 

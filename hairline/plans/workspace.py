@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable
@@ -19,6 +20,7 @@ from hairline.runtime import observed
 from hairline.sources.files import Location
 from hairline.sources.folders import read_pictures
 from hairline.sources.inputs import FILES, SCHEMAS, read_table
+from hairline.sources.picture_store import PictureStore
 from hairline.sources.queues import TableQueue
 from hairline.sources.table import Table
 
@@ -103,6 +105,12 @@ class Workspace:
         (self.root / _ADOPTED).publish(json.dumps({"folder": source.address(), "parts": parts}))
         return found
 
+    def raw_by_path(self) -> PictureStore:
+        """The raw set as it is now, bucketed for joins with manifests. The copy is made once for each of its states."""
+        state = hashlib.sha256(" ".join(self.raw.snapshot()).encode()).hexdigest()[:16]
+        store = PictureStore(self.root / "raw_by_path" / state)
+        return store if store.exists() else store.fill(self.raw.read())
+
     def attempt(self, job: str) -> AbstractContextManager[Attempt]:
         return resumable(self.root / "journal", job)
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hairline.operators.feedback import gate, poll_forecast
 from hairline.plans import feedback
 from hairline.plans.workspace import Workspace
+from hairline.sources.files import Location
 from hairline.sources.inputs import read_table
+from hairline.sources.named_queue import NamedQueue
 
 FEEDBACK_REQUESTS_SQL = r"""
 WITH requests AS (
@@ -55,6 +59,34 @@ FROM ({FEEDBACK_REQUESTS_SQL})
 """
 
 
+def feedback_queue_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates the table feedback_queue in a new database, takes over the queue and appends the logged flags.
+
+    All of that is done twice, as after a stop. The rows are then read by SQL.
+    """
+    database, place = f"queue_{uuid.uuid4().hex}", Location.scratch(spark, "named-queue")
+    spark.sql(f"CREATE DATABASE {database} LOCATION :place", {"place": place.address()})
+    for _ in range(2):
+        queue = NamedQueue(place / "feedback_queue", f"{database}.feedback_queue")
+        queue.take_over(read_table(spark, folder, "feedback_images"))
+        feedback.append_flags(queue, read_table(spark, folder, "api_requests"))
+    return spark.sql(
+        "SELECT id, label, created_at, bigint(octet_length(image_data)) AS size_bytes, md5(image_data) AS image_md5 "
+        f"FROM {database}.feedback_queue"
+    )
+
+
+SERIAL_QUEUE_SQL = f"""
+SELECT id, label, created_at, octet_length(image_data) AS size_bytes, md5(image_data) AS image_md5 FROM (
+    SELECT id, label, created_at, image_data FROM feedback_images
+    UNION ALL
+    SELECT (SELECT coalesce(max(id), 0) FROM feedback_images) + row_number() OVER (ORDER BY received_at, request_id),
+        label, received_at, image_data
+    FROM ({FEEDBACK_REQUESTS_SQL}) WHERE outcome = 'stored'
+)
+"""
+
+
 def feedback_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether enough feedback is queued for a rebuild, and what the batch that is due holds."""
     return gate(read_table(spark, folder, "feedback_images"))

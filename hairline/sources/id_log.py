@@ -14,7 +14,7 @@ IDS_PER_RANGE = 1 << 14
 _MAX_FOLDERS = 1 << 16
 _FOLDERS_WORTH_A_LISTING = 64
 # Each task publishes its own files. Otherwise the next write would publish those that a stopped one left behind.
-_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 
 class IdLog:
@@ -52,7 +52,7 @@ class IdLog:
         """Adds rows whose ids the caller knows to be new, and returns their number."""
         by_range = typed(rows, self._schema).withColumn("id_range", self._range).hint("rebalance", "id_range")
         by_range, size = observed(by_range, count=F.count("*"))
-        by_range.write.options(**_COMMIT_BY_TASK).parquet(self.location.path, "append", "id_range")
+        by_range.write.options(**COMMIT_BY_TASK).parquet(self.location.path, "append", "id_range")
         return size.get["count"]
 
     def append_new(self, rows: DataFrame) -> int:

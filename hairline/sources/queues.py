@@ -33,7 +33,7 @@ class Queue(Protocol):
         """Removes the ids, all or none. Doing it again is harmless."""
 
 
-def _with_upload_bytes(rows: DataFrame) -> DataFrame:
+def with_upload_bytes(rows: DataFrame) -> DataFrame:
     """Decodes uploads that are stored as base64 text. Other text is kept, and later found to be no picture."""
     if not isinstance(rows.schema["image_data"].dataType, StringType):
         return rows
@@ -47,7 +47,7 @@ def oldest_rows(queue: DataFrame, limit: int) -> DataFrame:
 
 class TableQueue(Table):
     def __init__(self, location: Location, base: DataFrame | None = None):
-        base = None if base is None else _with_upload_bytes(base)
+        base = None if base is None else with_upload_bytes(base)
         super().__init__(location, SCHEMAS["feedback_images"], ["id"], base=base)
         self._departed = IdLog(location / "departed", "id bigint", "id")
 
@@ -62,7 +62,7 @@ class TableQueue(Table):
         if self.exists():
             queued = self.read().select("id")
             rows = self._departed.unknown(rows).join(queued, "id", "left_anti")
-        return self.append(_with_upload_bytes(rows))
+        return self.append(with_upload_bytes(rows))
 
     def delete(self, keys: DataFrame, tag: str = "") -> int:
         """Ids are noted before they leave, so append_new finds each in one place or the other at any time."""
@@ -102,7 +102,7 @@ class DatabaseQueue:
 
     def read(self) -> DataFrame:
         rows = self._select(f'SELECT "id", "image_data", "label", "{self._time_column}" FROM {self._table}')
-        return _with_upload_bytes(rows)
+        return with_upload_bytes(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Inserts the rows, creating the table if it is absent."""
