@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,16 @@ from hairline.runtime import spread, with_costly_column
 MAX_WEIGHT_BYTES = 512 << 20
 
 
+class Scorer(Protocol):
+    """What the scoring jobs need from a model of any kind."""
+
+    run_id: str
+    version: int | None
+
+    def scored(self, files: DataFrame, picture: Column, resample: str) -> DataFrame:
+        """Adds `score`, the probability of a crack in the decoded picture; null for null."""
+
+
 @dataclass(frozen=True, eq=False)
 class Model:
     """The weights of a convolutional network or of a contrast model. version is set once it is registered."""
@@ -32,6 +43,9 @@ class Model:
     def weight_bytes(self) -> int:
         return sum(values.nbytes for values in self.weights.values())
 
+    def scored(self, files: DataFrame, picture: Column, resample: str) -> DataFrame:
+        return with_costly_column(files, "score", score(picture, self, resample))
+
 
 def _scorer(weights: Weights) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
     """From the resized planes of some pictures to their probabilities of a crack."""
@@ -68,6 +82,6 @@ def score(picture: Column, model: Model, resample: str = SERVING_FILTER) -> Colu
     return scores(picture, [model], [resample])[0]
 
 
-def with_score(files: DataFrame, model: Model, content: str = "content", resample: str = SERVING_FILTER) -> DataFrame:
+def with_score(files: DataFrame, model: Scorer, content: str = "content", resample: str = SERVING_FILTER) -> DataFrame:
     """Adds `score`, which is null where the content is no valid picture."""
-    return with_costly_column(spread(files), "score", score(decode_picture(content), model, resample))
+    return model.scored(spread(files), decode_picture(content), resample)
