@@ -52,9 +52,9 @@ def json_string(value: Column) -> Column:
     return _if_typed(value, "STRING", "string")
 
 
-def json_integer(value: Column) -> Column:
-    """An unquoted whole number that fits 32 bits, else null."""
-    return _if_typed(value, "BIGINT", "int")
+def json_integer(value: Column, data_type: str = "int") -> Column:
+    """An unquoted whole number that fits the type, else null."""
+    return _if_typed(value, "BIGINT", data_type)
 
 
 def json_numbers(value: Column) -> Column:

@@ -43,9 +43,11 @@ def parse_pages(scrapes: DataFrame) -> DataFrame:
     """One row per line that is neither empty nor a comment. Works on a stream too.
 
     A sample line gives metric, labels, ts and reading. Any other is marked as malformed and keeps its text in `line`.
+    Pages that come from files hand on their `file`.
     """
+    origin = [name for name in ("scrape_id", "file") if name in scrapes.columns]
     lines = (
-        scrapes.select("scrape_id", "job", "instance", "ts", F.posexplode(F.split("body", "\n")).alias("place", "line"))
+        scrapes.select(*origin, "job", "instance", "ts", F.posexplode(F.split("body", "\n")).alias("place", "line"))
         .withColumn("line", F.btrim("line", F.lit(" \t")))
         .where("line != '' AND NOT startswith(line, '#')")
     )
@@ -57,7 +59,7 @@ def parse_pages(scrapes: DataFrame) -> DataFrame:
     sound = F.isnotnull("keys") & (F.size(F.array_distinct("keys")) == F.size("keys")) & (own_time | (millis == ""))
     values = F.transform(F.regexp_extract_all(pairs, F.lit(_PAIR), 2), _unescape)
     return keyed.select(
-        "scrape_id",
+        *origin,
         (F.col("place") + 1).alias("line_no"),
         "job",
         "instance",

@@ -49,6 +49,14 @@ class Panel:
     def shows(self) -> Column:
         return F.col("metric").isin(*self.metrics) & F.expr(self.label_filter)
 
+    def title(self) -> Column:
+        """The name on the dashboard, where each service counter is a panel of its own."""
+        return (F.col("metric") if "metric" in self.keys else F.lit(self.name)).alias("panel")
+
+    def line(self) -> list[Column]:
+        """The columns of LINE on the dashboard. What the panel aggregates away is an empty string."""
+        return [F.col(column) if column in self.keys else F.lit("").alias(column) for column in LINE]
+
     def points(self, samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
         return self.evaluate(self.roll_up(samples.where(self.shows()), grid.slot()), grid, self.window)
 
@@ -131,19 +139,18 @@ SERVICE_COUNTERS = Panel(
 DASHBOARD = (DISK_IO_RATE, CPU_USAGE, REQUESTS_LAST_HOUR, HTTP_REQUEST_RATE, MEMORY_USAGE, SERVICE_COUNTERS)
 
 
-def dashboard_points(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """panel, LINE, eval_at and value of every point, from one pass over the samples.
+def on_dashboard() -> Column:
+    """Whether any panel shows a sample."""
+    return reduce(operator.or_, (panel.shows() for panel in DASHBOARD))
 
-    Each service counter is a panel of its own. What a panel aggregates away is an empty string.
-    """
-    shown = samples.where(reduce(operator.or_, (panel.shows() for panel in DASHBOARD)))
-    slots = materialise(timeseries.counter_slots(shown, grid.slot()))
+
+def dashboard_points(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """panel, LINE, eval_at and value of every point, from one pass over the samples."""
+    slots = materialise(timeseries.counter_slots(samples.where(on_dashboard()), grid.slot()))
 
     def points(panel: Panel) -> DataFrame:
         evaluated = panel.evaluate(slots.where(F.col("metric").isin(*panel.metrics)), grid, panel.window)
-        name = F.col("metric") if "metric" in panel.keys else F.lit(panel.name)
-        line = (column if column in panel.keys else F.lit("").alias(column) for column in LINE)
-        return evaluated.select(name.alias("panel"), *line, "eval_at", F.col(panel.value).alias("value"))
+        return evaluated.select(panel.title(), *panel.line(), "eval_at", F.col(panel.value).alias("value"))
 
     return reduce(DataFrame.unionByName, map(points, DASHBOARD)).where("value IS NOT NULL")
 

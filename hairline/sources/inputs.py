@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from hairline.runtime import parse_schema
 from hairline.sources.files import Location
 
 FILES = "path string, modified_at timestamp, size_bytes bigint, content binary"
@@ -37,17 +39,22 @@ _MICRO_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table FOLDER/NAME.parquet, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The table FOLDER/NAME.parquet, which may be one file or a folder, partitioned in any way."""
+    schema = parse_schema(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(schema.names)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream of arriving files. A backlog is worked off in micro-batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in micro-batches of bounded size."""
     if files_per_batch:
-        reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _MICRO_BATCH_BYTES_PER_CORE)
-    table = Location(spark, folder) / f"{name}.parquet"
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", cores * _MICRO_BATCH_BYTES_PER_CORE)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same table as a stream of arriving files."""
+    schema, table = parse_schema(SCHEMAS[name]), Location(spark, folder) / f"{name}.parquet"
     # The file source refuses a single file unless it is named by a pattern.
-    return reader.parquet(table.path if table.is_folder() else f"{folder}/{{{name}.parquet}}")
+    path = table.path if table.is_folder() else f"{folder}/{{{name}.parquet}}"
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(path).select(schema.names)

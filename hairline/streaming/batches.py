@@ -1,6 +1,6 @@
 """Running a stream as micro-batches that change tables.
 
-No stream here uses a watermark: requests and samples arrive hours late and must still count. What
+No stream of this kind uses a watermark: requests and samples arrive hours late and must still count. What
 grows with the history is therefore kept in tables, where a micro-batch reads only the part it
 touches, and Spark's state store holds only what is bounded by the number of classes or series.
 """
@@ -16,6 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hairline.plans.workspace import Workspace
 
 
+def trigger(interval: str | None) -> dict:
+    """With an interval such as "5 minutes" a stream runs on; without one it ends when it has caught up."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
 def for_each_batch(
     stream: DataFrame,
     workspace: Workspace,
@@ -27,7 +32,6 @@ def for_each_batch(
     """Starts the stream, or resumes it from its checkpoint in the workspace.
 
     handle gets each micro-batch and a tag, which stays the same if the micro-batch is delivered again.
-    With an interval such as "5 minutes" the stream runs on; without one it ends when it has caught up.
     """
     checkpoint = workspace.root / "streams" / name
 
@@ -36,6 +40,5 @@ def for_each_batch(
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
         handle(batch, f"{name}-{stream_id}-{number}")
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
-    return writer.foreachBatch(deliver).trigger(**trigger).start()
+    return writer.foreachBatch(deliver).trigger(**trigger(interval)).start()
