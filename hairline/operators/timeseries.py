@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hairline.functions.times import MINUTE, SECOND, ceil_to
 from hairline.operators.exposition import label_set
+from hairline.runtime import with_costly_column
 
 SERIES = ("metric", "job", "instance", "label_set")
 
@@ -134,11 +135,27 @@ def increases(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
     gap of 1.1 sample spacings or more means that the series starts or ends there, and is extended by
     half a spacing only. The start is never extended to before the counter was 0.
     """
-    if window == grid.slot_width:
-        windows = grid.expand(slots, window)
-    else:
-        windows = _merge_slots(slots, grid, window)
+    windows = grid.expand(slots, window) if window == grid.slot_width else _merge_slots(slots, grid, window)
+    return _extrapolated(windows, window).drop("samples")
 
+
+def increases_of_lists(windows: DataFrame, window: int) -> DataFrame:
+    """The increases, and the number of `samples`, of windows whose pairs (at, reading) are `listed` in any order."""
+    steps = "zip_with(listed.reading, slice(listed.reading, 2, size(listed)), (this, next) -> if(next < this, this, 0))"
+    summary = (
+        "size(listed) AS samples",
+        "listed[0].at AS first_at",
+        "listed[0].reading AS first",
+        "element_at(listed, -1).at AS last_at",
+        "element_at(listed, -1).reading AS last",
+        f"aggregate({steps}, 0D, (so_far, step) -> so_far + step) AS lost",
+    )
+    ordered = with_costly_column(windows, "ordered", F.sort_array("listed"))
+    greatest = F.expr("filter(ordered, (sample, place) -> sample.at IS DISTINCT FROM get(ordered, place + 1).at)")
+    return _extrapolated(with_costly_column(ordered, "listed", greatest).selectExpr(*SERIES, "t", *summary), window)
+
+
+def _extrapolated(windows: DataFrame, window: int) -> DataFrame:
     def extension(gap: str) -> Column:
         # Scaled to whole numbers, because 1.1 is no exact double.
         return F.expr(f"if(10D * ({gap}) * (samples - 1) >= 11D * span, span / (samples - 1) / 2, {gap})")
@@ -148,7 +165,7 @@ def increases(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
         .withColumns({"rise": F.expr("last - first + lost"), "span": F.expr("last_at - first_at")})
         .withColumns({"lead_in": extension(f"first_at - t + {window:d}"), "lead_out": extension("t - last_at")})
         .withColumn("lead_in", F.expr("if(rise > 0 AND first >= 0, least(lead_in, span * first / rise), lead_in)"))
-        .selectExpr(*SERIES, "t", "rise * (span + lead_in + lead_out) / span AS increase")
+        .selectExpr(*SERIES, "t", "samples", "rise * (span + lead_in + lead_out) / span AS increase")
     )
 
 
