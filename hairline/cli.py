@@ -14,25 +14,35 @@ from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hairline.functions.labels import CLASS_FOLDERS
-from hairline.models.registry import served_model
+from hairline.models.pixel_features import N_FEATURES
+from hairline.models.registry import model_of_run, served_model
+from hairline.models.saved import save_model
+from hairline.models.scoring import Scorer
 from hairline.operators import panels
 from hairline.operators.feedback import BATCH_LIMIT
 from hairline.params import Params, load_params
-from hairline.plans import curation, feedback, ingest, monitoring, rebuild, serving, training
+from hairline.plans import curation, exports, feedback, ingest, monitoring, publishing, rebuild, serving, training
+from hairline.plans.archive import Archive
 from hairline.plans.preprocess import ProcessedSet, split
+from hairline.plans.requests import RequestLog
 from hairline.plans.workspace import Workspace
 from hairline.queries.catalogue import all_queries
 from hairline.runtime import build_session
 from hairline.sources.files import Location
 from hairline.sources.inputs import read_table, stream_table
+from hairline.sources.named_queue import NamedQueue
 from hairline.sources.queues import DatabaseQueue, Queue
+from hairline.sources.text_files import read_metric_pages, read_request_lines
 from hairline.sources.writers import current_edition, store_parquet
 from hairline.streaming import dataset as dataset_streams
 from hairline.streaming import feedback as feedback_streams
 from hairline.streaming import monitoring as monitoring_streams
 from hairline.streaming import requests as request_streams
+from hairline.streaming.dashboard import LiveDashboard
+from hairline.streaming.event_time import ClosedRates, RecentIntake
 
 Arguments = argparse.Namespace
 
@@ -42,50 +52,78 @@ def _utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def _live_panel(panel: panels.Panel) -> Callable:
-    return lambda workspace, samples, interval: monitoring_streams.LivePanel(workspace, panel).start(samples, interval)
+def _starter(stream: type, *settings: Any) -> Callable:
+    return lambda workspace, rows, interval: stream(workspace, *settings).start(rows, interval)
 
 
 # Each stream's input table, and the function that starts it.
 STREAMS = {
     "answers": ("api_requests", request_streams.stream_answers),
     "intake": ("api_requests", request_streams.stream_intake),
+    "recent_intake": ("api_requests", _starter(RecentIntake)),
     "counters": ("api_requests", request_streams.stream_counters),
     "hourly": ("api_requests", request_streams.stream_hourly_counts),
     "promotions": ("feedback_images", feedback_streams.stream_promotions),
     "profile": ("raw_images", dataset_streams.stream_profile),
     "latest_samples": ("metric_scrapes", monitoring_streams.stream_latest_samples),
-    **{panel.name: ("metric_samples", _live_panel(panel)) for panel in panels.DASHBOARD},
+    "closed_disk_rates": ("metric_samples", _starter(ClosedRates)),
+    **{panel.name: ("metric_samples", _starter(monitoring_streams.LivePanel, panel)) for panel in panels.DASHBOARD},
 }
 
 OPTIONS = {
+    "archive": {"help": "the folder of the archive"},
     "data": {"help": "a folder with the service's tables, or with the folders positive and negative"},
+    "logs": {"help": "a folder of JSON-lines request logs"},
+    "pages": {"help": "a folder of metric pages, each at job-JOB/instance-INSTANCE/MICROSECONDS_ID.prom"},
     "part": {"choices": ("raw", "holding", "queue")},
     "pictures": {"help": "a folder of pictures, or a Parquet table of files"},
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS},
     "tables": {"help": "the folder that holds the service's tables as NAME.parquet"},
-    "target": {"help": "the folder that gets a new numbered edition"},
+    "target": {"help": "the folder for the output"},
     "--classes": {"nargs": "+", "choices": CLASS_FOLDERS},
     "--database": {"metavar": "JDBC_URL", "help": "take feedback from the service's database, not from the workspace"},
     "--download": {"help": "a folder with the folders Positive and Negative, or a Parquet table of such files"},
     "--end": {"type": _utc_time, "help": "an ISO time, in UTC unless it says otherwise"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, say every "5 minutes"; else stop once caught up'},
+    "--features": {"type": int, "default": N_FEATURES, "help": "how many to learn (default: %(default)s)"},
+    "--history": {"metavar": "TABLES", "help": "a folder with metric_samples.parquet, the samples before the pages"},
     "--keep": {"type": int, "default": curation.KEEP_COUNT, "help": "files to keep per class (default: %(default)s)"},
     "--limit": {"type": int, "default": BATCH_LIMIT, "help": "feedback rows per batch (default: %(default)s)"},
     "--manifests": {"help": "a folder with train.csv, val.csv and test.csv (default: the workspace's own)"},
+    "--model": {"metavar": "FOLDER", "help": "a saved model of any kind (default: the served one)"},
     "--params": {"type": load_params, "default": Params(), "help": "a TOML, JSON or YAML file"},
     "--run-id": {},
-    "--sets": {"nargs": "+", "choices": curation.COLLECTIONS, "default": list(curation.COLLECTIONS)},
+    "--sets": {"nargs": "+", "choices": publishing.COLLECTIONS, "default": list(publishing.COLLECTIONS)},
     "--start": {"type": _utc_time, "help": "an ISO time, in UTC unless it says otherwise"},
     "--step": {"type": int, "default": 60, "metavar": "SECONDS"},
+    "--table": {"metavar": "NAME", "help": "keep the feedback queue as a table that SQL reads by this name"},
+    "--version": {"type": int, "help": "default: the latest"},
 }
 
 
+def _named_queue(workspace: Workspace, args: Arguments) -> NamedQueue:
+    return NamedQueue(workspace.root / "named_queues" / args.table, args.table)
+
+
 def _queue(workspace: Workspace, args: Arguments) -> Queue:
+    if args.table:
+        return _named_queue(workspace, args)
     return DatabaseQueue(workspace.spark, args.database) if args.database else workspace.queue
 
 
+def _model(workspace: Workspace, args: Arguments) -> Scorer | str:
+    return args.model or served_model(workspace.registry.read())
+
+
+def _manifests(workspace: Workspace, args: Arguments) -> str:
+    return args.manifests or workspace.manifests.path
+
+
+def _target(workspace: Workspace, args: Arguments) -> Location:
+    return Location(workspace.spark, args.target)
+
+
 def _counts(rows: DataFrame, column: str) -> dict:
     return {column: dict(rows.groupBy(column).count().orderBy(column).collect())}
 
@@ -106,22 +144,49 @@ def _version(workspace: Workspace, args: Arguments) -> Any:
     return {"changed": check.changed, **check.current}
 
 
+def _archive(workspace: Workspace, args: Arguments) -> Any:
+    """push the raw set to an archive as its next version, if it changed"""
+    archive = Archive(Location(workspace.spark, args.archive))
+    return archive.summary(archive.push(workspace.raw.read()))
+
+
+def _restore(workspace: Workspace, args: Arguments) -> Any:
+    """write an archived version as TARGET/raw_images.parquet, for a new workspace to adopt"""
+    archive = Archive(Location(workspace.spark, args.archive))
+    version = args.version or archive.latest_version()
+    archive.restore(version, _target(workspace, args) / "raw_images.parquet")
+    return archive.summary(version)
+
+
 def _cap(workspace: Workspace, args: Arguments) -> Any:
     """move each class's random surplus to the holding set"""
     return _counts(curation.cap_classes(workspace, args.keep, args.classes or CLASS_FOLDERS), "kept")
 
 
 def _mine(workspace: Workspace, args: Arguments) -> Any:
-    """collect the held files, by default the negatives, that the served model gets wrong"""
-    model = served_model(workspace.registry.read())
-    return _counts(curation.mine_mistakes(workspace, model, args.classes or ["negative"]), "outcome")
+    """collect the held files, by default the negatives, that the model gets wrong"""
+    return _counts(curation.mine_mistakes(workspace, _model(workspace, args), args.classes or ["negative"]), "outcome")
 
 
 def _export(workspace: Workspace, args: Arguments) -> Any:
     """publish the current sets of pictures as plain Parquet by class, for other tools"""
-    target = Location(workspace.spark, args.target)
-    exported = curation.export_sets(workspace, target, args.sets)
-    return _counts(exported, "collection") | {"folder": current_edition(target)}
+    return _counts(publishing.export_sets(workspace, _target(workspace, args), args.sets), "collection")
+
+
+def _folders(workspace: Workspace, args: Arguments) -> Any:
+    """write the current sets of pictures as ordinary files in class folders"""
+    return publishing.write_folders(workspace, _target(workspace, args), args.sets)
+
+
+def _publish(workspace: Workspace, args: Arguments) -> Any:
+    """replace the processed pictures and the three lists at fixed paths, for outside trainers"""
+    return publishing.publish_training_set(workspace.raw.read(), _target(workspace, args), args.params)
+
+
+def _tensors(workspace: Workspace, args: Arguments) -> Any:
+    """write the listed pictures as normalised tensors, by split"""
+    manifests, target = _manifests(workspace, args), _target(workspace, args)
+    return _counts(exports.export_training_tensors(manifests, workspace.raw_by_path(), target), "split_name")
 
 
 def _preprocess(workspace: Workspace, args: Arguments) -> Any:
@@ -139,14 +204,29 @@ def _split(workspace: Workspace, args: Arguments) -> Any:
 
 def _train(workspace: Workspace, args: Arguments) -> Any:
     """train a model and put it in service; --run-id continues a stopped run"""
-    trained, _ = training.train(workspace, args.manifests or workspace.manifests.path, args.params, args.run_id)
+    trained, _ = training.train(workspace, _manifests(workspace, args), args.params, args.run_id)
     model = workspace.registry.register(trained.model)
     return {"run_id": model.run_id, "model_version": model.version, "results": trained.final_results}
 
 
+def _learn(workspace: Workspace, args: Arguments) -> Any:
+    """learn features from the pixels and a classifier on them, and save both as TARGET/model"""
+    manifests, target = _manifests(workspace, args), _target(workspace, args)
+    splits = training.learn_pixel_features(workspace, manifests, target, args.features).groupBy("split_name")
+    return {"model": target / "model", "accuracy": dict(splits.agg(F.expr("avg(int(prediction = label))")).collect())}
+
+
+def _save(workspace: Workspace, args: Arguments) -> Any:
+    """save the served model, or that of --run-id, as a folder for --model"""
+    versions = workspace.registry.read()
+    model = model_of_run(versions, args.run_id) if args.run_id else served_model(versions)
+    save_model(model, _target(workspace, args))
+    return {"run_id": model.run_id, "model_version": model.version}
+
+
 def _evaluate(workspace: Workspace, args: Arguments) -> Any:
     """evaluate the served model, or that of --run-id, on the test list"""
-    manifests = args.manifests or workspace.manifests.path
+    manifests = _manifests(workspace, args)
     return training.evaluate(workspace, manifests, args.run_id, args.params.test_batch_size, args.params.drop_last)
 
 
@@ -163,20 +243,31 @@ def _poll(workspace: Workspace, args: Arguments) -> Any:
 
 
 def _score(workspace: Workspace, args: Arguments) -> Any:
-    """score a folder of pictures with the served model, into reports/predictions.txt"""
-    model = served_model(workspace.registry.read())
-    return _counts(serving.score_folder(args.pictures, model, workspace.reports), "prediction")
+    """score a folder of pictures, into reports/predictions.txt"""
+    return _counts(serving.score_folder(args.pictures, _model(workspace, args), workspace.reports), "prediction")
+
+
+def _logs(workspace: Workspace, args: Arguments) -> Any:
+    """load new request logs into tables/api_requests.parquet, and quarantine broken lines"""
+    lines = read_request_lines(Location(workspace.spark, args.logs), streaming=True)
+    request_streams.stream_request_log(workspace, lines, args.every).awaitTermination()
+    log = RequestLog(workspace)
+    return {"tables": log.tables, "requests": log.requests().count(), "quarantined": log.quarantined().count()}
 
 
 def _answer(workspace: Workspace, args: Arguments) -> Any:
     """answer the logged prediction requests, into reports/answers"""
-    requests, model = read_table(workspace.spark, args.tables, "api_requests"), served_model(workspace.registry.read())
+    requests, model = read_table(workspace.spark, args.tables, "api_requests"), _model(workspace, args)
     return _counts(serving.answer_requests(requests, model, workspace.reports / "answers"), "outcome")
 
 
 def _intake(workspace: Workspace, args: Arguments) -> Any:
     """queue the logged feedback requests"""
-    return {"queued": feedback.take_in(workspace, read_table(workspace.spark, args.tables, "api_requests"))}
+    requests = read_table(workspace.spark, args.tables, "api_requests")
+    if not args.table:
+        return {"queued": feedback.take_in(workspace, requests)}
+    queue = _named_queue(workspace, args)
+    return {"taken_over": queue.take_over(workspace.queue.read()), "queued": feedback.append_flags(queue, requests)}
 
 
 def _drain(workspace: Workspace, args: Arguments) -> Any:
@@ -197,6 +288,15 @@ def _dashboard(workspace: Workspace, args: Arguments) -> Any:
     return _counts(points, "panel")
 
 
+def _monitor(workspace: Workspace, args: Arguments) -> Any:
+    """pick up metric pages as they arrive, and keep all panels current"""
+    history = read_table(workspace.spark, args.history, "metric_samples") if args.history else None
+    dashboard = LiveDashboard(workspace, history)
+    pages = read_metric_pages(Location(workspace.spark, args.pages), streaming=True)
+    dashboard.start(pages, args.every).awaitTermination()
+    return _counts(dashboard.table.read(), "panel")
+
+
 def _stream(workspace: Workspace, args: Arguments) -> Any:
     """run one of the streams"""
     table, start = STREAMS[args.stream]
@@ -226,23 +326,32 @@ def _query(workspace: Workspace, args: Arguments) -> Any:
 
 JOBS = {
     "adopt": (_adopt, "data"),
-    "ingest": (_ingest, "--download", "--database", "--limit"),
+    "ingest": (_ingest, "--download", "--database", "--table", "--limit"),
     "version": (_version,),
+    "archive": (_archive, "archive"),
+    "restore": (_restore, "archive", "target", "--version"),
     "cap": (_cap, "--keep", "--classes"),
-    "mine": (_mine, "--classes"),
+    "mine": (_mine, "--classes", "--model"),
     "export": (_export, "target", "--sets"),
+    "folders": (_folders, "target", "--sets"),
+    "publish": (_publish, "target", "--params"),
+    "tensors": (_tensors, "target", "--manifests"),
     "preprocess": (_preprocess, "--params"),
     "split": (_split, "--params"),
     "train": (_train, "--params", "--manifests", "--run-id"),
+    "learn": (_learn, "target", "--manifests", "--features"),
+    "save": (_save, "target", "--run-id"),
     "evaluate": (_evaluate, "--params", "--manifests", "--run-id"),
     "build": (_build, "--params"),
-    "poll": (_poll, "--params", "--database", "--limit"),
-    "score": (_score, "pictures"),
-    "answer": (_answer, "tables"),
-    "intake": (_intake, "tables"),
+    "poll": (_poll, "--params", "--database", "--table", "--limit"),
+    "score": (_score, "pictures", "--model"),
+    "logs": (_logs, "logs", "--every"),
+    "answer": (_answer, "tables", "--model"),
+    "intake": (_intake, "tables", "--table"),
     "drain": (_drain, "--limit"),
     "scrape": (_scrape, "tables"),
     "dashboard": (_dashboard, "tables", "--start", "--end", "--step"),
+    "monitor": (_monitor, "pages", "--history", "--every"),
     "stream": (_stream, "stream", "tables", "--every"),
     "loop": (_loop, "tables", "--params", "--limit", "--every"),
     "compact": (_compact, "part"),

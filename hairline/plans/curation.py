@@ -1,27 +1,22 @@
-"""Balancing the raw set, searching what was set aside for the model's mistakes, and publishing the result."""
+"""Balancing the raw set, and searching what was set aside for the model's mistakes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hairline.functions.labels import CLASS_FOLDERS, class_files, class_path, file_name, predicted_label
-from hairline.models.scoring import Model, with_score
+from hairline.models.saved import as_model
+from hairline.models.scoring import Scorer, with_score
 from hairline.operators.sampling import SEED, ClassDraw
 from hairline.operators.versioning import with_checksums
 from hairline.plans.workspace import HOLDING_ROOT, MISTAKES_ROOT, Workspace
 from hairline.runtime import side_by_side
-from hairline.sources.files import Location
-from hairline.sources.writers import Bulky, report_problems, store_parquet
+from hairline.sources.writers import report_problems
 
 KEEP_COUNT = 5000
-# The workspace's sets of pictures, each with the folder above its class folders.
-COLLECTIONS = {"raw": "", "holding": HOLDING_ROOT, "mistakes": MISTAKES_ROOT}
-
-_USUAL_FILE_BYTES = 8 << 10
 
 
 def _of_classes(files: DataFrame, classes: Sequence[str], root: str = "") -> DataFrame:
@@ -55,12 +50,13 @@ def cap_classes(
     )
 
 
-def mine_mistakes(workspace: Workspace, model: Model, classes: Sequence[str] = ("negative",)) -> DataFrame:
+def mine_mistakes(workspace: Workspace, model: Scorer | str, classes: Sequence[str] = ("negative",)) -> DataFrame:
     """Scores the held files of these classes: wrong ones are collected, correct ones discarded, invalid ones left.
 
     Returns path, score, outcome (wrong, correct or error) and new_path. Verdicts carry the bytes of
     the wrong files, so the holding set is read once and never joined.
     """
+    model = as_model(workspace.spark, model)
 
     def sort_out() -> DataFrame:
         scored = with_score(_of_classes(workspace.holding.read(), classes, HOLDING_ROOT), model)
@@ -89,7 +85,9 @@ def mine_mistakes(workspace: Workspace, model: Model, classes: Sequence[str] = (
     return verdicts.select("path", "score", "outcome", "new_path")
 
 
-def cap_and_mine(workspace: Workspace, model: Model, keep_count: int = KEEP_COUNT, seed: int = SEED) -> DataFrame:
+def cap_and_mine(
+    workspace: Workspace, model: Scorer | str, keep_count: int = KEEP_COUNT, seed: int = SEED
+) -> DataFrame:
     """Caps the negative class and mines its surplus. Returns path, surplus, score and outcome of every negative."""
     capped = cap_classes(workspace, keep_count, ["negative"], seed).withColumnRenamed("class_moved", "surplus")
     if not workspace.holding.exists():
@@ -97,20 +95,3 @@ def cap_and_mine(workspace: Workspace, model: Model, keep_count: int = KEEP_COUN
     verdicts = mine_mistakes(workspace, model).selectExpr("path AS new_path", "score", "outcome")
     sorted_out = capped.join(verdicts, "new_path", "left").fillna({"outcome": "kept"})
     return sorted_out.select("path", "surplus", "score", "outcome")
-
-
-def export_sets(workspace: Workspace, target: Location, collections: Sequence[str] = tuple(COLLECTIONS)) -> DataFrame:
-    """Publishes the current class files of some COLLECTIONS as plain Parquet, in a folder per collection and label.
-
-    Each export is a new edition of the target that holds nothing of earlier ones. Returns it as read back:
-    collection, label, file_name and content.
-    """
-    if not collections or set(collections) - COLLECTIONS.keys():
-        raise ValueError(f"Choose the sets to export from {', '.join(COLLECTIONS)}.")
-
-    def current(name: str) -> DataFrame:
-        files = class_files(getattr(workspace, name).read(), COLLECTIONS[name])
-        return files.select(F.lit(name).alias("collection"), "label", file_name().alias("file_name"), "content")
-
-    files = reduce(DataFrame.union, map(current, dict.fromkeys(collections)))
-    return store_parquet(files, target, ["collection", "label"], Bulky("content", _USUAL_FILE_BYTES))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from hairline.functions.labels import class_files
 from hairline.operators import batching, profiling, sampling, versioning
-from hairline.plans import curation, feedback, ingest, preprocess
+from hairline.plans import curation, feedback, ingest, preprocess, publishing
+from hairline.plans.archive import Archive
 from hairline.plans.workspace import Workspace
-from hairline.runtime import local_rows, side_by_side
+from hairline.queries.feedback import ORDERED_QUEUE_SQL
+from hairline.runtime import local_rows, materialise, side_by_side
 from hairline.sources.files import Location
 from hairline.sources.inputs import read_table
 from hairline.sources.manifests import read_manifests
@@ -218,7 +220,7 @@ def export_curated_sets(spark: SparkSession, folder: str) -> DataFrame:
 
     def cap_and_export(keep_count: int) -> DataFrame:
         curation.cap_classes(workspace, keep_count)
-        files = curation.export_sets(workspace, workspace.root / "export", ["raw", "holding"])
+        files = publishing.export_sets(workspace, workspace.root / "export", ["raw", "holding"])
         classes = files.groupBy("label").agg(F.expr("count_if(collection = 'raw') AS class_kept"))
         return files.join(F.broadcast(classes), "label").selectExpr(
             *(f"{keep_count:d} AS keep_count", "label", "file_name", "collection", "class_kept"),
@@ -226,7 +228,39 @@ def export_curated_sets(spark: SparkSession, folder: str) -> DataFrame:
             "md5(content) AS content_md5",
         )
 
-    return reduce(DataFrame.union, map(cap_and_export, KEEP_COUNTS))
+    return reduce(DataFrame.union, (materialise(cap_and_export(keep_count)) for keep_count in KEEP_COUNTS))
+
+
+def dataset_archive_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives the raw set before and after one promotion, and lists every version as restored from the archive."""
+    workspace = Workspace.scratch(spark, "archive", folder, "raw", "queue")
+    archive = Archive(workspace.root / "archive")
+    archive.push(workspace.raw.read())
+    feedback.promote(workspace)
+    latest = archive.push(workspace.raw.read())
+
+    def restored(version: int) -> DataFrame:
+        files = versioning.with_checksums(archive.restore(version, workspace.root / f"restored-{version}"))
+        listed = files.join(archive.listing(version).select("path", "stored_by"), "path")
+        return listed.selectExpr(f"{version:d} AS version_no", "path", "size_bytes", "content_md5", "stored_by")
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(restored, n + 1) for n in range(latest))))
+
+
+ARCHIVED_FILES_SQL = f"""
+WITH promoted AS (
+    SELECT target AS path, arg_max(image_data, place) AS content FROM ({ORDERED_QUEUE_SQL})
+    WHERE queued >= 100 AND place <= 100 AND target IS NOT NULL GROUP BY target
+), versions AS (
+    SELECT 1 AS version_no, path, content FROM raw_images
+    UNION ALL
+    SELECT 2, * FROM (SELECT path, content FROM raw_images ANTI JOIN promoted USING (path) UNION ALL FROM promoted)
+    WHERE EXISTS (FROM promoted EXCEPT SELECT path, content FROM raw_images)
+)
+SELECT version_no, path, octet_length(content) AS size_bytes, md5(content) AS content_md5,
+    min(version_no) OVER (PARTITION BY md5(content)) AS stored_by
+FROM versions
+"""
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:

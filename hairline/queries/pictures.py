@@ -9,12 +9,14 @@ from hairline.functions.labels import in_folder
 from hairline.functions.pictures import per_channel, pixel_summary
 from hairline.functions.pixels import IMAGE_SIZE
 from hairline.functions.tensors import nested_rms, nested_shape, parsed_payload, tensor_summary
-from hairline.plans import exports
+from hairline.plans import exports, ingest, publishing
 from hairline.plans.preprocess import ProcessedSet
 from hairline.plans.workspace import Workspace
-from hairline.runtime import with_costly_column
+from hairline.queries.dataset import LANDING_ROOT
+from hairline.runtime import materialise, with_costly_column
 from hairline.sources.files import Location
 from hairline.sources.inputs import read_table
+from hairline.sources.manifests import read_manifests
 
 SAMPLE_FOLDER = "test_samples"
 
@@ -36,6 +38,26 @@ def preprocess_images(spark: SparkSession, folder: str) -> DataFrame:
     return _described(processed.pictures(), "path", "label")
 
 
+def publish_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the download, and then the raw set in its place. Describes what plain readers find after each run."""
+    workspace = Workspace.scratch(spark, "training-set")
+    ingest.load_download(workspace, read_table(spark, folder, "staged_images"), LANDING_ROOT)
+    target = workspace.root / "published"
+
+    def run(number: int, raw: DataFrame) -> DataFrame:
+        publishing.publish_training_set(raw, target)
+        pixels = spark.read.parquet((target / publishing.PROCESSED_FOLDER).path)
+        means = pixels.select("path", "label", pixel_summary(F.struct("width", "height", "rgb")).means.alias("means"))
+        listed = read_manifests(spark, target.path)
+        sizes = listed.groupBy("split_name", "label").agg(F.count("*").alias("class_rows"))
+        described = means.join(listed.join(F.broadcast(sizes), ["split_name", "label"]), ["path", "label"], "left")
+        level = "(means[0] + means[1] + means[2]) / 3 AS mean_level"
+        columns = f"{number:d} AS run_no", "path", "label", "split_name", "class_rows", level
+        return materialise(described.selectExpr(*columns))
+
+    return run(1, workspace.raw.read()).union(run(2, read_table(spark, folder, "raw_images")))
+
+
 def decode_rgb(spark: SparkSession, folder: str) -> DataFrame:
     """Decodes the flagged pictures at their own size. An invalid one keeps a row of nulls."""
     uploads = read_table(spark, folder, "feedback_images")

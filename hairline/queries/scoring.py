@@ -7,14 +7,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hairline.functions.labels import class_files
 from hairline.models.registry import served_model
 from hairline.models.scoring import Model
-from hairline.plans import curation, experiments, serving, training
-from hairline.plans.workspace import Workspace
+from hairline.operators.versioning import with_checksums
+from hairline.plans import curation, experiments, feedback, publishing, serving, training
+from hairline.plans.workspace import HOLDING_ROOT, Workspace
 from hairline.queries.dataset import KEEP_COUNTS
 from hairline.queries.pictures import SAMPLE_FOLDER
 from hairline.runtime import local_rows, side_by_side
 from hairline.sources.files import Location
+from hairline.sources.folders import read_folder
 from hairline.sources.inputs import read_table
 
 
@@ -45,6 +48,22 @@ def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     return curation.mine_mistakes(workspace, _served(spark, folder))
 
 
+def write_picture_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotes one batch, mines the held files and writes all sets as class folders. Says where each file ended up."""
+    workspace = Workspace.scratch(spark, "folders", folder, "raw", "queue", "holding")
+    held = class_files(workspace.holding.read(), HOLDING_ROOT).select("path", "label")
+    mine = partial(curation.mine_mistakes, workspace, _served(spark, folder))
+    verdicts, _ = side_by_side(spark, mine, partial(feedback.promote, workspace))
+    publishing.write_folders(workspace, workspace.root / "pictures")
+
+    raw = class_files(workspace.raw.read())
+    raw = raw.selectExpr("path", "label", "double(NULL) AS score", f"'{publishing.FOLDERS['raw']}' || path AS expected")
+    held = held.join(verdicts, "path", "left").select("path", "label", "score", F.coalesce("new_path", "path"))
+    written = with_checksums(read_folder(workspace.root / "pictures")).withColumnRenamed("path", "file_path")
+    found = raw.union(held).join(written, F.expr("expected = file_path"), "left")
+    return found.select("path", "label", "score", "file_path", "size_bytes", "content_md5")
+
+
 def cap_and_mine(spark: SparkSession, folder: str) -> DataFrame:
     """Caps the negative class at each of the KEEP_COUNTS, and mines the surplus for the served model's mistakes."""
     model = _served(spark, folder)

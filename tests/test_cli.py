@@ -7,7 +7,7 @@ import pytest
 from hairline.cli import JOBS, main
 from hairline.sources.files import Location
 from tests.support import plain
-from tests.support.odd_rows import surfaces
+from tests.support.odd_rows import request_body, surfaces
 from tests.support.tables import text_lines, write_files
 
 
@@ -74,3 +74,27 @@ def test_on_top_of_the_services_tables(run, tiny_tables):
     assert len(run("dashboard", tiny_tables, "--start", "2000-01-01", "--step", 30)["panel"]) == 9
     assert run("stream", "hourly", tiny_tables) == {"caught_up": "hourly"}
     assert run("query", "class_distribution", tiny_tables)["rows"] == 2
+
+
+def test_handing_the_set_to_others_and_getting_it_back(run, tmp_path):
+    write_files(tmp_path / "pictures", surfaces(30))
+    run("adopt", tmp_path / "pictures")
+    assert run("export", tmp_path / "export") == {"collection": {"raw": 30}}
+    assert run("folders", tmp_path / "folders") == {"files": 30, "written": 30}
+    assert run("publish", tmp_path / "set") == {"files": 30, "valid": 30}
+    assert run("tensors", tmp_path / "tensors", "--manifests", tmp_path / "set")["split_name"]["train"] == 24
+    assert run("archive", tmp_path / "archive") == run("restore", tmp_path / "archive", tmp_path / "restored")
+    model = run("learn", tmp_path / "learnt", "--manifests", tmp_path / "set", "--features", 4)["model"]
+    scored = run("score", tmp_path / "folders" / "raw_data" / "positive", "--model", model)
+    assert sum(scored["prediction"].values()) == 10
+
+
+def test_from_the_services_raw_files(spark, run, tmp_path):
+    flag = {"request_id": 7, "received_at": "2026-03-08T05:00:00Z", "route": "/feedback/"}
+    line = json.dumps(flag | {"body": request_body(b"picture", correct_label=1)})
+    write_files(tmp_path, {"logs/a.jsonl": line.encode(), "pages/job-j/instance-i/0_1.prom": b"feedbacks_total 1\n"})
+    loaded = run("logs", tmp_path / "logs")
+    assert run("intake", loaded["tables"], "--table", "flags_by_command") == {"taken_over": 0, "queued": 1}
+    assert spark.sql("SELECT id, request_id FROM flags_by_command").collect() == [(1, 7)]
+    assert run("stream", "recent_intake", loaded["tables"]) == {"caught_up": "recent_intake"}
+    assert run("monitor", tmp_path / "pages") == {"panel": {"feedbacks_total": 5}}

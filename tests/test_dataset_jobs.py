@@ -4,7 +4,6 @@ import hashlib
 import math
 from collections import defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from hairline.models.registry import served_model
@@ -14,7 +13,6 @@ from hairline.plans.preprocess import ProcessedSet
 from hairline.queries import dataset, replies
 from hairline.queries.feedback import DRAIN_OUTCOMES_SQL, PROMOTION_OUTCOMES_SQL
 from hairline.sources.inputs import read_table
-from hairline.sources.writers import current_edition
 from tests.support import plain
 from tests.support.odd_rows import surface, surfaces
 from tests.support.tables import (
@@ -212,18 +210,6 @@ def test_export_curated_sets(spark, folder):
             assert all(row["class_kept"] == min(count, len(members)) for row in members)
 
 
-def test_an_export_is_plain_parquet_and_holds_nothing_of_an_earlier_one(spark, new_workspace, location):
-    workspace = new_workspace(raw=files_frame(spark, {"positive/a": b"a", "other/b": b"b"}))
-    mined = with_checksums(files_frame(spark, {"incorrect_pred/negative/c": b"c"}))
-    workspace.mistakes.append(mined.selectExpr("*", "0 AS label"))
-    before = file_times(workspace.root)
-    assert curation.export_sets(workspace, location).count() == 2
-    curation.export_sets(workspace, location, ["mistakes"])
-    exported = pq.read_table(current_edition(location).path).to_pylist()
-    assert exported == [{"collection": "mistakes", "label": 0, "file_name": "c", "content": b"c"}]
-    assert file_times(workspace.root) == before
-
-
 @pytest.mark.parametrize("keep_count", [2, 9])
 def test_a_stopped_cap_loses_no_file(spark, new_workspace, keep_count):
     files = {f"negative/{number}": bytes([number]) for number in range(12)} | {"positive/a": b"a", "other/b": b"b"}
