@@ -131,13 +131,13 @@ def measured_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*_measured(rows))
 
 
-def _probably_among(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
-    """The rows whose key a Bloom filter of the side's keys lets through. The filter is a table of words."""
+def sifted(rows: DataFrame, side: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the side's, and all others. No row moves: a Bloom filter is sent to them."""
     word = F.pmod(F.xxhash64(key), _MAX_BLOOM_WORDS)
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {key}))" for seed in range(3)))
     bloom = side.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
     passes = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
 
 
 def compute_and_join(
@@ -151,7 +151,7 @@ def compute_and_join(
     side, size = _measured(side)
     if size <= MAX_BROADCAST_BYTES:
         return compute(rows.join(F.broadcast(side), key))
-    return compute(_probably_among(rows, side, key)).join(side.hint("merge"), key)
+    return compute(sifted(rows, side, key)[0]).join(side.hint("merge"), key)
 
 
 def input_bytes(rows: DataFrame) -> int:
