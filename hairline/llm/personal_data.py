@@ -4,6 +4,9 @@ Rules find e-mail addresses, IP addresses, card numbers and phone numbers. These
 around a mention form patterns such as "reach me _", and patterns and identifiers form a graph. In turns, a
 pattern is trusted as far as trusted identifiers fill its slot, out of all its occurrences in the corpus, and
 an identifier as far as its best pattern. What trusted patterns point at is flagged wherever it occurs.
+
+Names and plain handles look like any word. One that fills a trusted pattern's slot is flagged only if that is
+where it mostly occurs, which tells a name from the "support" in "contact support".
 """
 
 from __future__ import annotations
@@ -11,13 +14,14 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +47,7 @@ _TOKEN_SIGNS = "._/+-"
 _TOKEN_CHARACTERS = string.ascii_letters + _TOKEN_SIGNS
 _TOKEN_TAIL = re.compile("[0-9@][A-Za-z0-9@._/+-]*")
 _SHORTEST_IDENTIFIER = 6
+_SHORTEST_NAME = 3
 
 # Context words are compared without case and punctuation. A template lists their places around the slot at 0.
 _PLAIN = bytes.maketrans(
@@ -54,7 +59,9 @@ _REACH = 2
 _PLACES = range(-_REACH, _REACH + 1)
 _TEMPLATE_WEIGHTS = np.array([np.isin(_PLACES, template) for template in _TEMPLATES]) * place_weights(len(_PLACES))
 _EDGE = [b"^"] * _REACH
-_CONTEXT_CHARACTERS = 200
+# The template of a word by itself.
+_WORD_WEIGHTS = np.uint64([np.equal(_PLACES, 0)])
+_WORD = re.compile(f"[^{re.escape(string.whitespace + string.punctuation)}]+")
 _SIEVE_SIZE = 1 << 23
 _PATTERNS = "array<struct<pattern: bigint, wording: string>>"
 _MENTIONS = f"array<struct<kind: string, start: int, end: int, value: string, patterns: {_PATTERNS}>>"
@@ -98,16 +105,21 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def _clear_of(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether the stretch from a start to an end overlaps none of the spans."""
+    bounds = sorted(span[1:] for span in spans)
+    covered_to = [0, *accumulate((end for _, end in bounds), max)]
+    return lambda start, end: covered_to[bisect_left(bounds, (end,))] <= start
+
+
 def _other_identifiers(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    seed_starts = [start for _, start, _ in seeds]
-    covered_to = [0, *accumulate((end for _, _, end in seeds), max)]
-    free_from = 0
+    is_clear, free_from = _clear_of(seeds), 0
     for tail in _TOKEN_TAIL.finditer(text):
         before = text[free_from : tail.start()]
         head = before[len(before.rstrip(_TOKEN_CHARACTERS)) :].lstrip(_TOKEN_SIGNS)
         start, end = tail.start() - len(head), tail.start() + len(tail[0].rstrip(_TOKEN_SIGNS))
         free_from = tail.end()
-        if end - start >= _SHORTEST_IDENTIFIER and covered_to[bisect_left(seed_starts, end)] <= start:
+        if end - start >= _SHORTEST_IDENTIFIER and is_clear(start, end):
             yield DISCOVERED, start, end
 
 
@@ -115,46 +127,84 @@ def _context_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
-def _patterns(text: str, start: int, end: int) -> list[tuple[int, str]]:
-    """The hash and the wording of each template around a mention."""
-    before = _EDGE + _context_words(text[max(0, start - _CONTEXT_CHARACTERS) : start].encode())
-    after = _context_words(text[end : end + _CONTEXT_CHARACTERS].encode()) + _EDGE
-    words = [*before[-_REACH:], b"_", *after[:_REACH]]
+def _patterns(words: list[bytes]) -> list[tuple[int, str]]:
+    """The hash and the wording of each template, from the words at the _PLACES around a mention."""
     wordings = (b" ".join(words[_REACH + place] for place in sorted((0, *places))).decode() for places in _TEMPLATES)
     return list(zip((_TEMPLATE_WEIGHTS @ word_hashes(words)).view(np.int64).tolist(), wordings))
 
 
-def _mentions(text: str) -> list[tuple]:
+def _mention_spans(text: str) -> list[tuple[str, int, int]]:
     if not _TOKEN_TAIL.search(text):
         return []
     seeds = seed_spans(text)
-    spans = [*seeds, *_other_identifiers(text, seeds)]
-    return [(kind, start, end, text[start:end], _patterns(text, start, end)) for kind, start, end in spans]
+    return [*seeds, *_other_identifiers(text, seeds)]
+
+
+def _mentions(text: str) -> list[tuple]:
+    """A mention's context is the nearest words, however far away. The text is split into words only once."""
+    if not (spans := _mention_spans(text)):
+        return []
+    words, place = list(_EDGE), {0: _REACH}
+    for start, end in pairwise(sorted({0, len(text)}.union(*(span[1:] for span in spans)))):
+        words += _context_words(text[start:end].encode())
+        place[end] = len(words)
+    words += _EDGE
+
+    def around(first: int, after: int) -> list[bytes]:
+        return [*words[first - _REACH : first], b"_", *words[after : after + _REACH]]
+
+    return [(kind, a, b, text[a:b], _patterns(around(place[a], place[b]))) for kind, a, b in spans]
 
 
-def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often patterns occur, whatever fills their slot. A sieve of fixed size keeps most others off the shuffle."""
+def _sieve(patterns: DataFrame) -> Broadcast:
+    """A table of fixed size that lets the hashes of these patterns through, and few others."""
     holes = patterns.select(F.pmod("pattern", _SIEVE_SIZE).cast("int")).distinct().toArrow()[0].to_numpy()
     sieve = np.zeros(_SIEVE_SIZE, bool)
     sieve[holes] = True
-    sieve = texts.sparkSession.sparkContext.broadcast(sieve)
+    return patterns.sparkSession.sparkContext.broadcast(sieve)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _slots(texts: DataFrame, patterns: DataFrame, templates: np.ndarray = _TEMPLATE_WEIGHTS) -> DataFrame:
+    """`pattern`, and the hash of the word in its slot as `filler`, of every occurrence that the sieve lets through."""
+    sieve = _sieve(patterns)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = word_hashes(_EDGE)
         for batch in batches:
             each_text = (word_hashes(_EDGE + _context_words(text)) for text in batch[0].to_pylist())
             hashes = np.concatenate([*each_text, edge])
-            filled = hashes[_REACH:-_REACH] != edge[0]
-            for weights in _TEMPLATE_WEIGHTS:
+            fillers = hashes[_REACH:-_REACH]
+            for weights in templates:
                 found = window_hashes(hashes, weights)
-                found, counts = np.unique(found[filled & sieve.value[found % _SIEVE_SIZE]], return_counts=True)
-                yield pa.record_batch([found.view(np.int64), counts], ["pattern", "occurrences"])
+                hits = (fillers != edge[0]) & sieve.value[found % _SIEVE_SIZE]
+                yield pa.record_batch([found[hits].view(np.int64), fillers[hits].view(np.int64)], ["pattern", "filler"])
+
+    return texts.select(F.col("text").cast("binary")).mapInArrow(search, "pattern bigint, filler bigint")
 
-    counted = texts.select(F.col("text").cast("binary")).mapInArrow(count, "pattern bigint, occurrences bigint")
-    totals = counted.groupBy("pattern").agg(F.sum("occurrences").alias("occurrences"))
+
+def _occurrences(texts: DataFrame, patterns: DataFrame, templates: np.ndarray = _TEMPLATE_WEIGHTS) -> DataFrame:
+    """How often patterns occur, whatever fills their slot."""
+    totals = _slots(texts, patterns, templates).groupBy("pattern").agg(F.count("*").alias("occurrences"))
     return totals.join(patterns, "pattern", "left_semi")
 
 
+def _word_spans(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """key, kind, start and end of these words wherever they could be a name and lie outside all mentions."""
+    sieve = _sieve(words)
+
+    def places(text: str) -> list[tuple]:
+        hashes = word_hashes(_context_words(text.encode()))
+        if not len(hits := np.flatnonzero(sieve.value[hashes % _SIEVE_SIZE])):
+            return []
+        found, is_clear = list(_WORD.finditer(text)), _clear_of(_mention_spans(text))
+        names = (hit for hit in hits if len(found[hit][0]) >= _SHORTEST_NAME and found[hit][0].isalpha())
+        return [(hashes.view(np.int64)[hit], *found[hit].span()) for hit in names if is_clear(*found[hit].span())]
+
+    placed = per_text("word_places", places, "array<struct<pattern: bigint, start: int, end: int>>", F.col("text"))
+    candidates = texts.withColumn("key", content_key(F.col("text"))).select("key", F.inline(placed))
+    return salted_join(candidates, words, "pattern", "left_semi").withColumn("kind", F.lit(DISCOVERED))
+
+
 class Discoveries(NamedTuple):
     """The trusted patterns (wording, support, confidence, occurrences), and by text key the spans they revealed."""
 
@@ -181,13 +231,20 @@ class Bootstrap:
             graph = self._graph(texts, mentions, store)
             seeds = mentions.where(F.col("kind") != DISCOVERED).select("value", F.lit(1.0).alias("trust"))
             patterns, revealed = self._scores(graph, store(seeds.distinct()), store)
-            spans = (
-                salted_join(mentions.where(F.col("kind") == DISCOVERED), revealed, "value", "left_semi")
-                .groupBy("key")
-                .agg(F.collect_set(F.struct("kind", "start", "end")).alias("discovered"))
-            )
+            spans = salted_join(mentions.where(F.col("kind") == DISCOVERED), revealed, "value", "left_semi")
+            if not patterns.isEmpty():
+                spans = spans.unionByName(_word_spans(texts, self._names(texts, patterns, store)), True)
+            spans = spans.groupBy("key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("discovered"))
             return Discoveries(stored(patterns.drop("pattern")), stored(spans))
 
+    def _names(self, texts: DataFrame, trusted: DataFrame, store: Store) -> DataFrame:
+        """The words of which at least min_confidence of all occurrences fill one trusted pattern, as `pattern`."""
+        fills = _slots(texts, trusted).groupBy("pattern", "filler").count()
+        fills = salted_join(store(fills), trusted, "pattern", "left_semi")
+        words = store(fills.groupBy(F.col("filler").alias("pattern")).agg(F.max("count").alias("in_slot")))
+        counted = words.join(_occurrences(texts, words, _WORD_WEIGHTS), "pattern")
+        return store(counted.where(F.col("in_slot") >= self.min_confidence * F.col("occurrences")).select("pattern"))
+
     def _graph(self, texts: DataFrame, mentions: DataFrame, store: Store) -> DataFrame:
         """An edge per pattern and value, for the patterns with enough values to be trusted one day."""
         edges = store(mentions.select("value", F.inline("patterns")).groupBy("pattern", "wording", "value").count())
@@ -219,7 +276,8 @@ def with_personal_data(docs: DataFrame, discoveries: Discoveries | None = None,
 
     They are all seed_spans and the discoveries, which by default are bootstrapped from these documents. Those
     have the kind DISCOVERED and overlap no other span. A null or empty text has none. Repeated rows get
-    the same spans, and copies of a text add no support to a pattern.
+    the same spans, and copies of a text add no support to a pattern. Texts of any length are read whole. `spans`
+    replaces a column of that name, and an empty table gives no rows.
     """
     discoveries = discoveries or Bootstrap().run(docs, text_column)
     text = text_of(text_column)
