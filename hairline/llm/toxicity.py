@@ -7,6 +7,7 @@ inflected forms, damped by the length of the text. No weight is negative, so kin
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,8 +35,9 @@ from hairline.llm.text import (
 from hairline.operators.ranking import shuffle_key
 from hairline.runtime import with_costly_column
 
+log = logging.getLogger(__name__)
+
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 2048
 
 _PREFIX_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION_AS_SPACE = np.where(np.isin(np.arange(256), list(string.punctuation.encode())), ord(" "), np.arange(256))
@@ -60,7 +62,9 @@ class _Words:
         lengths = lists.value_lengths().to_numpy()
         self.numbers = encoded.indices.to_numpy()
         self.rows = np.arange(len(texts)).repeat(lengths)
-        self.damping = (1 + lengths / _TYPICAL_WORDS) ** -_DAMPING
+        # Blanks at the ends of a text leave empty words behind.
+        filled = pc.binary_length(lists.flatten()).to_numpy() > 0
+        self.damping = (1 + np.bincount(self.rows, filled, len(texts)) / _TYPICAL_WORDS) ** -_DAMPING
         # A dot marks the end of a word, so "mean." is that word and "mean" any that begins so.
         dot, nothing = pa.scalar(".", pa.large_string()), pa.scalar("", pa.large_string())
         self._vocabulary = pc.binary_join_element_wise(encoded.dictionary, dot, nothing)
@@ -112,12 +116,16 @@ class Features(NamedTuple):
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
 
-def fit_cumulative_link(features: Features, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(
+    features: Features, grades: np.ndarray, stands_for: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood under a lasso penalty, found by projected Adam.
 
     The thresholds are kept in order by learning the first one and the logarithms of the gaps.
+    An example counts as often as stands_for says, by default once.
     """
     terms, top = features.shape[1], grades.max()
+    stands_for = np.ones(len(grades)) if stands_for is None else stands_for
 
     def unpacked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return values[:terms], np.append(values[terms], np.exp(values[terms + 1 :])).cumsum()
@@ -126,11 +134,11 @@ def fit_cumulative_link(features: Features, grades: np.ndarray) -> tuple[np.ndar
         """Uses P(grade) = sigmoid(upper - score) * sigmoid(score - lower) * (1 - exp(lower - upper))."""
         weights, thresholds = unpacked(values)
         bounds, scores, gaps = np.r_[-np.inf, thresholds, np.inf], features.scores(weights), np.diff(thresholds)
-        too_high, too_low = _sigmoid(scores - bounds[grades + 1]), _sigmoid(bounds[grades] - scores)
+        too_high, too_low = stands_for * _sigmoid(np.stack([scores - bounds[grades + 1], bounds[grades] - scores]))
         by_weight = np.bincount(features.columns, features.values * (too_high - too_low)[features.rows], terms)
         by_threshold = np.bincount(grades, too_low)[1:] - np.bincount(grades, too_high)[:-1]
         by_gap = by_threshold[::-1].cumsum()[::-1]
-        by_gap[1:] = (by_gap[1:] + np.bincount(grades)[1:-1] * np.exp(-gaps) / np.expm1(-gaps)) * gaps
+        by_gap[1:] = (by_gap[1:] + np.bincount(grades, stands_for)[1:-1] * np.exp(-gaps) / np.expm1(-gaps)) * gaps
         return np.append(by_weight + _PENALTY, by_gap)
 
     values, mean, square = np.zeros((3, terms + top))
@@ -143,8 +151,11 @@ def fit_cumulative_link(features: Features, grades: np.ndarray) -> tuple[np.ndar
     return unpacked(values)
 
 
-def _sampled_labels(labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    """Up to half of max_examples clean ids and as many others. Thinning comes first, so few rows are ranked."""
+def _sampled_labels(labels: DataFrame, max_examples: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """Up to half of max_examples clean ids and as many others. Thinning comes first, so few rows are ranked.
+
+    Also gives what a clean example and another one must count for to restore their proportion; the lesser is 1.
+    """
     graded = labels.where("id IS NOT NULL AND grade >= 0").groupBy("id").agg(F.max("grade").alias("grade"))
     draw, each = shuffle_key("toxicity", seed, "id"), max_examples // 2
     kinds = (F.col("grade") == 0, F.col("grade") > 0)
@@ -153,7 +164,8 @@ def _sampled_labels(labels: DataFrame, max_examples: int, seed: int) -> DataFram
         graded.where(kind & (F.pmod(draw, count + 1) < 2 * each)).orderBy(draw).limit(each)
         for kind, count in zip(kinds, counts)
     )
-    return clean.union(toxic)
+    thinning = np.maximum(counts, each)
+    return clean.union(toxic), thinning / thinning.min()
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
@@ -167,8 +179,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.withColumn("family", family).groupBy("family", "grade").agg(F.min("text").alias("text"))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that toxic examples have much more often than clean ones, the strongest evidence first."""
+def _telling_terms(examples: DataFrame) -> pa.Array:
+    """All terms that toxic examples have much more often than clean ones, the strongest evidence first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +200,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         .where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (lift >= _MIN_LIFT))
         .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
     )
-    return telling.limit(max_terms).toArrow()["term"].combine_chunks().cast(pa.large_string())
+    return telling.toArrow()["term"].combine_chunks().cast(pa.large_string())
 
 
 def _features(examples: DataFrame, known: pa.Array) -> tuple[Features, np.ndarray]:
@@ -207,9 +219,9 @@ def _features(examples: DataFrame, known: pa.Array) -> tuple[Features, np.ndarra
     return Features(*parts, (len(table), len(known))), table["grade"].to_numpy()
 
 
-def _graded_flags(features: Features, flags: np.ndarray, toxic_grades: int) -> np.ndarray:
+def _graded_flags(features: Features, flags: np.ndarray, stands_for: np.ndarray, toxic_grades: int) -> np.ndarray:
     """Ranks the flagged examples by the evidence against them, and splits them into equally large grades."""
-    evidence = features.scores(fit_cumulative_link(features, flags)[0])
+    evidence = features.scores(fit_cumulative_link(features, flags, stands_for)[0])
     steps = np.quantile(evidence[flags > 0], np.arange(1, toxic_grades) / toxic_grades)
     return flags * (1 + np.unique(steps).searchsorted(evidence))
 
@@ -221,7 +233,6 @@ def train_severity_model(
     *,
     flag_grades: int = 3,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     seed: int = 42,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -229,25 +240,28 @@ def train_severity_model(
     """Learns from labels that grade documents from 0 (clean) upwards.
 
     If they only flag, with 0 and 1, the flagged documents are split into flag_grades grades by how much evidence they
-    hold. The model is fitted on at most max_examples labelled documents, half of them clean, and max_terms terms.
-    Spark picks the terms and builds the features; only that sparse matrix is collected.
+    hold. The model is fitted on at most max_examples labelled documents, at most half of them clean, which are
+    weighted back to the labels' own proportion. Of near copies with one grade only one is used. Spark finds all their
+    telling terms and builds the features; only that sparse matrix is collected.
 
     Labels with a null id, a null or negative grade or no document are ignored, and of several for one id the
-    highest counts. Unless there are both clean and toxic examples, the model calls everything clean.
+    highest counts. Unless there are both clean and toxic examples, it warns, and the model calls everything clean.
     """
     labels = labels.select(id_column, F.col(grade_column).cast("int")).toDF("id", "grade")
-    sample = _sampled_labels(labels, max_examples, seed)
+    sample, class_weights = _sampled_labels(labels, max_examples, seed)
     texts = docs.select(id_column, text_of(text_column)).toDF("id", "text")
     labelled = texts.join(F.broadcast(sample), "id").groupBy("id", "grade").agg(F.max("text").alias("text"))
     with working_tables(docs.sparkSession) as store:
         examples = store(_without_near_copies(labelled))
-        terms = _telling_terms(examples, max_terms)
+        terms = _telling_terms(examples)
         features, grades = _features(examples, terms)
     if grades.all() or not grades.any():
+        log.warning("The labels don't have both clean and toxic examples, so every document will count as clean.")
         return SeverityModel({}, [])
+    stands_for = class_weights[np.sign(grades)]
     if grades.max() == 1:
-        grades = _graded_flags(features, grades, flag_grades)
-    weights, thresholds = fit_cumulative_link(features, grades)
+        grades = _graded_flags(features, grades, stands_for, flag_grades)
+    weights, thresholds = fit_cumulative_link(features, grades, stands_for)
     used = {term: weight for term, weight in zip(terms.to_pylist(), weights.tolist()) if weight}
     return SeverityModel(used, thresholds.tolist())
 
@@ -256,7 +270,8 @@ def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "tex
     """Adds severity (the expected grade), grade (the median one) and toxic (whether that is above 0).
 
     Whole texts are scored, each by itself, so repeated rows agree. A null or empty text has the lowest possible
-    severity. A probability of exactly one half counts for the lower grade.
+    severity. A probability of exactly one half counts for the lower grade. The added columns replace any of their
+    names, and an empty table gives no rows.
     """
 
     def grade(texts: pa.Array) -> pa.Array:

@@ -1,15 +1,18 @@
 """The abusive words here, all beginning with "zorg", are made up for the tests."""
 
+import math
 import random
+import re
+import string
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hairline.llm.queries import read_table
+from hairline.llm.queries import read_table, severity_model, toxicity_grades
 from hairline.llm.toxicity import Features, SeverityModel, fit_cumulative_link, train_severity_model, with_severity
 from tests.llm.corpus import documents, frame, odd_documents, tuples, with_clashing_columns, words
-from tests.support.tables import rows_of
+from tests.support.tables import keyed, rows_of, stored_rows
 
 LABELS = "doc_id bigint, severity int"
 
@@ -60,8 +63,41 @@ def test_expected_severity_of_odd_rows(spark):
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]], ids=["none", "only clean", "only toxic"])
-def test_without_both_kinds_of_example_everything_is_clean(spark, labels):
+def test_without_both_kinds_of_example_everything_is_clean(spark, caplog, labels):
     docs = documents(spark, [(1, "zorg zorg")])
     model = train_severity_model(docs, frame(spark, labels, LABELS), "severity")
     assert tuples(with_severity(docs, model), "severity", "grade", "toxic") == {(0, 0, False): 1}
     assert with_severity(documents(spark, []), model).count() == 0
+    assert "every document will count as clean" in caplog.text
+
+
+def test_the_last_of_thousands_of_telling_terms_still_counts(spark):
+    """Each toxic text is a single made-up word of three letters, which shares no term with another."""
+    insults = [a + b + c for a in "qxzj" for b in string.ascii_lowercase for c in string.ascii_lowercase]
+    texts = [f"{insult} {number}" for insult in insults for number in range(4)]
+    labels = [1] * len(texts) + [0] * 15_000
+    texts += [f"{number} {number % 4}" for number in range(15_000)]
+    docs = documents(spark, enumerate(texts))
+    model = train_severity_model(docs, frame(spark, enumerate(labels), LABELS), "severity")
+    graded = with_severity(documents(spark, enumerate([*insults, "kind"])), model)
+    assert [row.text for row in graded.where("NOT toxic").collect()] == ["kind"]
+
+
+def test_thinning_the_clean_labels_leaves_the_base_rate_alone(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'text ' || conv(id, 10, 36) AS text")
+    labels = spark.range(4000).selectExpr("id AS doc_id", "int(id % 20 = 0) AS severity")
+    for max_examples in (8000, 300):
+        model = train_severity_model(docs, labels, "severity", max_examples=max_examples)
+        assert model.thresholds[0] == pytest.approx(math.log(19), abs=0.02)
+
+
+def test_query_gives_what_the_models_formula_does(spark, tables):
+    model, graded = severity_model(spark, tables), keyed(toxicity_grades(spark, tables), "doc_id")
+    for doc in stored_rows(tables, "documents"):
+        found = re.findall(rf"[^\s{re.escape(string.punctuation)}]+", doc["text"].lower())
+        terms = [term for word in found for term in (f"{word}.", *(word[:n] for n in range(4, min(len(word), 7) + 1)))]
+        score = sum(model.weights.get(term, 0) for term in terms) / math.sqrt(1 + len(found) / 100)
+        chances = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
+        row = graded.pop(doc["doc_id"])
+        assert (row["severity"], row["grade"]) == pytest.approx((sum(chances), sum(p > 0.5 for p in chances)))
+    assert not graded
