@@ -136,16 +136,32 @@ class _Member(NamedTuple):
     block: bytes
 
 
-def _parsed(record: bytes, end: int) -> _Member | None:
-    head, _, rest = record.partition(_BLANK_LINE)
+def _headers(head: bytes) -> dict[str, str] | None:
+    """The fields of a record's head; None unless it is one, with a length."""
     if not (version := _VERSION_LINE.match(head)):
         return None
     lines = re.sub(r"\r\n[ \t]+", " ", head[version.end() :].decode(errors="replace")).split("\r\n")
     headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-    length = headers.get("content-length", "")
-    if not length.isdecimal() or len(rest) < int(length) or rest[int(length) :].strip():
+    return headers if headers.get("content-length", "").isdecimal() else None
+
+
+def _one_record(parts: Iterator[bytes]) -> tuple[dict[str, str], bytes] | None:
+    """The headers and the block of just one record. It stops reading as soon as the bytes are anything else."""
+    start = bytearray()
+    for part in parts:
+        start += part
+        if _BLANK_LINE in start or not b"WARC/".startswith(start[:5]):
+            break
+    head, _, rest = bytes(start).partition(_BLANK_LINE)
+    if not (headers := _headers(head)):
         return None
-    return _Member(end, headers, rest[: int(length)])
+    block, missing = [], int(headers["content-length"])
+    for part in chain([rest], parts):
+        if part[missing:].strip():
+            return None
+        block.append(part[:missing])
+        missing -= len(block[-1])
+    return None if missing else (headers, b"".join(block))
 
 
 class _Archive:
@@ -155,14 +171,19 @@ class _Archive:
     def _member(self, offset: int) -> _Member | None:
         """The record at an offset; None unless a gzip member starts there, passes its checksum and holds one record."""
         self._file.seek(offset)
-        inflater, parts = zlib.decompressobj(zlib.MAX_WBITS | 16), []
-        try:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+        def inflated() -> Iterator[bytes]:
+            nonlocal offset
             while not inflater.eof and (packed := self._file.read1(_READ_BYTES)):
-                parts.append(inflater.decompress(packed))
                 offset += len(packed)
+                yield inflater.decompress(packed)
+
+        try:
+            record = _one_record(inflated())
         except zlib.error:
             return None
-        return _parsed(b"".join(parts), offset - len(inflater.unused_data)) if inflater.eof else None
+        return _Member(offset - len(inflater.unused_data), *record) if record and inflater.eof else None
 
     def _starts_record(self, offset: int) -> bool:
         """A payload may itself be an archive, whose members deflate stores as they are. Their chain soon breaks off."""

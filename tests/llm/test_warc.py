@@ -1,4 +1,6 @@
 import gzip
+import hashlib
+import io
 import random
 from collections import Counter
 from datetime import UTC, datetime
@@ -7,7 +9,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from hairline.llm.warc import read_warc, resolve_revisits, write_warc
+from hairline.llm.queries import archive_round_trip
+from hairline.llm.warc import _Archive, read_warc, resolve_revisits, write_warc
 from tests.llm.corpus import ODD_TEXTS, frame, prose, tuples, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -88,3 +91,24 @@ def test_damage_is_reported(spark, tmp_path, place):
 def test_empty_table(spark, tmp_path):
     assert write_warc(frame(spark, [], PAGES), str(tmp_path / "none")) == 0
     assert read_warc(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("start", [b"no archive", b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n"])
+def test_a_member_that_is_more_than_one_record_is_given_up_before_it_fills_the_memory(start):
+    packed = io.BytesIO(gzip.compress(start + random.Random(0).randbytes(1 << 20)))
+    with pytest.raises(ValueError, match="damaged"):
+        list(_Archive("one stream", packed, len(packed.getvalue())).records(0, 100))
+    assert packed.tell() < 1 << 15
+
+
+def test_query_on_pages_with_revisits(spark, tmp_path):
+    htmls = [None, "", "é" * 49 + "x", "é" * 50, prose(1, 50), prose(2, 50)]
+    pages = [(page_id, f"http://a.test/{page_id}", htmls[page_id % 7 % 6]) for page_id in range(40, -5, -1)]
+    frame(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    expected, firsts = Counter(), {}
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        stored_as = ("response", None) if first == page_id else ("revisit", first)
+        expected[page_id, len(payload), hashlib.sha256(payload).hexdigest(), *stored_as] += 1
+    assert tuples(archive_round_trip(spark, str(tmp_path))) == expected
