@@ -73,6 +73,7 @@ class Mixture:
 
     Documents are taken whole, so a source misses its target by at most half of one document. Rows with the same id
     and text share a draw and count as one document in that. Null and empty texts have size 0 and are drawn like others.
+    Texts of any length are counted whole. Other columns pass through untouched, and an empty table gives an empty mix.
     """
 
     def __init__(

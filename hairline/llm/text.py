@@ -94,7 +94,7 @@ def per_text(name: str, function: Callable, data_type: str, texts: Column, *more
 
 
 def word_count(column: str) -> Column:
-    return per_text("word_count", lambda text: len(text.split()), "bigint", utf8_of(column))
+    return F.regexp_count(text_of(column), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
 
 
 def column_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
