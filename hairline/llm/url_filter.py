@@ -2,6 +2,7 @@
 
 Every rule is filed under the one of its literal tokens that is rarest among the URLs. A URL's tokens fetch
 its few candidate rules by a join, and only these run their regular expression. Lists may be of any length.
+A rule without a whole token, such as ads*track, is filed under its rarest run of a few characters instead.
 """
 
 from __future__ import annotations
@@ -18,27 +19,14 @@ from hairline.operators.joins import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
-# Patterns for gambling, pharmacy spam and adult sites, and for pages that hold no prose.
-UNWANTED_PATTERNS = (
-    "^casino^",
-    "^poker^",
-    "^bets^",
-    "^pills^",
-    "^viagra^",
-    "^porn^",
-    "^xxx^",
-    "/wp-login.php^",
-    "/cart/*^add^",
-    "^replytocom=",
-)
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = "[a-z0-9]+"
 # Beside a wildcard or an end of the pattern, a URL's token may go on.
 _WHOLE_TOKEN = "(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"
 _SEPARATOR = r"(?:\A|[^a-z0-9]|\z)"
-# Every URL has this token, and rules without a whole token are filed under it.
-_ANY_TOKEN = ""
+_GRAM_LENGTH = 5
+# Sets a run of characters apart from a whole token.
+_GRAM_MARK = "*"
 
 
 def _lower(text: Column | str) -> Column:
@@ -49,6 +37,19 @@ def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
 
 
+def _grams(text: Column, length: Column) -> Column:
+    """Every run of so many characters without a wildcard or separator sign, marked. All texts have the empty one."""
+    runs = F.regexp_extract_all(text, F.format_string("(?=([^*^]{%d}))", length), 1)
+    return F.transform(F.array_distinct(runs), lambda run: F.concat(F.lit(_GRAM_MARK), run))
+
+
+def _index_keys(literal: Column) -> Column:
+    """What every URL that a rule fits must hold: its whole tokens, or else its longest grams."""
+    tokens = F.regexp_extract_all(literal, F.lit(_WHOLE_TOKEN), 0)
+    longest = F.array_max(F.transform(F.split(literal, "[*^]"), lambda run: F.length(run)))
+    return F.when(F.size(tokens) > 0, tokens).otherwise(_grams(literal, F.least(longest, F.lit(_GRAM_LENGTH))))
+
+
 def _compiled(rules: DataFrame, name: Column, regex: Column, literal: Column, is_site: bool) -> DataFrame:
     """The fields of `rule` are in order of precedence."""
     refusal = F.raise_error(F.format_string(f"The action of rule %s is neither {ALLOW} nor {BLOCK}.", name))
@@ -56,7 +57,7 @@ def _compiled(rules: DataFrame, name: Column, regex: Column, literal: Column, is
     rule = F.struct(F.lit(is_site), F.length(name), action, name, regex)
     return rules.select(
         rule.cast("struct<is_site: boolean, length: int, action: string, name: string, regex: string>").alias("rule"),
-        F.regexp_extract_all(literal, F.lit(_WHOLE_TOKEN), 0).alias("tokens"),
+        _index_keys(literal).alias("tokens"),
     )
 
 
@@ -91,18 +92,22 @@ def _host_and_path(url: str) -> tuple[Column, Column]:
     return _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
-def _with_tokens(urls: DataFrame) -> DataFrame:
-    tokens = F.array_union(F.regexp_extract_all(_lower("url"), F.lit(_TOKEN), 0), F.lit([_ANY_TOKEN]))
-    return urls.withColumn("token", F.explode(tokens))
+def look_up(urls: DataFrame, index: DataFrame) -> DataFrame:
+    """Each url with the rows that a written index files under its tokens. It is cut only into the grams in use."""
+    lengths = index.where(F.col("token").startswith(_GRAM_MARK)).select(F.length("token") - 1).distinct().collect()
+    url = _lower("url")
+    tokens = F.array_distinct(F.regexp_extract_all(url, F.lit(_TOKEN), 0))
+    grams = (_grams(url, F.lit(length)) for (length,) in lengths)
+    return salted_join(urls.withColumn("token", F.explode(F.concat(tokens, *grams))), index, "token")
 
 
 def rule_index(rules: DataFrame, urls: DataFrame, store: Store = stored) -> DataFrame:
     """token and rule: each rule under its token that the fewest of the URLs have. Of equally rare ones, the longest."""
-    options = rules.select("rule", F.explode_outer("tokens").alias("token")).fillna({"token": _ANY_TOKEN})
+    options = rules.select("rule", F.explode("tokens").alias("token"))
     wanted = store(options.select("token").distinct())
-    counts = salted_join(_with_tokens(urls), wanted, "token", "left_semi").groupBy("token").count()
+    counts = look_up(urls, wanted).groupBy("token").count()
     rarity = F.struct(F.zeroifnull("count"), -F.length("token"), "token")
-    counted = options.join(store(counts), "token", "left")
+    counted = salted_join(options, store(counts), "token", "left")
     return store(counted.groupBy("rule").agg(F.min_by("token", rarity).alias("token")))
 
 
@@ -111,13 +116,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url") -> D
 
     Site rules come before patterns. Among either the longest wins, and of equally long ones a block. What no rule
     fits is allowed. The host is all between the first :// and the path, with A to Z lower-cased; host and path are
-    empty for a URL that is null or has no ://. A repeated URL is judged once.
+    empty for a URL that is null or has no ://. A repeated URL is judged once. The added columns replace any of their
+    names, and an empty table gives no rows.
     """
     rows = wrapped(pages, url=text_of(url_column))
     host, path = _host_and_path("url")
     with working_tables(pages.sparkSession) as store:
         urls = store(rows.select("url").distinct())
-        candidates = salted_join(_with_tokens(urls), rule_index(rules, urls, store), "token")
+        candidates = look_up(urls, rule_index(rules, urls, store))
         subject = F.when(F.col("rule.is_site"), F.concat(host, path)).otherwise(_lower("url"))
         # Unlike rlike, regexp_instr keeps the expression that it compiled last.
         fitting = candidates.where(F.regexp_instr(subject, F.col("rule.regex")) > 0)
