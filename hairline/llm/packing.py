@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hairline.llm.rows import unwrapped, wrapped
@@ -61,13 +61,13 @@ def _sweep(events: DataFrame, counts: np.ndarray, new_sequences: range) -> DataF
 
     is_piece = F.col("kind") == _PIECE
     step = F.when(is_piece, -1).otherwise(F.greatest(F.expr(f"size DIV {longest}"), F.lit(1)))
-    height = F.col("base") + step * F.row_number().over(Window.partitionBy("range").orderBy("id"))
+    height = F.col("base") + step * F.row_number().over(Window.partitionBy("range").orderBy("turn"))
     top = F.col("height") + is_piece.cast("int")
     bottom = F.least(top, F.greatest(top - step + 1, F.lit(lowest_reached)))
     stacked = events.join(F.broadcast(spark.createDataFrame(bases)), "range").withColumn("height", height)
     stacked = stacked.select("kind", "id", "size", "range", F.explode(F.sequence(bottom, top)).alias("level"))
     empty = spark.range(len(new_sequences) * places).select(
-        F.lit(_GAP), F.expr(f"{new_sequences.start} + id DIV {places}"), F.lit(capacity), F.lit(-1), F.col("id") + 1
+        F.lit(_GAP), F.expr(f"{new_sequences.stop - 1} - id DIV {places}"), F.lit(capacity), F.lit(-1), F.col("id") + 1
     )
     # The stack rises and falls once per size, so a level has at most two rows for each.
     gap_before = F.lag("id").over(Window.partitionBy("level").orderBy("range"))
@@ -84,16 +84,19 @@ def _after(swept: DataFrame, shortest: int) -> DataFrame:
     return waiting.union(gaps.where(F.col("size") >= shortest).select(F.lit(_GAP), "sequence_id", "size"))
 
 
-def _placements(pieces: DataFrame, capacity: int) -> DataFrame:
-    """id, sequence_id and offset for pieces (id, size)."""
+def _placements(pieces: DataFrame, capacity: int, first_sequence: int) -> tuple[DataFrame, int]:
+    """id, sequence_id and offset for pieces (id, size), and the number of sequences."""
     spark = pieces.sparkSession
     slices = max(1, min(shuffle_tasks(spark), _MAX_RANGES // (2 * capacity)))
-    place_in_order = ((capacity - F.col("size")) * 2 + F.col("kind")) * slices + F.pmod(F.xxhash64("id"), slices)
+    last_piece = pieces.agg(F.max("id")).first()[0] or 0
     events = pieces.select(F.lit(_PIECE).alias("kind"), "id", "size")
     placed, opened = [events.withColumn("sequence_id", F.col("id")).limit(0)], 0
     with working_tables(spark) as store:
         while True:
-            events = events.withColumn("range", place_in_order)
+            # Of equal gaps the oldest goes on top. Slices rise with the turn, so their number doesn't affect the order.
+            events = events.withColumn("turn", F.expr(f"if(kind = {_PIECE}, id, {opened} - id)"))
+            own_slice = F.expr(f"turn DIV (1 + if(kind = {_PIECE}, {last_piece}, {opened}) DIV {slices})")
+            events = events.withColumn("range", ((capacity - F.col("size")) * 2 + F.col("kind")) * slices + own_slice)
             found = events.groupBy("range").count().toArrow()
             counts = np.zeros((capacity, 2, slices), np.int64)
             counts.flat[found["range"].to_numpy()] = found["count"].to_numpy()
@@ -107,20 +110,31 @@ def _placements(pieces: DataFrame, capacity: int) -> DataFrame:
             opened = new_sequences.stop
         earlier = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id")
         offset = F.sum("size").over(earlier) - F.col("size")
-        return stored(reduce(DataFrame.union, placed).select("id", "sequence_id", offset.alias("offset")))
+        places = reduce(DataFrame.union, placed).select("id", "sequence_id", offset.alias("offset"))
+        return stored(places.withColumn("sequence_id", F.col("sequence_id") + first_sequence)), opened
 
 
-def best_fit(pieces: DataFrame, capacity: int, length_column: str = "length") -> DataFrame:
+def best_fit(pieces: DataFrame, capacity: int, length_column: str = "length", apart: Column | None = None) -> DataFrame:
     """Adds sequence_id (from 0, without gaps) and offset, so that pieces lie end to end in few sequences.
 
     Every row is placed once, repeated rows too, and the longest piece of a sequence comes first. Equal lengths are
-    served in the order of the input. A length that is null or not from 1 to the capacity is an error.
+    served in the order of the input, and equal gaps taken in that of their sequences. A length that is null or not from
+    1 to the capacity is an error. The two columns replace any of their names, and an empty table gives no rows.
+
+    Pieces that differ in `apart`, such as their epoch, never share a sequence. Each value is a packing of its own, so
+    it should have only a few.
     """
     length = F.col(length_column).cast("bigint")
     refusal = F.raise_error(F.format_string(f"A piece of length %s can't be packed into {capacity} tokens.", length))
     size = F.when(length.between(1, capacity), length).otherwise(refusal)
-    numbered = stored(wrapped(pieces, id=F.monotonically_increasing_id(), size=size))
-    packed = numbered.join(_placements(numbered, capacity), "id")
+    lane = F.lit(0) if apart is None else apart
+    numbered = stored(wrapped(pieces, id=F.monotonically_increasing_id(), size=size, lane=lane))
+    lanes, opened = [], 0
+    for (value,) in numbered.select("lane").distinct().orderBy("lane").collect() or [(None,)]:
+        places, count = _placements(numbered.where(F.col("lane").eqNullSafe(value)), capacity, opened)
+        lanes.append(places)
+        opened += count
+    packed = numbered.join(reduce(DataFrame.union, lanes), "id")
     return unwrapped(packed, {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})
 
 

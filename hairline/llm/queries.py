@@ -13,6 +13,7 @@ from hairline.llm.divergence import SourceAudit
 from hairline.llm.neighbours import VectorIndex
 from hairline.llm.scratch import stored
 from hairline.llm.tokens import token_pieces
+from hairline.llm.url_rules import UNWANTED_PATTERNS
 from hairline.runtime import local_rows
 from hairline.sources.files import Location
 
@@ -77,7 +78,7 @@ FROM compared
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allows or blocks every page by the SITE_RULES and, where none fits, by the unwanted patterns."""
     sites = local_rows(spark, SITE_RULES, "action string, host string, path string")
-    unwanted = ({"action": url_filter.BLOCK, "pattern": pattern} for pattern in url_filter.UNWANTED_PATTERNS)
+    unwanted = ({"action": url_filter.BLOCK, "pattern": pattern} for pattern in UNWANTED_PATTERNS)
     patterns = local_rows(spark, unwanted, "action string, pattern string")
     rules = url_filter.site_rules(sites).union(url_filter.pattern_rules(patterns))
     judged = url_filter.judge_urls(read_table(spark, folder, "pages"), rules)
@@ -93,7 +94,7 @@ WITH urls AS (
 ), sites AS (SELECT unnest({list(SITE_RULES)}, recursive := true)),
 patterns AS (
     SELECT pattern, replace(replace(regexp_escape(pattern), '\*', '.*'), '\^', '(^|[^a-z0-9]|$)') AS regex
-    FROM (SELECT unnest({list(url_filter.UNWANTED_PATTERNS)}) AS pattern)
+    FROM (SELECT unnest({list(UNWANTED_PATTERNS)}) AS pattern)
 ), judged AS (
     SELECT *,
            (SELECT arg_max(s, length(s.host || s.path)) FROM sites s
@@ -126,19 +127,26 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece lies in the training sequences, with a checksum of its ids.
-
-    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
-    """
+def _checked_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The token pieces with a checksum of their ids. The folder defaults to the environment variable TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def packed_mix(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of a mix lies in the training sequences.
+
+    The repeats of a document are numbered from 0 in `copy`. As many as a mix can make never share a sequence.
+    """
+    pieces = _checked_pieces(docs, tokenizer_folder)
+    copies = pieces.groupBy(pieces.columns).count().withColumn("copy", F.explode(F.expr("sequence(0, count - 1)")))
+    return packing.best_fit(copies.drop("count"), SEQUENCE_LENGTH, apart=F.col("copy") % mixing.MAX_EPOCHS)
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into sequences of 1,024 tokens."""
-    return packed_pieces(read_table(spark, folder, "documents"))
+    return packing.best_fit(_checked_pieces(read_table(spark, folder, "documents")), SEQUENCE_LENGTH)
 
 
 def severity_model(spark: SparkSession, folder: str) -> toxicity.SeverityModel:

@@ -13,6 +13,7 @@ from hairline.llm.packing import assemble, best_fit
 from hairline.llm.queries import TOKENIZER_FILE, sequence_packing
 from hairline.llm.tokens import ID_TYPE, Encoder, token_pieces
 from tests.llm.corpus import documents, frame, odd_documents, tuples, with_clashing_columns
+from tests.support.settings import without_broadcasts
 from tests.support.tables import rows_of, stored_rows
 
 FRAGMENTS = [*" \n\t\r.,'!1aZé\x1c\x85  　́漢😀", "  ", "'s", "'re", " the", "<|endoftext|>"]
@@ -88,6 +89,14 @@ def test_about_as_few_sequences_as_sequential_best_fit(spark, kind):
     assert checked_sequence_count(packed, 128) <= 1.003 * sequential_best_fit(LENGTHS[kind], 128)
 
 
+def test_equal_lengths_are_served_in_the_order_of_the_input_however_the_work_is_shared(spark):
+    pieces = spark.range(24, numPartitions=3).selectExpr("id AS piece", "if(id % 2 = 0, 3, 5) AS length")
+    expected = Counter((piece, piece // 2, 5 * (1 - piece % 2)) for piece in range(24))
+    for tasks in (1, 7):
+        with without_broadcasts(spark, tasks):
+            assert tuples(best_fit(pieces, 8), "piece", "sequence_id", "offset") == expected
+
+
 def test_odd_documents_come_back_from_their_sequences(spark, tokenizer_file, encoder):
     rows = [*odd_documents(), *((count, " the" * count) for count in (14, 15, 16, 31, 32))]
     docs = with_clashing_columns(documents(spark, rows), "ids", "length")

@@ -20,7 +20,7 @@ def stage_results(spark, folder):
 
 
 def test_each_stages_decisions_take_effect(spark, tables):
-    docs, clean, unique, redacted, mixed, _ = stage_results(spark, tables)
+    docs, clean, unique, redacted, mixed, packed = stage_results(spark, tables)
 
     kept = keyed(clean, "doc_id")
     outcomes = Counter((label["toxic"], label["doc_id"] in kept) for label in stored_rows(tables, "labels"))
@@ -38,6 +38,10 @@ def test_each_stages_decisions_take_effect(spark, tables):
     words_before, words_after = (sum(len(doc["text"].split()) for doc in rows_of(rows)) for rows in (redacted, mixed))
     assert words_after == pytest.approx(words_before, rel=0.02)
 
+    pieces = keyed(packed, "doc_id", "copy", "piece").values()
+    assert max(tuples(packed, "doc_id", "sequence_id").values()) == 1
+    assert len({piece["sequence_id"] for piece in pieces}) < 1.015 * sum(piece["length"] for piece in pieces) / 1024
+
 
 def test_odd_rows_and_foreign_columns_pass_all_stages(spark, odd_corpus):
     docs, clean, unique, redacted, mixed, _ = stage_results(spark, odd_corpus)
