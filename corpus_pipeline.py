@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where sf_dir is the folder of tables. Its result is written as Parquet and
 read again as the next stage's docs. All stages but the last return the columns that they were given.
+
+In every stage a text is read whole however long it is, an empty table gives an empty result, and further columns do no
+harm whatever their names.
 """
 
 from __future__ import annotations
@@ -15,18 +18,28 @@ from hairline.llm.scratch import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that a model trained on the labelled ones grades as clean."""
+    """Keeps the documents that a model trained on the labelled ones grades as clean.
+
+    A null or empty text is as clean as a text can be, repeated rows stay or go together, and an even chance is clean.
+    """
     graded = toxicity.with_severity(wrapped(docs), queries.severity_model(spark, sf_dir), "row.text")
     return graded.where("NOT toxic").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    All texts without a word, null ones too, are one group. Of repeated rows one stays. A null id loses to any other,
+    and a digest of the text decides between equal ids.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts tags in the place of personal data, and corrects n_chars where it did."""
+    """Puts tags in the place of personal data, and corrects n_chars where it did.
+
+    Null and empty texts stay as they are, repeated rows change alike, and overlapping finds share the first one's tag.
+    """
     found = personal_data.with_personal_data(wrapped(docs), text_column="row.text")
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     changed = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -34,14 +47,22 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents of sources above their target, and repeats those of sources below it."""
+    """Leaves out documents of sources above their target, and repeats those of sources below it.
+
+    Null is a source of its own. A null or empty text has no words but is drawn like any other. Rows that tie in id and
+    text are taken equally often.
+    """
     rows = wrapped(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     return queries.weighted_mixture(rows).documents().select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each piece of each copy of a document its place in a sequence."""
-    return queries.packed_pieces(docs)
+    """Gives each piece of each copy of a document its place in a sequence.
+
+    Repeated rows are numbered in `copy`, and a mix's copies are kept in different sequences. A null or empty text is
+    the single token that ends a document. Pieces of equal length may swap places between sessions with other settings.
+    """
+    return queries.packed_mix(docs)
 
 
 STAGES = [
