@@ -6,21 +6,25 @@ their descriptions share enough pivots, and candidates are verified by their exa
 
 Lists are searched on descriptions alone, and only vectors that have a candidate are fetched. A long
 list is cut into blocks, each pair of blocks is a tile of its own, and a tile gives one row per vector.
+
+Vectors that share a direction would all rank the pivots alike. Their mean is therefore taken off before they are
+described, though never before they are verified.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hairline.llm.graphs import local_roots, smallest_reachable, with_blocks
+from hairline.llm.graphs import local_roots, smallest_reachable
 from hairline.llm.scratch import Store, stored, working_tables
 from hairline.operators.joins import salted_join
 from hairline.runtime import tune_for_bulky_rows
@@ -33,6 +37,11 @@ _MAX_PIVOT_VALUES = 1 << 23
 # Pivots that lie close together would be ranked by noise for the vectors around them.
 _MAX_PIVOT_COSINE = 0.8
 _SCORES_AT_ONCE = 1 << 22
+# The mean cosine of unrelated vectors from which their mean is taken off.
+_COMMON_DIRECTION = 0.25
+_PROBES = 1024
+_MOST_LISTED = 20
+_WANTED_RECALL = 0.97
 
 
 @dataclass(frozen=True)
@@ -40,7 +49,10 @@ class PivotIndex:
     """A description has `described` pivots, of which the first `listed` name lists. Candidates share `shared`.
 
     The pivots are fitted on a sample of 8 times the root of the number of vectors, and never of more than
-    max_pivots vectors or 32 MB. With the defaults, about 99% of the pairs at a cosine of just 0.95 are found.
+    max_pivots vectors or 32 MB, beside at most as many probes.
+
+    With the defaults, about 99% of the pairs at a cosine of just 0.95 are found.
+    Taking off a mean moves such pairs apart, so descriptions are then lengthened until 97% of made-up ones are found.
     """
 
     described: int = 16
@@ -78,49 +90,123 @@ def _spread_out(sample: np.ndarray) -> np.ndarray:
     return pivots[:count]
 
 
-def _descriptions(vectors: DataFrame, index: PivotIndex) -> DataFrame:
-    """node, length and pivots. Each length has its own pivots; random directions make up for a small sample."""
-    total, longest = vectors.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(1))).first()
-    wanted = min(max(8 * math.isqrt(total), _FEWEST_PIVOTS), index.max_pivots)
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=np.finfo(np.float32).tiny)
+
+
+def _nearest(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each vector's nearest pivots, in order."""
+
+    def best(scores: np.ndarray) -> np.ndarray:
+        some = np.argpartition(scores, -count, axis=1)[:, -count:]
+        return np.take_along_axis(some, np.argsort(-np.take_along_axis(scores, some, 1), axis=1), 1).astype(np.int32)
+
+    parts = np.array_split(vectors, math.ceil(len(vectors) * len(pivots) / _SCORES_AT_ONCE))
+    return np.vstack([best(part @ pivots.T) for part in parts])
+
+
+class _Pivots(NamedTuple):
+    """For each vector length in the sample, the centre that is taken off and the pivots found."""
+
+    fitted: dict[int, tuple[np.ndarray, np.ndarray]]
+    wanted: int
+    index: PivotIndex
+
+    def count(self, length: int) -> int:
+        return max(min(self.wanted, _MAX_PIVOT_VALUES // length), self.index.described)
+
+    def describe(self, units: np.ndarray) -> np.ndarray:
+        """Random directions make up for a small sample."""
+        length = units.shape[1]
+        centre, sampled = self.fitted.get(length, (0, units[:0]))
+        shape = (self.count(length) - len(sampled), length)
+        drawn = _directions(np.random.default_rng(self.index.seed).standard_normal(shape, np.float32))
+        return _nearest(units - centre, np.vstack([sampled, drawn]), self.index.described)
 
-    def pivot_count(length: int) -> int:
-        return max(min(wanted, _MAX_PIVOT_VALUES // length), index.described)
+    def fitted_on(self, sample: np.ndarray, threshold: float) -> _Pivots:
+        """Adds one length. Its mean stays on if it is slight, or if no description would then find enough links."""
+        length, mean = sample.shape[1], sample.mean(axis=0)
+        chosen, probes = sample[: self.count(length)], sample[-_PROBES:]
+        if len(sample) >= _FEWEST_PIVOTS and mean @ mean >= _COMMON_DIRECTION and 0 < threshold <= 1:
+            centred = self._replace(fitted=self.fitted | {length: (mean, _spread_out(_directions(chosen - mean)))})
+            if index := centred._long_enough(probes, threshold):
+                return centred._replace(index=index)
+        return self._replace(fitted=self.fitted | {length: (0 * mean, _spread_out(chosen))})
 
+    def _long_enough(self, probes: np.ndarray, threshold: float) -> PivotIndex | None:
+        """The shortest descriptions that match the probes with copies moved, as the data varies, to the threshold."""
+        steps = np.roll(probes, 1, axis=0) - np.roll(probes, 2, axis=0)
+        across = _directions(steps - (steps * probes).sum(axis=1, keepdims=True) * probes)
+        partners = threshold * probes + math.sqrt(1 - threshold**2) * across
+        longest = self._replace(index=_lengthened(self.index, _MOST_LISTED))
+        equal = longest.describe(probes)[:, :, None] == longest.describe(partners)[:, None]
+        for index in (_lengthened(self.index, listed) for listed in range(_MOST_LISTED + 1)):
+            listed, shared = (equal[:, :count, :count].sum(axis=(1, 2)) for count in (index.listed, index.described))
+            if np.mean((listed >= 2) & (shared >= index.shared)) >= _WANTED_RECALL:
+                return index
+        return None
+
+
+def _lengthened(index: PivotIndex, listed: int) -> PivotIndex:
+    more = min(max(listed - index.listed, 0), index.max_pivots - index.described)
+    return replace(index, listed=index.listed + more, described=index.described + more)
+
+
+def _fit_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> _Pivots:
+    total, longest = vectors.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(1))).first()
+    pivots = _Pivots({}, min(max(8 * math.isqrt(total), _FEWEST_PIVOTS), index.max_pivots), index)
+    size = pivots.count(longest) + min(pivots.count(longest), _PROBES)
     draw = F.xxhash64(F.lit(index.seed), "digest")
-    sample = vectors.where(F.pmod(draw, total + 1) < 2 * wanted).orderBy(draw).limit(pivot_count(longest))
-    sample = sample.select("vector").toArrow()["vector"].combine_chunks()
-    fitted = {length: _spread_out(matrix) for length, _, matrix in _by_length(sample)}
-    fitted = vectors.sparkSession.sparkContext.broadcast(fitted)
+    sample = vectors.where(F.pmod(draw, total + 1) < 2 * size).orderBy(draw).limit(size)
+    for _, _, matrix in _by_length(sample.select("vector").toArrow()["vector"].combine_chunks()):
+        pivots = pivots.fitted_on(matrix, threshold)
+    return pivots
 
-    def pivots_for(length: int) -> np.ndarray:
-        sampled = fitted.value.get(length, np.empty((0, length), np.float32))
-        shape = (pivot_count(length) - len(sampled), length)
-        drawn = np.random.default_rng(index.seed).standard_normal(shape, np.float32)
-        return np.vstack([sampled, drawn / np.linalg.norm(drawn, axis=1, keepdims=True)])
 
-    def nearest(scores: np.ndarray) -> np.ndarray:
-        best = np.argpartition(scores, -index.described, axis=1)[:, -index.described :]
-        return np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1), 1).astype(np.int32)
+def _descriptions(vectors: DataFrame, pivots: _Pivots) -> DataFrame:
+    """node, length and pivots."""
+    fitted, settings = vectors.sparkSession.sparkContext.broadcast(pivots.fitted), pivots._replace(fitted={})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for length, rows, matrix in _by_length(batch["vector"]):
-                pivots = pivots_for(length)
-                parts = np.array_split(matrix, math.ceil(len(matrix) * len(pivots) / _SCORES_AT_ONCE))
-                ranked = np.vstack([nearest(part @ pivots.T) for part in parts])
+            for _, rows, matrix in _by_length(batch["vector"]):
+                ranked = settings._replace(fitted=fitted.value).describe(matrix)
                 yield batch.select(["node", "length"]).take(rows).append_column("pivots", pa.array(list(ranked)))
 
     schema = "node bigint, length int, pivots array<int>"
     return vectors.select("node", "length", "vector").mapInArrow(describe, schema)
 
 
+def _crowded_lists(postings: DataFrame, index: PivotIndex, store: Store) -> DataFrame:
+    """key, blocks, open_blocks and cover of the lists that exceed a block.
+
+    Two vectors that share an `earlier` pivot meet in another list. So those with the commonest such pivot, the cover,
+    get blocks of their own after the open ones, and needn't meet here. A dense group is thus tiled about once.
+    """
+    sizes = store(postings.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > index.block_size))
+    members = salted_join(postings, sizes, "key").select("key", "size", F.explode_outer("earlier").alias("cover"))
+    options = members.groupBy("key", "size", "cover").agg(F.count("cover").alias("covered"))
+    best = options.groupBy("key", "size").agg(F.max(F.struct("covered", "cover")).alias("best"))
+    others, covered = (F.ceil(F.expr(rows) / index.block_size) for rows in ("size - best.covered", "best.covered"))
+    return store(best.select("key", "best.cover", others.alias("open_blocks"), (others + covered).alias("blocks")))
+
+
 def _tiled_postings(descriptions: DataFrame, index: PivotIndex, store: Store) -> DataFrame:
     """A key is a length and two pivots. Rows of a tile are paired if their sides add up to 0."""
-    listed = [F.col("pivots")[place].cast("bigint") for place in range(index.listed)]
-    space = F.shiftleft(F.col("length").cast("bigint"), 2 * _PIVOT_BITS)
-    keys = [space + F.shiftleft(F.least(*pair), _PIVOT_BITS) + F.greatest(*pair) for pair in combinations(listed, 2)]
-    postings = descriptions.select("node", "pivots", F.explode(F.array(keys)).alias("key"))
-    paired = with_blocks(postings, index.block_size, store).selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+    places = F.expr(f"inline(array({', '.join(map(str, combinations(range(index.listed), 2)))})) AS (low, high)")
+    listed = descriptions.withColumn("listed", F.sort_array(F.slice("pivots", 1, index.listed)))
+    postings = listed.select("*", places).selectExpr(
+        *("node", "pivots"),
+        f"shiftleft(shiftleft(bigint(length), {_PIVOT_BITS}) + listed[low], {_PIVOT_BITS}) + listed[high] AS key",
+        "array_remove(slice(listed, 1, high), listed[low]) AS earlier",
+    )
+    sized = salted_join(postings, _crowded_lists(postings, index, store), "key", "left")
+    block = F.expr(
+        "if(array_contains(earlier, cover), open_blocks + pmod(xxhash64(node), blocks - open_blocks), "
+        "pmod(xxhash64(node), open_blocks))"
+    )
+    dealt = sized.fillna({"blocks": 1, "open_blocks": 1}).withColumn("block", block)
+    paired = dealt.selectExpr("*", "explode(sequence(0, if(block < open_blocks, blocks, open_blocks) - 1)) AS other")
     tile = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
     side = F.sign(F.col("other") - F.col("block")).cast("tinyint")
     return paired.select("key", tile.alias("tile"), side.alias("side"), "node", "pivots")
@@ -177,6 +263,8 @@ def _candidates(stack: pa.RecordBatch, size: int, index: PivotIndex) -> np.ndarr
 
 def _verified(vectors: DataFrame, threshold: float, index: PivotIndex, store: Store) -> DataFrame:
     """For each tile in which a node has links: how many rows they lead to, and the lowest node they reach."""
+    pivots = _fit_pivots(vectors, threshold, index)
+    index = pivots.index
 
     def retrieve(stack: pa.RecordBatch, size: int) -> pa.RecordBatch:
         pairs = _candidates(stack, size, index)
@@ -191,7 +279,7 @@ def _verified(vectors: DataFrame, threshold: float, index: PivotIndex, store: St
         counts = np.bincount(nodes.searchsorted(ends.ravel()), stack["copies"].to_numpy()[rows[::-1].ravel()])
         return pa.record_batch([nodes, roots, counts.astype(np.int64)], ["node", "root", "n_links"])
 
-    postings = _tiled_postings(store(_descriptions(vectors, index)), index, store)
+    postings = _tiled_postings(store(_descriptions(vectors, pivots)), index, store)
     retrieved = store(_map_tiles(postings, retrieve, postings.schema))
     fetched = retrieved.join(vectors.select("node", "vector", "copies"), "node")
     return store(_map_tiles(fetched, verify, "node bigint, root bigint, n_links bigint"))
@@ -210,7 +298,7 @@ def near_duplicate_vectors(
     component_id is the smallest id that a row reaches, and kept tells whether that is its own id, which a
     null id never is. Equal vectors, repeated rows among them, always link and are indexed once. A vector
     that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
-    different lengths link.
+    different lengths link. Other columns are ignored, and an empty table gives no rows.
     """
     tune_for_bulky_rows(rows.sparkSession)
     vector = F.col(vector_column)
