@@ -25,6 +25,7 @@ from hairline.llm.rows import wrapped
 from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.text import column_batches, content_key, per_text, text_of, utf8_of
 from hairline.operators.joins import salted_join, shuffle_tasks
+from hairline.runtime import sifted
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -180,10 +181,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each near_duplicate_groups component, even if its id or the whole row is repeated.
 
-    The smallest id stays. Null ids come last, and a digest of the text decides between equal ids.
+    The smallest id stays. Null ids come last, and a digest of the text decides between equal ids. Only the texts
+    that may have to go are shuffled.
     """
     key = content_key(F.concat_ws(":", text_of(id_column), text_of(text_column)))
     label = F.struct(F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"), key.alias("key"))
-    rows = docs.select(label.alias("label"), simhash(text_column, shingle_words).alias("fingerprint"))
-    keepers = fingerprint_components(rows, max_distance, long_keys).select("component.key").distinct()
-    return wrapped(docs, key=key).dropDuplicates(["key"]).join(keepers, "key").select("row.*")
+    rows = stored(docs.select(label.alias("label"), simhash(text_column, shingle_words).alias("fingerprint")))
+    keepers = fingerprint_components(rows, max_distance, long_keys).selectExpr("component.key", "true AS stays")
+    votes = rows.selectExpr("label.key", "false AS stays").union(keepers).groupBy("key")
+    fates = votes.agg(F.bool_or("stays").alias("kept"), F.count_if(~F.col("stays")).alias("copies"))
+    affected = stored(fates.where("copies > 1 OR NOT kept").drop("copies"))
+    suspects, untouched = sifted(wrapped(docs, key=key), affected, "key")
+    cleared = suspects.dropDuplicates(["key"]).join(affected.where("NOT kept"), "key", "left_anti")
+    return untouched.select("row.*").union(cleared.select("row.*"))
