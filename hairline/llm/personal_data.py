@@ -183,9 +183,9 @@ def _slots(texts: DataFrame, patterns: DataFrame, templates: np.ndarray = _TEMPL
 
 
 def _occurrences(texts: DataFrame, patterns: DataFrame, templates: np.ndarray = _TEMPLATE_WEIGHTS) -> DataFrame:
-    """How often patterns occur, whatever fills their slot."""
+    """Adds how often each pattern occurs, whatever word fills its slot."""
     totals = _slots(texts, patterns, templates).groupBy("pattern").agg(F.count("*").alias("occurrences"))
-    return totals.join(patterns, "pattern", "left_semi")
+    return patterns.join(totals, "pattern", "left").fillna({"occurrences": 0})
 
 
 def _word_spans(texts: DataFrame, words: DataFrame) -> DataFrame:
@@ -242,19 +242,24 @@ class Bootstrap:
         fills = _slots(texts, trusted).groupBy("pattern", "filler").count()
         fills = salted_join(store(fills), trusted, "pattern", "left_semi")
         words = store(fills.groupBy(F.col("filler").alias("pattern")).agg(F.max("count").alias("in_slot")))
-        counted = words.join(_occurrences(texts, words, _WORD_WEIGHTS), "pattern")
+        counted = _occurrences(texts, words, _WORD_WEIGHTS)
         return store(counted.where(F.col("in_slot") >= self.min_confidence * F.col("occurrences")).select("pattern"))
 
     def _graph(self, texts: DataFrame, mentions: DataFrame, store: Store) -> DataFrame:
-        """An edge per pattern and value, for the patterns with enough values to be trusted one day."""
+        """An edge per pattern and value, for the patterns with enough values to be trusted one day.
+
+        A mention may be several words, so a pattern around its slot occurs at least as often as it has mentions.
+        """
         edges = store(mentions.select("value", F.inline("patterns")).groupBy("pattern", "wording", "value").count())
-        varied = store(edges.groupBy("pattern").count().where(F.col("count") >= self.min_support).select("pattern"))
-        return store(salted_join(edges, store(_occurrences(texts, varied)), "pattern"))
+        patterns = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("count").alias("mentions"))
+        varied = _occurrences(texts, store(patterns.where(F.col("values") >= self.min_support)))
+        counted = varied.select("pattern", F.greatest("occurrences", "mentions").alias("occurrences"))
+        return store(salted_join(edges, store(counted), "pattern"))
 
     def _scores(self, graph: DataFrame, seeds: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """The trusted patterns and values. One occurrence is added to each pattern, so a rare one stays doubtful."""
         vouched = F.sum(F.col("trust") * F.col("count"))
-        confidence = vouched / (F.greatest("occurrences", F.sum("count")) + 1)
+        confidence = vouched / (F.col("occurrences") + 1)
         values, trusted = seeds, 0
         for _ in range(max(self.rounds, 1)):
             patterns = store(
