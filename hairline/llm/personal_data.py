@@ -310,3 +310,20 @@ def redacted(text_column: str = "text") -> Column:
     """
     affected = F.when(F.size("spans") > 0, F.col(text_column))
     return F.coalesce(per_text("redact", _masked, "string", affected, F.col("spans")), text_column)
+
+
+def with_redacted_text(docs: DataFrame, discoveries: Discoveries | None = None, text_column: str = "text") -> DataFrame:
+    """with_personal_data and redacted in one step. Adds `redacted`, which is null where nothing was found.
+
+    One after the other, they would make every task keep two Python workers.
+    """
+
+    def redact(text: str, discovered: list[dict] | None) -> str | None:
+        spans = [{"kind": kind, "start": start, "end": end} for kind, start, end in seed_spans(text)]
+        spans += discovered or ()
+        return _masked(text, sorted(spans, key=lambda span: span["start"])) if spans else None
+
+    discoveries = discoveries or Bootstrap().run(docs, text_column)
+    rows = salted_join(wrapped(docs, key=content_key(text_of(text_column))), discoveries.spans, "key", "left")
+    masked = per_text("redact", redact, "string", text_of(f"row.{text_column}"), F.col("discovered"))
+    return unwrapped(rows, {"redacted": masked})
