@@ -40,10 +40,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay as they are, repeated rows change alike, and overlapping finds share the first one's tag.
     """
-    found = personal_data.with_personal_data(wrapped(docs), text_column="row.text")
-    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    changed = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return found.withColumn("text", personal_data.redacted("row.text")).select(changed.alias("row")).select("row.*")
+    found = personal_data.with_redacted_text(wrapped(docs), text_column="row.text")
+    text, n_chars = F.coalesce("redacted", "row.text"), F.coalesce(F.length("redacted"), "row.n_chars")
+    return found.select(F.col("row").withField("text", text).withField("n_chars", n_chars).alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
