@@ -1,6 +1,6 @@
 """Operators that turn crawled pages and raw documents into training data for language models.
 
-They share these rules:
+They share these rules, unless one's docstring says otherwise:
 
 - A null text is an empty text. A word is a run of characters other than ASCII white space.
 - Ids needn't be unique or filled, and a repeated row counts as a row of its own.
