@@ -55,18 +55,23 @@ def _matrices(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray,
         yield places, pc.list_flatten(vectors.take(places)).to_numpy().astype(np.float64).reshape(-1, length)
 
 
-def _cell_trees(rows: DataFrame) -> dict[int, VantageTree]:
-    """A tree for each length in the sample. Cells grow with the root of the rows, in number and in size alike."""
+def _cell_trees(rows: DataFrame) -> dict[int, dict]:
+    """The splits of a tree for each length in the sample: plain values, which executors read without this package.
+
+    Cells grow with the root of the rows, in number and in size alike.
+    """
     count, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     wanted = min(_SAMPLED_PER_CELL * math.isqrt(count) // 8, SAMPLED_NUMBERS // (longest or 1))
     draw = F.pmod(F.xxhash64("id", "vector"), F.lit(max(count, 1)))
     sample = rows.where(draw < 2 * wanted).orderBy(draw, "id").limit(wanted).toArrow()["vector"]
-    return {points.shape[1]: VantageTree(points, _SAMPLED_PER_CELL) for _, points in _matrices(sample)}
+    return {points.shape[1]: VantageTree(points, _SAMPLED_PER_CELL).splits for _, points in _matrices(sample)}
 
 
 def _tree_for(trees: Broadcast, points: np.ndarray) -> tuple[VantageTree, int]:
     """The tree and the key of its leaf 0. A length that the sample missed has a single cell."""
-    return trees.value.get(points.shape[1]) or VantageTree(points[:0], 1), points.shape[1] << _LEAF_BITS
+    tree = VantageTree(points[:0], 1)
+    tree.splits = trees.value.get(points.shape[1], {})
+    return tree, points.shape[1] << _LEAF_BITS
 
 
 def _home_cell(trees: Broadcast) -> Column:
