@@ -186,6 +186,11 @@ def rare_rows(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(condition & file.isin(holders) if len(holders) < _MAX_NAMED_FILES else condition)
 
 
+def within_span(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a history between the rows' least and greatest key. The scan skips the files that lie outside."""
+    return history.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like withColumn, but the value is computed once per row.
 

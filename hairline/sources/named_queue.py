@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hairline.runtime import measured_side, observed, parse_schema, typed
+from hairline.runtime import measured_side, observed, parse_schema, typed, within_span
 from hairline.sources.catalog import create_if_absent
 from hairline.sources.files import Location
 from hairline.sources.id_log import COMMIT_BY_TASK
@@ -76,7 +76,7 @@ class NamedQueue:
         name, schema = self.name + suffix, _TABLES[suffix][1]
         rows = typed(rows, schema)
         key = rows.columns[0]
-        known = self.spark.table(name).select(key).join(rows.select(key), key, "left_semi")
+        known = within_span(self.spark.table(name).select(key), rows, key).join(rows.select(key), key, "left_semi")
         required = (field.name for field in parse_schema(schema) if not field.nullable)
         checked = {column: F.coalesce(column, F.raise_error(f"{column} must not be null.")) for column in required}
         new = rows.withColumns(checked).join(measured_side(known), key, "left_anti")

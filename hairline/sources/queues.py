@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hairline.functions.encoding import from_base64
-from hairline.runtime import jvm_class
+from hairline.runtime import jvm_class, within_span
 from hairline.sources.files import Location
 from hairline.sources.id_log import IdLog
 from hairline.sources.inputs import SCHEMAS
@@ -60,7 +60,7 @@ class TableQueue(Table):
     def append_new(self, rows: DataFrame) -> int:
         """Queues the rows whose id neither is nor ever was in the queue."""
         if self.exists():
-            queued = self.read().select("id")
+            queued = within_span(self.read().select("id"), rows, "id")
             rows = self._departed.unknown(rows).join(queued, "id", "left_anti")
         return self.append(with_upload_bytes(rows))
 

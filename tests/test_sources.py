@@ -15,6 +15,7 @@ from hairline.sources.manifests import read_manifests, write_manifests
 from hairline.sources.queues import TableQueue
 from hairline.sources.table import Commit, Table
 from hairline.sources.writers import read_text_reports, write_lines, write_text_reports
+from tests.support.plans import executed_plans
 from tests.support.tables import file_times, frame, keyed, text_lines, write_files
 
 SCHEMA = "id bigint, value string, kind int"
@@ -85,6 +86,17 @@ def test_append_new_skips_present_and_deleted_ids(spark, location):
     assert dict(queue.read().select("id", "image_data").collect()) == {2: b"first", 3: b"again"}
 
 
+def test_the_queue_looks_only_at_the_ids_around_new_rows(spark, location):
+    def uploads(*ids):
+        return frame(spark, "feedback_images", [(number, b"", 1, None) for number in ids])
+
+    queue = TableQueue(location)
+    queue.append(uploads(1, 70, 75, 900))
+    with executed_plans(spark) as plans:
+        assert queue.append_new(uploads(70, 71, 75)) == 1
+    assert any("GreaterThanOrEqual(id,70), LessThanOrEqual(id,75)" in plan for plan in plans)
+
+
 def test_a_change_lists_and_scans_little_after_a_long_history(location, rows):
     table = Table(location, SCHEMA, ["id"], base=rows(a=1))
     table.upsert(rows(b=2), "the first")
