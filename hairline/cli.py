@@ -42,7 +42,7 @@ from hairline.streaming import feedback as feedback_streams
 from hairline.streaming import monitoring as monitoring_streams
 from hairline.streaming import requests as request_streams
 from hairline.streaming.dashboard import LiveDashboard
-from hairline.streaming.event_time import ClosedRates, RecentIntake
+from hairline.streaming.event_time import ClosedDashboard, ClosedRates, RecentIntake
 
 Arguments = argparse.Namespace
 
@@ -67,6 +67,7 @@ STREAMS = {
     "profile": ("raw_images", dataset_streams.stream_profile),
     "latest_samples": ("metric_scrapes", monitoring_streams.stream_latest_samples),
     "closed_disk_rates": ("metric_samples", _starter(ClosedRates)),
+    "closed_dashboard": ("metric_samples", _starter(ClosedDashboard)),
     **{panel.name: ("metric_samples", _starter(monitoring_streams.LivePanel, panel)) for panel in panels.DASHBOARD},
 }
 
@@ -93,6 +94,7 @@ OPTIONS = {
     "--manifests": {"help": "a folder with train.csv, val.csv and test.csv (default: the workspace's own)"},
     "--model": {"metavar": "FOLDER", "help": "a saved model of any kind (default: the served one)"},
     "--params": {"type": load_params, "default": Params(), "help": "a TOML, JSON or YAML file"},
+    "--recent": {"action": "store_true", "help": "take the feedback from the stream recent_intake"},
     "--run-id": {},
     "--sets": {"nargs": "+", "choices": publishing.COLLECTIONS, "default": list(publishing.COLLECTIONS)},
     "--start": {"type": _utc_time, "help": "an ISO time, in UTC unless it says otherwise"},
@@ -109,6 +111,8 @@ def _named_queue(workspace: Workspace, args: Arguments) -> NamedQueue:
 def _queue(workspace: Workspace, args: Arguments) -> Queue:
     if args.table:
         return _named_queue(workspace, args)
+    if args.recent:
+        return RecentIntake(workspace)
     return DatabaseQueue(workspace.spark, args.database) if args.database else workspace.queue
 
 
@@ -288,6 +292,12 @@ def _dashboard(workspace: Workspace, args: Arguments) -> Any:
     return _counts(points, "panel")
 
 
+def _panels(workspace: Workspace, args: Arguments) -> Any:
+    """store the final points of the stream closed_dashboard in reports/closed_dashboard"""
+    points = ClosedDashboard(workspace).points(args.start, args.end, timedelta(seconds=args.step))
+    return _counts(store_parquet(points, workspace.reports / "closed_dashboard"), "panel")
+
+
 def _monitor(workspace: Workspace, args: Arguments) -> Any:
     """pick up metric pages as they arrive, and keep all panels current"""
     history = read_table(workspace.spark, args.history, "metric_samples") if args.history else None
@@ -326,7 +336,7 @@ def _query(workspace: Workspace, args: Arguments) -> Any:
 
 JOBS = {
     "adopt": (_adopt, "data"),
-    "ingest": (_ingest, "--download", "--database", "--table", "--limit"),
+    "ingest": (_ingest, "--download", "--database", "--table", "--recent", "--limit"),
     "version": (_version,),
     "archive": (_archive, "archive"),
     "restore": (_restore, "archive", "target", "--version"),
@@ -343,7 +353,7 @@ JOBS = {
     "save": (_save, "target", "--run-id"),
     "evaluate": (_evaluate, "--params", "--manifests", "--run-id"),
     "build": (_build, "--params"),
-    "poll": (_poll, "--params", "--database", "--table", "--limit"),
+    "poll": (_poll, "--params", "--database", "--table", "--recent", "--limit"),
     "score": (_score, "pictures", "--model"),
     "logs": (_logs, "logs", "--every"),
     "answer": (_answer, "tables", "--model"),
@@ -351,6 +361,7 @@ JOBS = {
     "drain": (_drain, "--limit"),
     "scrape": (_scrape, "tables"),
     "dashboard": (_dashboard, "tables", "--start", "--end", "--step"),
+    "panels": (_panels, "--start", "--end", "--step"),
     "monitor": (_monitor, "pages", "--history", "--every"),
     "stream": (_stream, "stream", "tables", "--every"),
     "loop": (_loop, "tables", "--params", "--limit", "--every"),

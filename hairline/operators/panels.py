@@ -146,7 +146,11 @@ def on_dashboard() -> Column:
 
 def dashboard_points(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """panel, LINE, eval_at and value of every point, from one pass over the samples."""
-    slots = materialise(timeseries.counter_slots(samples.where(on_dashboard()), grid.slot()))
+    return points_of_slots(materialise(timeseries.counter_slots(samples.where(on_dashboard()), grid.slot())), grid)
+
+
+def points_of_slots(slots: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """The dashboard_points of samples that are already rolled up into the grid's slots."""
 
     def points(panel: Panel) -> DataFrame:
         evaluated = panel.evaluate(slots.where(F.col("metric").isin(*panel.metrics)), grid, panel.window)

@@ -22,6 +22,11 @@ from hairline.operators.exposition import label_set
 from hairline.runtime import with_costly_column
 
 SERIES = ("metric", "job", "instance", "label_set")
+# What the panels need to know of a slot.
+SUMMARY = (
+    "samples bigint, first_at bigint, first double, last_at bigint, last double, "
+    "second_last_at bigint, second_last double, lost double, resets bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -139,20 +144,29 @@ def increases(slots: DataFrame, grid: Grid, window: int) -> DataFrame:
     return _extrapolated(windows, window).drop("samples")
 
 
-def increases_of_lists(windows: DataFrame, window: int) -> DataFrame:
-    """The increases, and the number of `samples`, of windows whose pairs (at, reading) are `listed` in any order."""
-    steps = "zip_with(listed.reading, slice(listed.reading, 2, size(listed)), (this, next) -> if(next < this, this, 0))"
+def summaries_of_lists(rows: DataFrame, time: str) -> DataFrame:
+    """Per series and time, the SUMMARY of the pairs (at, reading) that are `listed` in any order."""
+    # Whether a reading is followed by a lower one, and so wiped out by a reset.
+    wiped = "filter(listed.reading, (this, place) -> get(listed, place + 1).reading < this)"
     summary = (
         "size(listed) AS samples",
         "listed[0].at AS first_at",
         "listed[0].reading AS first",
         "element_at(listed, -1).at AS last_at",
         "element_at(listed, -1).reading AS last",
-        f"aggregate({steps}, 0D, (so_far, step) -> so_far + step) AS lost",
+        "try_element_at(listed, -2).at AS second_last_at",
+        "try_element_at(listed, -2).reading AS second_last",
+        f"aggregate({wiped}, 0D, (so_far, reading) -> so_far + reading) AS lost",
+        f"size({wiped}) AS resets",
     )
-    ordered = with_costly_column(windows, "ordered", F.sort_array("listed"))
+    ordered = with_costly_column(rows, "ordered", F.sort_array("listed"))
     greatest = F.expr("filter(ordered, (sample, place) -> sample.at IS DISTINCT FROM get(ordered, place + 1).at)")
-    return _extrapolated(with_costly_column(ordered, "listed", greatest).selectExpr(*SERIES, "t", *summary), window)
+    return with_costly_column(ordered, "listed", greatest).selectExpr(*SERIES, time, *summary)
+
+
+def increases_of_lists(windows: DataFrame, window: int) -> DataFrame:
+    """The increases, and the number of `samples`, of windows whose pairs (at, reading) are `listed` in any order."""
+    return _extrapolated(summaries_of_lists(windows, "t"), window)
 
 
 def _extrapolated(windows: DataFrame, window: int) -> DataFrame:

@@ -232,7 +232,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return panels.line_summaries(monitoring.refresh_dashboard(workspace, read_table(spark, folder, "metric_samples")))
 
 
-DASHBOARD_LINES_SQL = f"""
+DASHBOARD_POINTS_SQL = f"""
 WITH points (panel, job, instance, label_text, eval_at, height) AS (
     SELECT 'disk_io_rate', * FROM ({DISK_IO_RATE_SQL})
     UNION ALL SELECT 'memory_usage', * FROM ({MEMORY_USAGE_SQL})
@@ -241,7 +241,11 @@ WITH points (panel, job, instance, label_text, eval_at, height) AS (
     UNION ALL SELECT 'http_request_rate', job, '', '', eval_at, rate FROM ({HTTP_REQUEST_RATE_SQL})
     UNION ALL SELECT * EXCLUDE (sampled_at) FROM ({COUNTER_SERIES_SQL})
 )
+FROM points WHERE height IS NOT NULL
+"""
+
+DASHBOARD_LINES_SQL = f"""
 SELECT panel, job, instance, label_text, count(*) AS points, avg(height) AS mean_value, max(height) AS max_value,
     max(eval_at) AS last_at, arg_max(height, eval_at) AS latest_value
-FROM points WHERE height IS NOT NULL GROUP BY ALL
+FROM ({DASHBOARD_POINTS_SQL}) GROUP BY ALL
 """

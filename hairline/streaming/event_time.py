@@ -7,28 +7,33 @@ can't count, so it is written to the same sink as a late row. The other streams
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hairline.functions.times import MINUTE, SECOND, ceil_to
+from hairline.functions.times import HOUR, MINUTE, SECOND, ceil_to, floor_to
 from hairline.operators.exposition import label_text
 from hairline.operators.joins import shuffle_tasks
-from hairline.operators.panels import DISK_BUSY, LINE
+from hairline.operators.panels import DASHBOARD, DISK_BUSY, LINE, on_dashboard, points_of_slots
 from hairline.operators.requests import FEEDBACK_ROUTE, parsed_feedback
-from hairline.operators.timeseries import SERIES, finite_samples, increases_of_lists
+from hairline.operators.timeseries import SERIES, SUMMARY, Grid, finite_samples, increases_of_lists, summaries_of_lists
 from hairline.plans.workspace import Workspace
-from hairline.runtime import local_rows, session_settings, typed
+from hairline.runtime import local_rows, session_settings, tune_for_bulky_rows, typed
+from hairline.sources.id_log import IdLog
+from hairline.sources.inputs import SCHEMAS
+from hairline.sources.queues import oldest_rows
 from hairline.streaming.batches import trigger
 
 # By default Spark judges lateness by the watermark of the micro-batch before, so what counts would depend on whether
 # an idle one ran in between. These streams chain no stateful steps, and can use the current watermark.
 _CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _MICROSECOND = timedelta(microseconds=1)
+_LONGEST_WINDOW = max(panel.window for panel in DASHBOARD)
 
 
 def _interval(duration: timedelta) -> str:
@@ -55,16 +60,37 @@ def _late_rows(watermarked: DataFrame, event_time: str, due: Column, *columns: C
     return groups.applyInPandasWithState(keep_late, schema, "unused int", "append", GroupStateTimeout.NoTimeout)
 
 
+def _timed(samples: DataFrame, delay: str) -> DataFrame:
+    """The finite_samples, with a watermark on their `moment`."""
+    taken = finite_samples(samples).dropna(subset="at")
+    # Moving samples back a microsecond turns Spark's windows [start, end) into (start, end].
+    return taken.withColumn("moment", F.timestamp_micros(F.col("at") - 1)).withWatermark("moment", delay)
+
+
+def _once_per_task(rows: DataFrame, key: str) -> DataFrame:
+    """Folds copies where they lie. A stream's deduplication has no such step, and would send them all to one task."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            new = {value: place for place, value in enumerate(batch[key].to_pylist()) if value not in seen}
+            seen.update(new)
+            yield batch.take(pa.array(list(new.values()), pa.int64()))
+
+    tune_for_bulky_rows(rows.sparkSession)
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 class _Sink:
     """A stream's rows and its late rows. One commit covers both."""
 
-    def __init__(self, workspace: Workspace, name: str, schema: str):
+    def __init__(self, workspace: Workspace, name: str, schema: str, *partition_by: str):
         self._folder, self._checkpoint = workspace.root / name, workspace.root / "streams" / name
-        self._schema = f"{schema}, late boolean"
+        self._schema, self._partition_by = f"{schema}, late boolean", ["late", *partition_by]
 
     def start(self, rows: DataFrame, late: DataFrame, interval: str | None) -> StreamingQuery:
         both = rows.withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)), True)
-        writer = typed(both, self._schema).writeStream.partitionBy("late").trigger(**trigger(interval))
+        writer = typed(both, self._schema).writeStream.partitionBy(self._partition_by).trigger(**trigger(interval))
         with session_settings(rows.sparkSession, _CURRENT_WATERMARK):
             return writer.start(self._folder.path, "parquet", checkpointLocation=self._checkpoint.path)
 
@@ -97,9 +123,7 @@ class ClosedRates:
         self._sink = _Sink(workspace, f"closed_rates/{metric.replace(':', '-')}_{self._window // MINUTE}m", schema)
 
     def start(self, samples: DataFrame, interval: str | None = None) -> StreamingQuery:
-        taken = finite_samples(samples.where(F.col("metric") == self._metric)).dropna(subset="at")
-        # Moving samples back a microsecond turns Spark's windows [start, end) into (start, end].
-        timed = taken.withColumn("moment", F.timestamp_micros(F.col("at") - 1)).withWatermark("moment", self._delay)
+        timed = _timed(samples.where(F.col("metric") == self._metric), self._delay)
         windows = timed.groupBy(F.window("moment", f"{self._window // MINUTE} minutes", "1 minute"), *SERIES)
         closed = windows.agg(F.collect_set(F.struct("at", "reading")).alias("listed"))
         line = "job", "instance", label_text().alias("label_text")
@@ -121,20 +145,72 @@ class ClosedRates:
         return self._sink.read(late=True).select(*LINE, "ts", "reading")
 
 
+class ClosedDashboard:
+    """All nine panels from one stream that never reads its own history. A point that is shown once never changes.
+
+    The stream gathers each series' samples by minute, and writes one summary when a sample more than `delay` after
+    that minute has arrived. So the state holds every open sample once, however wide the panels' windows are, and files
+    are added only as minutes close, however short the trigger is. A sample whose minute is closed is listed as late.
+    """
+
+    def __init__(self, workspace: Workspace, delay: timedelta = timedelta(minutes=10)):
+        self._delay = _interval(delay)
+        sample = finite_samples(local_rows(workspace.spark, [], SCHEMAS["metric_samples"])).schema
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in sample)
+        self._sink = _Sink(workspace, "closed_minutes", f"{columns}, slot bigint, {SUMMARY}, hour bigint", "hour")
+
+    def start(self, samples: DataFrame, interval: str | None = None) -> StreamingQuery:
+        timed = _timed(samples.where(on_dashboard()), self._delay)
+        minutes = timed.groupBy(F.window("moment", "1 minute"), *SERIES)
+        closed = minutes.agg(F.collect_set(F.struct("at", "reading")).alias("listed"))
+        slots = summaries_of_lists(closed.withColumn("slot", F.unix_micros("window.end")), "slot")
+        slot = ceil_to(F.col("at"), MINUTE)
+        late = _late_rows(timed, "moment", slot, *SERIES, "at", "reading").withColumn("slot", slot)
+        by_hour = (rows.withColumn("hour", floor_to(F.col("slot"), HOUR)) for rows in (slots, late))
+        return self._sink.start(*by_hour, interval)
+
+    def points(
+        self, start: datetime | None = None, end: datetime | None = None, step: timedelta = timedelta(minutes=1)
+    ) -> DataFrame:
+        """The dashboard_points from start to end, both included, up to the newest closed minute that has a sample.
+
+        Only the summaries of the hours that these points look back on are read.
+        """
+        grid = Grid(step // _MICROSECOND)
+        if grid.step <= 0 or grid.step % MINUTE:
+            raise ValueError("The step must be a whole number of minutes.")
+        slots = self._sink.read(late=False)
+        if start:
+            slots = slots.where(F.col("hour") > F.unix_micros(F.lit(start)) - _LONGEST_WINDOW - HOUR)
+        newest = F.timestamp_micros(F.lit(slots.agg(F.max("slot")).first()[0]).cast("bigint"))
+        last = F.least(newest, F.lit(end).cast("timestamp"))
+        points = points_of_slots(slots.where(F.col("hour") <= F.unix_micros(last)), grid)
+        return points.where(F.col("eval_at").between(start, last) if start else F.col("eval_at") <= last)
+
+    def late_samples(self) -> DataFrame:
+        """The samples that count for no point, because their minute was closed when they came."""
+        named = label_text().alias("label_text"), F.timestamp_micros("at").alias("ts")
+        return self._sink.read(late=True).select("metric", "job", "instance", *named, "reading")
+
+
 class RecentIntake:
     """Feedback intake that recognises repeated deliveries from Spark's state, and so never reads its own history.
 
     A request's id is remembered until requests that are `horizon` younger have arrived. A delivery that is older than
     that on arrival can't be told from a repeat. It isn't taken in but noted, for a batch intake to make up for.
+
+    It is also a Queue: promotion takes its batches from the accepted flags, and notes their ids beside the sink.
     """
 
     def __init__(self, workspace: Workspace, horizon: timedelta = timedelta(days=1)):
         self._horizon = _interval(horizon)
         schema = "request_id bigint, received_at timestamp, image_data binary, label int, refusal string"
         self._sink = _Sink(workspace, "recent_intake", schema)
+        self._promoted = IdLog(workspace.root / "recent_intake_promoted", "id bigint", "id")
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        flags = requests.where(F.col("route") == FEEDBACK_ROUTE).withWatermark("received_at", self._horizon)
+        flags = requests.where(F.col("route") == FEEDBACK_ROUTE).select("request_id", "received_at", "route", "body")
+        flags = _once_per_task(flags, "request_id").withWatermark("received_at", self._horizon)
         uploads = parsed_feedback(flags.dropDuplicatesWithinWatermark(["request_id"]))
         arrival = F.unix_micros("received_at")
         late = _late_rows(flags, "received_at", arrival, "request_id", arrival.alias("at"))
@@ -152,3 +228,15 @@ class RecentIntake:
         """request_id and received_at of the requests of which every delivery came too late."""
         late = self._sink.read(late=True).select("request_id", "received_at").distinct()
         return late.join(self._sink.read(late=False), "request_id", "left_anti")
+
+    def size(self) -> int:
+        return self.read().count()
+
+    def oldest(self, limit: int) -> DataFrame:
+        return oldest_rows(self.read(), limit)
+
+    def read(self) -> DataFrame:
+        return self.accepted().join(self._promoted.read(), "id", "left_anti")
+
+    def delete(self, keys: DataFrame, tag: str = "") -> int:
+        return self._promoted.append_new(keys.select("id"))

@@ -7,19 +7,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hairline.operators.panels import DISK_BUSY, DISK_IO_RATE
+from hairline.operators.panels import DASHBOARD, DISK_BUSY, DISK_IO_RATE, dashboard_points
+from hairline.plans.feedback import promote
 from hairline.sources.inputs import read_table, stream_table
-from hairline.streaming.event_time import ClosedRates, RecentIntake
+from hairline.streaming.event_time import ClosedDashboard, ClosedRates, RecentIntake
 from tests.support.odd_rows import request_body
 from tests.support.tables import assert_same_rows, at, deliver, keyed, rows_of
 
 HOUR = 3600
+METRICS = sorted({metric for panel in DASHBOARD for metric in panel.metrics})
 
 
 def sample(second, reading=None, metric=DISK_BUSY):
     return "host:9100", "node", metric, [("device", "sda")], at(second), second % 1000 if reading is None else reading
 
 
+def all_metrics(seconds):
+    """A series of each metric on the dashboard, which restarts every thousand seconds."""
+    labels = [("mode", "idle")]
+    return [("host:9100", "node", name, labels, at(second), 1 + second % 1000) for second in seconds for name in METRICS]
+
+
 def flag(request_id, second, body=None):
     return request_id, at(second), None, "/feedback/", body or request_body(b"picture", correct_label=1), None
 
@@ -69,6 +77,55 @@ def test_a_late_sample_counts_only_for_minutes_that_are_still_open(new_workspace
     assert sorted(row["ts"] for row in rows_of(closed.late_samples())) == [at(40), at(60)]
 
 
+def test_the_closed_dashboard_equals_the_batch_one_and_keeps_only_open_minutes(spark, new_workspace, catch_up, tmp_path):
+    dashboard = ClosedDashboard(new_workspace())
+    for seconds in (range(0, 2 * HOUR, 25), range(2 * HOUR + 420, 4 * HOUR, 60)):
+        stream = catch_up(dashboard, "metric_samples", all_metrics([*seconds, *seconds[::7]]))
+        assert rows_in_state(stream) == 11 * len(METRICS)
+    batch = dashboard_points(read_table(spark, str(tmp_path), "metric_samples"))
+    expected = [row for row in rows_of(batch) if row["eval_at"] < at(4 * HOUR - 660)]
+    assert len({row["panel"] for row in expected}) == 9 and dashboard.late_samples().isEmpty()
+    assert_same_rows(dashboard.points(), expected)
+
+    # Garbled on purpose: the last hour's points must not read the first hour.
+    for file in min((tmp_path / "workspace").glob("closed_minutes/late=false/hour=*")).glob("*.parquet"):
+        file.write_bytes(b"garbled")
+    times = [at(second) for second in range(3 * HOUR, 3 * HOUR + 1801, 300)]
+    some = dashboard.points(times[0], times[-1], timedelta(minutes=5))
+    assert_same_rows(some, [row for row in expected if row["eval_at"] in times])
+
+
+def test_a_sample_for_a_closed_minute_is_listed_and_moves_no_point(new_workspace, catch_up):
+    dashboard = ClosedDashboard(new_workspace(), delay=timedelta(minutes=5))
+    deliveries = [[10, 20, 70, 361], [50, 60, 110], [2000]]
+    counts = ([sample(second, metric="feedbacks_total") for second in seconds] for seconds in deliveries)
+    catch_up(dashboard, "metric_samples", *counts)
+    shown = {time: row["value"] for time, row in keyed(dashboard.points(end=at(180)), "eval_at").items()}
+    assert shown == {at(60): 20, at(120): 110, at(180): 110}
+    late = sorted((row["ts"], row["label_text"]) for row in rows_of(dashboard.late_samples()))
+    assert late == [(at(50), "device=sda"), (at(60), "device=sda")]
+    with pytest.raises(ValueError, match="whole number of minutes"):
+        dashboard.points(step=timedelta(seconds=90))
+
+
+def test_copies_of_a_flag_are_folded_before_they_reach_the_state_store(new_workspace, catch_up):
+    intake = RecentIntake(new_workspace())
+    stream = catch_up(intake, "api_requests", [*[flag(1, 0)] * 25_000, flag(2, 1)])
+    steps = [step for progress in stream.recentProgress for step in progress.stateOperators]
+    dropped = [step.customMetrics["numDroppedDuplicateRows"] for step in steps if "dedupe" in step.operatorName]
+    assert dropped and sum(dropped) == 0 and intake.size() == 2
+
+
+def test_promotion_takes_its_batches_from_the_recent_intake(new_workspace, catch_up):
+    workspace = new_workspace()
+    intake = RecentIntake(workspace)
+    catch_up(intake, "api_requests", [flag(3, 0), flag(1, 5), flag(2, 9), flag(4, 1, "{")])
+    assert promote(workspace, 2, intake).promoted == 2
+    catch_up(intake, "api_requests", [flag(3, 0), flag(1, 5)])
+    assert [row.id for row in intake.read().collect()] == [2]
+    assert promote(workspace, 2, intake).promoted == 0 and workspace.raw.read().count() == 2
+
+
 def test_intake_doubles_nothing_across_restarts_and_forgets_old_ids(new_workspace, catch_up):
     intake = RecentIntake(new_workspace(), horizon=timedelta(hours=2))
     assert intake.accepted().isEmpty()
