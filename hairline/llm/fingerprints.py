@@ -15,8 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from hairline.llm.text import bytes_and_offsets, mix, per_batch, per_text, utf8_of
+from hairline.llm.text import bytes_and_offsets, mix, per_batch, utf8_of
 
 SAMPLE_SIZE = 64
 # Phrases of the first level have about three bytes, and all texts in one language share them.
@@ -111,11 +112,10 @@ def fingerprint(text_column: str = "text", sample_size: int = SAMPLE_SIZE) -> Co
 def likeness(one: Column, other: Column, sample_size: int = SAMPLE_SIZE) -> Column:
     """From two fingerprints: which share of the phrases in either text is in both, from 0 to 1. Null gives null."""
 
-    def estimate(*fingerprints: bytes | None) -> float | None:
-        if None in fingerprints:
-            return None
-        left, right = (set(np.frombuffer(names, _SAMPLED_NAME, offset=_ROOT_BYTES).tolist()) for names in fingerprints)
-        lowest = sorted(left | right)[:sample_size]
-        return len(left.intersection(right, lowest)) / len(lowest)
+    def sampled_names(whole: Column) -> Column:
+        digits = F.substr(F.hex(whole), F.lit(2 * _ROOT_BYTES + 1))
+        return F.regexp_extract_all(digits, F.lit(f".{{{2 * _SAMPLED_NAME.itemsize}}}"), 0)
 
-    return per_text("likeness", estimate, "double", one, other)
+    left, right = sampled_names(one), sampled_names(other)
+    lowest = F.slice(F.sort_array(F.array_union(left, right)), 1, sample_size)
+    return F.array_size(F.array_intersect(lowest, F.array_intersect(left, right))) / F.array_size(lowest)
