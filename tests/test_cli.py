@@ -76,6 +76,11 @@ def test_on_top_of_the_services_tables(run, tiny_tables):
     assert run("query", "class_distribution", tiny_tables)["rows"] == 2
 
 
+def test_final_panels_from_the_sample_stream(run, tables):
+    assert run("stream", "closed_dashboard", tables) == {"caught_up": "closed_dashboard"}
+    assert len(run("panels", "--start", "2000-01-01", "--step", 300)["panel"]) == 9
+
+
 def test_handing_the_set_to_others_and_getting_it_back(run, tmp_path):
     write_files(tmp_path / "pictures", surfaces(30))
     run("adopt", tmp_path / "pictures")
@@ -93,8 +98,10 @@ def test_from_the_services_raw_files(spark, run, tmp_path):
     flag = {"request_id": 7, "received_at": "2026-03-08T05:00:00Z", "route": "/feedback/"}
     line = json.dumps(flag | {"body": request_body(b"picture", correct_label=1)})
     write_files(tmp_path, {"logs/a.jsonl": line.encode(), "pages/job-j/instance-i/0_1.prom": b"feedbacks_total 1\n"})
+    write_files(tmp_path / "download", {path.capitalize(): content for path, content in surfaces(3).items()})
     loaded = run("logs", tmp_path / "logs")
     assert run("intake", loaded["tables"], "--table", "flags_by_command") == {"taken_over": 0, "queued": 1}
     assert spark.sql("SELECT id, request_id FROM flags_by_command").collect() == [(1, 7)]
     assert run("stream", "recent_intake", loaded["tables"]) == {"caught_up": "recent_intake"}
+    assert run("ingest", "--download", tmp_path / "download", "--recent", "--limit", 1)["promoted"] == 1
     assert run("monitor", tmp_path / "pages") == {"panel": {"feedbacks_total": 5}}

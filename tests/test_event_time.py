@@ -25,7 +25,7 @@ def sample(second, reading=None, metric=DISK_BUSY):
 def all_metrics(seconds):
     """A series of each metric on the dashboard, which restarts every thousand seconds."""
     labels = [("mode", "idle")]
-    return [("host:9100", "node", name, labels, at(second), 1 + second % 1000) for second in seconds for name in METRICS]
+    return [("host:80", "node", name, labels, at(second), 1 + second % 1000) for second in seconds for name in METRICS]
 
 
 def flag(request_id, second, body=None):
@@ -77,7 +77,7 @@ def test_a_late_sample_counts_only_for_minutes_that_are_still_open(new_workspace
     assert sorted(row["ts"] for row in rows_of(closed.late_samples())) == [at(40), at(60)]
 
 
-def test_the_closed_dashboard_equals_the_batch_one_and_keeps_only_open_minutes(spark, new_workspace, catch_up, tmp_path):
+def test_the_closed_dashboard_equals_the_batch_one_in_bounded_state(spark, new_workspace, catch_up, tmp_path):
     dashboard = ClosedDashboard(new_workspace())
     for seconds in (range(0, 2 * HOUR, 25), range(2 * HOUR + 420, 4 * HOUR, 60)):
         stream = catch_up(dashboard, "metric_samples", all_metrics([*seconds, *seconds[::7]]))
