@@ -1,6 +1,6 @@
 """The trie of conversations that begin alike: what a prefix cache, or training on trees, would save.
 
-Texts are reduced to digests where they lie, and never shuffled. Spark sorts the conversations into ranges, and each
+The trie is built from digests of the texts, made where they lie. Spark sorts the conversations into ranges, and each
 task builds the trie of its range by union-find. Only the nodes along a range's two edges can reach into another.
 These contracted forests are merged with their neighbours, a bounded number at a time, until one is left. A greeting
 that opens a third of all conversations is thus spread over a third of the tasks.
@@ -16,7 +16,7 @@ from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -41,16 +41,19 @@ class PrefixTrie(NamedTuple):
 
     endings has conv_id and depth of a node, and conv_ids: members that end there, ascending. A node with very many
     has several rows, whose ranges of ids don't overlap.
+
+    turns has conv_id and depth of every node but the root, and the role and text of its last turn. So a shared turn is
+    held once, and the three tables together give back every conversation.
     """
 
     nodes: DataFrame
     endings: DataFrame
+    turns: DataFrame
 
 
 def _paths(turns: DataFrame, ids: DataFrame | None) -> DataFrame:
-    """From conv_id, turn, role, text and size to a row per conversation: conv_id, path and sizes."""
-    digest = content_key(F.concat_ws(":", F.length("role"), "role", "text"))
-    steps = turns.select("conv_id", F.struct("turn", digest.alias("digest"), "size").alias("step"))
+    """From conv_id, turn, digest and size to a row per conversation: conv_id, path and sizes."""
+    steps = turns.select("conv_id", F.struct("turn", "digest", "size").alias("step"))
     if ids is not None:
         steps = steps.unionByName(ids, allowMissingColumns=True)
     in_order = F.sort_array(F.collect_list("step"))
@@ -118,6 +121,14 @@ def _every_node(branches: DataFrame) -> DataFrame:
     )
 
 
+def _last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """A node's last turn is taken from its smallest member. Turns are numbered by their digests, so texts move once."""
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "digest")).cast("bigint")
+    wanted = turns.select("conv_id", depth.alias("depth"), "digest").join(nodes, ["conv_id", "depth"], "left_semi")
+    texts = turns.select("conv_id", "digest", "role", "text").dropDuplicates(["conv_id", "digest"])
+    return wanted.join(texts, ["conv_id", "digest"]).select("conv_id", "depth", "role", "text")
+
+
 def prefix_trie(
     turns: DataFrame,
     conversations: DataFrame | None = None,
@@ -147,6 +158,7 @@ def prefix_trie(
     size = F.coalesce(size_column, F.lit(0)) if size_column else F.length(text_of(text_column))
     texts = text_of(role_column).alias("role"), text_of(text_column).alias("text")
     turns = turns.select(conv_id, F.col(turn_column).alias("turn"), *texts, size.cast("bigint").alias("size"))
+    turns = turns.withColumn("digest", content_key(F.concat_ws(":", F.length("role"), "role", "text")))
 
     with working_tables(spark) as store:
         paths = store(_paths(turns, conversations and conversations.select(conv_id)))
@@ -162,7 +174,7 @@ def prefix_trie(
     merged = stored(branches.where("key IS NOT NULL").select("key", "conv_id"))
     endings = _with_conv_id(forests[0].where("ending IS NOT NULL").select("ending.*"), "node", merged, "conv_id")
     nodes = _every_node(_with_conv_id(branches, "parent", merged, "parent_conv_id"))
-    return PrefixTrie(nodes, endings.select("conv_id", "depth", "conv_ids"))
+    return PrefixTrie(nodes, endings.select("conv_id", "depth", "conv_ids"), _last_turns(nodes, turns))
 
 
 def ending_digests(endings: DataFrame) -> DataFrame:

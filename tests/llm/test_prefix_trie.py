@@ -84,6 +84,20 @@ def test_worked_example(spark):
     assert ends == {(2, 0, 2), (3, 1, 9), (3, 2, 3), (7, 2, 7), (7, 2, 10)}
 
 
+def test_the_trie_gives_back_every_conversation_and_holds_a_shared_turn_once(spark):
+    conversations = SHAPES["bushy"] | {2000 + i: [("", text or "")] * 2 for i, text in enumerate(ODD_TEXTS)}
+    trie = trie_of(spark, conversations)
+    parents = {row[:2]: row[2] for row in tuples(trie.nodes)}
+    turns = {row[:2]: row[2:] for row in tuples(trie.turns)}
+
+    def down_to(conv_id, depth):
+        return [*down_to(parents[conv_id, depth], depth - 1), turns[conv_id, depth]] if depth else []
+
+    ends = rows_of(trie.endings)
+    assert {key: down_to(row["conv_id"], row["depth"]) for row in ends for key in row["conv_ids"]} == conversations
+    assert trie.turns.count() == len(parents) - 1 < len(turn_rows(conversations)) / 2
+
+
 def test_copies_of_one_conversation_are_shared_among_the_tasks(spark):
     with without_broadcasts(spark, tasks=10):
         assert max(len(row["conv_ids"]) for row in rows_of(trie_of(spark, SHAPES["copies"]).endings)) < 50
@@ -102,7 +116,9 @@ def test_odd_rows(spark):
 
 def test_tied_turns_have_one_order_whatever_that_of_the_rows(spark):
     rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 5, "user", "b"), (2, 5, "user", "a")]
-    assert sorted(tuples(prefix_trie(frame(spark, rows, SCHEMA)).nodes, "depth", "n_convs")) == [(0, 2), (1, 2), (2, 2)]
+    trie = prefix_trie(frame(spark, rows, SCHEMA))
+    assert sorted(tuples(trie.nodes, "depth", "n_convs")) == [(0, 2), (1, 2), (2, 2)]
+    assert tuples(trie.turns, "conv_id", "text") == {(1, "a"): 1, (1, "b"): 1}
 
 
 def test_a_very_long_conversation_with_sizes_of_its_own(spark):
