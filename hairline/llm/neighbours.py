@@ -1,8 +1,9 @@
 """Nearest neighbours by Euclidean distance, from a vantage-point tree per shard.
 
 A small tree, fitted on a sample, parts space into *cells*, and every vector is filed under its cell. A crowded cell
-is cut into several shards. A query first searches its own cell, which tells it how far away its k-th neighbour can
-be at most. It then visits only the cells within that reach. Queries meet shards in blocks of bounded size.
+has its copies folded, and is cut into several shards if it is still too large. A query first searches its own cell,
+which tells it how far away its k-th neighbour can be at most. It then visits only the cells within that reach.
+Queries meet shards in blocks of bounded size.
 
 Both the choice of cells and the trees of the shards prune by the triangle inequality, relaxed by one factor.
 """
@@ -10,7 +11,7 @@ Both the choice of cells and the trees of the shards prune by the triangle inequ
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,7 +25,7 @@ from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.vantage_tree import ShardSearch, VantageTree
 from hairline.operators.joins import salted_join
 from hairline.operators.ranking import first_per_group
-from hairline.runtime import tune_for_bulky_rows
+from hairline.runtime import sifted, tune_for_bulky_rows
 
 # The tree of cells is fitted on at most this many numbers (32 MB), and holds a fraction of them.
 SAMPLED_NUMBERS = 1 << 22
@@ -149,7 +150,7 @@ class VectorIndex:
         asked = asked.withColumn("home", _home_cell(self._trees))
         with working_tables(queries.sparkSession) as store:
             asked = store(asked.withColumn("query", F.monotonically_increasing_id()))
-            search = partial(self._search, k=k, factor=factor, store=store)
+            search = partial(self._search, self._candidates(k, store), k=k, factor=factor, store=store)
             at_home = search(asked.withColumns({"cells": F.array("home"), "reach": F.lit(math.inf)}))
             at_home = store(first_per_group(at_home, ["query"], ["distance", "id"], k))
 
@@ -160,11 +161,39 @@ class VectorIndex:
             ranked = first_per_group(finds, ["query"], ["distance", "id"], k)
             return stored(ranked.selectExpr("query_id", "slot AS rank", "id AS neighbour_id", "distance"))
 
-    def _search(self, queries: DataFrame, k: int, factor: float, store: Store) -> DataFrame:
+    def recall(self, queries: DataFrame, factors: Sequence[float], k: int = 10) -> dict[float, float]:
+        """For each factor, the share of these queries' true neighbours that it finds; 1 if they have none.
+
+        Measure it on a few queries to choose the factor for the rest.
+        """
+        pair = ["query_id", "neighbour_id"]
+        exact = self.nearest(queries, k).select(pair)
+        total = max(exact.count(), 1)
+        missed = (exact.join(self.nearest(queries, k, factor), pair, "left_anti").count() for factor in factors)
+        return {factor: 1 - count / total for factor, count in zip(factors, missed)}
+
+    def _parts(self) -> Column:
+        """Aggregate: how many tasks the rows of a cell fill."""
+        return F.ceil(F.count("*") * F.shiftright("cell", _LEAF_BITS) / self._shard_numbers)
+
+    def _candidates(self, k: int, store: Store) -> DataFrame:
+        """The rows, without those copies in crowded cells that can be in no result.
+
+        Ties go to the smaller id and a query skips only its own, so of equal vectors just the first k + 1 ids count.
+        Otherwise each query near a much copied vector would visit every shard that the copies fill.
+        """
+        crowded = store(self._rows.groupBy("cell").agg(self._parts().alias("shards")).where("shards > 1"))
+        if crowded.isEmpty():
+            return self._rows
+        suspects, others = sifted(self._rows, crowded, "cell")
+        firsts = first_per_group(suspects.distinct(), ["cell", "vector"], ["id"], k + 1)
+        return others.unionByName(store(firsts.drop("slot")))
+
+    def _search(self, candidates: DataFrame, queries: DataFrame, k: int, factor: float, store: Store) -> DataFrame:
         """The _FINDS of each query in each shard of its `cells`."""
         visits = queries.select("query", "query_id", "vector", "reach", F.explode("cells").alias("cell"))
-        parts = F.ceil(F.count("*") * F.shiftright("cell", _LEAF_BITS) / self._shard_numbers)
-        shards = self._rows.groupBy("cell").agg(parts.alias("shards"))
+        parts = self._parts()
+        shards = candidates.groupBy("cell").agg(parts.alias("shards"))
         layout = store(shards.join(visits.groupBy("cell").agg(parts.alias("blocks")).hint("merge"), "cell"))
 
         def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
@@ -173,6 +202,6 @@ class VectorIndex:
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             return copied.select([F.col(name).alias(name) for name in (*rows.columns, own, other)])
 
-        candidates, visitors = dealt(self._rows, "id", "shard", "block"), dealt(visits, "query_id", "block", "shard")
-        tiles = candidates.groupBy(*_TILE).cogroup(visitors.groupBy(*_TILE))
+        filed, visitors = dealt(candidates, "id", "shard", "block"), dealt(visits, "query_id", "block", "shard")
+        tiles = filed.groupBy(*_TILE).cogroup(visitors.groupBy(*_TILE))
         return tiles.applyInArrow(lambda shard, block: _search_tile(k, factor, shard, block), _FINDS)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from hairline.llm.neighbours import VectorIndex
 from hairline.llm.queries import PRUNING_FACTOR, nearest_vectors
+from hairline.llm.scratch import stored
 from hairline.llm.vantage_tree import ShardSearch, VantageTree
 from tests.llm.corpus import frame, tuples, with_clashing_columns
 from tests.support.settings import without_broadcasts
@@ -99,6 +100,22 @@ def test_recall_of_the_relaxed_search(spark):
     assert recall(rounded(found), plain_neighbours(rows, rows[::50], 10)) >= 0.95
 
 
+def test_copies_that_fill_many_shards_are_folded_and_no_result_changes(spark):
+    """One row is repeated too, and must not take the places of the other ids."""
+    others = list(enumerate(cloud(30, 3).tolist(), 5000))
+    rows = [*others, *((key, others[0][1]) for key in [*range(2000), *[0] * 50])]
+    index, queries = VectorIndex(frame(spark, rows, SCHEMA), shard_numbers=3200), rows[:40] + rows[2000:2001]
+    assert index._candidates(3, stored).count() == len(others) + 3
+    assert rounded(index.nearest(frame(spark, queries, SCHEMA), k=3)) == plain_neighbours(rows, queries, 3)
+
+
+def test_the_index_measures_the_recall_that_brute_force_finds(spark):
+    rows = list(enumerate(cloud(2000, 6).tolist()))
+    index, queries = VectorIndex(frame(spark, rows, SCHEMA)), frame(spark, rows[::50], SCHEMA)
+    expected = recall(rounded(index.nearest(queries, factor=20)), plain_neighbours(rows, rows[::50], 10))
+    assert index.recall(queries, [20]) == {20: pytest.approx(expected)} and expected < 0.95
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [5.0, 5.0]), (2, [1.0, -0.0]), (-3, [0.0, 1.0]), (4, [0.0, -1.0])]
     rows += [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (None, [1.0, 0.0])]
