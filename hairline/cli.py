@@ -187,6 +187,12 @@ def _publish(workspace: Workspace, args: Arguments) -> Any:
     return publishing.publish_training_set(workspace.raw.read(), _target(workspace, args), args.params)
 
 
+def _verify(workspace: Workspace, args: Arguments) -> Any:
+    """check the output of export or publish, or a copy of it, against its checksums"""
+    publishing.verify(workspace, _target(workspace, args))
+    return {"intact": args.target}
+
+
 def _tensors(workspace: Workspace, args: Arguments) -> Any:
     """write the listed pictures as normalised tensors, by split"""
     manifests, target = _manifests(workspace, args), _target(workspace, args)
@@ -345,6 +351,7 @@ JOBS = {
     "export": (_export, "target", "--sets"),
     "folders": (_folders, "target", "--sets"),
     "publish": (_publish, "target", "--params"),
+    "verify": (_verify, "target"),
     "tensors": (_tensors, "target", "--manifests"),
     "preprocess": (_preprocess, "--params"),
     "split": (_split, "--params"),

@@ -15,11 +15,11 @@ from hairline.functions.pictures import resized
 from hairline.params import Params
 from hairline.plans.preprocess import draw_manifest
 from hairline.plans.workspace import HOLDING_ROOT, MISTAKES_ROOT, Workspace
-from hairline.runtime import spread, with_costly_column
+from hairline.runtime import materialise, spread, with_costly_column
 from hairline.sources.files import Location
 from hairline.sources.folders import read_folder, read_pictures
 from hairline.sources.manifests import publish_manifests
-from hairline.sources.publishing import claim, publication, write_files, writing
+from hairline.sources.publishing import claim, publication, publication_faults, write_files, writing
 from hairline.sources.writers import PICTURE_FILES, Bulky, report_problems
 
 log = logging.getLogger(__name__)
@@ -96,3 +96,11 @@ def publish_training_set(raw: DataFrame | str, target: Location, params: Params
     if invalid := counts["files"] - counts["valid"]:
         log.warning("%d class files are no valid pictures, see %s", invalid, target / "invalid_images.txt")
     return counts
+
+
+def verify(workspace: Workspace, target: Location) -> None:
+    """Fails unless an export or a training set, or a copy of one, is byte for byte what was published."""
+    faults, report = materialise(publication_faults(target)), workspace.reports / "publication_faults"
+    report_problems(faults, report, "files aren't as they were published")
+    if first := faults.orderBy("path").first():
+        raise OSError(f"{target / first.path} is {first.fault}. All faults are listed in {report}.")

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import math
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from tests.support.odd_rows import surface, surfaces
 from tests.support.tables import file_times, files_frame, keyed, run_sql, stopped_at, write_files
 
 SMALL = Params(image_size=16)
+EXPORTED_PARTS = ["raw/label=0", "raw/label=1", "holding/label=0"]
 ODD_NAMES = [" a, \"b\".jpg", "line\nbreak.png", "ü漢😀.JPG", "_x:y%41+#?.jpg", ".hidden.jpg", "back\\slash*[1].png"]
 
 
@@ -90,15 +92,54 @@ def test_a_failed_run_leaves_the_earlier_output_and_a_stopped_one_is_mended(spar
         publishing.publish_training_set(second, location, SMALL)
     assert files_below(location) == before
 
-    with stopped_at(sinks, "write_files"):
+    with stopped_at(sinks, "_carried_out"):
         publishing.publish_training_set(second, location, SMALL)
     next(Path(location.path).rglob("*.parquet")).write_bytes(b"cut off for the test")
     assert (location / sinks.STATUS_FILE).read_text() == "writing"
+    with pytest.raises(FileNotFoundError, match="no complete publication"):
+        sinks.publication_faults(location)
     publishing.publish_training_set(second, location, SMALL)
     assert (location / sinks.STATUS_FILE).read_text() == "complete"
     assert sorted(pq.read_table((location / "processed").path)["path"].to_pylist()) == sorted(surfaces(5))
 
 
+def visible_times(folder):
+    return {path: time for path, time in file_times(folder).items() if not path.name.startswith(("_", "."))}
+
+
+def test_the_checksums_name_every_file_that_a_reader_sees(spark, location):
+    publishing.publish_training_set(files_frame(spark, surfaces(12)), location / "a b%20c", SMALL)
+    root = Path(location.path, "a b%20c")
+    digests = {str(path.relative_to(root)): hashlib.sha256(path.read_bytes()) for path in visible_times(root)}
+    lines = [f"{digests[path].hexdigest()}  {path}" for path in sorted(digests)]
+    assert (root / sinks.CHECKSUMS_FILE).read_text().splitlines() == lines and "train.csv" in digests
+    assert sinks.publication_faults(location / "a b%20c").isEmpty()
+
+
+def test_damage_is_found_also_in_a_copy_and_the_next_run_writes_only_those_files(spark, new_workspace, location):
+    workspace = new_workspace(raw=files_frame(spark, {"positive/a": b"a", "negative/b": b"b"}))
+    export, copy = location / "export", location / "copy"
+    publishing.export_sets(workspace, export)
+    flipped, cut, lost = (f"collection={part}/part-00000.parquet" for part in EXPORTED_PARTS)
+    shutil.copytree(export.path, copy.path, ignore=lambda folder, names: names * (EXPORTED_PARTS[2] in str(folder)))
+    publishing.verify(workspace, export)
+
+    # The damage is made up for the test: one file keeps its length, another is cut off.
+    whole = files_below(export)
+    for folder in (export, copy):
+        write_files(Path(folder.path), {flipped: whole[flipped][::-1], cut: whole[cut][:9], "_notes/a": b""})
+    write_files(Path(copy.path), {"theirs.parquet": b""})
+    faults = {flipped: "changed", cut: "changed", lost: "missing", "theirs.parquet": "unlisted"}
+    assert dict(sinks.publication_faults(copy).collect()) == faults
+    with pytest.raises(OSError, match=f"{flipped} is changed"):
+        publishing.verify(workspace, export)
+
+    before = visible_times(export)
+    publishing.export_sets(workspace, export)
+    assert dict(visible_times(export).items() - before.items()).keys() == {Path(export.path, p) for p in (flipped, cut)}
+    assert files_below(export) == whole | {"_notes/a": b""}
+
+
 def test_a_job_writes_over_nothing_but_its_own_output(spark, new_workspace, location):
     workspace = new_workspace(raw=files_frame(spark, {"positive/a": b"a"}))
     write_files(Path(location.path), {"theirs/train.csv": b"theirs"})
