@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ PARTS = {
     "runs": "training_runs",
 }
 _ADOPTED = "adopted.json"
+_STORED_STATE = "_STATE"
 
 VERSIONS = "version bigint, recorded_at timestamp, nfiles bigint, total_bytes bigint, fingerprint string"
 
@@ -106,10 +107,17 @@ class Workspace:
         return found
 
     def raw_by_path(self) -> PictureStore:
-        """The raw set as it is now, bucketed for joins with manifests. The copy is made once for each of its states."""
-        state = hashlib.sha256(" ".join(self.raw.snapshot()).encode()).hexdigest()[:16]
-        store = PictureStore(self.root / "raw_by_path" / state)
-        return store if store.exists() else store.fill(self.raw.read())
+        """The raw set as it is now, bucketed for joins with manifests.
+
+        The first call copies the set. Later ones read only the pictures that were written since.
+        """
+        store, state = PictureStore(self.root / "raw_by_path"), self.raw.snapshot()
+        known = ((store.location / _STORED_STATE).read_text() or "").split()
+        if state != known or not store.exists():
+            since = list(dropwhile(known.__contains__, state))
+            store.update(self.raw.read(state), _file_set(self.raw.location).read(since))
+            (store.location / _STORED_STATE).write("\n".join(state))
+        return store
 
     def attempt(self, job: str) -> AbstractContextManager[Attempt]:
         return resumable(self.root / "journal", job)

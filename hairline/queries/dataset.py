@@ -247,11 +247,13 @@ def dataset_archive_restore(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, side_by_side(spark, *(partial(restored, n + 1) for n in range(latest))))
 
 
+PROMOTED_FILES_SQL = f"""
+SELECT target AS path, arg_max(image_data, place) AS content FROM ({ORDERED_QUEUE_SQL})
+WHERE queued >= 100 AND place <= 100 AND target IS NOT NULL GROUP BY target
+"""
+
 ARCHIVED_FILES_SQL = f"""
-WITH promoted AS (
-    SELECT target AS path, arg_max(image_data, place) AS content FROM ({ORDERED_QUEUE_SQL})
-    WHERE queued >= 100 AND place <= 100 AND target IS NOT NULL GROUP BY target
-), versions AS (
+WITH promoted AS ({PROMOTED_FILES_SQL}), versions AS (
     SELECT 1 AS version_no, path, content FROM raw_images
     UNION ALL
     SELECT 2, * FROM (SELECT path, content FROM raw_images ANTI JOIN promoted USING (path) UNION ALL FROM promoted)
@@ -263,6 +265,34 @@ FROM versions
 """
 
 
+def refresh_picture_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Buckets the raw set, promotes one batch and updates the store. Lists each picture as a loader then finds it.
+
+    stored_by is 2 for those that the update copied, and split_name is null for those that no list names yet.
+    """
+    workspace = Workspace.scratch(spark, "picture-store", folder, "raw", "queue")
+    workspace.raw_by_path()
+    feedback.promote(workspace)
+    store = workspace.raw_by_path()
+    splits = read_table(spark, folder, "split_manifest").select("path", "split_name")
+    files = store.listed(store.listing().select("path", "stored_by").join(splits, "path", "left"))
+    return versioning.with_checksums(files).select("path", "split_name", "size_bytes", "content_md5", "stored_by")
+
+
+STORED_PICTURES_SQL = f"""
+WITH copied AS (({PROMOTED_FILES_SQL}) EXCEPT SELECT path, content FROM raw_images), churn AS (
+    SELECT count(*) + count(raw_images.path) > (SELECT count(*) FROM raw_images) AS filled_anew
+    FROM copied LEFT JOIN raw_images USING (path)
+), stored AS (
+    SELECT path, content, 1 AS stored_by FROM raw_images ANTI JOIN copied USING (path)
+    UNION ALL
+    SELECT path, content, if((FROM churn), 1, 2) FROM copied
+)
+SELECT path, split_name, octet_length(content) AS size_bytes, md5(content) AS content_md5, stored_by
+FROM stored LEFT JOIN split_manifest USING (path)
+"""
+
+
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Splits the usable files 80/10/10 within each class, and returns the manifests as read back."""
     usable = profiling.screen(read_table(spark, folder, "raw_images")).where("reason IS NULL")

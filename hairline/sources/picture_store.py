@@ -2,6 +2,9 @@
 
 A manifest lists nearly every picture, so nothing can be pruned, and a large one can't be broadcast. Here only its
 narrow rows are shuffled, each to the task that reads its bucket. One store serves any number of manifests.
+
+The store follows its set by updates. New and changed pictures are appended to their buckets, and those that have left
+the set are listed as outdated. So promoting a hundred pictures copies a hundred, however large the set is.
 """
 
 from __future__ import annotations
@@ -9,13 +12,17 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hairline.runtime import input_bytes
+from hairline.runtime import compute_and_join, input_bytes, materialise
 from hairline.sources.catalog import create_if_absent
 from hairline.sources.files import Location
-from hairline.sources.writers import PICTURE_FILES, current_edition, new_edition
+from hairline.sources.writers import PICTURE_FILES, current_edition, new_edition, store_parquet
 
-_SCHEMA = "path string, content binary"
+_SCHEMA = "path string, content binary, content_md5 string, stored_by int"
+_VERSION = ["path", "content_md5"]
+_OUTDATED = "outdated_path string, outdated_md5s array<string>"
+_OUTDATED_FOLDER = "_outdated"
 _BUCKETS_FILE = "_BUCKETS"
 _BUCKET_BYTES = range(256 << 10, 1 << 30)
 # Spark's own limit.
@@ -27,6 +34,21 @@ def _table_name(edition: Location) -> str:
     return f"pictures_{hashlib.sha256(edition.address().encode()).hexdigest()[:24]}"
 
 
+def _stamped(files: DataFrame, stored_by: int) -> DataFrame:
+    return files.select("path", "content", F.md5("content").alias("content_md5"), F.lit(stored_by).alias("stored_by"))
+
+
+def _write(rows: DataFrame, edition: Location, buckets: int, mode: str) -> None:
+    """Each task writes a file into every bucket, so nothing is shuffled.
+
+    Only where that would leave more than _MAX_FILES are the pictures gathered by bucket first.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.coalesce(cores) if cores * buckets <= _MAX_FILES else rows.repartition(buckets, "path")
+    writer = rows.write.bucketBy(buckets, "path").options(**PICTURE_FILES.parquet_options())
+    writer.saveAsTable(_table_name(edition), "parquet", mode, path=edition.address())
+
+
 class PictureStore:
     def __init__(self, location: Location):
         self.location = location
@@ -35,30 +57,74 @@ class PictureStore:
         return (current_edition(self.location) / _BUCKETS_FILE).exists()
 
     def fill(self, files: DataFrame) -> PictureStore:
-        """Replaces the store's pictures.
-
-        Each task writes a file into every bucket, so nothing is shuffled. Only where that would leave more than
-        _MAX_FILES are the pictures gathered by bucket first, this once.
-        """
+        """Replaces the store's pictures."""
         cores, size = files.sparkSession.sparkContext.defaultParallelism, input_bytes(files)
         buckets = min(max(min(cores, 1 + size // _BUCKET_BYTES.start), size // _BUCKET_BYTES.stop), _MAX_BUCKETS)
-        files = files.select("path", "content")
-        files = files.coalesce(cores) if cores * buckets <= _MAX_FILES else files.repartition(buckets, "path")
         with new_edition(self.location) as edition:
-            writer = files.write.bucketBy(buckets, "path").options(**PICTURE_FILES.parquet_options())
-            writer.saveAsTable(_table_name(edition), "parquet", path=edition.address())
+            _write(_stamped(files, 1), edition, buckets, "errorifexists")
             (edition / _BUCKETS_FILE).write(str(buckets))
         return self
 
+    def update(self, files: DataFrame, recent: DataFrame | None = None) -> PictureStore:
+        """Makes the store hold just these files, and copies only those that it has never held.
+
+        `recent` may name the part of them that was written since the last complete update. Of all others only the
+        path is read. An update that was stopped must be run again before the store is read; it doubles no picture.
+
+        Once the changes outnumber the pictures that the store was filled with, or have left too many files, it is
+        filled anew. This keeps its buckets in proportion to the set.
+        """
+        if not self.exists():
+            return self.fill(files)
+        held = self._held()
+        sizes = F.count_if(F.col("stored_by") == 1), F.count("*"), F.count_distinct("file"), F.max("stored_by")
+        filled, rows, parts, last = held.withColumn("file", F.input_file_name()).agg(*sizes).first()
+
+        recent = _stamped(files if recent is None else recent, (last or 1) + 1)
+        offered = materialise(recent.select(_VERSION))
+        older = files.select("path").join(offered, "path", "left_anti")
+        wanted = self.listing().select(_VERSION).join(older, "path", "left_semi").union(offered)
+        outdated = materialise(held.select(_VERSION).join(wanted, _VERSION, "left_anti"))
+        lacking = materialise(offered.join(held, _VERSION, "left_anti").select("path"))
+        new = lacking.count()
+        if rows - filled + new + outdated.count() > filled or parts > 2 * _MAX_FILES:
+            return self.fill(files)
+
+        edition = current_edition(self.location)
+        if new:
+            _write(compute_and_join(recent, lambda found: found, lacking, "path"), edition, self._buckets(), "append")
+        by_path = outdated.groupBy(F.col("path").alias("outdated_path"))
+        store_parquet(by_path.agg(F.collect_set("content_md5").alias("outdated_md5s")), edition / _OUTDATED_FOLDER)
+        return self
+
     def read(self) -> DataFrame:
         """path and content."""
+        return self._current().select("path", "content")
+
+    def listing(self) -> DataFrame:
+        """path, content_md5 and stored_by: 1 for the last filling, and one more for each update that copied since."""
+        return self._current().drop("content")
+
+    def listed(self, manifest: DataFrame) -> DataFrame:
+        """The manifest's rows that have a file, with its content. A hash join spares the pictures even a sort."""
+        return self.read().join(manifest.hint("shuffle_hash"), "path")
+
+    def _buckets(self) -> int:
+        return int((current_edition(self.location) / _BUCKETS_FILE).read_text())
+
+    def _held(self) -> DataFrame:
+        """The bucketed table, outdated pictures included."""
         if not self.exists():
             raise FileNotFoundError(f"{self.location} holds no picture store.")
         edition = current_edition(self.location)
-        layout = f"CLUSTERED BY (path) INTO {int((edition / _BUCKETS_FILE).read_text())} BUCKETS"
-        create_if_absent(_table_name(edition), edition, _SCHEMA, layout)
+        create_if_absent(_table_name(edition), edition, _SCHEMA, f"CLUSTERED BY (path) INTO {self._buckets()} BUCKETS")
         return edition.spark.table(_table_name(edition))
 
-    def listed(self, manifest: DataFrame) -> DataFrame:
-        """The manifest's rows that have a file, with its content. A hash join spares the pictures even a sort."""
-        return self.read().join(manifest.hint("shuffle_hash"), "path")
+    def _current(self) -> DataFrame:
+        held, lists = self._held(), current_edition(self.location) / _OUTDATED_FOLDER
+        if (newest := current_edition(lists)) is lists:
+            return held
+        outdated = held.sparkSession.read.schema(_OUTDATED).parquet(newest.path)
+        # With the checksum as a second join key, Spark would shuffle the pictures by both.
+        gone = F.expr("path = outdated_path AND array_contains(outdated_md5s, content_md5)")
+        return held.join(outdated.hint("shuffle_hash"), gone, "left_anti")

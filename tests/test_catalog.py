@@ -3,7 +3,9 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from hairline.operators.versioning import with_checksums
 from hairline.plans import feedback
 from hairline.queries import pictures
 from hairline.sources import picture_store
@@ -12,7 +14,7 @@ from hairline.sources.picture_store import PictureStore
 from tests.support.odd_rows import request_body
 from tests.support.plans import exchanged_columns, executed_plans
 from tests.support.settings import without_broadcasts
-from tests.support.tables import at, contents_of, file_times, files_frame, frame
+from tests.support.tables import at, contents_of, file_times, files_frame, frame, keyed, stopped_at
 
 QUEUED = [(3, b"three", 1, at(3)), (8, b"", 7, None)]
 FILES = {f"positive/{number}": bytes([number]) * 30_000 for number in range(40)}
@@ -107,3 +109,64 @@ def test_a_workspace_buckets_each_state_of_its_raw_set_once(spark, new_workspace
     assert file_times(workspace.raw_by_path().location) == written
     workspace.raw.delete(spark.sql("SELECT 'positive/0' AS path"))
     assert workspace.raw_by_path().read().count() == 39
+
+
+def copied_later(store):
+    return {path: row["stored_by"] for path, row in keyed(store.listing(), "path").items() if row["stored_by"] > 1}
+
+
+@pytest.fixture
+def store(spark, location):
+    """FILES, in three buckets."""
+    files_frame(spark, FILES).write.parquet((location / "files").path, compression="none")
+    return PictureStore(location / "store").fill(spark.read.parquet((location / "files").path))
+
+
+def test_an_update_copies_only_what_the_store_has_never_held(spark, store):
+    parts = {path: time for path, time in file_times(store.location).items() if path.suffix == ".parquet"}
+    changed = {path: FILES[path] for path in list(FILES)[2:]} | {"positive/5": b"changed", "negative/new": b""}
+    assert contents_of(store.update(files_frame(spark, changed))) == changed
+    assert copied_later(store) == {"positive/5": 2, "negative/new": 2}
+
+    with without_broadcasts(spark, tasks=7), executed_plans(spark) as plans:
+        listed = store.listed(files_frame(spark, FILES).select("path")).collect()
+    assert sorted(listed) == sorted((path, changed[path]) for path in FILES.keys() & changed.keys())
+    assert exchanged_columns(plans) == {"path", "outdated_path", "outdated_md5s"}
+
+    assert contents_of(store.update(files_frame(spark, FILES))) == FILES and copied_later(store) == {}
+    assert parts.items() <= file_times(store.location).items()
+
+
+def test_an_update_reads_no_content_but_that_of_recent_files(spark, store):
+    recent = {"positive/3": b"changed", "negative/new": b"new"}
+    unreadable = F.raise_error("read, which is made to fail for the test").cast("binary")
+    files = files_frame(spark, FILES | recent).repartition(2).withColumn("content", unreadable)
+    assert contents_of(store.update(files, files_frame(spark, recent))) == FILES | recent
+
+
+def test_a_stopped_update_is_finished_by_the_next_even_if_the_set_changed_again(spark, store):
+    with stopped_at(picture_store, "store_parquet"):
+        store.update(files_frame(spark, FILES | {"positive/1": b"first", "positive/2": b"kept", "negative/gone": b""}))
+    recent = {"positive/1": b"second", "positive/2": b"kept"}
+    assert contents_of(store.update(files_frame(spark, FILES | recent), files_frame(spark, recent))) == FILES | recent
+    assert copied_later(store) == {"positive/1": 3, "positive/2": 2}
+
+
+def test_a_store_is_filled_anew_when_most_of_it_has_changed(spark, store):
+    others = {f"negative/{number}": b"%d" % number for number in range(5)}
+    assert contents_of(store.update(files_frame(spark, others))) == others and copied_later(store) == {}
+    assert contents_of(store.update(files_frame(spark, {}))) == {}
+
+
+def test_the_store_of_a_workspace_follows_its_raw_set_through_a_compaction(spark, new_workspace):
+    def upsert(contents):
+        workspace.raw.upsert(with_checksums(files_frame(spark, contents)).selectExpr("*", "1 AS label"))
+
+    workspace = new_workspace(raw=files_frame(spark, FILES))
+    workspace.raw_by_path()
+    upsert({"positive/1": b"first", "positive/new": b"new"})
+    upsert({"positive/1": b"second"})
+    assert contents_of(workspace.raw_by_path()) == contents_of(workspace.raw)
+    workspace.raw.compact(except_last=1)
+    assert contents_of(workspace.raw_by_path()) == FILES | {"positive/1": b"second", "positive/new": b"new"}
+    assert copied_later(workspace.raw_by_path()) == {"positive/1": 2, "positive/new": 2}
