@@ -10,6 +10,7 @@ Both the choice of cells and the trees of the shards prune by the triangle inequ
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -18,14 +19,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.vantage_tree import ShardSearch, VantageTree
 from hairline.operators.joins import salted_join
 from hairline.operators.ranking import first_per_group
-from hairline.runtime import sifted, tune_for_bulky_rows
+from hairline.runtime import local_rows, sifted, tune_for_bulky_rows
+from hairline.sources.files import Location
 
 # The tree of cells is fitted on at most this many numbers (32 MB), and holds a fraction of them.
 SAMPLED_NUMBERS = 1 << 22
@@ -34,6 +36,9 @@ _SAMPLED_PER_CELL = 32
 # A cell's key is the length of its vectors, and then this many bits for its leaf.
 _LEAF_BITS = 32
 _TILE = ("cell", "shard", "block")
+_SPLITS = "length int, node bigint, vantage array<double>, radius double"
+# Written last, with the size of a shard.
+_SAVED = "_SAVED"
 _FINDS = "query bigint, query_id bigint, id bigint, distance double"
 
 
@@ -135,6 +140,46 @@ class VectorIndex:
         self._trees = vectors.sparkSession.sparkContext.broadcast(_cell_trees(rows))
         self._rows = stored(rows.withColumn("cell", _home_cell(self._trees)))
 
+    def extended(self, vectors: DataFrame) -> VectorIndex:
+        """An index of these vectors too. They are filed under the same cells, so no earlier row is read or moved.
+
+        Every promise of `nearest` holds. If the new vectors lie quite elsewhere, a new index will prune better.
+        """
+        added = _usable(vectors, *self._columns).withColumn("cell", _home_cell(self._trees))
+        index = copy.copy(self)
+        index._rows = self._rows.unionByName(stored(added))
+        return index
+
+    def save(self, folder: str) -> None:
+        """Writes the index as Parquet into a new folder, where other applications can load it."""
+        target = Location(self._rows.sparkSession, folder)
+        if target.names():
+            raise FileExistsError(f"{folder} isn't empty.")
+        splits = (
+            {"length": length, "node": node, "vantage": vantage.tolist(), "radius": radius}
+            for length, tree in self._trees.value.items()
+            for node, (vantage, radius) in tree.items()
+        )
+        local_rows(target.spark, splits, _SPLITS).coalesce(1).write.parquet((target / "splits").path)
+        self._rows.write.parquet((target / "rows").path)
+        (target / _SAVED).publish(str(self._shard_numbers))
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, folder: str, *, id_column: str = "vec_id", vector_column: str = "embedding"
+    ) -> VectorIndex:
+        """A saved index, which gives the answers that it gave before. The columns are those of the rows to come."""
+        source, trees = Location(spark, folder), {}
+        if (shard_numbers := (source / _SAVED).read_text()) is None:
+            raise FileNotFoundError(f"{folder} holds no complete index.")
+        for length, node, vantage, radius in spark.read.schema(_SPLITS).parquet((source / "splits").path).collect():
+            trees.setdefault(length, {})[node] = np.array(vantage), radius
+        tune_for_bulky_rows(spark)
+        index = cls.__new__(cls)
+        index._columns, index._shard_numbers = (id_column, vector_column), int(shard_numbers)
+        index._trees, index._rows = spark.sparkContext.broadcast(trees), spark.read.parquet((source / "rows").path)
+        return index
+
     def nearest(self, queries: DataFrame, k: int = 10, factor: float = 1.0) -> DataFrame:
         """query_id, rank (from 1), neighbour_id and distance of the k nearest candidates of each query row.
 
