@@ -153,7 +153,7 @@ def _ranked(rows: DataFrame, item: str) -> DataFrame:
 
 
 class SourceAudit:
-    """Counts the terms of all documents once. Both reports are read from these counts.
+    """Counts the terms of all documents once. All reports are read from these counts.
 
     A term is a run of ASCII letters and non-ASCII characters, with only A-Z lower-cased. A language keeps the V terms
     that at least min_documents of its documents hold. A group (lang, source) with N occurrences of them gives each the
@@ -243,6 +243,24 @@ class SourceAudit:
         pairs = named.selectExpr("lang", "source", "other_source", "width * floor_price + excess AS divergence")
         return _ranked(pairs, "other_source")
 
+    def pair_terms(self, lang: str, source: str, other_source: str) -> DataFrame:
+        """Why two sources are apart: term, n_terms, count, other_count and divergence, adding up to the pair's.
+
+        Each kept term that either uses has a row. The n_terms that neither uses are priced together, under a null term.
+        """
+        in_pair = (F.col("lang") == lang) & F.col("source").isin(source, other_source)
+        groups = {group.source: group for group in self._groups.where(in_pair).take(2)}
+        if len(groups) < 2:
+            raise ValueError(f"{source!r} and {other_source!r} aren't two sources of the language {lang!r}.")
+        sides = {"count": source, "other_count": other_source}
+        counts = (F.sum(F.when(F.col("source") == side, F.col("count"))).alias(name) for name, side in sides.items())
+        used = self._cells.where(in_pair).groupBy("term").agg(F.lit(1).alias("n_terms"), *counts)
+        width = F.lit(groups[source].width).cast("bigint")
+        terms = used.unionByName(used.agg((width - F.count("*")).alias("n_terms")), allowMissingColumns=True).fillna(0)
+        p, q = (share(name, f"{groups[side].total:d}L", self._smoothing) for name, side in sides.items())
+        shares = terms.withColumn("width", width).withColumns({"p": p, "q": q})
+        return shares.selectExpr(*terms.columns, "n_terms * ((p - q) * (p - q) DIV q) AS divergence")
+
     def _placed_cells(self) -> DataFrame:
         """The filled cells, with their share and the figures of their group."""
         group = F.struct("lang", "source")

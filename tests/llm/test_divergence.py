@@ -87,6 +87,28 @@ def test_reports_equal_those_of_the_dense_matrix_however_it_is_tiled(spark, tile
     assert reports(SourceAudit(frame(spark, rows, SCHEMA).repartition(4), **tile), top=9) == plain_audit(rows, top=9)
 
 
+def test_the_terms_of_a_pair_add_up_to_its_divergence(spark):
+    rows = [*skewed_corpus(), ("a", None, None), ("rare", "one", "word"), ("rare", "it's", "")]
+    audit, expected = SourceAudit(frame(spark, rows, SCHEMA)), {row[:3]: row[3] for row in plain_audit(rows)[0]}
+    both_ways = [("a", "source0", "source7"), ("a", "source7", "source0")]
+    for pair in [*both_ways, ("a", "", "source3"), ("rare", "one", "it's")]:
+        assert sum(row[-1] for row in tuples(audit.pair_terms(*pair)).elements()) == expected[pair]
+    for pair in [("a", "source0", "source0"), ("rare", "one", "source0")]:
+        with pytest.raises(ValueError, match="aren't two sources"):
+            audit.pair_terms(*pair)
+
+
+def test_worked_example_of_a_pairs_terms(spark):
+    """With four terms, the shares are eighths in one source and fifths in the other."""
+    rows = [("en", "one", "a a a b"), ("en", "two", "b"), ("en", "three", "c d")]
+    eighth, fifth = SCALE // 8, SCALE // 5
+    assert tuples(SourceAudit(frame(spark, rows, SCHEMA), 1).pair_terms("en", "one", "two")).keys() == {
+        ("a", 1, 3, 0, (4 * eighth - fifth) ** 2 // (fifth + 1)),
+        ("b", 1, 1, 1, (2 * eighth - 2 * fifth) ** 2 // (2 * fifth + 1)),
+        (None, 2, 0, 0, 2 * ((eighth - fifth) ** 2 // (fifth + 1))),
+    }
+
+
 def test_other_thresholds_without_broadcasts(spark):
     rows = skewed_corpus()
     with without_broadcasts(spark):
