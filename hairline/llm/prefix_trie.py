@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hairline.llm.prefix_forest import BRANCH, ENDING, STUB, Node, grow
-from hairline.llm.scratch import stored, working_tables
+from hairline.llm.scratch import Store, stored, working_tables
 from hairline.llm.text import content_key, text_of
 from hairline.operators.joins import salted_join, shuffle_tasks
 from hairline.runtime import input_bytes, parse_schema, tune_for_bulky_rows
@@ -43,7 +43,7 @@ class PrefixTrie(NamedTuple):
     has several rows, whose ranges of ids don't overlap.
 
     turns has conv_id and depth of every node but the root, and the role and text of its last turn. So a shared turn is
-    held once, and the three tables together give back every conversation.
+    held once, and restored_turns gives back every conversation from the three tables.
     """
 
     nodes: DataFrame
@@ -177,6 +177,39 @@ def prefix_trie(
     return PrefixTrie(nodes, endings.select("conv_id", "depth", "conv_ids"), _last_turns(nodes, turns))
 
 
+def _lineages(nodes: DataFrame, store: Store) -> DataFrame:
+    """For each conv_id that names nodes, its `lineage`: the names on its path from the root, each with its first depth.
+
+    Logs that repeat the history with every request have a new name at each turn, so lineages grow by doubling.
+    """
+    runs = nodes.where("depth > 0").groupBy("conv_id")
+    runs = runs.agg(F.min("depth").alias("top"), F.min("parent_conv_id").alias("above"))
+    own = "array(struct(conv_id AS name, top)) AS lineage"
+    lineages = store(runs.selectExpr("conv_id", "if(top > 1, above, NULL) AS above", own))
+    while not (short := lineages.where("above IS NOT NULL")).isEmpty():
+        upper = lineages.selectExpr("conv_id AS above", "above AS beyond", "lineage AS upper")
+        longer = salted_join(short, upper, "above").selectExpr("conv_id", "beyond", "concat(upper, lineage)")
+        lineages = store(lineages.where("above IS NULL").union(longer))
+    return lineages
+
+
+def restored_turns(trie: PrefixTrie) -> DataFrame:
+    """The inverse of prefix_trie: conv_id, turn (from 0), role and text of every member, from the three tables alone.
+
+    A null role or text comes back empty, and a conversation without turns has no row. A turn that very many share is
+    handed out by many tasks.
+    """
+    foot = "coalesce(get(lineage, i + 1).top - 1, depth) AS foot"
+    runs = f"inline(transform(lineage, (run, i) -> struct(run.name AS name, run.top AS top, {foot})))"
+    with working_tables(trie.nodes.sparkSession) as store:
+        members = store(trie.endings.where("depth > 0").selectExpr("conv_id", "depth", "explode(conv_ids) AS member"))
+        paths = salted_join(members, _lineages(trie.nodes, store), "conv_id").selectExpr("member", runs)
+        steps = paths.selectExpr("member", "name AS conv_id", "explode(sequence(top, foot)) AS depth")
+        steps = stored(steps.selectExpr("member", "struct(conv_id, depth) AS node"))
+    texts = stored(trie.turns.selectExpr("struct(conv_id, depth) AS node", "role", "text"))
+    return salted_join(steps, texts, "node").selectExpr("member AS conv_id", "node.depth - 1 AS turn", "role", "text")
+
+
 def ending_digests(endings: DataFrame) -> DataFrame:
     """conv_id, depth and ends_sha256: the SHA-256 of the ids that end at a node, ascending and joined by commas.
 

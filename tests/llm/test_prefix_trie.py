@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from hairline.llm.prefix_trie import ending_digests, prefix_trie
+from hairline.llm.prefix_trie import PrefixTrie, _lineages, ending_digests, prefix_trie, restored_turns
+from hairline.llm.scratch import stored
 from hairline.runtime import session_settings
 from tests.llm.corpus import ODD_TEXTS, frame, tuples, with_clashing_columns
 from tests.support.settings import without_broadcasts
@@ -98,6 +99,26 @@ def test_the_trie_gives_back_every_conversation_and_holds_a_shared_turn_once(spa
     assert trie.turns.count() == len(parents) - 1 < len(turn_rows(conversations)) / 2
 
 
+def numbered_turns(conversations):
+    return Counter((conv_id, place // 2, *turn) for conv_id, place, *turn in turn_rows(conversations))
+
+
+def test_a_written_trie_restores_its_conversations_without_broadcasts(spark):
+    conversations = SHAPES["one greeting"] | {2000 + i: [("", text or "")] * 2 for i, text in enumerate(ODD_TEXTS)}
+    conversations |= {3000 + conv_id: STEPS[:3] for conv_id in range(500)} | {-500: [], 5000: []}
+    trie = PrefixTrie(*map(stored, trie_of(spark, conversations)))
+    with without_broadcasts(spark):
+        assert tuples(restored_turns(trie)) == numbered_turns(conversations)
+
+
+def test_a_history_that_is_repeated_with_every_request_is_restored_in_few_rounds(spark):
+    conversations, rounds = {length: STEPS[:length] for length in range(1, 33)}, []
+    trie = trie_of(spark, conversations)
+    assert tuples(restored_turns(trie)) == numbered_turns(conversations)
+    lineages = _lineages(trie.nodes, lambda rows: rounds.append(rows) or stored(rows))
+    assert len(rounds) == 1 + 5 and max(len(row["lineage"]) for row in rows_of(lineages)) == 32
+
+
 def test_copies_of_one_conversation_are_shared_among_the_tasks(spark):
     with without_broadcasts(spark, tasks=10):
         assert max(len(row["conv_ids"]) for row in rows_of(trie_of(spark, SHAPES["copies"]).endings)) < 50
@@ -129,4 +150,5 @@ def test_a_very_long_conversation_with_sizes_of_its_own(spark):
 
 
 def test_empty_table(spark):
-    assert results(prefix_trie(frame(spark, [], SCHEMA))) == (Counter(), Counter())
+    trie = prefix_trie(frame(spark, [], SCHEMA))
+    assert results(trie) == (Counter(), Counter()) and restored_turns(trie).isEmpty()
