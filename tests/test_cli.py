@@ -87,6 +87,7 @@ def test_handing_the_set_to_others_and_getting_it_back(run, tmp_path):
     assert run("export", tmp_path / "export") == {"collection": {"raw": 30}}
     assert run("folders", tmp_path / "folders") == {"files": 30, "written": 30}
     assert run("publish", tmp_path / "set") == {"files": 30, "valid": 30}
+    assert run("verify", tmp_path / "set") == {"intact": str(tmp_path / "set")}
     assert run("tensors", tmp_path / "tensors", "--manifests", tmp_path / "set")["split_name"]["train"] == 24
     assert run("archive", tmp_path / "archive") == run("restore", tmp_path / "archive", tmp_path / "restored")
     model = run("learn", tmp_path / "learnt", "--manifests", tmp_path / "set", "--features", 4)["model"]
