@@ -199,6 +199,19 @@ def test_writing_folders_again_adds_only_what_is_missing_or_cut_off(spark, new_w
         publishing.write_folders(workspace, location)
 
 
+def test_writing_files_starts_no_process_for_each(spark, location):
+    def page_faults_of_children():
+        status = Path(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/stat").read_text()
+        return int(status.rpartition(")")[2].split()[8])
+
+    columns = f"'{location}/a/' || id AS address", "binary('x') AS content", "array() AS sources"
+    orders, before = spark.range(1000).selectExpr(*columns), page_faults_of_children()
+    assert sinks.write_files(orders) == {"files": 1000, "written": 1000}
+    # Even the smallest process takes dozens of faults to start.
+    assert page_faults_of_children() - before < 10 * 1000
+    assert {path.stat().st_mode & 0o777 for path in file_times(location)} == {0o644}
+
+
 def test_a_file_that_cannot_be_written_is_an_error(spark, new_workspace, location):
     publishing.write_folders(new_workspace("none"), location)
     Path(location.path, "raw_data/positive/a").mkdir(parents=True)
