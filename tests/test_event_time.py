@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hairline.operators.panels import DASHBOARD, DISK_BUSY, DISK_IO_RATE, dashboard_points
 from hairline.plans.feedback import promote
+from hairline.runtime import session_settings
 from hairline.sources.inputs import read_table, stream_table
 from hairline.streaming.event_time import ClosedDashboard, ClosedRates, RecentIntake
 from tests.support.odd_rows import request_body
@@ -77,6 +78,13 @@ def test_a_late_sample_counts_only_for_minutes_that_are_still_open(new_workspace
     assert sorted(row["ts"] for row in rows_of(closed.late_samples())) == [at(40), at(60)]
 
 
+def test_a_session_sized_for_a_long_history_gives_a_stream_no_more_state_stores(spark, new_workspace, catch_up):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        stream = catch_up(ClosedRates(new_workspace()), "metric_samples", [sample(10), sample(20)])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    assert {step.numShufflePartitions for step in stream.lastProgress.stateOperators} == {8}
+
+
 def test_the_closed_dashboard_equals_the_batch_one_in_bounded_state(spark, new_workspace, catch_up, tmp_path):
     dashboard = ClosedDashboard(new_workspace())
     for seconds in (range(0, 2 * HOUR, 25), range(2 * HOUR + 420, 4 * HOUR, 60)):
