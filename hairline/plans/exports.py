@@ -25,6 +25,9 @@ PAYLOAD_MEMBERS = ("inputs", "instances")
 
 _USUAL_PICTURE_BYTES = 256 << 10
 _JSON_NUMBER_BYTES = 12
+# A channel has at most 256 distinct values, which recur in short runs. From this level on zstd weighs several earlier
+# places for each run; higher ones take longer and gain next to nothing.
+_TENSOR_ZSTD_LEVEL = 5
 
 
 def _decoded(files: DataFrame, content: str = "content") -> DataFrame:
@@ -49,7 +52,7 @@ def export_training_tensors(
     manifest = read_manifests(target.spark, manifests)
     listed = _decoded(files.listed(manifest))
     tensors = listed.select("path", "split_name", "label", colour_tensor(F.col("picture"), size).alias("tensor"))
-    bulky = Bulky("tensor", VALUE_TYPE.itemsize * 3 * size**2)
+    bulky = Bulky("tensor", VALUE_TYPE.itemsize * 3 * size**2, _TENSOR_ZSTD_LEVEL)
     stored = store_parquet(tensors, target / "tensors", ["split_name"], bulky)
 
     loaded = stored.select("path", F.lit(True).alias("valid"))

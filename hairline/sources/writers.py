@@ -50,6 +50,7 @@ class Bulky(NamedTuple):
 
     column: str
     usual_bytes: int
+    zstd_level: int = 1
 
     def parquet_options(self) -> dict:
         return {
@@ -61,7 +62,7 @@ class Bulky(NamedTuple):
             f"parquet.enable.dictionary#{self.column}": False,
             "maxRecordsPerFile": max(1, _FILE_BYTES // self.usual_bytes),
             "compression": "zstd",
-            "parquet.compression.codec.zstd.level": 1,
+            "parquet.compression.codec.zstd.level": self.zstd_level,
         }
 
 

@@ -3,14 +3,16 @@
 import json
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from hairline.plans import exports
 from hairline.queries import pictures
 from hairline.sources.manifests import write_manifests
+from hairline.sources.writers import Bulky, current_edition, write_parquet
 from tests.support import plain
 from tests.support.codecs import decode, png
-from tests.support.tables import files_frame, frame, keyed, stored_rows, text_lines
+from tests.support.tables import file_times, files_frame, frame, keyed, stored_rows, text_lines
 
 NOISE = np.random.default_rng(0).integers(0, 256, (16, 16, 3))
 
@@ -98,6 +100,22 @@ def test_whole_tensors_are_written_from_csv_manifests_and_bad_rows_reported(spar
     assert problems == {"bad.png": "invalid", "gone.png": "missing"}
 
 
+def test_tensors_are_stored_as_plain_floats_in_less_room_than_the_fastest_packing_takes(spark, location):
+    def size(folder):
+        return sum(path.stat().st_size for path in file_times(folder) if path.suffix == ".parquet")
+
+    shades = np.random.default_rng(0).integers(110, 150, (12, 24, 24, 3))
+    contents = {f"{number}.png": png(pixels) for number, pixels in enumerate(shades)}
+    manifest = frame(spark, "split_manifest", [(path, 1, "train", 1) for path in contents])
+    stored = exports.export_training_tensors(manifest, files_frame(spark, contents), location)
+    write_parquet(stored, location / "fastest", ["split_name"], Bulky("tensor", 4 * 43200))
+
+    assert size(location / "tensors") < 0.9 * size(location / "fastest")
+    rows = keyed(pq.read_table(current_edition(location / "tensors").path).to_pylist(), "path")
+    for path, pixels in zip(contents, shades):
+        assert np.allclose(np.frombuffer(rows[path]["tensor"], "<f4"), plain.tensor(pixels, "bicubic").ravel(), 0, 0.02)
+
+
 def test_the_payload_member_is_a_parameter(spark, location):
     files = files_frame(spark, {"a.png": png(NOISE)})
     payload = json.loads(exports.export_payloads(files, location, "instances", size=8).first().payload)
