@@ -27,6 +27,8 @@ SUMMARY = (
     "samples bigint, first_at bigint, first double, last_at bigint, last double, "
     "second_last_at bigint, second_last double, lost double, resets bigint"
 )
+# A sample takes a few bytes in a file or a shuffle, but some two hundred in a task that groups or sorts it.
+_SAMPLES_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -75,10 +77,15 @@ def counter_slots(samples: DataFrame, slot: Column) -> DataFrame:
     """gauge_slots plus what counters need: the first and the last but one sample, growth and resets.
 
     A reset is a reading below the one before it; `lost` sums the readings that resets wiped out.
+
+    The samples are counted first, and more of them mean more tasks, not larger ones. They are dealt out before copies
+    are folded: nearly all are distinct, so a scanning task that tried would hold all it reads.
     """
-    distinct = finite_samples(samples).groupBy("at", *SERIES).agg(F.max("reading").alias("reading"))
+    tasks = max(samples.sparkSession.sparkContext.defaultParallelism, math.ceil(samples.count() / _SAMPLES_PER_TASK))
+    dealt = finite_samples(samples).repartition(tasks, "at", *SERIES)
+    distinct = dealt.groupBy("at", *SERIES).agg(F.max("reading").alias("reading")).withColumn("slot", slot)
     within = Window.partitionBy("slot", *SERIES).orderBy("at")
-    paired = distinct.withColumn("slot", slot).withColumns(
+    paired = distinct.repartition(tasks, "slot", *SERIES).withColumns(
         {"before_at": F.lag("at").over(within), "before": F.lag("reading").over(within)}
     )
     summary = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hairline import runtime
 from hairline.models.registry import served_model
+from hairline.operators import timeseries
 from hairline.operators.sampling import ClassDraw
 from hairline.plans import experiments, training
 from hairline.queries import dataset, feedback, monitoring, replies, runs, scoring
@@ -91,6 +92,17 @@ def test_a_panel_filters_at_the_scan_and_joins_nothing(spark, tiny_tables, nodes
     assert not nodes(result, r"\w*(?:Join|Product)")
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(4_000_000, 10), (40_000_000, 100)])
+def test_more_samples_are_rolled_up_by_more_tasks_and_none_is_held_by_the_scan(spark, nodes, count, tasks):
+    series = "string(id % 2) AS metric", "string(id % 3) AS job", "string(id % 5) AS instance"
+    samples = spark.range(count).selectExpr(
+        *series, "map('cpu', string(id % 7)) AS labels", "timestamp_seconds(id) AS ts", "double(id) AS reading"
+    )
+    steps = nodes(timeseries.counter_slots(samples, timeseries.Grid().slot()), r"(?:Exchange|\w+Aggregate|Sort)")
+    assert steps[0].startswith("Exchange")
+    assert all(f", {tasks}), " in step for step in steps if step.startswith("Exchange"))
+
+
 @pytest.mark.parametrize(
     "query",
     [dataset.ordered_batches, dataset.epoch_shuffle, replies.per_batch_metrics, runs.run_test_trend],
