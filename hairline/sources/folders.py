@@ -34,7 +34,8 @@ def read_pictures(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 def read_folder(root: Location) -> DataFrame:
     """Every file below the root, whatever its name or size, named by its path from there.
 
-    Tasks list the tree level by level. A file is only opened if its content is asked for.
+    Tasks list the tree level by level. One of them streams a folder's names, and all share the work of looking them up.
+    A file is only opened if its content is asked for.
     """
     if not root.is_folder():
         raise FileNotFoundError(f"{root} is no folder.")
@@ -45,6 +46,7 @@ def read_folder(root: Location) -> DataFrame:
     levels, work, cost = [], 0, F.col("size_bytes") + _OPEN_BYTES
     while folder_count:
         entries = flat_map(folders.repartition(min(folder_count, cores)), access, _ENTRIES)
+        entries = flat_map(entries.repartition(cores, "address"), access.describer(), _ENTRIES)
         entries, found = observed(entries, folders=F.count_if("is_folder"), work=F.sum(cost))
         levels.append(materialise(entries))
         folders, folder_count = levels[-1].where("is_folder"), found.get["folders"]

@@ -212,6 +212,18 @@ def test_writing_files_starts_no_process_for_each(spark, location):
     assert {path.stat().st_mode & 0o777 for path in file_times(location)} == {0o644}
 
 
+def test_every_new_file_follows_hadoops_umask_where_the_process_has_another(spark, location):
+    settings, name = location._hadoop()[0].getConf(), "fs.permissions.umask-mode"
+    columns = f"'{location}/' || id % 2 || '/' || id AS address", "binary('x') AS content", "array() AS sources"
+    before = settings.get(name)
+    settings.set(name, "037")
+    try:
+        assert sinks.write_files(spark.range(30).selectExpr(*columns)) == {"files": 30, "written": 30}
+    finally:
+        settings.set(name, before)
+    assert {path.stat().st_mode & 0o777 for path in file_times(location)} == {0o640}
+
+
 def test_a_file_that_cannot_be_written_is_an_error(spark, new_workspace, location):
     publishing.write_folders(new_workspace("none"), location)
     Path(location.path, "raw_data/positive/a").mkdir(parents=True)

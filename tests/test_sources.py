@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hairline import runtime
 from hairline.runtime import local_rows
+from hairline.sources import folders
 from hairline.sources import table as table_module
 from hairline.sources.files import Location
 from hairline.sources.folders import read_pictures
@@ -167,6 +168,27 @@ def test_a_folder_gives_every_file_by_its_own_path(spark, tmp_path):
     assert all(row["size_bytes"] == len(row["content"]) and row["modified_at"] for row in found.values())
 
 
+def test_all_tasks_share_the_looking_up_of_one_folders_files(spark, tmp_path):
+    contents = {f"{number}.jpg": b"x" * number for number in range(300)}
+    write_files(tmp_path, contents)
+    with mock.patch.object(folders, "materialise", wraps=folders.materialise) as kept:
+        found = keyed(folders.read_folder(Location(spark, tmp_path)), "path")
+    assert {path: row["content"] for path, row in found.items()} == contents
+    per_task = kept.call_args.args[0].groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(per_task) == spark.sparkContext.defaultParallelism and max(row["count"] for row in per_task) < 200
+
+
+def test_links_in_a_folder_are_followed_and_broken_ones_passed_over(spark, tmp_path):
+    write_files(tmp_path, {"pictures/own": b"1", "elsewhere/linked": b"22"})
+    for name, target in {"folder": "elsewhere", "file": "elsewhere/linked", "broken": "absent"}.items():
+        (tmp_path / "pictures" / name).symlink_to(tmp_path / target)
+    found = read_pictures(spark, str(tmp_path / "pictures")).select("path", "content", F.unix_millis("modified_at"))
+    assert sorted(found.collect()) == [
+        (path, content, (tmp_path / "pictures" / path).stat().st_mtime_ns // 10**6)
+        for path, content in {"file": b"22", "folder/linked": b"22", "own": b"1"}.items()
+    ]
+
+
 def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
     assert read_pictures(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileNotFoundError):
