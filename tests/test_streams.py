@@ -1,20 +1,25 @@
 """Streams give their batch result with shuffled rows, restarts and repeated micro-batches."""
 
+import hashlib
+import json
 from unittest import mock
 
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
+from hairline.models.tracking import Run
 from hairline.operators import panels
 from hairline.params import Params
 from hairline.plans.feedback import rebuild_signals, refused_requests
+from hairline.plans.ingest import version_listing
+from hairline.plans.preprocess import ProcessedSet
 from hairline.queries import monitoring as monitoring_queries
 from hairline.queries import streams as stream_queries
 from hairline.queries.feedback import DRAIN_OUTCOMES_SQL, INTAKE_OUTCOMES_SQL
 from hairline.sources.inputs import read_table, stream_table
 from hairline.streaming import dataset, feedback, monitoring, requests
 from tests.support.odd_rows import odd_tables, request_body, surface, surfaces
-from tests.support.tables import assert_same_rows, at, deliver, files_frame, keyed, run_sql, stopped_at
+from tests.support.tables import assert_same_rows, at, deliver, files_frame, frame, keyed, run_sql, stopped_at
 
 
 @pytest.fixture
@@ -171,3 +176,53 @@ def test_every_full_batch_of_flags_in_a_micro_batch_gives_a_version(spark, odd,
     assert workspace.registry.read().where("model_version > 9").count() == 2
     assert sorted(row.nfiles for row in workspace.versions.read().collect()) == [130, 230]
     assert workspace.queue.size() == 50
+
+
+def test_a_long_backlog_is_prepared_once_and_gives_every_state_its_model(spark, odd, new_workspace, tmp_path):
+    def path(label, time):
+        return f"{('negative', 'positive')[label]}/{time:%Y%m%d_%H%M%S_%f}.jpg"
+
+    # Made-up flags, two to a batch. 2 replaces a file, 4 and 5 have no class, 7 to 10 name one file, 13 is no picture.
+    flags = {n: (n, surface(100 + n, n % 2), n % 2, at(n)) for n in range(19)}
+    flags |= {n: (n, surface(100 + n, True), 5, at(n)) for n in (4, 5)}
+    flags |= {n: (n, surface(100 + n, True), 1, at(7)) for n in (8, 9, 10)}
+    flags[13] = (13, b"no picture", 1, at(13))
+    start = surfaces(30) | {path(0, at(2)): b"no picture"}
+    states = [start]
+    for batch in ([flags[n], flags[n + 1]] for n in range(0, 18, 2)):
+        if added := {path(label, time): content for _, content, label, time in batch if label < 2}:
+            states.append(states[-1] | added)
+
+    queue, models = frame(spark, "feedback_images", flags.values()), read_table(spark, odd, "model_versions")
+    workspace = new_workspace(raw=files_frame(spark, start), queue=queue, models=models)
+    deliver(tmp_path, "api_requests", [(100, at(100), None, "/", None, 200)])
+    register = workspace.registry.register
+
+    def register_three(model):
+        if workspace.registry.last_number() == 3:
+            raise RuntimeError("stopped for the test")
+        return register(model)
+
+    def run():
+        stream = stream_table(spark, str(tmp_path), "api_requests")
+        feedback.stream_closed_loop(workspace, stream, 2, Params(image_size=32, passes_per_epoch=2)).awaitTermination()
+
+    with mock.patch.object(workspace.registry, "register", register_three), pytest.raises(Exception, match="stopped"):
+        run()
+    run()
+
+    versions = keyed(workspace.versions.read(), "version")
+    registered = keyed(workspace.registry.read().where("model_version > 9"), "model_version")
+    assert sorted(versions) == list(range(1, 9)) and sorted(registered) == list(range(10, 18))
+    for version, files in enumerate(states[1:], 1):
+        listed = {row.path: row.content_md5 for row in version_listing(workspace, version).collect()}
+        assert listed == {name: hashlib.md5(content).hexdigest() for name, content in files.items()}
+        assert versions[version]["nfiles"] == len(files)
+        built = Run(workspace.tracker, registered[9 + version]["run_id"])
+        tested = (built.folder / "confusion_matrix_test.csv").read_text().replace("\n", ",").split(",")
+        rows = sum(result["n_rows"] for result in built.load_epoch(0)[1]) + sum(map(int, filter(str.isdigit, tested)))
+        assert rows == sum(content != b"no picture" for content in files.values())
+        assert "test_f1_score" in json.loads(built.metrics_file.read_text())
+    assert workspace.tracker.log.read().where("metric = 'test_f1_score'").count() == 8
+    assert (workspace.queue.size(), rebuild_signals(workspace).read().count()) == (1, 9)
+    assert sum(commit.rows > 0 for commit in ProcessedSet(workspace, 32).table.commits()) == 1
